@@ -6,7 +6,7 @@ from datetime import date
 
 from claimyard.functions.sql import matches, one_of
 
-# The accepted spellings of a date, each with the shape that selects it.
+# The accepted spellings of a date, each with its exact shape.
 _DATE_FORMATS = {
     "M/d/yyyy": r"\d{1,2}/\d{1,2}/(?!0000)\d{4}",
     "yyyyMMdd": r"(?!0000)\d{8}",
@@ -24,11 +24,9 @@ def date_literal(day: date | None) -> str:
 def lenient_date(text: str) -> str:
     """The date in any accepted spelling, ignoring outer spaces; null if it is no real date."""
     text = f"trim({text})"
-    cases = " ".join(
-        f"WHEN {matches(text, shape)} THEN try_to_date({text}, '{spelling}')"
-        for spelling, shape in _DATE_FORMATS.items()
-    )
-    return f"CASE {cases} END"
+    has_shape = matches(text, "|".join(_DATE_FORMATS.values()))
+    any_spelling = "".join(f"[{spelling}]" for spelling in _DATE_FORMATS)
+    return f"if({has_shape}, try_to_date({text}, '{any_spelling}'), NULL)"
 
 
 def month_start(text: str) -> str:

@@ -14,15 +14,20 @@ def _before_comma(text: str) -> str:
     return f"substring_index({text}, ',', 1)"
 
 
+def is_name(text: str) -> str:
+    """Whether ``text`` is more than digits and punctuation, or punctuation between spaces."""
+    return "NOT " + matches(text, _NO_LETTERS + r"| *+\p{Punct}*+ *+")
+
+
 def clean_name(text: str, organization: bool = False) -> str:
     """The name without leading or repeated punctuation and without what follows a comma.
 
-    A value of digits and punctuation alone is no name. Organizations also lose zeros that
-    were glued to the front of the first word.
+    It is null unless :func:`is_name` holds. Organizations also lose zeros that were glued to
+    the front of the first word.
     """
     lead = r"\A(?:0+(?=[A-Za-z])|\p{Punct}+)" if organization else r"\A\p{Punct}+"
     tidied = rewritten(f"trim({text})", (lead, ""), (_PUNCTUATION_RUN, " "))
-    return f"nullif(if({matches(text, _NO_LETTERS)}, '', {_before_comma(tidied)}), '')"
+    return f"if({is_name(text)}, {_before_comma(tidied)}, NULL)"
 
 
 def sanitized_name(text: str, organization: bool = False) -> str:

@@ -1,9 +1,11 @@
 """Lenient reading of numbers from delivered text: what is no number becomes null.
 
 Spark's own casts accept too much (control characters as padding, digits of other scripts) and
-fail the task on an extreme exponent, so they need a check in front. A regular expression would
-cost more than the cast itself on every row; ordinary values therefore pass a few byte
-comparisons, and only the unusual rest meets the full grammar.
+fail the task on an extreme exponent, so they need a check in front. Plain digits take a short
+cut, and only the unusual rest meets the full grammar.
+
+These rules run on every claim, several of them in one generated Java method. They are kept short
+on purpose: the JVM does not compile a method of over 8,000 bytes, and runs it five times slower.
 """
 
 from __future__ import annotations
@@ -12,47 +14,33 @@ from claimyard.functions.sql import matches
 
 AMOUNT_TYPE = "decimal(38,0)"
 
-# A decimal in ASCII digits, with optional sign, point, exponent and outer white space.
-_DECIMAL = r"\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+"
-
-
-def _is_ordinary(text: str) -> str:
-    """ASCII text that starts and ends with a digit and has no exponent."""
-    return (
-        f"ascii({text}) BETWEEN 48 AND 57 AND ascii(substring({text}, -1)) BETWEEN 48 AND 57"
-        f" AND length({text}) = octet_length({text})"
-        f" AND NOT contains({text}, 'e') AND NOT contains({text}, 'E')"
-    )
-
-
-def _is_ordinary_integer(text: str) -> str:
-    return f"{_is_ordinary(text)} AND NOT contains({text}, '.') AND octet_length({text}) < 19"
+_MANTISSA = r"(?:\d++\.?+\d*+|\.\d++)"
+# A decimal with optional sign, point, outer white space and an exponent of up to four digits.
+_DECIMAL = rf"\s*[+-]?{_MANTISSA}(?:[eE][+-]?0*\d{{1,4}})?\s*"
+# A decimal that is 0 whatever its exponent says, or because that is hugely negative.
+_VANISHING = rf"\s*[+-]?(?:(?:0++\.?0*|\.0+)[eE][+-]?\d+|{_MANTISSA}[eE]-0*+\d{{5,}})\s*"
 
 
 def _checked_amount(text: str) -> str:
-    size = f"abs(try_cast({text} AS double))"
     return (
-        f"CASE WHEN NOT {matches(text, _DECIMAL)} THEN NULL"
-        f" WHEN {size} < 0.1D THEN 0"
-        f" WHEN {size} < 1E39 THEN try_cast({text} AS {AMOUNT_TYPE}) END"
+        f"CASE WHEN {matches(text, _VANISHING)} THEN 0"
+        f" WHEN {matches(text, _DECIMAL)} THEN try_cast({text} AS {AMOUNT_TYPE}) END"
     )
 
 
 def whole_amount(text: str) -> str:
     """The amount in whole dollars, halves rounded away from zero."""
     cast = f"try_cast({text} AS {AMOUNT_TYPE})"
-    return f"if({_is_ordinary(text)}, {cast}, {_checked_amount(text)})"
+    return f"if({matches(text, '[0-9.]+')}, {cast}, {_checked_amount(text)})"
 
 
 def whole_count(text: str) -> str:
     """The count as a bigint, halves rounded away from zero; null if it does not fit."""
     checked = f"try_cast({_checked_amount(text)} AS bigint)"
-    return f"if({_is_ordinary_integer(text)}, try_cast({text} AS bigint), {checked})"
+    return f"if({matches(text, '[0-9]+')}, try_cast({text} AS bigint), {checked})"
 
 
 def is_number(text: str) -> str:
     """Whether ``text`` is a number of at most 38 whole digits. Never null."""
-    return (
-        f"if({_is_ordinary_integer(text)}, try_cast({text} AS bigint) IS NOT NULL,"
-        f" {_checked_amount(text)} IS NOT NULL)"
-    )
+    is_plain = f"{matches(text, '[0-9]+')} AND octet_length({text}) <= 38"
+    return f"if({is_plain}, true, {_checked_amount(text)} IS NOT NULL)"

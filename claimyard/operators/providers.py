@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimyard.functions import places
 from claimyard.functions.dates import lenient_date
 from claimyard.functions.identifiers import padded_id
-from claimyard.functions.names import clean_name, full_name, sanitized_name
+from claimyard.functions.names import clean_name, full_name, is_name, sanitized_name
 from claimyard.functions.sql import literal, named, over, translated, trimmed_or_null
 from claimyard.operators.ranking import first_per_key
 from claimyard.schemas import TAXONOMY_SLOTS
@@ -52,8 +52,10 @@ _ATTRIBUTES = {
     },
 }
 _IDENTIFIES_SOMEBODY = " OR ".join(
-    f"{(_ATTRIBUTES | _NAMES)[name]} IS NOT NULL"
-    for name in ("entity_type_code", "org_name", "last_name", "first_name")
+    [
+        "trim(entity_type_code) <> ''",
+        *(is_name(_NAME_SOURCES[name]) for name in ("org_name", "last_name", "first_name")),
+    ]
 )
 
 # The newest version wins. The order is total, so the winner never depends on row order.

@@ -62,17 +62,18 @@ def latest_month_completeness(claims: DataFrame, threshold: int = COMPLETE_MONTH
 
 
 def calendar_rollup(claims: DataFrame) -> DataFrame:
-    """Totals per month, quarter and year, and a grand total."""
+    """Totals per month, quarter and year, and a grand total even without any claim."""
     periods = ("year", "quarter", "month")
-    level = first_label(
-        {"total": "year IS NULL", "year": "quarter IS NULL", "quarter": "month IS NULL"}, "month"
-    )
+    level = "elt(bit_count(grouping_id()) + 1, 'month', 'quarter', 'year', 'total')"
+    undated = claims.sparkSession.sql("SELECT date(NULL) AS claim_month")
     return (
         condense(claims, "claim_month")
+        .unionByName(undated, allowMissingColumns=True)
         .selectExpr(*(f"{period}(claim_month) AS {period}" for period in periods), *MEASURES)
         .rollup(*periods)
-        .agg(*named(**TOTALS))
-        .selectExpr(f"{level} AS level", "*")
+        .agg(*named(level=level, **TOTALS))
+        .where("year IS NOT NULL OR level = 'total'")
+        .select("level", *periods, *TOTALS)
     )
 
 
