@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimyard.concurrency import together
 from claimyard.functions.numbers import AMOUNT_TYPE
 from claimyard.functions.sql import literal, named
 from claimyard.operators import identifiers, integrity, quality, staging
-from claimyard.operators.fact import Enricher
+from claimyard.operators.fact import MONTHLY_SUMMARIES, Enricher
 from claimyard.plans import steps
 from claimyard.plans.layers import fact_rows
 from claimyard.plans.steps import Load
@@ -67,6 +69,8 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str)
         lambda: steps.store_provider_master(warehouse, typed, providers),
     )
     refresh_analytics(spark, warehouse_dir)
+    if any(map(warehouse.keeps, MONTHLY_SUMMARIES)):
+        refresh_monthly_tables(spark, warehouse_dir)
     return _reconcile(warehouse, load)
 
 
@@ -86,6 +90,14 @@ def refresh_analytics(spark: SparkSession, warehouse_dir: str) -> None:
     )
 
 
+def refresh_monthly_tables(spark: SparkSession, warehouse_dir: str) -> None:
+    """Replace both monthly summaries of the fact; once stored, the other jobs keep them in step."""
+    warehouse = Warehouse.open(spark, warehouse_dir)
+    fact = warehouse.read(tables.SPENDING_FACT)
+    writes = [partial(warehouse.replace, t, sums(fact)) for t, sums in MONTHLY_SUMMARIES.items()]
+    together(spark, *writes)
+
+
 def _store_typed(warehouse: Warehouse, raw: DataFrame, load: Load) -> DataFrame:
     typed, _ = together(
         warehouse.spark,

@@ -54,6 +54,10 @@ class Warehouse:
         """Whether ``path`` is this warehouse's root, however it is spelt."""
         return Folder(self.spark, str(path)).uri == self._folder.uri
 
+    def keeps(self, table: Table) -> bool:
+        """Whether this warehouse uses an optional table, even if its last write was cut short."""
+        return self._folder.has(table.file_name)
+
     def has(self, table: Table) -> bool:
         """Whether the table was written, and written to the end."""
         return self._folder.has(f"{table.file_name}/{_COMPLETE}")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -73,3 +75,10 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> int:
     assert result.dtypes == columns
     assert_same_rows([tuple(row) for row in result.collect()], expected)
     return len(expected)
+
+
+def plan_of(result: DataFrame, mode: str = "formatted") -> str:
+    """The text that ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain(mode)
+    return printed.getvalue()
