@@ -62,10 +62,10 @@ def _reload(spark: SparkSession, restated: str, warehouse_dir: str) -> None:
     repair.reload_months(spark, warehouse_dir, _read(spark, restated, tables.CLAIMS_RESTATED))
 
 
-def _reprocess(spark: SparkSession, reviews: str, warehouse_dir: str, load_id: str | None) -> None:
+def _reprocess(spark: SparkSession, reviews: str, warehouse_dir: str) -> None:
     """Apply a Parquet table of reviews to the quarantine, and stage the rows that now pass."""
     decisions = _read(spark, reviews, tables.QUARANTINE_REVIEWS)
-    repair.reprocess_quarantine(spark, warehouse_dir, decisions, load_id)
+    repair.reprocess_quarantine(spark, warehouse_dir, decisions)
 
 
 def _update_providers(spark: SparkSession, updates: str, warehouse_dir: str) -> None:
@@ -111,7 +111,7 @@ def _parser() -> argparse.ArgumentParser:
     command("repair", repair.repair_incident, "warehouse_dir").add_argument(
         "--year", type=int, default=INCIDENT_YEAR
     )
-    command("reprocess", _reprocess, "reviews", "warehouse_dir").add_argument("--load-id")
+    command("reprocess", _reprocess, "reviews", "warehouse_dir")
     command("stream", _stream, "kind", "arrivals", "warehouse_dir").add_argument(
         "--interval", help='keep running, and look for new files this often, as in "10 minutes"'
     )

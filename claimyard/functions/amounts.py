@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from claimyard.functions.dates import in_year
-
 # The year whose files were delivered with shifted columns.
 INCIDENT_YEAR = 2018
 
@@ -27,4 +25,4 @@ def has_repeating_digits(paid: str) -> str:
 
 def is_incident_outlier(month: str, paid: str, year: int, cap: int) -> str:
     """Whether a row of ``year`` was paid more than ``cap``. Never null."""
-    return f"(({in_year(month, year)} AND {paid} > {cap}) IS TRUE)"
+    return f"((year({month}) = {year} AND {paid} > {cap}) IS TRUE)"

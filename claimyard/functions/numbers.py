@@ -21,17 +21,18 @@ _DECIMAL = rf"\s*[+-]?{_MANTISSA}(?:[eE][+-]?0*\d{{1,4}})?\s*"
 _VANISHING = rf"\s*[+-]?(?:(?:0++\.?0*|\.0+)[eE][+-]?\d+|{_MANTISSA}[eE]-0*+\d{{5,}})\s*"
 
 
-def _checked_amount(text: str) -> str:
+def _checked_amount(text: str, kind: str = AMOUNT_TYPE) -> str:
     return (
         f"CASE WHEN {matches(text, _VANISHING)} THEN 0"
-        f" WHEN {matches(text, _DECIMAL)} THEN try_cast({text} AS {AMOUNT_TYPE}) END"
+        f" WHEN {matches(text, _DECIMAL)} THEN try_cast({text} AS {kind}) END"
     )
 
 
-def whole_amount(text: str) -> str:
-    """The amount in whole dollars, halves rounded away from zero."""
-    cast = f"try_cast({text} AS {AMOUNT_TYPE})"
-    return f"if({matches(text, '[0-9.]+')}, {cast}, {_checked_amount(text)})"
+def amount(text: str, scale: int = 0) -> str:
+    """The amount to ``scale`` decimal places, halves rounded away from zero."""
+    kind = f"decimal(38,{scale})"
+    is_plain = matches(text, "[0-9.]+")
+    return f"if({is_plain}, try_cast({text} AS {kind}), {_checked_amount(text, kind)})"
 
 
 def whole_count(text: str) -> str:

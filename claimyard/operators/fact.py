@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -39,35 +39,38 @@ class Enricher:
     def __init__(
         self,
         providers: DataFrame,
-        codes: DataFrame | None,
+        codes: DataFrame | None = None,
         attributes: Collection[str] = tuple(PROVIDER_ATTRIBUTES),
     ) -> None:
         """``attributes`` are the provider's; without ``codes``, no code attributes are added."""
-        wanted = {name: PROVIDER_ATTRIBUTES[name] for name in attributes}
-        steps = [lambda: Lookup(providers.select("npi", *wanted.values()), "npi")]
-        links = [
-            {
-                role_column(role): {role_column(role, name): wanted[name] for name in wanted}
-                for role in ROLES
-            }
-        ]
-        if codes is not None:
-            columns = CODE_ATTRIBUTES.values()
-            steps.append(lambda: Lookup(codes.select("hcpcs_code", *columns), "hcpcs_code"))
-            links.append({"hcpcs_code": CODE_ATTRIBUTES})
-        self._joins = list(zip(together(providers.sparkSession, *steps), links))
+        self._attributes = {name: PROVIDER_ATTRIBUTES[name] for name in attributes}
+        self.providers, self.codes = together(
+            providers.sparkSession,
+            lambda: _lookup(providers, "npi", self._attributes),
+            lambda: None if codes is None else _lookup(codes, "hcpcs_code", CODE_ATTRIBUTES),
+        )
 
     @property
     def moves_no_rows(self) -> bool:
         """Whether all dimensions are broadcast, so that rows stay in their partitions."""
-        return all(lookup.fits for lookup, _ in self._joins)
+        return self.providers.fits and (self.codes is None or self.codes.fits)
 
     def __call__(self, claims: DataFrame) -> DataFrame:
         """``claims`` with the attributes of each key they have; null where it finds no match."""
-        for lookup, links in self._joins:
-            present = {key: added for key, added in links.items() if key in claims.columns}
-            claims = lookup.attach_each(claims, present)
-        return claims
+        links = {
+            role_column(role): {
+                role_column(role, name): source for name, source in self._attributes.items()
+            }
+            for role in ROLES
+        }
+        enriched = self.providers.attach_each(claims, links)
+        if self.codes is not None and "hcpcs_code" in claims.columns:
+            return self.codes.attach(enriched, "hcpcs_code", **CODE_ATTRIBUTES)
+        return enriched
+
+
+def _lookup(dimension: DataFrame, key: str, attributes: Mapping[str, str]) -> Lookup:
+    return Lookup(dimension.select(key, *attributes.values()), key)
 
 
 def _summarize(claims: DataFrame, keys: Collection[str], attributes: Collection[str]) -> DataFrame:

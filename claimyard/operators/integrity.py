@@ -75,7 +75,21 @@ def add_up_counts(counts: DataFrame, *keys: str) -> DataFrame:
     return summed.selectExpr("*", f"{INVALID_RATE} AS invalid_rate")
 
 
-def daily_trend(checked: DataFrame) -> DataFrame:
+def monthly_counts(checked: DataFrame) -> DataFrame:
+    """The one small table from which the trend, both anomaly reports and the score follow.
+
+    It has a row per month, so their windows over all of it stay small at any number of claims.
+    """
+    malformed = " OR ".join(f"NOT {is_npi_shaped(column)}" for column in ID_COLUMNS)
+    figures = named(
+        **INVALID_COUNTS,
+        servicing_unknown_rows="count_if(servicing_unknown)",
+        malformed_rows=f"count_if({malformed})",
+    )
+    return checked.groupBy("claim_month").agg(*figures)
+
+
+def daily_trend(monthly: DataFrame) -> DataFrame:
     """Invalid rows for every calendar day from the first to the last claim month.
 
     Each month fills the days up to the next one, so no join with the calendar is needed.
@@ -89,8 +103,7 @@ def daily_trend(checked: DataFrame) -> DataFrame:
         "total_invalid_npi": "billing_invalid_rows + servicing_invalid_rows",
     }
     return (
-        invalid_counts(checked, "claim_month")
-        .select("*", *named(first_day=first_day, last_day=last_day))
+        monthly.select("*", *named(first_day=first_day, last_day=last_day))
         .where("first_day <= last_day")
         .selectExpr("*", "explode(sequence(first_day, last_day)) AS day")
         .selectExpr(
@@ -100,7 +113,7 @@ def daily_trend(checked: DataFrame) -> DataFrame:
     )
 
 
-def count_anomalies(checked: DataFrame, deviations: float = ANOMALY_DEVIATIONS) -> DataFrame:
+def count_anomalies(monthly: DataFrame, deviations: float = ANOMALY_DEVIATIONS) -> DataFrame:
     """Mark months whose unknown servicing identifiers, legacy ones too, spike or drop.
 
     Distances from the mean are scaled by the number of months and squared. They stay whole
@@ -110,9 +123,8 @@ def count_anomalies(checked: DataFrame, deviations: float = ANOMALY_DEVIATIONS)
     beyond = f"gap * gap * (count(*) OVER () - 1) > {deviations**2} * sum(gap * gap) OVER ()"
     status = first_label({"SPIKE": "beyond AND gap > 0", "DROP": "beyond"}, otherwise="NORMAL")
     return (
-        checked.where("servicing_unknown")
-        .groupBy("claim_month")
-        .agg(*named(invalid_claims="count(*)"))
+        monthly.selectExpr("claim_month", "servicing_unknown_rows AS invalid_claims")
+        .where("invalid_claims > 0")
         .selectExpr("*", f"{gap} AS gap")
         .selectExpr("*", f"{beyond} AS beyond")
         .selectExpr("claim_month", "invalid_claims", f"{status} AS anomaly_status")
@@ -133,12 +145,12 @@ def _with_z_score(monthly: DataFrame, deviations: float) -> DataFrame:
     )
 
 
-def rate_anomalies(checked: DataFrame, deviations: float = ANOMALY_DEVIATIONS) -> DataFrame:
+def rate_anomalies(monthly: DataFrame, deviations: float = ANOMALY_DEVIATIONS) -> DataFrame:
     """Per month: the invalid rate, its z-score, a flag, and the change from a year earlier."""
     year_earlier = over(
         order=f"{month_number('claim_month')} RANGE BETWEEN 12 PRECEDING AND 12 PRECEDING"
     )
-    return _with_z_score(invalid_counts(checked, "claim_month"), deviations).selectExpr(
+    return _with_z_score(monthly, deviations).selectExpr(
         "claim_month",
         "total_rows",
         "invalid_rows AS invalid_npi_count",
@@ -175,12 +187,8 @@ def scorecard(checked: DataFrame) -> DataFrame:
     )
 
 
-def score(checked: DataFrame, deviations: float = ANOMALY_DEVIATIONS) -> DataFrame:
+def score(monthly: DataFrame, deviations: float = ANOMALY_DEVIATIONS) -> DataFrame:
     """Four fractions of faulty data, and a score of 100 times one minus their mean."""
-    malformed = " OR ".join(f"NOT {is_npi_shaped(column)}" for column in ID_COLUMNS)
-    monthly = checked.groupBy("claim_month").agg(
-        *named(**INVALID_COUNTS, malformed_rows=f"count_if({malformed})")
-    )
     totals = _with_z_score(monthly, deviations).select(
         *named(**_SUMMED_COUNTS, malformed="sum(malformed_rows)", flagged="avg(int(anomaly_flag))")
     )

@@ -37,8 +37,9 @@ class Lookup:
         self.fits = (self.measured["_bytes"] or 0) <= int(limit)
 
     def attach(self, rows: DataFrame, on: str, **columns: str) -> DataFrame:
-        """Left-join by the expression ``on``, adding ``name=sql`` columns over this table."""
-        return self.attach_each(rows, {on: columns})
+        """Left-join by the expression ``on``, adding ``name=sql`` columns, or else all of them."""
+        everything = {name: name for name in self.rows.columns if name != self.key}
+        return self.attach_each(rows, {on: columns or everything})
 
     def attach_each(self, rows: DataFrame, links: Mapping[str, Mapping[str, str]]) -> DataFrame:
         """:meth:`attach` once per entry of ``links``, as for the two roles of a provider."""

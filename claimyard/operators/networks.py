@@ -128,5 +128,4 @@ def affiliation_groups(claims: DataFrame, providers: DataFrame) -> DataFrame:
         "group_paid": "coalesce(sum(billed), 0)",
     }
     groups = Lookup(members.groupBy("component").agg(*named(**figures)), "component")
-    grouped = groups.attach(members, "component", **{name: name for name in figures})
-    return grouped.select("npi", *figures)
+    return groups.attach(members, "component").select("npi", *figures)

@@ -125,7 +125,7 @@ def price_outliers(claims: DataFrame, deviations: float = OUTLIER_DEVIATIONS) ->
     }
     per_code = Lookup(prices.groupBy("hcpcs_code").agg(*named(**figures)), "hcpcs_code")
     return (
-        per_code.attach(prices, "hcpcs_code", **{name: name for name in figures})
+        per_code.attach(prices, "hcpcs_code")
         .selectExpr("*", f"{ratio('paid_per_claim - peer_mean', '_spread')} AS z_score")
         .selectExpr("*", f"(z_score >= {deviations}) IS TRUE AS is_outlier")
         .drop("_spread")

@@ -89,7 +89,7 @@ def _best_codes(per_code: DataFrame, codes: DataFrame, n: int) -> DataFrame:
     paid = per_code.where("hcpcs_code <> '' AND total_paid IS NOT NULL")
     best = top_per_group(paid, ROLE_KEY, ["total_paid DESC", "hcpcs_code"], n, "position")
     descriptions = Lookup(codes.select("hcpcs_code", "description"), "hcpcs_code")
-    described = descriptions.attach(best, "hcpcs_code", description="description")
+    described = descriptions.attach(best, "hcpcs_code")
     return described.select(*ROLE_KEY, "position", "hcpcs_code", "description", "total_paid")
 
 
@@ -118,7 +118,7 @@ def quality_flags(claims: DataFrame, providers: DataFrame) -> DataFrame:
 def top_offenders(
     claims: DataFrame, providers: DataFrame, n: int = 25, min_issues: int = 2
 ) -> DataFrame:
-    """The ``n`` billers with the most rows that have a bad code or a gap in their registry entry."""
+    """The ``n`` billers with the most rows that have a bad code or an incomplete provider."""
     counts = named(
         _rows="count(*)",
         _bad_rows="count_if(_is_bad)",

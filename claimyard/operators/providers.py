@@ -23,33 +23,37 @@ _NAME_SOURCES = {
     "last_name": "provider_last_name_legal_name",
     "org_name": "provider_organization_name_legal_business_name",
 }
-_ADDRESS_SOURCES = {
-    "mailing": "provider_business_mailing_address",
-    "practice": "provider_business_practice_location_address",
+_MAILING = "provider_business_mailing_address"
+_PRACTICE = "provider_business_practice_location_address"
+# Each further attribute: the rule that cleans it, and the registry column it comes from.
+_ATTRIBUTE_SOURCES = {
+    "entity_type_code": (trimmed_or_null, "entity_type_code"),
+    "replacement_npi": (trimmed_or_null, "replacement_npi"),
+    "credentials": (trimmed_or_null, "provider_credential_text"),
+    "mailing_city": (trimmed_or_null, f"{_MAILING}_city_name"),
+    "mailing_state": (trimmed_or_null, f"{_MAILING}_state_name"),
+    "mailing_zip": (places.zip5, f"{_MAILING}_postal_code"),
+    "practice_city": (trimmed_or_null, f"{_PRACTICE}_city_name"),
+    "practice_state": (trimmed_or_null, f"{_PRACTICE}_state_name"),
+    "practice_zip": (places.zip5, f"{_PRACTICE}_postal_code"),
+    "enumeration_date": (lenient_date, "provider_enumeration_date"),
+    "last_update_date": (lenient_date, "last_update_date"),
+    "gender": (trimmed_or_null, "provider_sex_code"),
+    "primary_taxonomy_code": (trimmed_or_null, "healthcare_provider_taxonomy_code_1"),
 }
+SOURCE_COLUMNS = (
+    "npi",
+    *_NAME_SOURCES.values(),
+    *(source for _, source in _ATTRIBUTE_SOURCES.values()),
+)
 
 _NAMES = {
     name: clean_name(source, organization=name == "org_name")
     for name, source in _NAME_SOURCES.items()
 }
 _ATTRIBUTES = {
-    "entity_type_code": trimmed_or_null("entity_type_code"),
+    **{name: rule(source) for name, (rule, source) in _ATTRIBUTE_SOURCES.items()},
     "provider_type": translated("trim(entity_type_code)", PROVIDER_TYPES),
-    "replacement_npi": trimmed_or_null("replacement_npi"),
-    "credentials": trimmed_or_null("provider_credential_text"),
-    "gender": trimmed_or_null("provider_sex_code"),
-    "primary_taxonomy_code": trimmed_or_null("healthcare_provider_taxonomy_code_1"),
-    "enumeration_date": lenient_date("provider_enumeration_date"),
-    "last_update_date": lenient_date("last_update_date"),
-    **{
-        f"{kind}_{part}": rule(f"{source}_{ending}")
-        for kind, source in _ADDRESS_SOURCES.items()
-        for part, ending, rule in (
-            ("city", "city_name", trimmed_or_null),
-            ("state", "state_name", trimmed_or_null),
-            ("zip", "postal_code", places.zip5),
-        )
-    },
 }
 _IDENTIFIES_SOMEBODY = " OR ".join(
     [
@@ -142,7 +146,8 @@ def state_distribution(providers: DataFrame) -> DataFrame:
 
 def unmapped_states(providers: DataFrame) -> DataFrame:
     """Each state text that gave no postal code, with the providers it affects."""
-    addresses = ", ".join(f"'{kind}', {kind}_state, {kind}_state_us" for kind in _ADDRESS_SOURCES)
+    kinds = ("practice", "mailing")
+    addresses = ", ".join(f"'{kind}', {kind}_state, {kind}_state_us" for kind in kinds)
     counts = named(
         providers="count(*)", providers_without_state="count_if(provider_state_us IS NULL)"
     )

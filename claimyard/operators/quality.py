@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -19,6 +19,10 @@ from claimyard.sources.landing import CLAIMS_LAYOUT, HAS_TEXT
 _ID_SPELLINGS = (CLAIM_FIELDS[:2], ID_COLUMNS, ("npi",))
 _CODE_SPELLINGS = (("hcpcs_code",), ("hcpc",))
 
+# The dimension key that each claim column refers to.
+_KEY_OF = {**dict.fromkeys(ID_COLUMNS, "npi"), "hcpcs_code": "hcpcs_code"}
+_IS_ORPHAN = "key_value IS NOT NULL AND NOT matched"
+
 FACT_GRAIN = (*ID_COLUMNS, "hcpcs_code", "claim_month")
 
 
@@ -56,97 +60,94 @@ def layer_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stacked([counts(name, rows) for name, rows in tables.items()])
 
 
-def _uses(rows: DataFrame, key: str) -> DataFrame:
-    """One row per ``key_value``, null included, with its ``uses``. Joins on it cannot be skewed."""
-    return rows.groupBy(*named(key_value=key)).agg(*named(uses="count(*)"))
+def _uses(rows: DataFrame, *key: str) -> DataFrame:
+    return rows.groupBy(*key).agg(*named(uses="count(*)"))
 
 
-def _matched_uses(rows: DataFrame, column: str, dimension: DataFrame, key: str) -> DataFrame:
-    listed = dimension.selectExpr(f"{key} AS key_value", "true AS matched")
-    return _uses(rows, column).join(listed, "key_value", "left")
+def _total(condition: str = "true") -> str:
+    return f"coalesce(sum(uses) FILTER (WHERE {condition}), 0)"
 
 
 def duplicate_keys(dataset: str, rows: DataFrame, key: str) -> DataFrame:
     """The keys, null included, that have more than one row."""
     repeated = _uses(rows, key).where("uses > 1")
-    return repeated.selectExpr(f"{literal(dataset)} AS dataset", "key_value", "uses AS row_count")
-
-
-def _orphans(key_type: str, uses: DataFrame) -> DataFrame:
-    missing = uses.where("key_value IS NOT NULL AND matched IS NULL")
-    return missing.selectExpr(f"{literal(key_type)} AS key_type", "key_value", "uses AS claim_rows")
-
-
-def orphan_codes(claims: DataFrame, codes: DataFrame) -> DataFrame:
-    """The billed codes that the code dimension lacks, with their number of rows."""
-    return _orphans("code", _matched_uses(claims, "hcpcs_code", codes, "hcpcs_code"))
+    return repeated.select(*named(dataset=literal(dataset), key_value=key, row_count="uses"))
 
 
-def orphan_billers(claims: DataFrame, providers: DataFrame) -> DataFrame:
-    """The billing identifiers that the provider dimension lacks, with their number of rows."""
-    return _orphans("billing", _matched_uses(claims, "billing_provider_npi", providers, "npi"))
+def key_matches(rows: DataFrame, references: Mapping[str, tuple[str, DataFrame]]) -> DataFrame:
+    """Per named (column, dimension) and ``key_value``: its ``uses`` and whether it is ``matched``.
 
-
-def _violations(name: str, uses: DataFrame, violates: str) -> DataFrame:
-    return uses.select(
-        *named(
-            constraint_name=literal(name),
-            checked_rows="coalesce(sum(uses), 0)",
-            violating_rows=f"coalesce(sum(uses) FILTER (WHERE {violates}), 0)",
-        )
+    All columns are counted in one scan. Only distinct keys are joined, so none of them is hot.
+    """
+    columns = named(**{name: column for name, (column, _) in references.items()})
+    listed = [
+        dimension.select(*named(key_type=literal(name), key_value=_KEY_OF[column], matched="true"))
+        for name, (column, dimension) in references.items()
+    ]
+    key = ["key_type", "key_value"]
+    uses = _uses(rows.unpivot([], columns, *key), *key)
+    return uses.join(stacked(listed), key, "left").fillna(False, "matched")
+
+
+def orphan_keys(
+    claims: DataFrame, providers: DataFrame | None = None, codes: DataFrame | None = None
+) -> DataFrame:
+    """The billing identifiers and codes that the given dimensions lack, with their rows."""
+    references = {"billing": ("billing_provider_npi", providers), "code": ("hcpcs_code", codes)}
+    given = {name: target for name, target in references.items() if target[1] is not None}
+    orphans = key_matches(claims, given).where(_IS_ORPHAN)
+    return orphans.selectExpr("key_type", "key_value", "uses AS claim_rows")
+
+
+def _tally(matches: DataFrame, names: Collection[str], condition: str) -> DataFrame:
+    """A row per key type, even without any claim: its ``name``, ``total`` rows and ``hits``."""
+    rows = ", ".join(
+        f"{name}, {_total(f'key_type = {name}')}, {_total(f'key_type = {name} AND {condition}')}"
+        for name in map(literal, names)
     )
+    return matches.selectExpr(f"stack({len(names)}, {rows}) AS (name, total, hits)")
 
 
-def primary_key_violations(name: str, rows: DataFrame, key: str) -> DataFrame:
-    """One row: how many rows have a null or shared key."""
-    return _violations(name, _uses(rows, key), "key_value IS NULL OR uses > 1")
-
-
-def foreign_key_violations(
-    name: str, rows: DataFrame, column: str, dimension: DataFrame, key: str
+def uniqueness_violations(
+    name: str, rows: DataFrame, key: Sequence[str], nullable: bool = False
 ) -> DataFrame:
-    """One row: how many rows refer to a key that the dimension lacks."""
-    uses = _matched_uses(rows, column, dimension, key)
-    return _violations(name, uses, "key_value IS NOT NULL AND matched IS NULL")
-
-
-def grain_violations(name: str, rows: DataFrame, grain: Sequence[str]) -> DataFrame:
-    """One row: how many rows share all of ``grain`` with another."""
-    return _violations(name, rows.groupBy(*grain).agg(*named(uses="count(*)")), "uses > 1")
+    """One row: how many rows share their ``key`` with another, or lack a part of it."""
+    faults = ["uses > 1", *(f"{column} IS NULL" for column in key if not nullable)]
+    figures = named(
+        constraint_name=literal(name),
+        checked_rows=_total(),
+        violating_rows=_total(" OR ".join(faults)),
+    )
+    return _uses(rows, *key).select(*figures)
 
 
 def constraint_violations(fact: DataFrame, providers: DataFrame, codes: DataFrame) -> DataFrame:
     """Test the keys and the grain of the star schema, which Parquet cannot enforce."""
-    billing, servicing = ID_COLUMNS
-    return stacked(
-        [
-            primary_key_violations("pk_provider", providers, "npi"),
-            primary_key_violations("pk_hcpcs", codes, "hcpcs_code"),
-            foreign_key_violations("fk_billing", fact, billing, providers, "npi"),
-            foreign_key_violations("fk_servicing", fact, servicing, providers, "npi"),
-            foreign_key_violations("fk_hcpcs", fact, "hcpcs_code", codes, "hcpcs_code"),
-            grain_violations("fact_grain", fact, FACT_GRAIN),
-        ]
-    )
+    references = {
+        "fk_billing": ("billing_provider_npi", providers),
+        "fk_servicing": ("servicing_provider_npi", providers),
+        "fk_hcpcs": ("hcpcs_code", codes),
+    }
+    unique = [
+        uniqueness_violations("pk_provider", providers, ["npi"]),
+        uniqueness_violations("pk_hcpcs", codes, ["hcpcs_code"]),
+        uniqueness_violations("fact_grain", fact, FACT_GRAIN, nullable=True),
+    ]
+    return stacked(unique).union(_tally(key_matches(fact, references), references, _IS_ORPHAN))
 
 
-def match_coverage(
-    name: str, rows: DataFrame, column: str, dimension: DataFrame, key: str
-) -> DataFrame:
-    """One row: how many rows do and do not find their key in the dimension."""
-    counts = _matched_uses(rows, column, dimension, key).select(
+def coverage(rows: DataFrame, references: Mapping[str, tuple[str, DataFrame]]) -> DataFrame:
+    """Per named (column, dimension): how many rows do and do not find their key there."""
+    return _tally(key_matches(rows, references), references, "matched").select(
         *named(
-            check_name=literal(name),
-            total_rows="coalesce(sum(uses), 0)",
-            matched_rows="coalesce(sum(uses) FILTER (WHERE matched), 0)",
-            unmatched_rows="coalesce(sum(uses) FILTER (WHERE matched IS NULL), 0)",
+            check_name="name",
+            total_rows="total",
+            matched_rows="hits",
+            unmatched_rows="total - hits",
+            matched_pct=percentage("hits", "total"),
+            unmatched_pct=percentage("total - hits", "total"),
         )
     )
-    shares = named(
-        matched_pct=percentage("matched_rows", "total_rows"),
-        unmatched_pct=percentage("unmatched_rows", "total_rows"),
-    )
-    return counts.select("*", *shares)
 
 
 def join_coverage(
@@ -156,13 +157,19 @@ def join_coverage(
 
     Every provider has a display name, so a fact row has one exactly if its biller matches.
     """
-    described = codes.where("description IS NOT NULL")
-    return stacked(
-        [
-            match_coverage("billing_match", typed, "billing_provider_npi", providers, "npi"),
-            match_coverage("billing_name", fact, "billing_provider_npi", providers, "npi"),
-            match_coverage("hcpcs_description", fact, "hcpcs_code", described, "hcpcs_code"),
-        ]
+    biller = ("billing_provider_npi", providers)
+    described = ("hcpcs_code", codes.where("description IS NOT NULL"))
+    enriched = coverage(fact, {"billing_name": biller, "hcpcs_description": described})
+    return coverage(typed, {"billing_match": biller}).unionByName(enriched)
+
+
+def match_status(claims: DataFrame, providers: DataFrame) -> DataFrame:
+    """The rows whose biller is MATCHED or UNMATCHED in the registry, and their percentage."""
+    return (
+        key_matches(claims, {"billing": ("billing_provider_npi", providers)})
+        .groupBy(*named(match_status="if(matched, 'MATCHED', 'UNMATCHED')"))
+        .agg(*named(row_count="sum(uses)"))
+        .select("*", *named(pct_of_total=percentage("row_count", "sum(row_count) OVER ()")))
     )
 
 

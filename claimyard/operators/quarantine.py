@@ -12,7 +12,7 @@ from claimyard.functions.amounts import IMPLAUSIBLE_PAID, has_repeating_digits
 from claimyard.functions.codes import normal_code
 from claimyard.functions.identifiers import is_npi_shaped
 from claimyard.functions.measures import ratio
-from claimyard.functions.numbers import whole_amount
+from claimyard.functions.numbers import amount
 from claimyard.functions.sql import first_label, literal, named, one_of
 from claimyard.operators.lookup import Lookup
 from claimyard.operators.ranking import first_per_key
@@ -98,7 +98,7 @@ def with_failed_rules(
     return (
         Lookup(codes.select("hcpcs_code"), "hcpcs_code")
         .attach(raw, code, _listed="true")
-        .selectExpr("*", f"{whole_amount('total_paid')} AS _paid")
+        .selectExpr("*", f"{amount('total_paid')} AS _paid")
         .selectExpr(*raw.columns, f"{failed_rules(applied)} AS failed_rules")
     )
 

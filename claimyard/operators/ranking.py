@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimyard.functions.sql import named, over
+from claimyard.operators.lookup import Lookup
 from claimyard.sources.scratch import pin
 
 # Values are ranked inside bands that are each a thousandth wider than the last.
@@ -77,10 +78,11 @@ def with_standing(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     ``by`` should have few values, such as the two roles, and ``value`` must not be null.
     """
     rows = pin(rows)
+    key = f"concat_ws(':', {', '.join([*by, value])})"
     counts = value_counts(rows, by, value).selectExpr(
-        *by, value, "below", "population - below - ties AS above", "population"
+        f"{key} AS _value", "below", "population - below - ties AS above", "population"
     )
-    return rows.join(counts, [*by, value])
+    return Lookup(counts, "_value").attach(rows, key)
 
 
 def exact_quantiles(

@@ -16,12 +16,13 @@ from claimyard.functions.measures import PAID_PER_CLAIM, TOTALS, ratio
 from claimyard.functions.places import is_contiguous_state
 from claimyard.functions.sql import named, over
 from claimyard.operators.codes import with_code_family, with_description
-from claimyard.operators.fact import PROVIDER_ATTRIBUTES, Selection
+from claimyard.operators.fact import PROVIDER_ATTRIBUTES, Enricher, Selection
 from claimyard.operators.ranking import top_per_group
 from claimyard.operators.roles import ID_COLUMNS, MEASURES, ROLES, by_role, condense, role_column
 
 ALL = "ALL"
 
+_NO_STATE = "UNKNOWN"
 _REPORTED_CATEGORIES = ("OP", "RX", "OTHER")
 _YEAR = "year(claim_month) AS year"
 
@@ -103,19 +104,22 @@ def top_code_families(claims: DataFrame, n: int = 10) -> DataFrame:
 
 
 def per_provider_measures(
-    claims: DataFrame, providers: DataFrame, by: str = "provider_state_us"
+    claims: DataFrame,
+    providers: DataFrame,
+    by: str = "provider_state_us",
+    active_only: bool = False,
 ) -> DataFrame:
     """Per provider attribute: registered and billing providers, totals, and totals per provider.
 
-    The divisor counts all registered providers, also those without claims.
+    The divisor counts all registered providers, or with ``active_only`` those with claims.
     """
+    divisor = "active_providers" if active_only else "distinct_providers"
     billed = condense(claims, "billing_provider_npi").selectExpr(
         "billing_provider_npi AS npi", *MEASURES, "true AS active"
     )
     counts = {"distinct_providers": "count(*)", "active_providers": "count(active)"}
     shares = {
-        f"{total.removeprefix('total_')}_per_provider": ratio(total, "distinct_providers")
-        for total in TOTALS
+        f"{total.removeprefix('total_')}_per_provider": ratio(total, divisor) for total in TOTALS
     }
     summed = totals(providers.select("npi", by).join(billed, "npi", "left"), by, **counts)
     return summed.select(by, *counts, *TOTALS, *named(**shares))
@@ -159,37 +163,45 @@ def with_all(rows: DataFrame, fixed: Sequence[str], free: Sequence[str], **sums:
     return grouped.agg(*named(**sums)).fillna(ALL, list(free))
 
 
-def overview_cube(located: DataFrame, claims: DataFrame, providers: DataFrame) -> DataFrame:
+def _spend_cube(located: DataFrame) -> DataFrame:
+    states = {role: f"coalesce({role_column(role, 'state')}, '{_NO_STATE}')" for role in ROLES}
+    detail = ["year", "service_category", "hcpcs_code"]
+    per_code = condense(located.select("*", *named(**states)), *detail, *ROLES)
+    per_code = per_code.unpivot([*detail, *MEASURES], list(ROLES), "provider_role", "state")
+    per_code = with_all(
+        per_code, ["provider_role", "service_category", "hcpcs_code"], ["year", "state"], **TOTALS
+    )
+    sums = {name: f"sum({name})" for name in TOTALS} | {"distinct_codes": "count(*)"}
+    return with_all(per_code, ["provider_role", "year", "state"], ["service_category"], **sums)
+
+
+def _provider_cube(claims: DataFrame, providers: DataFrame) -> DataFrame:
+    slicers = ["year", "service_category"]
+    homes = providers.selectExpr("npi", f"coalesce(provider_state_us, '{_NO_STATE}') AS state")
+    seen = by_role(claims, *slicers).distinct().join(homes, "npi")
+    seen = with_all(seen, ["provider_role", "state", "npi"], slicers, parts="count(*)")
+    return with_all(seen, ["provider_role", *slicers], ["state"], active_providers="count(*)")
+
+
+def overview_cube(claims: DataFrame, providers: DataFrame) -> DataFrame:
     """Totals and exact distinct counts for every setting of role, year, state and category.
 
-    ``located`` are the ``claims`` with both providers' states. A code has one category and a
-    provider one state, so distinct codes add up over categories and distinct providers over
-    states. Only the other two slicers need a distinct count each, on pre-summed rows.
+    A plain cube with two distinct counts would copy each claim 48 times. But a code has one
+    category and a provider one state, so distinct codes add up over categories and distinct
+    providers over states, and the remaining slicers are expanded on pre-summed rows.
     """
-    role, year, state, category = keys = ("provider_role", "year", "state", "service_category")
-    year_text = "string(year(claim_month)) AS year"
-    sums = {name: f"sum({name})" for name in TOTALS}
-
-    states = {name: f"coalesce({role_column(name, 'state')}, 'UNKNOWN')" for name in ROLES}
-    per_code = totals(
-        located.selectExpr("*", year_text)
-        .select("*", *named(**states))
-        .unpivot([year, category, "hcpcs_code", *MEASURES], list(ROLES), role, state),
-        *keys,
-        "hcpcs_code",
-    )
-    per_code = with_all(per_code, [role, category, "hcpcs_code"], [year, state], **sums)
-    spend = with_all(per_code, [role, year, state], [category], **sums, distinct_codes="count(*)")
-
-    seen = by_role(claims.selectExpr("*", year_text), year, category).distinct()
-    homes = providers.selectExpr("npi", "coalesce(provider_state_us, 'UNKNOWN') AS state")
-    seen = with_all(seen.join(homes, "npi"), [role, state, "npi"], [year, category], n="count(*)")
-    active = with_all(seen, [role, year, category], [state], active_providers="count(*)")
-
-    return spend.join(active, list(keys), "left").selectExpr(
-        *keys,
-        *TOTALS,
-        "coalesce(active_providers, 0) AS active_providers",
-        "distinct_codes",
-        f"{ratio('total_paid', 'distinct_codes')} AS paid_per_code",
+    keys = ["provider_role", "year", "state", "service_category"]
+    claims = claims.selectExpr("*", "string(year(claim_month)) AS year")
+    locate = Enricher(providers, attributes=["state"])
+    active = _provider_cube(claims, locate.providers.rows)
+    return (
+        _spend_cube(locate(claims))
+        .join(active, keys, "left")
+        .selectExpr(
+            *keys,
+            *TOTALS,
+            "coalesce(active_providers, 0) AS active_providers",
+            "distinct_codes",
+            f"{ratio('total_paid', 'distinct_codes')} AS paid_per_code",
+        )
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from claimyard.functions.codes import normal_code
 from claimyard.functions.dates import is_month, month_start
 from claimyard.functions.identifiers import padded_id
-from claimyard.functions.numbers import is_number, whole_amount, whole_count
+from claimyard.functions.numbers import amount, is_number, whole_count
 from claimyard.functions.sql import named
 
 # Reports must see missing and legacy identifiers, so they ask only for a month.
@@ -26,16 +26,19 @@ _TYPED = {
     "claim_month": month_start("claim_from_month"),
     "total_patients": whole_count("total_patients"),
     "total_claim_lines": whole_count("total_claim_lines"),
-    "total_paid": whole_amount("total_paid"),
 }
 
 
-def type_claims(raw: DataFrame, rule: str = LENIENT, keep: Sequence[str] = ()) -> DataFrame:
+def type_claims(
+    raw: DataFrame, rule: str = LENIENT, keep: Sequence[str] = (), paid_scale: int = 0
+) -> DataFrame:
     """The rows that ``rule`` accepts, typed, with the columns in ``keep`` passed along.
 
-    A measure that cannot be read becomes null, and its row stays.
+    A measure that cannot be read becomes null, and its row stays. Amounts are whole dollars, as
+    the warehouse stores them; a ``paid_scale`` of 2 keeps the cents.
     """
-    return raw.where(rule).select(*named(**_TYPED), *keep)
+    columns = named(**_TYPED, total_paid=amount("total_paid", paid_scale))
+    return raw.where(rule).select(*columns, *keep)
 
 
 def stage_claims(raw: DataFrame) -> DataFrame:

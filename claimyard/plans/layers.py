@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimyard.operators import codes, incident, peers, providers, staging
 from claimyard.operators.fact import Enricher
-from claimyard.operators.integrity import RegistryCheck
+from claimyard.operators.integrity import RegistryCheck, monthly_counts
 from claimyard.sources import tables
 from claimyard.sources.tables import Table
 from claimyard.sources.warehouse import Warehouse
@@ -44,6 +44,10 @@ class Layers:
         """The provider registry as delivered."""
         return self.source(tables.NPI_RAW)
 
+    @cached_property
+    def _registry_in_use(self) -> DataFrame:
+        return self.source(tables.NPI_RAW.only(*providers.SOURCE_COLUMNS))
+
     @cached_property
     def raw_codes(self) -> DataFrame:
         """The procedure code list as delivered."""
@@ -73,17 +77,21 @@ class Layers:
         rows = self._stored_or(tables.SPENDING_FACT, lambda: fact_rows(self.typed))
         return rows.selectExpr(*tables.CLAIM_COLUMNS, "service_category")
 
+    def claims_of_year(self, year: int) -> DataFrame:
+        """One year of :attr:`claims`, read without touching the files of other years."""
+        if self._warehouse.has(tables.SPENDING_FACT):
+            return incident.of_year(self.claims, year)
+        return fact_rows(self.typed_of_year(year))
+
     @cached_property
     def checked_claims(self) -> DataFrame:
         """:attr:`claims` with a flag per role for identifiers that the registry lacks."""
         return RegistryCheck(self.registered)(self.claims)
 
     @cached_property
-    def located_claims(self) -> DataFrame:
-        """:attr:`claims` with both providers' states."""
-        return self._stored_or(
-            tables.SPENDING_FACT, lambda: Enricher(self.providers, None, ["state"])(self.claims)
-        )
+    def monthly_integrity(self) -> DataFrame:
+        """The counts of all and of invalid rows in each month."""
+        return monthly_counts(self.checked_claims)
 
     @cached_property
     def fact(self) -> DataFrame:
@@ -97,7 +105,7 @@ class Layers:
     def clean_providers(self) -> DataFrame:
         """Every usable registry version, cleaned."""
         return self._stored_or(
-            tables.PROVIDER_CLEAN, lambda: providers.clean_providers(self.raw_registry)
+            tables.PROVIDER_CLEAN, lambda: providers.clean_providers(self._registry_in_use)
         )
 
     @cached_property
@@ -111,7 +119,7 @@ class Layers:
     def registered(self) -> DataFrame:
         """The ``npi`` column of :attr:`providers`, which is far cheaper to derive."""
         return self._stored_or(
-            tables.PROVIDER_DIMENSION, lambda: providers.registered_npis(self.raw_registry)
+            tables.PROVIDER_DIMENSION, lambda: providers.registered_npis(self._registry_in_use)
         ).select("npi")
 
     @cached_property
@@ -126,8 +134,11 @@ class Layers:
 
     @cached_property
     def percentiles(self) -> DataFrame:
-        """Each provider's payments and percentile per role, from the fact as it is now."""
-        return peers.role_percentiles(peers.role_summary(self.claims, self.providers))
+        """Each provider's payments and percentile per role."""
+        return self._stored_or(
+            tables.PROVIDER_ROLE_PERCENTILES,
+            lambda: peers.role_percentiles(peers.role_summary(self.claims, self.providers)),
+        )
 
 
 def fact_rows(typed: DataFrame) -> DataFrame:

@@ -67,7 +67,7 @@ def load_claims(
         lambda: steps.append_rejected(warehouse, raw, load),
     )
     claims = with_service_category(stage)
-    orphans = quality.orphan_codes(stage, codes).union(quality.orphan_billers(stage, providers))
+    orphans = quality.orphan_keys(stage, enricher.providers.rows, enricher.codes.rows)
     fact, _ = together(
         spark,
         lambda: steps.store_enriched(warehouse, tables.SPENDING_FACT, claims, enricher),
@@ -114,7 +114,7 @@ def load_providers(
         tables.PROVIDER_DIMENSION: dimension,
     }
     repeated = quality.duplicate_keys("provider", clean, "npi")
-    orphans = quality.orphan_billers(_staged_claims(warehouse, claims), dimension)
+    orphans = quality.orphan_keys(_staged_claims(warehouse, claims), providers=dimension)
     _report_dimension(warehouse, job, layers, repeated, orphans)
     return dimension
 
@@ -135,7 +135,7 @@ def load_codes(
 
     layers = {tables.HCPCS_RAW: raw, tables.HCPCS_CLEAN: clean, tables.HCPCS_DIMENSION: dimension}
     repeated = quality.duplicate_keys("hcpcs", clean, "hcpcs_code")
-    orphans = quality.orphan_codes(_staged_claims(warehouse, claims), dimension)
+    orphans = quality.orphan_keys(_staged_claims(warehouse, claims), codes=dimension)
     _report_dimension(warehouse, job, layers, repeated, orphans)
     return dimension
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from claimyard.plans import steps
 from claimyard.plans.layers import fact_rows
 from claimyard.plans.steps import Load
 from claimyard.sources import tables
+from claimyard.sources.scratch import pin
 from claimyard.sources.tables import Table
 from claimyard.sources.warehouse import Warehouse
 
@@ -46,71 +48,84 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str)
     warehouse itself as the source to rebuild it from its own raw layer. Returns the stored
     summary: rows and paid amount per table.
     """
-    warehouse, load = Warehouse.open(spark, warehouse_dir), Load()
+    warehouse = Warehouse.open(spark, warehouse_dir)
 
     def raw_layer(table: Table) -> DataFrame:
         if warehouse.lies_at(source_dir):
             return warehouse.read(table)
         return warehouse.replace(table, table.read(spark, source_dir))
 
-    typed, (_, providers), (_, codes), _ = together(
+    (typed, rejected), (_, providers), (_, codes), _ = together(
         spark,
-        lambda: _store_typed(warehouse, raw_layer(tables.CLAIMS_RAW), load),
+        lambda: _store_typed(warehouse, raw_layer(tables.CLAIMS_RAW)),
         lambda: steps.store_provider_layers(warehouse, raw_layer(tables.NPI_RAW)),
         lambda: steps.store_code_layers(warehouse, raw_layer(tables.HCPCS_RAW)),
         lambda: steps.store_calendar(warehouse),
     )
-    enricher = Enricher(providers, codes)
-    together(
-        spark,
-        lambda: steps.store_enriched(
-            warehouse, tables.SPENDING_FACT, fact_rows(typed), enricher, clustered=True
-        ),
-        lambda: steps.store_provider_master(warehouse, typed, providers),
+
+    def fact_layer() -> DataFrame:
+        claims, enricher = fact_rows(typed), Enricher(providers, codes)
+        fact = steps.store_enriched(
+            warehouse, tables.SPENDING_FACT, claims, enricher, clustered=True
+        )
+        _store_analytics(warehouse, fact, providers)
+        _store_monthly(warehouse, fact, filter(warehouse.keeps, MONTHLY_SUMMARIES))
+        return fact
+
+    unknown = identifiers.unknown_providers(typed, providers)
+    fact, _ = together(
+        spark, fact_layer, lambda: steps.store_provider_master(warehouse, providers, unknown)
     )
-    refresh_analytics(spark, warehouse_dir)
-    if any(map(warehouse.keeps, MONTHLY_SUMMARIES)):
-        refresh_monthly_tables(spark, warehouse_dir)
-    return _reconcile(warehouse, load)
+    at_hand = {tables.CLAIMS_TYPED: typed, tables.QUARANTINE: rejected, tables.SPENDING_FACT: fact}
+    return _reconcile(warehouse, at_hand)
 
 
 def refresh_analytics(spark: SparkSession, warehouse_dir: str) -> None:
     """Replace the percentile and integrity tables; run it after any change to the fact."""
     warehouse = Warehouse.open(spark, warehouse_dir)
     fact = warehouse.read(tables.SPENDING_FACT)
-    providers = warehouse.read(tables.PROVIDER_DIMENSION)
-    checked = integrity.RegistryCheck(providers)(fact)
-    legacy = identifiers.legacy_dimension(fact)
-    together(
-        spark,
-        lambda: steps.store_percentiles(warehouse, fact, providers),
-        lambda: warehouse.replace(tables.LEGACY_SERVICING_DIMENSION, legacy),
-        lambda: warehouse.replace(tables.INVALID_NPI_TREND, integrity.daily_trend(checked)),
-        lambda: warehouse.replace(tables.INVALID_NPI_ANOMALIES, integrity.count_anomalies(checked)),
-    )
+    _store_analytics(warehouse, fact, warehouse.read(tables.PROVIDER_DIMENSION))
 
 
 def refresh_monthly_tables(spark: SparkSession, warehouse_dir: str) -> None:
     """Replace both monthly summaries of the fact; once stored, the other jobs keep them in step."""
     warehouse = Warehouse.open(spark, warehouse_dir)
-    fact = warehouse.read(tables.SPENDING_FACT)
-    writes = [partial(warehouse.replace, t, sums(fact)) for t, sums in MONTHLY_SUMMARIES.items()]
-    together(spark, *writes)
+    _store_monthly(warehouse, warehouse.read(tables.SPENDING_FACT), MONTHLY_SUMMARIES)
 
 
-def _store_typed(warehouse: Warehouse, raw: DataFrame, load: Load) -> DataFrame:
-    typed, _ = together(
+def _store_typed(warehouse: Warehouse, raw: DataFrame) -> list[DataFrame]:
+    return together(
         warehouse.spark,
         lambda: warehouse.replace(tables.CLAIMS_TYPED, staging.type_claims(raw)),
-        lambda: steps.append_rejected(warehouse, raw, load, staging.LENIENT),
+        lambda: steps.append_rejected(warehouse, raw, Load(), staging.LENIENT),
     )
-    return typed
 
 
-def _reconcile(warehouse: Warehouse, load: Load) -> DataFrame:
+def _store_analytics(warehouse: Warehouse, fact: DataFrame, providers: DataFrame) -> None:
+    def store_integrity() -> None:
+        monthly = pin(integrity.monthly_counts(integrity.RegistryCheck(providers)(fact)))
+        warehouse.replace(tables.INVALID_NPI_TREND, integrity.daily_trend(monthly))
+        warehouse.replace(tables.INVALID_NPI_ANOMALIES, integrity.count_anomalies(monthly))
+
+    legacy = identifiers.legacy_dimension(fact)
+    together(
+        warehouse.spark,
+        lambda: steps.store_percentiles(warehouse, fact, providers),
+        lambda: warehouse.replace(tables.LEGACY_SERVICING_DIMENSION, legacy),
+        store_integrity,
+    )
+
+
+def _store_monthly(warehouse: Warehouse, fact: DataFrame, wanted: Iterable[Table]) -> None:
+    writes = [partial(warehouse.replace, table, MONTHLY_SUMMARIES[table](fact)) for table in wanted]
+    together(warehouse.spark, *writes)
+
+
+def _reconcile(warehouse: Warehouse, at_hand: Mapping[Table, DataFrame]) -> DataFrame:
+    """Summarize the stored tables; those ``at_hand`` need not have their files listed again."""
+
     def summarize(table: Table, amount: str | None) -> DataFrame:
-        of_this_load = table is tables.QUARANTINE
-        rows = warehouse.read_partition(table, load.id) if of_this_load else warehouse.read(table)
+        rows = at_hand[table] if table in at_hand else warehouse.read(table)
         paid = f"sum({amount})" if amount else f"CAST(NULL AS {AMOUNT_TYPE})"
         figures = named(table_name=literal(table.name), row_count="count(*)", total_paid=paid)
         return rows.select(*figures)

@@ -99,19 +99,17 @@ def _months(claims: DataFrame) -> set[str]:
     return {month for (month,) in months.collect()}
 
 
-def reprocess_quarantine(
-    spark: SparkSession, warehouse_dir: str, reviews: DataFrame, load_id: str | None = None
-) -> DataFrame:
+def reprocess_quarantine(spark: SparkSession, warehouse_dir: str, reviews: DataFrame) -> DataFrame:
     """Correct quarantined claims as the ``reviews`` say, and move those that pass to the stage.
 
     The rows leave the quarantine in the same revision that adds them to the stage, so a second
-    run adds nothing. Only entries of ``load_id`` are looked at, by default those of the loads
-    that the stage holds now. Returns every entry's outcome, which is also stored for audit.
+    run adds nothing. Entries of earlier loads, whose stage has since been replaced, are left
+    alone. Returns every entry's outcome, which is also stored for audit.
     """
     warehouse, reload_id = Warehouse.open(spark, warehouse_dir), new_run_id()
     warehouse.require(tables.CLAIMS_STAGE)
-    wanted = [load_id] if load_id else warehouse.partitions(tables.CLAIMS_STAGE)
-    loads = sorted(set(wanted) & set(warehouse.partitions(tables.QUARANTINE)))
+    staged_loads = set(warehouse.partitions(tables.CLAIMS_STAGE))
+    loads = [load for load in warehouse.partitions(tables.QUARANTINE) if load in staged_loads]
     held = warehouse.read(tables.QUARANTINE)
     decided = quarantine.apply_reviews(held.where(held.load_id.isin(loads)), reviews)
 

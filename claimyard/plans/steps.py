@@ -55,8 +55,8 @@ def report_figures(what: str, summary: DataFrame) -> list[dict]:
 
 def store_stage(warehouse: Warehouse, raw: DataFrame, load: Load) -> DataFrame:
     """Replace the stage table with the strictly valid claims."""
-    staged = stage_claims(raw).selectExpr("*", f"'{load.id}' AS load_id")
-    return warehouse.replace(tables.CLAIMS_STAGE, staged).selectExpr(*tables.CLAIM_COLUMNS)
+    stored = warehouse.replace_with_partition(tables.CLAIMS_STAGE, load.id, stage_claims(raw))
+    return stored.selectExpr(*tables.CLAIM_COLUMNS)
 
 
 def append_rejected(
@@ -106,12 +106,12 @@ def store_provider_layers(warehouse: Warehouse, raw: DataFrame) -> tuple[DataFra
 
 
 def store_provider_master(
-    warehouse: Warehouse, claims: DataFrame, dimension: DataFrame
+    warehouse: Warehouse, dimension: DataFrame, unknown: DataFrame
 ) -> DataFrame:
     """Replace the unknown providers, and the table that joins them to the registered ones."""
-    unknown = identifiers.unknown_providers(claims, dimension)
     unknown = warehouse.replace(tables.UNKNOWN_PROVIDERS, unknown)
-    return warehouse.replace(tables.PROVIDER_MASTER, identifiers.provider_master(dimension, unknown))
+    master = identifiers.provider_master(dimension, unknown)
+    return warehouse.replace(tables.PROVIDER_MASTER, master)
 
 
 def store_calendar(warehouse: Warehouse) -> DataFrame:

@@ -78,10 +78,17 @@ def state_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return providers.with_contiguous_flag(counts)
 
 
+def unknown_providers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The identifiers on claims, of either role, that the registry lacks."""
+    data = Layers(spark, data_dir)
+    return identifiers.unknown_providers(data.typed, data.registered)
+
+
 def provider_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the registered providers together with every claim identifier the registry lacks."""
     data = Layers(spark, data_dir)
-    return steps.store_provider_master(new_warehouse(spark), data.typed, data.providers)
+    unknown = identifiers.unknown_providers(data.typed, data.registered)
+    return steps.store_provider_master(new_warehouse(spark), data.providers, unknown)
 
 
 def legacy_servicing_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

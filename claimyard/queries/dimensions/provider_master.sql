@@ -2,5 +2,5 @@ SELECT npi, entity_type_code, provider_type, provider_display_name, primary_taxo
     provider_state_us, data_quality_flag
 FROM located_providers
 UNION ALL BY NAME
-SELECT npi, 'INVALID_NPI' AS data_quality_flag
-FROM unknown_identifiers
+SELECT *
+FROM unknown_providers

@@ -26,14 +26,15 @@ def spending_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def provider_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact's sums per month, provider pair and service category."""
     data = Layers(spark, data_dir)
-    sums, enricher = fact.provider_monthly(data.claims), Enricher(data.providers, None, ["state"])
+    enricher = Enricher(data.providers, attributes=["state"])
+    sums = fact.provider_monthly(data.claims)
     return steps.store_enriched(new_warehouse(spark), tables.PROVIDER_MONTHLY, sums, enricher)
 
 
 def hcpcs_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact's sums per month, provider pair and procedure code."""
     data = Layers(spark, data_dir)
-    enricher = Enricher(data.providers, data.codes, ["state"])
+    enricher = Enricher(data.providers, data.codes, attributes=["state"])
     sums = fact.hcpcs_monthly(data.claims)
     return steps.store_enriched(new_warehouse(spark), tables.HCPCS_MONTHLY, sums, enricher)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimyard.functions.amounts import INCIDENT_YEAR
+from claimyard.functions.amounts import IMPLAUSIBLE_PAID, IMPOSSIBLE_PAID, INCIDENT_YEAR
 from claimyard.operators import fact, incident
 from claimyard.operators.codes import with_service_category
 from claimyard.plans.layers import Layers
@@ -48,3 +48,15 @@ def trillion_monthly_sums(
     """The year's monthly sums per provider pair and code that exceed a trillion dollars."""
     claims = with_service_category(Layers(spark, data_dir).typed_of_year(year))
     return incident.rows_with_symptom(fact.hcpcs_monthly(claims), "over_1t", year)
+
+
+def repair_verification(spark: SparkSession, data_dir: str, year: int = INCIDENT_YEAR) -> DataFrame:
+    """The year's corrupt amounts that are still in the typed claims, the fact and its sums."""
+    data = Layers(spark, data_dir)
+    claims = data.claims_of_year(year)
+    checked = {
+        "claims_typed": (data.typed_of_year(year), IMPOSSIBLE_PAID),
+        "spending_fact": (claims, IMPLAUSIBLE_PAID),
+        "hcpcs_monthly": (fact.hcpcs_monthly(claims), IMPLAUSIBLE_PAID),
+    }
+    return incident.remaining_outliers(checked, year)

@@ -12,19 +12,19 @@ from claimyard.sources import tables
 
 def invalid_npi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the counts of invalid billing and servicing identifiers along the daily calendar."""
-    trend = integrity.daily_trend(Layers(spark, data_dir).checked_claims)
+    trend = integrity.daily_trend(Layers(spark, data_dir).monthly_integrity)
     return new_warehouse(spark).replace(tables.INVALID_NPI_TREND, trend)
 
 
 def invalid_npi_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each month's unregistered servicing identifiers, marking spikes and drops."""
-    anomalies = integrity.count_anomalies(Layers(spark, data_dir).checked_claims)
+    anomalies = integrity.count_anomalies(Layers(spark, data_dir).monthly_integrity)
     return new_warehouse(spark).replace(tables.INVALID_NPI_ANOMALIES, anomalies)
 
 
 def invalid_rate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly rate of invalid identifiers, with its z-score and change over a year."""
-    return integrity.rate_anomalies(Layers(spark, data_dir).checked_claims)
+    return integrity.rate_anomalies(Layers(spark, data_dir).monthly_integrity)
 
 
 def integrity_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def integrity_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def integrity_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identifier quality as a score from 0 to 100, beside the four fractions behind it."""
-    return integrity.score(Layers(spark, data_dir).checked_claims)
+    return integrity.score(Layers(spark, data_dir).monthly_integrity)
 
 
 def quality_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,7 +84,7 @@ def quarantine_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: steps.store_stage(warehouse, raw, load),
         lambda: steps.append_rejected(warehouse, raw, load),
     )
-    outcomes = repair.reprocess_quarantine(spark, warehouse.root, reviews, load.id)
+    outcomes = repair.reprocess_quarantine(spark, warehouse.root, reviews)
     return outcomes.select(*CLAIM_FIELDS, "source_file_name", "outcome")
 
 
@@ -99,7 +99,7 @@ def provider_weekly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_refresh_after_provider_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the fact, merge the weekly registry files, refresh the fact, and list what was stale."""
+    """Store the fact, merge the weekly files, refresh the fact, and list what was stale."""
     data, warehouse = Layers(spark, data_dir), new_warehouse(spark)
     enricher = Enricher(warehouse.replace(tables.PROVIDER_DIMENSION, data.providers), data.codes)
     steps.store_enriched(warehouse, tables.SPENDING_FACT, data.claims, enricher)

@@ -7,7 +7,8 @@ WITH decisions AS (
 ), fields AS (
     SELECT entry, source_file_name, unnest(range(7)) AS place,
         unnest(['billing_provider_npi_num', 'servicing_provider_npi_num', 'hcpcs_code',
-            'claim_from_month', 'total_patients', 'total_claim_lines', 'total_paid']) AS column_name,
+            'claim_from_month', 'total_patients', 'total_claim_lines', 'total_paid'])
+            AS column_name,
         unnest([billing_provider_npi_num, servicing_provider_npi_num, hcpcs_code,
             claim_from_month, total_patients, total_claim_lines, total_paid]) AS bad_value
     FROM (SELECT row_number() OVER () AS entry, * FROM judged_claims WHERE NOT accepted)

@@ -37,8 +37,7 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes and billing identifiers that claims use but the dimensions lack."""
     data = Layers(spark, data_dir)
-    billers = quality.orphan_billers(data.typed, data.registered)
-    return quality.orphan_codes(data.typed, data.codes).union(billers)
+    return quality.orphan_keys(data.typed, data.registered, data.codes)
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +52,12 @@ def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.join_coverage(data.typed, data.claims, data.registered, data.codes)
 
 
+def match_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The claims whose billing provider is and is not in the registry, with percentages."""
+    data = Layers(spark, data_dir)
+    return quality.match_status(data.typed, data.registered)
+
+
 def raw_code_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw claims per uncleaned code, which shows misses caused by case and padding."""
     data = Layers(spark, data_dir)

@@ -31,7 +31,7 @@ def monthly_spend_by_category_state(spark: SparkSession, data_dir: str) -> DataF
 def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overview figures for every setting of the role, year, state and category slicers."""
     data = Layers(spark, data_dir)
-    return spending.overview_cube(data.located_claims, data.claims, data.providers)
+    return spending.overview_cube(data.claims, data.providers)
 
 
 def sliced_overview(

@@ -3,7 +3,8 @@ WITH dated AS (
         month(claim_month)::INTEGER AS month
     FROM purged_claims
 )
-SELECT ['month', 'quarter', 'year', 'total'][1 + bit_count(grouping(year, quarter, month))] AS level,
+SELECT
+    ['month', 'quarter', 'year', 'total'][1 + bit_count(grouping(year, quarter, month))] AS level,
     year, quarter, month,
     sum(total_paid) AS total_paid,
     sum(total_claim_lines)::BIGINT AS total_claims,

@@ -15,10 +15,18 @@ _DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Sketch aggregates sort their whole input once a task has seen this many groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
+    # A job has more stages than the default cache has room for, and many of them recur.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A local disk opens files cheaply, and lists month folders faster than a Spark job can start.
+_LOCAL_DISK = {
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+}
+
 
 def build_session(
     cores: int | None = None, settings: Mapping[str, str] | None = None
@@ -29,9 +37,8 @@ def build_session(
     """
     config = dict(_DEFAULTS)
     if cores is not None:
+        config |= _LOCAL_DISK
         config["spark.master"] = f"local[{cores}]"
         config["spark.sql.shuffle.partitions"] = str(cores)
-        # A local disk lists a few hundred month folders faster than a Spark job can start.
-        config["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "1024"
     config.update(settings or {})
     return SparkSession.builder.appName("claimyard").config(map=config).getOrCreate()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +37,14 @@ class Table:
         """Where the table lies in ``folder``."""
         return f"{folder}/{self.file_name}"
 
+    def only(self, *names: str) -> Table:
+        """The same table, declared with just these columns.
+
+        Spark guesses the size of a selection by the share of the columns that it keeps. Selecting
+        the few filled columns of a mostly empty table would look small enough to broadcast.
+        """
+        return replace(self, columns={name: self.columns[name] for name in names})
+
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """Read the table under its declared schema."""
         rows = spark.read.schema(self.schema).parquet(self.path(folder))

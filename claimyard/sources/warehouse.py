@@ -22,6 +22,8 @@ from claimyard.concurrency import together
 from claimyard.sources.files import Folder, OwnFolder
 from claimyard.sources.tables import Table
 
+_OVERWRITE_MODE = "partitionOverwriteMode"
+_MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _COMPLETE = "_SUCCESS"
 _DRAFTS = "_drafts"
 _CHANGES, _APPROVED, _PUBLISHED = "_changes.json", "_APPROVED", "_PUBLISHED"
@@ -110,6 +112,13 @@ class Warehouse:
         self._mark_complete(table)
         return self.read_partition(table, value)
 
+    def replace_with_partition(self, table: Table, value: str, rows: DataFrame) -> DataFrame:
+        """Replace the whole table with one partition, without the sort that partitioning costs."""
+        nothing = self.spark.range(0).selectExpr("id", f"id AS {table.partition}")
+        writer = nothing.write.options(**{_OVERWRITE_MODE: "static", _MARK_COMPLETE: False})
+        writer.parquet(table.path(self.root), "overwrite", partitionBy=table.partition)
+        return self.put_partition(table, value, rows)
+
     @contextmanager
     def revision(self) -> Iterator[Draft]:
         """Change tables by write, audit, publish.
@@ -160,7 +169,7 @@ class Warehouse:
         if table.order:
             keys = [key for key in (table.partition, table.order) if key]
             rows = (rows if clustered else cluster(table, rows)).sortWithinPartitions(*keys)
-        writer = rows.write.option("partitionOverwriteMode", mode)
+        writer = rows.write.option(_OVERWRITE_MODE, mode)
         writer.parquet(table.path(self.root), "overwrite", partitionBy=table.partition)
 
     def _mark_complete(self, table: Table) -> None:

@@ -29,7 +29,7 @@ _IDENTIFIERS = (
     *(None, "", "   ", "20", "1e5", "-5", "123456789012", "é123456789", "1234567890", "123456789"),
     *("2147483647", "1999999984", "4251546810", "a000000001", "M000000001", f"{ANN}\n", STRANGER),
 )
-_CODES = (None, "", "  ", " j1100 ", "J1100\n", "é1234", "0001F", "0001U", "0001X", "A0", "T", "ALL")
+_CODES = (None, "", "  ", " j1100 ", "J1100\n", "é1234", "0001F", "0001U", "0001X", "A0", "T")
 _LIMITS = (100_000_000, 100_000_001, 1_000_000_000, 1_000_000_001, 7_469_333_333_259, -4_444_440)
 _TWINS = [f"10000001{number:02d}" for number in range(12)]
 

@@ -50,11 +50,10 @@ def test_a_missing_month_counts_as_zero(spark):
     ],
 )
 def test_only_a_month_beyond_three_deviations_is_an_anomaly(spark, counts, last_status):
-    checked = spark.createDataFrame(list(enumerate(counts)), "step int, rows int").selectExpr(
-        "add_months(DATE '2020-01-01', step) AS claim_month",
-        "explode(array_repeat(true, rows)) AS servicing_unknown",
+    monthly = spark.createDataFrame(list(enumerate(counts)), "step int, rows bigint").selectExpr(
+        "add_months(DATE '2020-01-01', step) AS claim_month", "rows AS servicing_unknown_rows"
     )
-    statuses = [row.anomaly_status for row in sorted(integrity.count_anomalies(checked).collect())]
+    statuses = [row.anomaly_status for row in sorted(integrity.count_anomalies(monthly).collect())]
     assert statuses == ["NORMAL"] * (len(counts) - 1) + [last_status]
 
 
@@ -83,7 +82,7 @@ def test_slicers_select_the_same_rows_before_and_after_enrichment(spark, selecti
         claim(None, paid=8),
     ]
     claims, providers = claims_of(spark, rows), dimension_of(spark)
-    sliced = fact.slice_fact(Enricher(providers, None)(claims), selection)
+    sliced = fact.slice_fact(Enricher(providers)(claims), selection)
     for totals in (
         spending.selected_providers(claims, providers, selection),
         spending.totals(sliced, "npi"),

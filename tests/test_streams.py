@@ -39,7 +39,8 @@ def run_roughly(spark, data_dir, warehouse, tmp_path):
             os.utime(file, (0, (50 - number) * _YEAR))
 
         def take_in() -> None:
-            start(spark, Arrivals(str(folder), files_per_batch=1), warehouse.root).awaitTermination()
+            arrivals = Arrivals(str(folder), files_per_batch=1)
+            start(spark, arrivals, warehouse.root).awaitTermination()
 
         deliver(0)
         take_in()
@@ -66,7 +67,8 @@ def test_ingest_stores_every_row_exactly_once(run_roughly, warehouse, data_dir):
     entries = warehouse.read(tables.QUARANTINE).drop("load_timestamp", "load_id")
     assert_matches_sql(entries, definition("quarantine_entries"), data_dir)
     alerts = f"SELECT sum(alert_rows)::BIGINT AS n FROM ({definition('stream_claims_ingest')})"
-    assert_matches_sql(warehouse.read(tables.CLAIM_ALERTS).selectExpr("count(*) n"), alerts, data_dir)
+    raised = warehouse.read(tables.CLAIM_ALERTS).selectExpr("count(*) AS n")
+    assert_matches_sql(raised, alerts, data_dir)
 
 
 @pytest.mark.parametrize(
