@@ -6,12 +6,13 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimyard.functions.amounts import INCIDENT_YEAR
 from claimyard.operators import quality, quarantine
-from claimyard.plans import loads, refresh, registry, repair
+from claimyard.plans import loads, refresh, registry, repair, steps
 from claimyard.queries.catalog import QUERIES
 from claimyard.session import build_session
 from claimyard.sources import landing, tables
@@ -62,6 +63,20 @@ def _reload(spark: SparkSession, restated: str, warehouse_dir: str) -> None:
     repair.reload_months(spark, warehouse_dir, _read(spark, restated, tables.CLAIMS_RESTATED))
 
 
+def _rebuild(spark: SparkSession, warehouse_dir: str, first_month: str, last_month: str) -> None:
+    """Build a range of months, each given as YYYY-MM, of the fact again from the stage."""
+    first, last = (date.fromisoformat(f"{month}-01") for month in (first_month, last_month))
+    repair.rebuild_months(spark, warehouse_dir, first, last)
+
+
+def _gate(spark: SparkSession, warehouse_dir: str, waive: Sequence[str]) -> None:
+    """Apply the preventive controls to the raw claims, and store what passes and what fails."""
+    warehouse = Warehouse.open(spark, warehouse_dir)
+    raw, codes = warehouse.read(tables.CLAIMS_RAW), warehouse.read(tables.HCPCS_DIMENSION)
+    _, failed = steps.run_quality_gate(warehouse, raw, codes, waive)
+    steps.report_rows(tables.GATE_QUARANTINE.name, failed)
+
+
 def _reprocess(spark: SparkSession, reviews: str, warehouse_dir: str) -> None:
     """Apply a Parquet table of reviews to the quarantine, and stage the rows that now pass."""
     decisions = _read(spark, reviews, tables.QUARANTINE_REVIEWS)
@@ -108,6 +123,10 @@ def _parser() -> argparse.ArgumentParser:
     command("update-providers", _update_providers, "updates", "warehouse_dir")
     command("refresh-fact", registry.refresh_fact_providers, "warehouse_dir")
     command("reload", _reload, "restated", "warehouse_dir")
+    command("rebuild", _rebuild, "warehouse_dir", "first_month", "last_month")
+    command("gate", _gate, "warehouse_dir").add_argument(
+        "--waive", nargs="*", default=(), metavar="RULE", help="rules to skip, such as NULL_ID"
+    )
     command("repair", repair.repair_incident, "warehouse_dir").add_argument(
         "--year", type=int, default=INCIDENT_YEAR
     )

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -19,3 +20,9 @@ def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def for_each(spark: SparkSession, step: Callable[[Any, Any], Any], items: Mapping) -> dict:
+    """Run ``step(key, value)`` for all items :func:`together`, and return the result per key."""
+    results = together(spark, *(partial(step, key, value) for key, value in items.items()))
+    return dict(zip(items, results))

@@ -43,10 +43,14 @@ def is_month(text: str) -> str:
     return f"({text} >= '0001' AND {ending} AND {month_start(text)} IS NOT NULL)"
 
 
+def in_range(day: str, first: date, last: date) -> str:
+    """Whether ``day`` lies from ``first`` to ``last``, in a form that prunes files and folders."""
+    return f"({day} >= {date_literal(first)} AND {day} <= {date_literal(last)})"
+
+
 def in_year(day: str, year: int) -> str:
-    """Whether ``day`` lies in ``year``, as a range that can prune files and partitions."""
-    first, last = date_literal(date(year, 1, 1)), date_literal(date(year, 12, 31))
-    return f"({day} >= {first} AND {day} <= {last})"
+    """Whether ``day`` lies in ``year``."""
+    return in_range(day, date(year, 1, 1), date(year, 12, 31))
 
 
 def month_number(day: str) -> str:

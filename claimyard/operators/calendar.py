@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from claimyard.functions.codes import SERVICE_CATEGORIES
-from claimyard.functions.dates import date_literal, is_month, month_start
+from claimyard.functions.dates import date_literal, in_range, is_month, month_start
 from claimyard.functions.sql import literal, named
 
 FIRST_DAY, LAST_DAY = date(2018, 1, 1), date(2027, 12, 31)
@@ -47,8 +47,7 @@ def service_categories(spark: SparkSession) -> DataFrame:
 
 def within_calendar(claims: DataFrame) -> DataFrame:
     """The rows whose month the calendar covers."""
-    first, last = date_literal(FIRST_DAY), date_literal(LAST_DAY)
-    return claims.where(f"claim_month >= {first} AND claim_month <= {last}")
+    return claims.where(in_range("claim_month", FIRST_DAY, LAST_DAY))
 
 
 def with_claim_rows(days: DataFrame, raw_claims: DataFrame) -> DataFrame:

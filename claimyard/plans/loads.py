@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimyard.concurrency import together
+from claimyard.concurrency import for_each, together
 from claimyard.operators import quality, quarantine
 from claimyard.operators.codes import with_service_category
 from claimyard.operators.fact import Enricher
@@ -61,11 +61,7 @@ def load_claims(
         lambda: Enricher(providers, codes),
         lambda: steps.store_calendar(warehouse),
     )
-    stage, rejected = together(
-        spark,
-        lambda: steps.store_stage(warehouse, raw, load),
-        lambda: steps.append_rejected(warehouse, raw, load),
-    )
+    stage, rejected = steps.stage_or_quarantine(warehouse, raw, load)
     claims = with_service_category(stage)
     orphans = quality.orphan_keys(stage, enricher.providers.rows, enricher.codes.rows)
     fact, _ = together(
@@ -73,6 +69,7 @@ def load_claims(
         lambda: steps.store_enriched(warehouse, tables.SPENDING_FACT, claims, enricher),
         lambda: steps.report_findings(warehouse, job, tables.ORPHAN_KEYS, orphans),
     )
+    for_each(spark, warehouse.replace, steps.kept_summaries(warehouse, fact))
 
     layers = {
         tables.CLAIMS_RAW: raw,

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from functools import partial
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimyard.concurrency import together
+from claimyard.concurrency import for_each, together
 from claimyard.functions.numbers import AMOUNT_TYPE
 from claimyard.functions.sql import literal, named
 from claimyard.operators import identifiers, integrity, quality, staging
@@ -69,7 +68,7 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str)
             warehouse, tables.SPENDING_FACT, claims, enricher, clustered=True
         )
         _store_analytics(warehouse, fact, providers)
-        _store_monthly(warehouse, fact, filter(warehouse.keeps, MONTHLY_SUMMARIES))
+        for_each(spark, warehouse.replace, steps.kept_summaries(warehouse, fact))
         return fact
 
     unknown = identifiers.unknown_providers(typed, providers)
@@ -90,7 +89,9 @@ def refresh_analytics(spark: SparkSession, warehouse_dir: str) -> None:
 def refresh_monthly_tables(spark: SparkSession, warehouse_dir: str) -> None:
     """Replace both monthly summaries of the fact; once stored, the other jobs keep them in step."""
     warehouse = Warehouse.open(spark, warehouse_dir)
-    _store_monthly(warehouse, warehouse.read(tables.SPENDING_FACT), MONTHLY_SUMMARIES)
+    fact = warehouse.read(tables.SPENDING_FACT)
+    sums = {table: summarize(fact) for table, summarize in MONTHLY_SUMMARIES.items()}
+    for_each(spark, warehouse.replace, sums)
 
 
 def _store_typed(warehouse: Warehouse, raw: DataFrame) -> list[DataFrame]:
@@ -116,11 +117,6 @@ def _store_analytics(warehouse: Warehouse, fact: DataFrame, providers: DataFrame
     )
 
 
-def _store_monthly(warehouse: Warehouse, fact: DataFrame, wanted: Iterable[Table]) -> None:
-    writes = [partial(warehouse.replace, table, MONTHLY_SUMMARIES[table](fact)) for table in wanted]
-    together(warehouse.spark, *writes)
-
-
 def _reconcile(warehouse: Warehouse, at_hand: Mapping[Table, DataFrame]) -> DataFrame:
     """Summarize the stored tables; those ``at_hand`` need not have their files listed again."""
 

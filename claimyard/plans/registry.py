@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimyard.concurrency import together
+from claimyard.concurrency import for_each, together
+from claimyard.functions.dates import in_range
 from claimyard.operators import fact, providers
 from claimyard.plans import steps
 from claimyard.sources import tables
@@ -48,25 +50,24 @@ def refresh_fact_providers(spark: SparkSession, warehouse_dir: str) -> DataFrame
     stored = warehouse.read(tables.SPENDING_FACT)
     stale, span = pin_and_measure(
         fact.stale_attributes(stored, warehouse.read(tables.PROVIDER_DIMENSION)),
-        first="string(min(first_month))",
-        last="string(max(last_month))",
+        first="min(first_month)",
+        last="max(last_month)",
     )
-    first, last = span["first"], span["last"]
-    if first is not None:
-        affected = stored.where(f"claim_month >= DATE '{first}' AND claim_month <= DATE '{last}'")
-        months = [m for m in warehouse.partitions(tables.SPENDING_FACT) if first <= m <= last]
-        with warehouse.revision() as draft:
-            refreshed, in_place = fact.with_fresh_attributes(affected, stale)
-            fresh, rows_before = together(
-                spark,
-                lambda: draft.write(tables.SPENDING_FACT, refreshed, months, clustered=in_place),
-                affected.count,
-            )
-            steps.require_equal("rows of the refreshed months", fresh.count(), rows_before)
-            summaries = [
-                partial(draft.write, table, summarize(fresh), months)
-                for table, summarize in fact.MONTHLY_SUMMARIES.items()
-                if warehouse.has(table)
-            ]
-            together(spark, *summaries)
+    if span["first"] is not None:
+        _rewrite_stale_months(warehouse, stored, stale, span["first"], span["last"])
     return stale.drop("first_month", "last_month")
+
+
+def _rewrite_stale_months(
+    warehouse: Warehouse, stored: DataFrame, stale: DataFrame, first: date, last: date
+) -> None:
+    table = tables.SPENDING_FACT
+    months = [month for month in warehouse.partitions(table) if str(first) <= month <= str(last)]
+    affected = stored.where(in_range("claim_month", first, last))
+    refreshed, in_place = fact.with_fresh_attributes(affected, stale)
+    with warehouse.revision() as draft:
+        fresh = draft.write(table, refreshed, months, clustered=in_place)
+        counts = together(warehouse.spark, fresh.count, affected.count)
+        steps.require_equal("rows of the refreshed months", *counts)
+        sums = steps.kept_summaries(warehouse, fresh)
+        for_each(warehouse.spark, partial(draft.write, partitions=months), sums)

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from functools import partial
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimyard.concurrency import together
+from claimyard.concurrency import for_each, together
 from claimyard.functions.amounts import IMPLAUSIBLE_PAID, IMPOSSIBLE_PAID, INCIDENT_YEAR
+from claimyard.functions.dates import in_range
 from claimyard.functions.sql import literal, named
 from claimyard.operators import incident, quarantine, staging
-from claimyard.operators.fact import MONTHLY_SUMMARIES, Enricher
+from claimyard.operators.fact import Enricher
 from claimyard.plans import steps
 from claimyard.plans.layers import fact_rows
 from claimyard.plans.steps import Load
@@ -36,7 +37,6 @@ def repair_incident(
     caps = {tables.SPENDING_FACT: fact_cap}
     if warehouse.has(tables.CLAIMS_TYPED):
         caps[tables.CLAIMS_TYPED] = stage_cap
-    summaries = [table for table in MONTHLY_SUMMARIES if warehouse.has(table)]
 
     with warehouse.revision() as draft:
 
@@ -44,14 +44,13 @@ def repair_incident(
             months = [month for month in warehouse.partitions(table) if month[:4] == f"{year:04d}"]
             return draft.write(table, rows, months, clustered=table in caps)
 
-        def purge(table: Table) -> DataFrame:
+        def purge(table: Table, cap: int) -> DataFrame:
             rows = incident.of_year(warehouse.read(table), year)
-            return rewrite(table, incident.purge(rows, year, caps[table]))
+            return rewrite(table, incident.purge(rows, year, cap))
 
-        repaired = dict(zip(caps, together(spark, *(partial(purge, table) for table in caps))))
-        fact = repaired[tables.SPENDING_FACT]
-        sums = [partial(rewrite, table, MONTHLY_SUMMARIES[table](fact)) for table in summaries]
-        repaired.update(zip(summaries, together(spark, *sums)))
+        repaired = for_each(spark, purge, caps)
+        sums = steps.kept_summaries(warehouse, repaired[tables.SPENDING_FACT])
+        repaired |= for_each(spark, rewrite, sums)
 
         checks = {table.name: (rows, caps.get(table, fact_cap)) for table, rows in repaired.items()}
         remaining = steps.report_figures("repair", incident.remaining_outliers(checks, year))
@@ -70,27 +69,48 @@ def reload_months(
     ``enricher`` defaults to the warehouse's own dimensions. Returns the reloaded months.
     """
     warehouse = Warehouse.open(spark, warehouse_dir)
+    typed = staging.type_claims(restated)
+    months, _ = together(
+        spark,
+        lambda: _replace_months(warehouse, typed, enricher),
+        lambda: steps.append_rejected(warehouse, restated, Load(), staging.LENIENT),
+    )
+    return months
+
+
+def rebuild_months(
+    spark: SparkSession,
+    warehouse_dir: str,
+    first: date,
+    last: date,
+    enricher: Enricher | None = None,
+) -> list[str]:
+    """Build a range of months of the fact again from the stage table.
+
+    This carries reprocessed or streamed rows on into the fact and its stored monthly tables.
+    Months for which the stage has no row are left alone. Returns the rebuilt months.
+    """
+    warehouse = Warehouse.open(spark, warehouse_dir)
+    stage = warehouse.read(tables.CLAIMS_STAGE).selectExpr(*tables.CLAIM_COLUMNS)
+    return _replace_months(warehouse, stage.where(in_range("claim_month", first, last)), enricher)
+
+
+def _replace_months(warehouse: Warehouse, typed: DataFrame, enricher: Enricher | None) -> list[str]:
+    """The new rows do not come from the tables they replace, so a stop needs only another run."""
     warehouse.require(tables.SPENDING_FACT)
     enricher = enricher or Enricher(
         warehouse.read(tables.PROVIDER_DIMENSION), warehouse.read(tables.HCPCS_DIMENSION)
     )
-    typed = staging.type_claims(restated)
     claims = fact_rows(typed)
-    delivered, filled, _ = together(
-        spark,
-        lambda: _months(typed),
-        lambda: _months(claims),
-        lambda: steps.append_rejected(warehouse, restated, Load(), staging.LENIENT),
-    )
+    delivered, filled = together(warehouse.spark, lambda: _months(typed), lambda: _months(claims))
 
-    def reload(table: Table, rows: DataFrame) -> None:
+    def replace(table: Table, rows: DataFrame) -> None:
         enriched = steps.enriched_for(table, rows, enricher)
-        warehouse.replace_partitions(table, enriched, sorted(delivered - filled), clustered=True)
+        warehouse.replace_partitions(table, enriched, delivered - filled, clustered=True)
 
-    targets = {table: sums(claims) for table, sums in MONTHLY_SUMMARIES.items()}
-    targets[tables.SPENDING_FACT] = claims
-    together(spark, *(partial(reload, t, rows) for t, rows in targets.items() if warehouse.has(t)))
-    steps.log.info("reloaded months: %s", sorted(delivered))
+    targets = {tables.SPENDING_FACT: claims} | steps.kept_summaries(warehouse, claims)
+    for_each(warehouse.spark, replace, targets)
+    steps.log.info("replaced months: %s", sorted(delivered))
     return sorted(delivered)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from claimyard.concurrency import together
 from claimyard.operators import calendar, codes, identifiers, peers, providers, quality, quarantine
-from claimyard.operators.fact import Enricher
+from claimyard.operators.fact import MONTHLY_SUMMARIES, Enricher
 from claimyard.operators.staging import STRICT, rejected_claims, stage_claims
 from claimyard.sources import tables
 from claimyard.sources.tables import Table
@@ -67,6 +67,15 @@ def append_rejected(
     return warehouse.put_partition(tables.QUARANTINE, load.id, entries)
 
 
+def stage_or_quarantine(warehouse: Warehouse, raw: DataFrame, load: Load) -> list[DataFrame]:
+    """Send every raw claim to the stage or to the quarantine; return this load's part of both."""
+    return together(
+        warehouse.spark,
+        lambda: store_stage(warehouse, raw, load),
+        lambda: append_rejected(warehouse, raw, load),
+    )
+
+
 def run_quality_gate(
     warehouse: Warehouse, raw: DataFrame, code_list: DataFrame, waived: Collection[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
@@ -151,6 +160,12 @@ def store_enriched(
     return warehouse.replace(table, rows, clustered=True)
 
 
+def kept_summaries(warehouse: Warehouse, claims: DataFrame) -> dict[Table, DataFrame]:
+    """The sums of ``claims`` for each monthly table that the warehouse keeps."""
+    kept = filter(warehouse.keeps, MONTHLY_SUMMARIES)
+    return {table: MONTHLY_SUMMARIES[table](claims) for table in kept}
+
+
 def store_percentiles(warehouse: Warehouse, claims: DataFrame, dimension: DataFrame) -> DataFrame:
     """Replace the role summary and the role percentiles; return the second."""
     summary = warehouse.replace(tables.PROVIDER_ROLE_SUMMARY, peers.role_summary(claims, dimension))

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimyard.concurrency import together
-from claimyard.operators import incident, providers
+from claimyard.operators import incident, providers, staging, trends
 from claimyard.operators.codes import with_service_category
 from claimyard.operators.fact import MONTHLY_SUMMARIES, Enricher
 from claimyard.plans import refresh, registry, repair, steps
-from claimyard.plans.layers import Layers
+from claimyard.plans.layers import Layers, fact_rows
 from claimyard.queries.workspace import new_warehouse
 from claimyard.schemas import CLAIM_FIELDS
 from claimyard.sources import tables
@@ -60,8 +60,8 @@ def claims_period_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact, replace the restated months, and compare every month."""
     data, warehouse = Layers(spark, data_dir), new_warehouse(spark)
     enricher = Enricher(data.providers, data.codes)
-    steps.store_enriched(warehouse, tables.SPENDING_FACT, data.claims, enricher)
-    before = pin(_footprint(warehouse, fact=tables.SPENDING_FACT))
+    fact = steps.store_enriched(warehouse, tables.SPENDING_FACT, data.claims, enricher)
+    before = pin(incident.monthly_footprint({"fact": fact}))
     restated = data.source(tables.CLAIMS_RESTATED)
     months = repair.reload_months(spark, warehouse.root, restated, enricher)
     after = _footprint(warehouse, fact=tables.SPENDING_FACT)
@@ -77,15 +77,30 @@ def claims_period_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the claims, apply the reviews to the quarantine, and return each row's outcome."""
-    data, warehouse, load = Layers(spark, data_dir), new_warehouse(spark), steps.Load()
-    raw, reviews = data.raw_claims, data.source(tables.QUARANTINE_REVIEWS)
-    together(
+    data, warehouse = Layers(spark, data_dir), new_warehouse(spark)
+    steps.stage_or_quarantine(warehouse, data.raw_claims, steps.Load())
+    reviews = data.source(tables.QUARANTINE_REVIEWS)
+    outcomes = repair.reprocess_quarantine(spark, warehouse.root, reviews)
+    return outcomes.select(*CLAIM_FIELDS, "source_file_name", "outcome")
+
+
+def fact_rebuild_after_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact of the staged claims, carry corrected rows into it, and compare each month."""
+    data, warehouse = Layers(spark, data_dir), new_warehouse(spark)
+    (stage, _), enricher = together(
         spark,
-        lambda: steps.store_stage(warehouse, raw, load),
-        lambda: steps.append_rejected(warehouse, raw, load),
+        lambda: steps.stage_or_quarantine(warehouse, data.raw_claims, steps.Load()),
+        lambda: Enricher(data.providers, data.codes),
     )
+    fact = steps.store_enriched(warehouse, tables.SPENDING_FACT, fact_rows(stage), enricher)
+    before = pin(incident.monthly_footprint({"fact": fact}))
+    reviews = data.source(tables.QUARANTINE_REVIEWS)
     outcomes = repair.reprocess_quarantine(spark, warehouse.root, reviews)
-    return outcomes.select(*CLAIM_FIELDS, "source_file_name", "outcome")
+    first, last = trends.month_span(staging.stage_claims(outcomes))
+    if first is not None:
+        repair.rebuild_months(spark, warehouse.root, first, last, enricher)
+    after = _footprint(warehouse, fact=tables.SPENDING_FACT)
+    return incident.compare_footprints(before, after).drop("table_name", "max_paid_after")
 
 
 def provider_weekly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +117,10 @@ def fact_refresh_after_provider_change(spark: SparkSession, data_dir: str) -> Da
     """Store the fact, merge the weekly files, refresh the fact, and list what was stale."""
     data, warehouse = Layers(spark, data_dir), new_warehouse(spark)
     enricher = Enricher(warehouse.replace(tables.PROVIDER_DIMENSION, data.providers), data.codes)
-    steps.store_enriched(warehouse, tables.SPENDING_FACT, data.claims, enricher)
-    registry.upsert_providers(spark, warehouse.root, data.source(tables.NPI_UPDATES))
+    # The enricher holds its own copy of the old providers, so the dimension may change meanwhile.
+    together(
+        spark,
+        lambda: steps.store_enriched(warehouse, tables.SPENDING_FACT, data.claims, enricher),
+        lambda: registry.upsert_providers(spark, warehouse.root, data.source(tables.NPI_UPDATES)),
+    )
     return registry.refresh_fact_providers(spark, warehouse.root)

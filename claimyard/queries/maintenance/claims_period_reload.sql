@@ -19,3 +19,4 @@ SELECT claim_month, later.n IS NOT NULL AS replaced,
     coalesce(earlier.n, 0) AS rows_before, coalesce(later.n, earlier.n) AS rows_after,
     earlier.paid AS paid_before, if(replaced, later.paid, earlier.paid) AS paid_after
 FROM earlier FULL JOIN later USING (claim_month)
+WHERE rows_before + rows_after > 0

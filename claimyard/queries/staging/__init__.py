@@ -8,7 +8,7 @@ from claimyard.functions.sql import literal
 from claimyard.operators import quality, quarantine
 from claimyard.plans import steps
 from claimyard.plans.layers import Layers
-from claimyard.queries.workspace import new_warehouse
+from claimyard.queries.workspace import new_warehouse, session_warehouse
 from claimyard.sources import landing, tables
 
 
@@ -28,7 +28,7 @@ def claims_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 def claims_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the structurally bad claims to the quarantine, and return these entries."""
     raw = Layers(spark, data_dir).raw_claims
-    return steps.append_rejected(new_warehouse(spark), raw, steps.Load())
+    return steps.append_rejected(session_warehouse(spark), raw, steps.Load())
 
 
 def quarantine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def quarantine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingestion_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the preventive controls, and return the quarantined rows with the rules they broke."""
     data = Layers(spark, data_dir)
-    _, failed = steps.run_quality_gate(new_warehouse(spark), data.raw_claims, data.codes)
+    _, failed = steps.run_quality_gate(session_warehouse(spark), data.raw_claims, data.codes)
     return failed
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from claimyard.plans.steps import log
-from claimyard.sources.scratch import scratch_folder
+from claimyard.sources.scratch import scratch_folder, shared_root
 from claimyard.sources.warehouse import Warehouse
 
 
@@ -14,3 +14,8 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
     log.info("storing tables in %s", warehouse.root)
     return warehouse
+
+
+def session_warehouse(spark: SparkSession) -> Warehouse:
+    """One warehouse for the whole session, so that quarantine tables grow from call to call."""
+    return Warehouse.open(spark, f"{shared_root(spark)}/warehouse")

@@ -15,7 +15,7 @@ _SETTING = "spark.checkpoint.dir"
 _SETUP = threading.Lock()
 
 
-def _shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a one-machine session may fall back on its disk."""
     context = spark.sparkContext
     with _SETUP:
@@ -29,12 +29,12 @@ def _shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder on shared storage."""
-    return f"{_shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def pin(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them where they outlive any executor."""
-    _shared_root(rows.sparkSession)
+    shared_root(rows.sparkSession)
     return rows.checkpoint()
 
 

@@ -99,6 +99,7 @@ _ADDITIONS = {
         *_file("blank first.csv", "", _RECORD, "   ", "\t", ",,,,,,", f'{_RECORD}"', "a" * 50_000),
         *_file("no+first%line.csv.gz", _RECORD, _RECORD, first=2),
         *_file("empty.csv", ""),
+        *_file("_hidden: é.bz2", "header", f"{_RECORD}\r"),
     ],
     tables.NPI_CSV: _file("odd.csv", "header", r' 7 ,1,,,A\,B\ ," x ",N\ULL' + "," * 323),
     tables.HCPCS_CSV: _file("odd.csv", "header", 'zz1,,,"""",null' + "," * 43),

@@ -124,6 +124,15 @@ def test_reload_replaces_adds_and_empties_months(spark, corrupt):
     _assert_monthly_tables_follow_the_fact(corrupt)
 
 
+def test_a_range_of_months_is_rebuilt_from_the_stage(spark, corrupt):
+    rows = [claim(month=month, paid=7) for month in ("2018-01", "2019-02", "2019-03")]
+    steps.store_stage(corrupt, frame(spark, tables.CLAIMS_RAW, rows), steps.Load())
+    before = _amounts(corrupt, tables.SPENDING_FACT)
+    main(["rebuild", corrupt.root, "2019-01", "2019-03"])
+    assert _amounts(corrupt, tables.SPENDING_FACT) == before | {"2019-02": [7], "2019-03": [7]}
+    _assert_monthly_tables_follow_the_fact(corrupt)
+
+
 _WEEKS = (
     [provider(CLINIC, None, None, "ORLEY CARE", "2", None, "2/1/2025"), provider(None)],
     [provider(STRANGER, "SAM"), provider(ANN, "STALE", updated="1999-01-01"), REGISTRY[1]],
@@ -237,6 +246,9 @@ def test_from_landed_files_to_a_report_on_the_command_line(warehouse, sources, t
     main(["query", "monthly_totals", warehouse.root, "--output", report])
     assert_matches_sql(warehouse.spark.read.parquet(report), definition("monthly_totals"), sources)
 
+    main(["gate", warehouse.root, "--waive", "NULL_CODE"])
+    assert warehouse.read(tables.GATE_QUARANTINE).count() == 3
+
     main(["show-quarantine", warehouse.root])
     main(["list"])
     printed = capsys.readouterr().out

@@ -50,7 +50,7 @@ def test_numbers_agree_with_python_decimals(evaluate):
     texts = _garble("00159..-+eE \t\x01٣") | {
         *("9" * 38, "9" * 39, "0" * 50 + "7", str(2**63), str(2**63 - 1), str(-(2**63))),
         *("0e50", "1e37", "1e38", "1e2147483647", "1e-999999999", "12.50", "-12.50"),
-        *("7\n", "7\x7f", "NaN", "Infinity", "1d", "0x10", "1,200", "$5", "0.4999999999999999999999"),
+        *("7\n", "7\x7f", "NaN", "Infinity", "1d", "0x10", "1,200", "$5", "0.4" + "9" * 21),
     }
     assert evaluate(numbers.amount, texts) == {t: _rounded(t, 10**38) for t in texts}
     assert evaluate(numbers.whole_count, texts) == {t: _rounded(t, 2**63) for t in texts}
