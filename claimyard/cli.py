@@ -80,7 +80,8 @@ def _gate(spark: SparkSession, warehouse_dir: str, waive: Sequence[str]) -> None
 def _reprocess(spark: SparkSession, reviews: str, warehouse_dir: str) -> None:
     """Apply a Parquet table of reviews to the quarantine, and stage the rows that now pass."""
     decisions = _read(spark, reviews, tables.QUARANTINE_REVIEWS)
-    repair.reprocess_quarantine(spark, warehouse_dir, decisions)
+    outcomes = repair.reprocess_quarantine(spark, warehouse_dir, decisions)
+    steps.report_figures("reprocess", outcomes.groupBy("outcome").count())
 
 
 def _update_providers(spark: SparkSession, updates: str, warehouse_dir: str) -> None:
@@ -153,4 +154,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("claimyard").setLevel(logging.INFO)
-    run(build_session(cores), **arguments)
+    try:
+        run(build_session(cores), **arguments)
+    except (FileNotFoundError, steps.CheckFailed) as problem:
+        raise SystemExit(f"claimyard: {problem}") from problem

@@ -23,6 +23,8 @@ def has_repeating_digits(paid: str) -> str:
     return f"(abs({paid}) >= {smallest} AND string({paid}) RLIKE '{'|'.join(_CORRUPT_RUNS)}')"
 
 
-def is_incident_outlier(month: str, paid: str, year: int, cap: int) -> str:
+def is_incident_outlier(
+    month: str, paid: str, year: int = INCIDENT_YEAR, cap: int = IMPLAUSIBLE_PAID
+) -> str:
     """Whether a row of ``year`` was paid more than ``cap``. Never null."""
     return f"((year({month}) = {year} AND {paid} > {cap}) IS TRUE)"

@@ -23,6 +23,7 @@ from claimyard.functions.sql import literal, named
 from claimyard.operators.lookup import Lookup
 from claimyard.operators.roles import ID_COLUMNS, ROLES, role_column
 from claimyard.operators.staging import raw_claims_of_year
+from claimyard.sources.scratch import pin
 
 SYMPTOMS = {
     "over_100m": f"total_paid > {IMPLAUSIBLE_PAID}",
@@ -58,27 +59,30 @@ def rows_with_symptom(claims: DataFrame, symptom: str, year: int = INCIDENT_YEAR
     return of_year(claims, year).where(SYMPTOMS[symptom]).orderBy("total_paid", ascending=False)
 
 
-def _unpadded_ids(raw: DataFrame, year: int) -> DataFrame:
+def _bad_length_pairs(raw: DataFrame, year: int) -> DataFrame:
     """Typing pads every identifier to ten characters, so lengths are read from the raw rows."""
-    identifiers = {name: f"trim({name}_num)" for name in ID_COLUMNS}
-    return raw_claims_of_year(raw, year).select(*named(**identifiers))
+    return (
+        raw_claims_of_year(raw, year)
+        .groupBy(*named(**{name: f"trim({name}_num)" for name in ID_COLUMNS}))
+        .agg(*named(n_rows="count(*)"))
+        .where(" OR ".join(f"length({name}) <> {NPI_LENGTH}" for name in ID_COLUMNS))
+    )
+
+
+def _short_servicing(pairs: DataFrame) -> DataFrame:
+    short = pairs.where(f"length(servicing_provider_npi) < {NPI_LENGTH}")
+    return short.groupBy("servicing_provider_npi").agg(*named(n_rows="sum(n_rows)"))
 
 
 def short_servicing_ids(raw: DataFrame, year: int = INCIDENT_YEAR) -> DataFrame:
     """The year's servicing identifiers of under ten characters, with their number of rows."""
-    short = _unpadded_ids(raw, year).where(f"length(servicing_provider_npi) < {NPI_LENGTH}")
-    return short.groupBy("servicing_provider_npi").agg(*named(n_rows="count(*)"))
+    return _short_servicing(_bad_length_pairs(raw, year))
 
 
 def bad_length_pairs(raw: DataFrame, year: int = INCIDENT_YEAR) -> DataFrame:
     """The year's provider pairs in which an identifier is not ten characters long."""
-    pairs = (
-        _unpadded_ids(raw, year)
-        .where(" OR ".join(f"length({name}) <> {NPI_LENGTH}" for name in ID_COLUMNS))
-        .groupBy(*ID_COLUMNS)
-        .agg(*named(n_rows="count(*)"))
-    )
-    short = Lookup(short_servicing_ids(raw, year), "servicing_provider_npi")
+    pairs = pin(_bad_length_pairs(raw, year))
+    short = Lookup(_short_servicing(pairs), "servicing_provider_npi")
     return short.attach(pairs, "servicing_provider_npi", short_servicing_rows="n_rows")
 
 

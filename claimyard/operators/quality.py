@@ -6,12 +6,17 @@ from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from claimyard.functions.dates import is_month
+from claimyard.functions.amounts import is_incident_outlier
+from claimyard.functions.codes import normal_code
+from claimyard.functions.dates import is_month, month_start
+from claimyard.functions.identifiers import padded_id
 from claimyard.functions.measures import percentage
-from claimyard.functions.numbers import is_number
+from claimyard.functions.numbers import amount, is_number
 from claimyard.functions.sql import literal, matches, named
 from claimyard.operators.roles import ID_COLUMNS
+from claimyard.operators.staging import LENIENT, STRICT
 from claimyard.schemas import CLAIM_FIELDS
 from claimyard.sources.landing import CLAIMS_LAYOUT, HAS_TEXT
 
@@ -68,6 +73,43 @@ def _total(condition: str = "true") -> str:
     return f"coalesce(sum(uses) FILTER (WHERE {condition}), 0)"
 
 
+def derived_claim_counts(raw: DataFrame) -> DataFrame:
+    """What :func:`layer_counts` would find in the four claim layers, from one scan of the raw one.
+
+    Each raw identifier and code is counted together with the layers that its rows reach.
+    """
+    outlier = is_incident_outlier(month_start("claim_from_month"), amount("total_paid"))
+    reaches = {
+        "claims_raw": "true",
+        "claims_typed": LENIENT,
+        "claims_stage": STRICT,
+        "spending_fact": f"{LENIENT} AND NOT {outlier}",
+    }
+    billing, servicing = CLAIM_FIELDS[:2]
+    flags = reaches | {"lacks_id": f"{billing} IS NULL OR {servicing} IS NULL"}
+    keys = raw.select(*named(**flags, id=billing, code="hcpcs_code"))
+    keys = _uses(keys.unpivot(list(flags), ["id", "code"], "kind", "key"), *flags, "kind", "key")
+
+    cleaned = f"if(kind = 'id', {padded_id('key')}, {normal_code('key')})"
+    per_layer = (
+        keys.unpivot(["lacks_id", "kind", "key", "uses"], list(reaches), "table_name", "reached")
+        .where("reached")
+        .withColumn("key", F.expr(f"if(table_name = 'claims_raw', key, {cleaned})"))
+    )
+    every_layer = raw.sparkSession.sql(
+        f"SELECT explode(array({', '.join(map(literal, reaches))})) AS table_name"
+    )
+    figures = named(
+        row_count=_total("kind = 'id'"),
+        null_id_rows=_total("kind = 'id' AND lacks_id"),
+        distinct_ids="count(DISTINCT key) FILTER (WHERE kind = 'id')",
+        null_code_rows=_total("kind = 'code' AND key IS NULL"),
+        distinct_codes="count(DISTINCT key) FILTER (WHERE kind = 'code')",
+    )
+    complete = per_layer.unionByName(every_layer, allowMissingColumns=True)
+    return complete.groupBy("table_name").agg(*figures)
+
+
 def duplicate_keys(dataset: str, rows: DataFrame, key: str) -> DataFrame:
     """The keys, null included, that have more than one row."""
     repeated = _uses(rows, key).where("uses > 1")

@@ -11,8 +11,8 @@ from claimyard.functions.sql import named, over
 from claimyard.operators.lookup import Lookup
 from claimyard.sources.scratch import pin
 
-# Values are ranked inside bands that are each a thousandth wider than the last.
-_BANDS_PER_E_FOLD = 1000
+# Values are ranked inside bands that are each one percent wider than the last.
+_BANDS_PER_E_FOLD = 100
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -47,8 +47,8 @@ def value_counts(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Per group and distinct whole ``value``: its ``ties``, the rows ``below``, and ``population``.
 
     Equal values are merged first. The rest are counted up inside narrow logarithmic bands, and
-    the bands are then added up. There are at most 175,000 bands per group, and a band with a
-    million distinct values would need them to total over 10^15. Group columns must not be null.
+    the bands are then added up. There are at most 17,500 bands per group, and a band with a
+    million distinct values would need them to total over 10^14. Group columns must not be null.
     """
     band = f"int(signum({value}) * floor(log1p(abs(double({value}))) * {_BANDS_PER_E_FOLD}))"
     values = (

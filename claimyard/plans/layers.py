@@ -31,8 +31,12 @@ class Layers:
         """A delivered table."""
         return table.read(self._warehouse.spark, self._warehouse.root)
 
+    def stores_any(self, *layers: Table) -> bool:
+        """Whether a job has stored one of these layers in the folder."""
+        return any(map(self._warehouse.has, layers))
+
     def _stored_or(self, table: Table, derive: Callable[[], DataFrame]) -> DataFrame:
-        return self.source(table) if self._warehouse.has(table) else derive()
+        return self.source(table) if self.stores_any(table) else derive()
 
     @cached_property
     def raw_claims(self) -> DataFrame:
@@ -79,7 +83,7 @@ class Layers:
 
     def claims_of_year(self, year: int) -> DataFrame:
         """One year of :attr:`claims`, read without touching the files of other years."""
-        if self._warehouse.has(tables.SPENDING_FACT):
+        if self.stores_any(tables.SPENDING_FACT):
             return incident.of_year(self.claims, year)
         return fact_rows(self.typed_of_year(year))
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimyard.concurrency import for_each, together
+from claimyard.concurrency import together
 from claimyard.operators import quality, quarantine
 from claimyard.operators.codes import with_service_category
 from claimyard.operators.fact import Enricher
@@ -19,7 +19,8 @@ from claimyard.sources.warehouse import Warehouse
 
 
 def _land_claims(warehouse: Warehouse, landing_dir: str, load: Load) -> DataFrame:
-    lines = landing.read_landing(warehouse.spark, landing_dir)
+    header = ",".join(landing.CLAIMS_LAYOUT.fields)
+    lines = landing.read_landing(warehouse.spark, landing_dir, expected_header=header)
     records = landing.parse_records(lines, landing.CLAIMS_LAYOUT)
     stamped = records.withColumn("received_at", F.lit(load.started))
     malformed = landing.malformed_lines(lines, landing.CLAIMS_LAYOUT)
@@ -69,7 +70,7 @@ def load_claims(
         lambda: steps.store_enriched(warehouse, tables.SPENDING_FACT, claims, enricher),
         lambda: steps.report_findings(warehouse, job, tables.ORPHAN_KEYS, orphans),
     )
-    for_each(spark, warehouse.replace, steps.kept_summaries(warehouse, fact))
+    steps.store_monthly_tables(warehouse, fact)
 
     layers = {
         tables.CLAIMS_RAW: raw,

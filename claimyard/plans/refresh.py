@@ -6,11 +6,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimyard.concurrency import for_each, together
+from claimyard.concurrency import together
 from claimyard.functions.numbers import AMOUNT_TYPE
 from claimyard.functions.sql import literal, named
 from claimyard.operators import identifiers, integrity, quality, staging
-from claimyard.operators.fact import MONTHLY_SUMMARIES, Enricher
+from claimyard.operators.fact import Enricher
 from claimyard.plans import steps
 from claimyard.plans.layers import fact_rows
 from claimyard.plans.steps import Load
@@ -68,7 +68,7 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str)
             warehouse, tables.SPENDING_FACT, claims, enricher, clustered=True
         )
         _store_analytics(warehouse, fact, providers)
-        for_each(spark, warehouse.replace, steps.kept_summaries(warehouse, fact))
+        steps.store_monthly_tables(warehouse, fact)
         return fact
 
     unknown = identifiers.unknown_providers(typed, providers)
@@ -89,9 +89,7 @@ def refresh_analytics(spark: SparkSession, warehouse_dir: str) -> None:
 def refresh_monthly_tables(spark: SparkSession, warehouse_dir: str) -> None:
     """Replace both monthly summaries of the fact; once stored, the other jobs keep them in step."""
     warehouse = Warehouse.open(spark, warehouse_dir)
-    fact = warehouse.read(tables.SPENDING_FACT)
-    sums = {table: summarize(fact) for table, summarize in MONTHLY_SUMMARIES.items()}
-    for_each(spark, warehouse.replace, sums)
+    steps.store_monthly_tables(warehouse, warehouse.read(tables.SPENDING_FACT), only_kept=False)
 
 
 def _store_typed(warehouse: Warehouse, raw: DataFrame) -> list[DataFrame]:

@@ -52,7 +52,9 @@ def refresh_fact_providers(spark: SparkSession, warehouse_dir: str) -> DataFrame
         fact.stale_attributes(stored, warehouse.read(tables.PROVIDER_DIMENSION)),
         first="min(first_month)",
         last="max(last_month)",
+        entries="count(*)",
     )
+    steps.log.info("stale providers by role: %(entries)d, from %(first)s to %(last)s", span)
     if span["first"] is not None:
         _rewrite_stale_months(warehouse, stored, stale, span["first"], span["last"])
     return stale.drop("first_month", "last_month")
@@ -69,5 +71,5 @@ def _rewrite_stale_months(
         fresh = draft.write(table, refreshed, months, clustered=in_place)
         counts = together(warehouse.spark, fresh.count, affected.count)
         steps.require_equal("rows of the refreshed months", *counts)
-        sums = steps.kept_summaries(warehouse, fresh)
+        sums = steps.monthly_patches(warehouse, fresh)
         for_each(warehouse.spark, partial(draft.write, partitions=months), sums)

@@ -49,7 +49,7 @@ def repair_incident(
             return rewrite(table, incident.purge(rows, year, cap))
 
         repaired = for_each(spark, purge, caps)
-        sums = steps.kept_summaries(warehouse, repaired[tables.SPENDING_FACT])
+        sums = steps.monthly_patches(warehouse, repaired[tables.SPENDING_FACT])
         repaired |= for_each(spark, rewrite, sums)
 
         checks = {table.name: (rows, caps.get(table, fact_cap)) for table, rows in repaired.items()}
@@ -108,7 +108,7 @@ def _replace_months(warehouse: Warehouse, typed: DataFrame, enricher: Enricher |
         enriched = steps.enriched_for(table, rows, enricher)
         warehouse.replace_partitions(table, enriched, delivered - filled, clustered=True)
 
-    targets = {tables.SPENDING_FACT: claims} | steps.kept_summaries(warehouse, claims)
+    targets = {tables.SPENDING_FACT: claims} | steps.monthly_patches(warehouse, claims)
     for_each(warehouse.spark, replace, targets)
     steps.log.info("replaced months: %s", sorted(delivered))
     return sorted(delivered)

@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 
-from claimyard.concurrency import together
+from claimyard.concurrency import for_each, together
 from claimyard.operators import calendar, codes, identifiers, peers, providers, quality, quarantine
 from claimyard.operators.fact import MONTHLY_SUMMARIES, Enricher
 from claimyard.operators.staging import STRICT, rejected_claims, stage_claims
@@ -160,9 +160,18 @@ def store_enriched(
     return warehouse.replace(table, rows, clustered=True)
 
 
-def kept_summaries(warehouse: Warehouse, claims: DataFrame) -> dict[Table, DataFrame]:
-    """The sums of ``claims`` for each monthly table that the warehouse keeps."""
-    kept = filter(warehouse.keeps, MONTHLY_SUMMARIES)
+def store_monthly_tables(warehouse: Warehouse, fact: DataFrame, only_kept: bool = True) -> None:
+    """Replace the monthly tables that the warehouse keeps, or both in any case."""
+    wanted = [table for table in MONTHLY_SUMMARIES if warehouse.keeps(table) or not only_kept]
+    sums = {table: MONTHLY_SUMMARIES[table](fact) for table in wanted}
+    for_each(warehouse.spark, warehouse.replace, sums)
+
+
+def monthly_patches(warehouse: Warehouse, claims: DataFrame) -> dict[Table, DataFrame]:
+    """The sums of some months' ``claims`` for each monthly table that the warehouse keeps."""
+    kept = [table for table in MONTHLY_SUMMARIES if warehouse.keeps(table)]
+    for table in kept:
+        warehouse.require(table)
     return {table: MONTHLY_SUMMARIES[table](claims) for table in kept}
 
 

@@ -2,7 +2,7 @@
 
 The ``.sql`` files are written to be read and checked, with no thought for speed, and the tests
 compare each query with its file. A file may select from the raw tables and from any other
-definition by its name.
+definition by its name, and a ``$NAME`` in it stands for a long list.
 """
 
 from __future__ import annotations
@@ -10,13 +10,28 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from pathlib import Path
+from string import Template
 
 from claimyard.functions.places import JURISDICTIONS
 from claimyard.schemas import CLAIM_FIELDS, CODE_LIST_FIELDS, REGISTRY_FIELDS
 
 _TABLE_NAME = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
-_DEFINITIONS = {path.stem: path.read_text() for path in Path(__file__).parent.glob("*/*.sql")}
+
+def _by_position(names: Sequence[str]) -> str:
+    return ", ".join(f"fields[{place}] AS {name}" for place, name in enumerate(names, 1))
+
+
+_LISTS = {
+    "CLAIM_FIELDS": _by_position(CLAIM_FIELDS),
+    "REGISTRY_FIELDS": _by_position(REGISTRY_FIELDS),
+    "CODE_LIST_FIELDS": _by_position(CODE_LIST_FIELDS),
+    "JURISDICTIONS": ", ".join(map(str, JURISDICTIONS.items())),
+}
+_DEFINITIONS = {
+    path.stem: Template(path.read_text()).safe_substitute(_LISTS)
+    for path in Path(__file__).parent.glob("*/*.sql")
+}
 
 
 def has_definition(name: str) -> bool:
@@ -41,22 +56,7 @@ def definition(name: str, **replacements: str) -> str:
     return "WITH " + ",\n".join(parts.values()) + f"\nSELECT * FROM {name}"
 
 
-def _records(dataset: str, fields: Sequence[str]) -> str:
-    columns = ", ".join(f"fields[{place}] AS {name}" for place, name in enumerate(fields, 1))
-    return (
-        f"SELECT {columns}, file_name AS source_file_name FROM split_csv_lines"
-        f" WHERE dataset = '{dataset}' AND line_no <> 1 AND fields IS NOT NULL"
-    )
-
-
-# Definitions that only spell out a list, or repeat another one over different rows.
-_DEFINITIONS |= {
-    "state_reference": f"FROM (VALUES {', '.join(map(str, JURISDICTIONS.items()))})"
-    " states(state_abbr, state_name)",
-    "claim_csv_records": _records("claims", CLAIM_FIELDS),
-    "registry_csv_records": _records("provider", REGISTRY_FIELDS),
-    "code_csv_records": _records("hcpcs", CODE_LIST_FIELDS),
-}
+# Definitions that repeat another one over different registry rows.
 _DEFINITIONS |= {
     "updated_providers": definition(
         "located_providers", npi_raw="FROM npi_raw UNION ALL BY NAME FROM npi_updates"

@@ -6,23 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimyard.operators import codes, providers, quality
 from claimyard.plans.layers import Layers
+from claimyard.sources import tables
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, null keys and distinct keys of every layer of the three data sets."""
     data = Layers(spark, data_dir)
+    dimension_layers = {
+        "npi_raw": data.raw_registry,
+        "provider_clean": data.clean_providers,
+        "provider_dimension": data.registered,
+        "hcpcs_raw": data.raw_codes,
+        "hcpcs_clean": data.clean_codes,
+        "hcpcs_dimension": data.codes,
+    }
+    return _claim_layer_counts(data).unionByName(quality.layer_counts(dimension_layers))
+
+
+def _claim_layer_counts(data: Layers) -> DataFrame:
+    if not data.stores_any(tables.CLAIMS_TYPED, tables.CLAIMS_STAGE, tables.SPENDING_FACT):
+        return quality.derived_claim_counts(data.raw_claims)
     return quality.layer_counts(
         {
             "claims_raw": data.raw_claims,
             "claims_typed": data.typed,
             "claims_stage": data.stage,
             "spending_fact": data.claims,
-            "npi_raw": data.raw_registry,
-            "provider_clean": data.clean_providers,
-            "provider_dimension": data.registered,
-            "hcpcs_raw": data.raw_codes,
-            "hcpcs_clean": data.clean_codes,
-            "hcpcs_dimension": data.codes,
         }
     )
 

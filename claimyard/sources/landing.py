@@ -82,16 +82,19 @@ CODE_LIST_LAYOUT = CsvLayout(CODE_LIST_FIELDS, _doubled_quotes())
 REGISTRY_LAYOUT = CsvLayout(REGISTRY_FIELDS, _backslash_escapes())
 
 
-def read_landing(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+def read_landing(
+    spark: SparkSession, folder: str, pattern: str = "*", expected_header: str = "whole line"
+) -> DataFrame:
     """The ``file_name`` and ``line_text`` of every line below the header of every file.
 
-    Subfolders are included. The header is a file's first line with any text. A gzip file can
-    only be unpacked by one task, so its lines are spread out before anything else is done.
+    Subfolders are included. The header is a file's first line with any text; Spark logs a
+    warning where it is not the ``expected_header``. A gzip file can only be unpacked by one
+    task, so its lines are spread out before they are split.
     """
     # A separator and a quote that no line contains leave each line in one piece.
     whole_lines = {"sep": "\n", "lineSep": "\n", "quote": "\uffff"}
     files = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern, **whole_lines)
-    lines = files.csv(str(folder), schema="value string", header=True)
+    lines = files.csv(str(folder), f"`{expected_header}` string", header=True).toDF("value")
     columns = named(file_name=_FILE_NAME, line_text=_LINE)
     is_gzip = "endswith(_metadata.file_name, '.gz')"
     plain = lines.where(f"NOT {is_gzip}").select(*columns)

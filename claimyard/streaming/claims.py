@@ -17,6 +17,7 @@ from claimyard.streaming.arrivals import Arrivals, merge_batch, stamped
 
 # A row is late from the start of this calendar month after its claim month.
 _LATE_AFTER_MONTHS = 2
+_STATE_PARTITIONS = 4
 
 
 def ingest_claims(spark: SparkSession, arrivals: Arrivals, warehouse_dir: str) -> StreamingQuery:
@@ -54,11 +55,14 @@ def track_monthly_spend(
 ) -> StreamingQuery:
     """Keep totals per month and service category current; a late row counts in its own month.
 
-    The aggregate's state has one row per month and category, so it may live for ever.
+    The aggregate's state has one row per month and category, so it may live for ever. Spark opens
+    a state store per shuffle partition; the stream gets a session of its own with just a few.
     """
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", _STATE_PARTITIONS)
     warehouse, table = Warehouse.open(spark, warehouse_dir), tables.LIVE_MONTHLY_SPEND
     totals = spending.totals(
-        fact_rows(_typed_arrivals(spark, arrivals)),
+        fact_rows(_typed_arrivals(session, arrivals)),
         "claim_month",
         "service_category",
         fact_rows="count(*)",
@@ -66,7 +70,7 @@ def track_monthly_spend(
     )
 
     def write_batch(rows: DataFrame, batch_id: int) -> None:
-        warehouse.replace(table, stamped(rows, batch_id).repartition(1))
+        warehouse.replace(table, stamped(rows, batch_id))
 
     return arrivals.start(totals, warehouse, table.name, write_batch, mode="complete")
 

@@ -99,6 +99,13 @@ def test_repair_purges_one_year_and_leaves_the_others_alone(spark, corrupt, stop
     assert over_cap == {"provider_monthly", "hcpcs_monthly"}
 
 
+def test_a_half_written_monthly_table_is_not_patched_into_looking_whole(spark, corrupt):
+    with stop_when_writing(corrupt, tables.HCPCS_MONTHLY):
+        refresh.refresh_monthly_tables(spark, corrupt.root)
+    with pytest.raises(FileNotFoundError, match="hcpcs_monthly"):
+        repair.repair_incident(spark, corrupt.root)
+
+
 def test_reload_replaces_adds_and_empties_months(spark, corrupt):
     rows = [
         claim(month="2018-01", paid=10**9),
@@ -231,6 +238,8 @@ def test_from_landed_files_to_a_report_on_the_command_line(warehouse, sources, t
     code_files = _land(tmp_path / "codes", tables.HCPCS_RAW, 48, [builders.code("J1100")] * 2)
     registry_files = _land(tmp_path / "registry", tables.NPI_RAW, 330, REGISTRY[:2], '"open')
     claim_files = _land(tmp_path / "claims", tables.CLAIMS_RAW, 7, _CLAIMS, "too,short")
+    with pytest.raises(SystemExit, match="provider_dimension.parquet is missing"):
+        main(["load-claims", claim_files, warehouse.root])
     main(["load-codes", code_files, warehouse.root])
     main(["load-providers", registry_files, warehouse.root])
     for runs in (1, 2):

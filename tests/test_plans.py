@@ -21,6 +21,7 @@ _LARGEST_COMPILED_METHOD = 8000
         "constraint_violations",
         "file_layout_check",
         "incident_diagnosis",
+        "layer_reconciliation",
         "monthly_spend_by_category_state",
         "overview_kpis",
         "provider_names_sanitized",
