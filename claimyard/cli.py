@@ -47,6 +47,12 @@ def _query(spark: SparkSession, name: str, data_dir: str, output: str | None) ->
     _present(QUERIES[name](spark, data_dir), output)
 
 
+def _sql(spark: SparkSession, warehouse_dir: str, statement: str, output: str | None) -> None:
+    """Run a Spark SQL statement in which each stored table goes by its own name."""
+    Warehouse(spark, warehouse_dir).register_views()
+    _present(spark.sql(statement), output)
+
+
 def _check_files(spark: SparkSession, landing_dir: str, output: str | None) -> None:
     """Check the header and the values of landed claim files before loading them."""
     _present(quality.file_layout(landing.read_landing_with_headers(spark, landing_dir)), output)
@@ -137,6 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     for report in (
         command("query", _query, "name", "data_dir"),
+        command("sql", _sql, "warehouse_dir", "statement"),
         command("check-files", _check_files, "landing_dir"),
         command("show-quarantine", _show_quarantine, "warehouse_dir"),
     ):

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -21,6 +20,7 @@ from claimyard.functions.identifiers import NPI_LENGTH
 from claimyard.functions.measures import ratio
 from claimyard.functions.sql import literal, named
 from claimyard.operators.lookup import Lookup
+from claimyard.operators.quality import stacked
 from claimyard.operators.roles import ID_COLUMNS, ROLES, role_column
 from claimyard.operators.staging import raw_claims_of_year
 from claimyard.sources.scratch import pin
@@ -143,7 +143,7 @@ def remaining_outliers(
         )
         for name, (rows, cap) in tables.items()
     ]
-    return reduce(DataFrame.unionByName, checks)
+    return stacked(checks)
 
 
 def monthly_footprint(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -153,8 +153,7 @@ def monthly_footprint(tables: Mapping[str, DataFrame]) -> DataFrame:
         for name, rows in tables.items()
     ]
     figures = named(rows="count(*)", paid="sum(total_paid)", max_paid="max(total_paid)")
-    together = reduce(DataFrame.unionByName, labelled)
-    return together.groupBy("table_name", "claim_month").agg(*figures)
+    return stacked(labelled).groupBy("table_name", "claim_month").agg(*figures)
 
 
 def compare_footprints(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from claimyard.operators.codes import with_code_family
 from claimyard.operators.lookup import Lookup
 from claimyard.operators.providers import PROVIDER_TYPES
 from claimyard.operators.ranking import exact_quantiles, top_per_group, top_rows, with_standing
-from claimyard.operators.roles import ROLES, payments
+from claimyard.operators.roles import ROLES, condense_payments
 from claimyard.operators.spending import role_totals, with_paid_share
 from claimyard.sources.scratch import pin
 
@@ -21,15 +21,16 @@ ROLE_KEY = ["provider_role", "npi"]
 _PEER_QUANTILES = {"median": 0.5, "p90": 0.9}
 
 
-def among_peers(per_provider: DataFrame, providers: DataFrame) -> DataFrame:
-    """Keep the registered individuals and organizations, and add their ``entity_type_code``."""
+def peer_totals(claims: DataFrame, providers: DataFrame) -> DataFrame:
+    """The totals, without reversals, of registered individuals and organizations in each role."""
     peers = providers.where(one_of("entity_type_code", PROVIDER_TYPES))
-    return per_provider.join(peers.select("npi", "entity_type_code"), "npi")
+    paid = role_totals(claims, payments_only=True)
+    return paid.join(peers.select("npi", "entity_type_code"), "npi")
 
 
 def role_summary(claims: DataFrame, providers: DataFrame) -> DataFrame:
     """What each individual and organization was paid in each role, without reversals."""
-    paid = among_peers(role_totals(payments(claims)), providers)
+    paid = peer_totals(claims, providers)
     return paid.selectExpr(*ROLE_KEY, "entity_type_code", "total_paid AS total_paid_amount")
 
 
@@ -90,7 +91,7 @@ def top_providers(claims: DataFrame, providers: DataFrame, n: int = 10) -> DataF
 
 def peer_comparison(claims: DataFrame, providers: DataFrame) -> DataFrame:
     """Each ranked provider's totals beside the exact median and 90th percentile of its role."""
-    peers = pin(among_peers(role_totals(payments(claims)), providers).select(*ROLE_KEY, *TOTALS))
+    peers = pin(peer_totals(claims, providers).select(*ROLE_KEY, *TOTALS))
     values = peers.unpivot("provider_role", list(TOTALS), "measure", "value")
     quantiles = exact_quantiles(values, ["provider_role", "measure"], "value", _PEER_QUANTILES)
     columns = {
@@ -134,12 +135,9 @@ def price_outliers(claims: DataFrame, deviations: float = OUTLIER_DEVIATIONS) ->
 
 def billed_families(claims: DataFrame) -> DataFrame:
     """Each billing identifier's positive payments per code family."""
-    billed = payments(claims.where("billing_provider_npi IS NOT NULL"))
-    return (
-        with_code_family(billed.withColumnRenamed("billing_provider_npi", "npi"))
-        .groupBy("npi", "code_family")
-        .agg(*named(total_paid="sum(total_paid)"))
-    )
+    billed = with_code_family(claims.withColumnRenamed("billing_provider_npi", "npi"))
+    paid = condense_payments(billed.where("npi IS NOT NULL"), "npi", "code_family")
+    return paid.select("npi", "code_family", "total_paid")
 
 
 def taxonomy_mix_deviation(claims: DataFrame, providers: DataFrame) -> DataFrame:

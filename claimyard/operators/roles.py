@@ -35,6 +35,10 @@ def condense(claims: DataFrame, *keys: str) -> DataFrame:
     return claims.groupBy(*keys).agg(*named(**{name: f"sum({name})" for name in MEASURES}))
 
 
-def payments(claims: DataFrame) -> DataFrame:
-    """The rows with a positive amount: reversals are left out, not netted."""
-    return claims.where("total_paid > 0")
+def condense_payments(claims: DataFrame, *keys: str) -> DataFrame:
+    """:func:`condense` the rows with a positive amount: reversals are left out, not netted.
+
+    The test is part of the sum. As a filter on raw claims it would parse every amount twice.
+    """
+    sums = {name: f"sum({name}) FILTER (WHERE total_paid > 0)" for name in MEASURES}
+    return claims.groupBy(*keys).agg(*named(**sums)).where("total_paid IS NOT NULL")

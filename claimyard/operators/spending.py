@@ -18,7 +18,15 @@ from claimyard.functions.sql import named, over
 from claimyard.operators.codes import with_code_family, with_description
 from claimyard.operators.fact import PROVIDER_ATTRIBUTES, Enricher, Selection
 from claimyard.operators.ranking import top_per_group
-from claimyard.operators.roles import ID_COLUMNS, MEASURES, ROLES, by_role, condense, role_column
+from claimyard.operators.roles import (
+    ID_COLUMNS,
+    MEASURES,
+    ROLES,
+    by_role,
+    condense,
+    condense_payments,
+    role_column,
+)
 
 ALL = "ALL"
 
@@ -136,12 +144,13 @@ def contiguous_state_spend(claims: DataFrame, providers: DataFrame) -> DataFrame
     )
 
 
-def role_totals(claims: DataFrame) -> DataFrame:
+def role_totals(claims: DataFrame, payments_only: bool = False) -> DataFrame:
     """The three totals per role and non-null identifier.
 
     Rows are summed per provider pair first, so only those sums are doubled for the two roles.
     """
-    return totals(by_role(condense(claims, *ID_COLUMNS), *MEASURES), "provider_role", "npi")
+    pairs = (condense_payments if payments_only else condense)(claims, *ID_COLUMNS)
+    return totals(by_role(pairs, *MEASURES), "provider_role", "npi")
 
 
 def selected_providers(claims: DataFrame, providers: DataFrame, selection: Selection) -> DataFrame:

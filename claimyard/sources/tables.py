@@ -247,3 +247,5 @@ LIVE_INVALID_RATES = Table(
 LIVE_PROVIDERS = Table(
     "live_providers", PROVIDER_COLUMNS | _of("bigint", "versions_seen") | _BATCH, order="npi"
 )
+
+ALL_TABLES = tuple(value for value in list(globals().values()) if isinstance(value, Table))

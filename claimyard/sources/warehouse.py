@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimyard.concurrency import together
 from claimyard.sources.files import Folder, OwnFolder
-from claimyard.sources.tables import Table
+from claimyard.sources.tables import ALL_TABLES, Table
 
 _OVERWRITE_MODE = "partitionOverwriteMode"
 _MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -79,6 +79,11 @@ class Warehouse:
         rows = self.spark.read.schema(table.schema).parquet(self._partition_path(table, value))
         return rows.drop(table.partition)
 
+    def register_views(self) -> None:
+        """Make every stored table a temporary view of its own name, for use in ``spark.sql``."""
+        for table in filter(self.has, ALL_TABLES):
+            self.read(table).createOrReplaceTempView(table.name)
+
     def partitions(self, table: Table) -> list[str]:
         """The table's partition values, from its folder names."""
         names = self._folder.names(f"{table.file_name}/{table.partition}=*")

@@ -259,7 +259,9 @@ def test_from_landed_files_to_a_report_on_the_command_line(warehouse, sources, t
     assert warehouse.read(tables.GATE_QUARANTINE).count() == 3
 
     main(["show-quarantine", warehouse.root])
+    main(["sql", warehouse.root, "SELECT max(billing_provider_name) FROM spending_fact"])
     main(["list"])
     printed = capsys.readouterr().out
     assert "rest.csv.gz" in printed
+    assert "ANN ORLEY" in printed
     assert all(name in printed for name in QUERIES)

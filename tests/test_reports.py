@@ -3,13 +3,34 @@
 from __future__ import annotations
 
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
-from claimyard.operators import fact, incident, integrity, peers, profiles, spending, trends
+from claimyard.operators import (
+    fact,
+    incident,
+    integrity,
+    peers,
+    profiles,
+    spending,
+    staging,
+    trends,
+)
 from claimyard.operators.calendar import calendar_days
 from claimyard.operators.fact import Enricher, Selection
-from tests.builders import ANN, BOB, CLINIC, STRANGER, claim, claims_of, dimension_of, provider
+from claimyard.sources import tables
+from tests.builders import (
+    ANN,
+    BOB,
+    CLINIC,
+    STRANGER,
+    claim,
+    claims_of,
+    dimension_of,
+    frame,
+    provider,
+)
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -104,3 +125,17 @@ def test_incident_checks_work_for_any_year(spark):
     assert [row.total_paid for row in found] == [6_549_333_333_268, 200_000_000]
     assert incident.diagnose(claims).isEmpty()
     assert incident.diagnose(incident.purge(claims, 2021), 2021).isEmpty()
+
+
+def test_cents_can_be_kept(spark):
+    raw = frame(spark, tables.CLAIMS_RAW, [claim(paid="12.505"), claim(paid="1e-2")])
+    typed = staging.type_claims(raw, paid_scale=2)
+    assert rows_of(typed.select("total_paid")) == [(Decimal("0.01"),), (Decimal("12.51"),)]
+
+
+@pytest.mark.parametrize(("active_only", "expected"), [(False, 50.0), (True, 100.0)])
+def test_providers_without_claims_count_unless_left_out(spark, active_only, expected):
+    claims, providers = claims_of(spark, [claim()]), dimension_of(spark)
+    measures = spending.per_provider_measures(claims, providers, "provider_type", active_only)
+    per_type = dict(measures.select("provider_type", "paid_per_provider").collect())
+    assert per_type == {"Individual": expected, "Organization": None}
