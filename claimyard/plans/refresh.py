@@ -80,10 +80,16 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str)
 
 
 def refresh_analytics(spark: SparkSession, warehouse_dir: str) -> None:
-    """Replace the percentile and integrity tables; run it after any change to the fact."""
+    """Replace the percentile and integrity tables; run it after the fact or providers changed."""
     warehouse = Warehouse.open(spark, warehouse_dir)
     fact = warehouse.read(tables.SPENDING_FACT)
-    _store_analytics(warehouse, fact, warehouse.read(tables.PROVIDER_DIMENSION))
+    providers = warehouse.read(tables.PROVIDER_DIMENSION)
+    unknown = identifiers.unknown_providers(fact, providers)
+    together(
+        spark,
+        lambda: _store_analytics(warehouse, fact, providers),
+        lambda: steps.store_provider_master(warehouse, providers, unknown),
+    )
 
 
 def refresh_monthly_tables(spark: SparkSession, warehouse_dir: str) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimyard.concurrency import for_each, together
 from claimyard.functions.amounts import IMPLAUSIBLE_PAID, IMPOSSIBLE_PAID, INCIDENT_YEAR
@@ -27,30 +28,29 @@ def repair_incident(
     stage_cap: int = IMPOSSIBLE_PAID,
     fact_cap: int = IMPLAUSIBLE_PAID,
 ) -> list[dict]:
-    """Delete one year's amounts above the caps from the typed claims and the fact.
+    """Delete one year's amounts above the caps from the stage tables and the fact.
 
-    That year of each stored monthly table is summed again from the repaired fact. Only the
-    year's partitions are read and written, and all tables change together. Returns, per table,
-    what the outlier checks still find; a monthly sum may rightly exceed the cap of a single row.
+    That year of each stored monthly table is summed again from the repaired fact. Only
+    partitions with rows of the year are rewritten, and all tables change together. Returns, per
+    table, what the outlier checks still find; a monthly sum may rightly exceed a row's cap.
     """
     warehouse = Warehouse.open(spark, warehouse_dir)
-    caps = {tables.SPENDING_FACT: fact_cap}
-    if warehouse.has(tables.CLAIMS_TYPED):
-        caps[tables.CLAIMS_TYPED] = stage_cap
+    stages = filter(warehouse.keeps, [tables.CLAIMS_TYPED, tables.CLAIMS_STAGE])
+    caps = dict.fromkeys(stages, stage_cap) | {tables.SPENDING_FACT: fact_cap}
 
     with warehouse.revision() as draft:
 
-        def rewrite(table: Table, rows: DataFrame) -> DataFrame:
-            months = [month for month in warehouse.partitions(table) if month[:4] == f"{year:04d}"]
-            return draft.write(table, rows, months, clustered=table in caps)
-
         def purge(table: Table, cap: int) -> DataFrame:
-            rows = incident.of_year(warehouse.read(table), year)
-            return rewrite(table, incident.purge(rows, year, cap))
+            affected = _partitions_of_year(warehouse, table, year)
+            rows = warehouse.read(table).where(F.col(table.partition).isin(affected))
+            return draft.write(table, incident.purge(rows, year, cap), affected, clustered=True)
+
+        def sum_again(table: Table, sums: DataFrame) -> DataFrame:
+            return draft.write(table, sums, _partitions_of_year(warehouse, table, year))
 
         repaired = for_each(spark, purge, caps)
-        sums = steps.monthly_patches(warehouse, repaired[tables.SPENDING_FACT])
-        repaired |= for_each(spark, rewrite, sums)
+        patches = steps.monthly_patches(warehouse, repaired[tables.SPENDING_FACT])
+        repaired |= for_each(spark, sum_again, patches)
 
         checks = {table.name: (rows, caps.get(table, fact_cap)) for table, rows in repaired.items()}
         remaining = steps.report_figures("repair", incident.remaining_outliers(checks, year))
@@ -60,6 +60,13 @@ def repair_incident(
     return remaining
 
 
+def _partitions_of_year(warehouse: Warehouse, table: Table, year: int) -> list[str]:
+    if table.partition == "claim_month":
+        return [month for month in warehouse.partitions(table) if month.startswith(f"{year:04d}-")]
+    loads = incident.of_year(warehouse.read(table), year).select(table.partition).distinct()
+    return [load for (load,) in loads.collect()]
+
+
 def reload_months(
     spark: SparkSession, warehouse_dir: str, restated: DataFrame, enricher: Enricher | None = None
 ) -> list[str]:

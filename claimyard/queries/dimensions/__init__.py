@@ -19,32 +19,53 @@ def hcpcs_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hcpcs_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the latest version of each procedure code."""
+    """Store the latest version of each procedure code.
+
+    Codes are compared without case and outer spaces. Terminated codes stay, since older claims
+    still refer to them.
+    """
     return new_warehouse(spark).replace(tables.HCPCS_DIMENSION, Layers(spark, data_dir).codes)
 
 
 def code_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reporting family of every billed procedure code."""
+    """The reporting family of every billed procedure code.
+
+    The family follows from the shape of the code alone, so unlisted codes have one too.
+    """
     return codes.billed_code_families(Layers(spark, data_dir).typed)
 
 
 def provider_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each registry row's cleaned names, display name and missing-name flag."""
+    """Each registry row's cleaned names, display name and missing-name flag.
+
+    The display name is the person's full name, else the organization's name, else a stand-in, so
+    that every provider can be shown in a report.
+    """
     return providers.clean_names(Layers(spark, data_dir).raw_registry)
 
 
 def provider_names_sanitized(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each registry row's names, also freed of invisible characters, dots and site numbers."""
+    """Each registry row's names, also freed of invisible characters, dots and site numbers.
+
+    This form suits matching and searching. The dimension keeps the gentler cleaning.
+    """
     return providers.sanitize_names(Layers(spark, data_dir).raw_registry)
 
 
 def primary_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each registry row's primary specialty, picked from its 15 slots by the primary switch."""
+    """Each registry row's primary specialty, picked from its 15 slots by the primary switch.
+
+    The dimension always takes the first slot; this shows where the registry marks another.
+    """
     return providers.primary_taxonomy(Layers(spark, data_dir).raw_registry)
 
 
 def provider_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the 22 cleaned columns of every registry row that identifies somebody."""
+    """Store the 22 cleaned columns of every registry row that identifies somebody.
+
+    All versions of a provider stay. Rows without a name or an entity type, which is how deactivated
+    numbers are delivered, are dropped.
+    """
     clean = Layers(spark, data_dir).clean_providers
     stored = new_warehouse(spark).replace(tables.PROVIDER_CLEAN, clean)
     steps.report_rows(tables.PROVIDER_CLEAN.name, stored)
@@ -52,7 +73,11 @@ def provider_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def provider_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the latest cleaned version of each provider."""
+    """Store the latest cleaned version of each provider.
+
+    A claim identifier counts as registered if it is an ``npi`` of this table. Rows without a number
+    form one entry that matches no claim.
+    """
     clean = Layers(spark, data_dir).clean_providers
     stored = steps.store_provider_dimension(new_warehouse(spark), clean)
     counts = stored.selectExpr("count(*) AS total_rows", "count(DISTINCT npi) AS distinct_npis")
@@ -61,13 +86,21 @@ def provider_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def provider_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the provider dimension, and return each provider's state texts and postal codes."""
+    """Store the provider dimension, and return each provider's state texts and postal codes.
+
+    Only a text that is wholly a postal code or a state name is mapped. The practice address decides
+    the provider's state, and the mailing address stands in for it.
+    """
     clean = Layers(spark, data_dir).clean_providers
     return steps.store_provider_dimension(new_warehouse(spark), clean).select(*_STATE_VIEW)
 
 
 def provider_states_extracted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each provider's postal codes, also recovered from longer texts and aliases."""
+    """Each provider's postal codes, also recovered from longer texts and aliases.
+
+    A text is cut at its commas and the last piece that names a state counts, as in ``Zelwick,
+    Ohio``.
+    """
     latest = providers.latest_providers(Layers(spark, data_dir).clean_providers)
     return providers.with_states(latest, extract=True).select(*_STATE_VIEW)
 
@@ -85,19 +118,30 @@ def unknown_providers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def provider_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the registered providers together with every claim identifier the registry lacks."""
+    """Store the registered providers together with every claim identifier the registry lacks.
+
+    The added rows are flagged INVALID_NPI and have no other attribute. A reporting tool can then
+    join any claim to a provider without losing it.
+    """
     data = Layers(spark, data_dir)
     unknown = identifiers.unknown_providers(data.typed, data.registered)
     return steps.store_provider_master(new_warehouse(spark), data.providers, unknown)
 
 
 def legacy_servicing_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the servicing identifiers that are not ten-digit NPIs, classified and counted."""
+    """Store the servicing identifiers that are not ten-digit NPIs, classified and counted.
+
+    States assign such identifiers to agencies and other providers that have no NPI.
+    ``claim_volume`` counts rows that state their claim lines; it does not add them up.
+    """
     legacy = identifiers.legacy_dimension(Layers(spark, data_dir).claims)
     return new_warehouse(spark).replace(tables.LEGACY_SERVICING_DIMENSION, legacy)
 
 
 def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the calendar and the service categories; return each day with its linked claims."""
+    """Store the calendar and the service categories; return each day with its linked claims.
+
+    Claims are monthly and link to the first day of their month, so other days show 0.
+    """
     days = steps.store_calendar(new_warehouse(spark))
     return calendar.with_claim_rows(days, Layers(spark, data_dir).raw_claims)

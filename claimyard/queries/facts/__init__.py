@@ -14,7 +14,11 @@ from claimyard.sources import tables
 
 
 def spending_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the fact: purged claims with category, both providers and code descriptions."""
+    """Store the fact: purged claims with category, both providers and code descriptions.
+
+    There is one row per typed claim, except the incident year's implausible amounts. A provider or
+    code without a match leaves its columns null.
+    """
     data = Layers(spark, data_dir)
     enricher = Enricher(data.providers, data.codes)
     stored = steps.store_enriched(new_warehouse(spark), tables.SPENDING_FACT, data.claims, enricher)
@@ -24,7 +28,11 @@ def spending_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def provider_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the fact's sums per month, provider pair and service category."""
+    """Store the fact's sums per month, provider pair and service category.
+
+    Reports that need no procedure code can read this smaller table. A null identifier forms a group
+    of its own, so the sums equal the fact's.
+    """
     data = Layers(spark, data_dir)
     enricher = Enricher(data.providers, attributes=["state"])
     sums = fact.provider_monthly(data.claims)
@@ -32,7 +40,10 @@ def provider_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hcpcs_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the fact's sums per month, provider pair and procedure code."""
+    """Store the fact's sums per month, provider pair and procedure code.
+
+    Rows without a code are left out. The code's descriptions come along.
+    """
     data = Layers(spark, data_dir)
     enricher = Enricher(data.providers, data.codes, attributes=["state"])
     sums = fact.hcpcs_monthly(data.claims)
@@ -40,7 +51,10 @@ def hcpcs_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One flat table for a reporting tool: the fact with calendar, category and legacy columns."""
+    """One flat table for a reporting tool: the fact with calendar, category and legacy columns.
+
+    Rows whose month lies outside the calendar are left out; no row is doubled.
+    """
     return fact.star_view(Layers(spark, data_dir).fact)
 
 

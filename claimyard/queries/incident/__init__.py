@@ -11,12 +11,20 @@ from claimyard.plans.layers import Layers
 
 
 def incident_diagnosis(spark: SparkSession, data_dir: str, year: int = INCIDENT_YEAR) -> DataFrame:
-    """Every row of the year with a symptom of a column shift, and a flag per symptom."""
+    """Every row of the year with a symptom of a column shift, and a flag per symptom.
+
+    The symptoms are huge amounts, above all beside ordinary counts, corrupt digit runs, a missing
+    code and an unreadable amount. The rows are seen before any purge.
+    """
     return incident.diagnose(Layers(spark, data_dir).typed_of_year(year), year)
 
 
 def bad_length_id_pairs(spark: SparkSession, data_dir: str, year: int = INCIDENT_YEAR) -> DataFrame:
-    """The year's provider pairs whose identifiers are not ten characters long."""
+    """The year's provider pairs whose identifiers are not ten characters long.
+
+    Lengths are taken before padding. For a short servicing identifier, ``short_servicing_rows``
+    counts its rows over all billers.
+    """
     return incident.bad_length_pairs(Layers(spark, data_dir).raw_claims, year)
 
 
@@ -28,7 +36,11 @@ def short_servicing_ids(spark: SparkSession, data_dir: str, year: int = INCIDENT
 def suspicious_providers(
     spark: SparkSession, data_dir: str, year: int = INCIDENT_YEAR
 ) -> DataFrame:
-    """The year's figures for each biller with any implausible amount."""
+    """The year's figures for each biller with any implausible amount.
+
+    The figures cover all of the biller's rows, so that the outlier can be set against what is
+    normal for it.
+    """
     return incident.suspicious_providers(Layers(spark, data_dir).typed_of_year(year), year)
 
 
@@ -38,7 +50,10 @@ def identifier_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def code_month_outliers(spark: SparkSession, data_dir: str, year: int = INCIDENT_YEAR) -> DataFrame:
-    """The year's procedure codes and months whose summed payments are implausible."""
+    """The year's procedure codes and months whose summed payments are implausible.
+
+    ``trillion_pairs`` tells whether single provider pairs account for the sum.
+    """
     return incident.code_month_outliers(Layers(spark, data_dir).typed_of_year(year), year)
 
 

@@ -11,46 +11,75 @@ from claimyard.sources import tables
 
 
 def invalid_npi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the counts of invalid billing and servicing identifiers along the daily calendar."""
+    """Store the counts of invalid billing and servicing identifiers along the daily calendar.
+
+    Every day from the first to the last claim month has a row, so that a chart needs no gap
+    filling. Legacy servicing identifiers are excused.
+    """
     trend = integrity.daily_trend(Layers(spark, data_dir).monthly_integrity)
     return new_warehouse(spark).replace(tables.INVALID_NPI_TREND, trend)
 
 
 def invalid_npi_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each month's unregistered servicing identifiers, marking spikes and drops."""
+    """Store each month's unregistered servicing identifiers, marking spikes and drops.
+
+    A month is marked if it lies more than three standard deviations from the mean. Legacy
+    identifiers count here, and months without any such row are left out.
+    """
     anomalies = integrity.count_anomalies(Layers(spark, data_dir).monthly_integrity)
     return new_warehouse(spark).replace(tables.INVALID_NPI_ANOMALIES, anomalies)
 
 
 def invalid_rate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly rate of invalid identifiers, with its z-score and change over a year."""
+    """The monthly rate of invalid identifiers, with its z-score and change over a year.
+
+    Unlike a count, the rate does not rise with the volume of claims. Months from three standard
+    deviations on are flagged.
+    """
     return integrity.rate_anomalies(Layers(spark, data_dir).monthly_integrity)
 
 
 def integrity_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline figures on identifier quality, in one row."""
+    """The headline figures on identifier quality, in one row.
+
+    A row that is invalid in both roles counts once in ``invalid_rows``.
+    """
     return integrity.scorecard(Layers(spark, data_dir).checked_claims)
 
 
 def integrity_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Identifier quality as a score from 0 to 100, beside the four fractions behind it."""
+    """Identifier quality as a score from 0 to 100, beside the four fractions behind it.
+
+    The fractions weigh equally: invalid rows, the gap between the roles' rates, flagged months, and
+    rows with a misshapen identifier.
+    """
     return integrity.score(Layers(spark, data_dir).monthly_integrity)
 
 
 def quality_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invalid-identifier counts and rates by billing provider, service category and state."""
+    """Invalid-identifier counts and rates by billing provider, service category and state.
+
+    Each of the three breakdowns covers all rows, with null as a group of its own.
+    """
     data = Layers(spark, data_dir)
     return integrity.breakdown(data.checked_claims, data.providers)
 
 
 def top_unmatched_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most frequent billing identifiers that the registry lacks."""
+    """The ten most frequent billing identifiers that the registry lacks.
+
+    Missing identifiers compete as one group.
+    """
     data = Layers(spark, data_dir)
     return identifiers.top_unmatched_ids(data.typed, data.registered)
 
 
 def unmatched_id_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why billing identifiers miss the registry, sorted into six causes."""
+    """Why billing identifiers miss the registry, sorted into six causes.
+
+    The causes tell faults of the sender, such as placeholders and integer overflow, from plausible
+    numbers that the registry merely lacks.
+    """
     data = Layers(spark, data_dir)
     return identifiers.unmatched_causes(data.typed, data.registered)
 
@@ -63,7 +92,11 @@ def invalid_id_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def legacy_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each legacy servicing identifier's usual category and state, and its rank by volume."""
+    """Each legacy servicing identifier's usual category and state, and its rank by volume.
+
+    These identifiers have no registry entry, so their claims are all there is to describe them by.
+    The state is that of their most frequent billers.
+    """
     data = Layers(spark, data_dir)
     return identifiers.legacy_registry(data.claims, data.providers)
 
@@ -74,12 +107,20 @@ def top_legacy_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def provider_quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four data quality flags for each identifier in each role."""
+    """Four data quality flags for each identifier in each role.
+
+    They tell whether it is unregistered, lacks a specialty, lacks a state, or has billed a code
+    that fits no family.
+    """
     data = Layers(spark, data_dir)
     return profiles.quality_flags(data.claims, data.providers)
 
 
 def top_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 25 billers with the most rows that have a data quality issue."""
+    """The 25 billers with the most rows that have a data quality issue.
+
+    All rows of a biller that is unregistered or lacks a specialty or state have an issue; otherwise
+    only rows with an invalid code do. A single issue is not enough to be listed.
+    """
     data = Layers(spark, data_dir)
     return profiles.top_offenders(data.claims, data.providers)

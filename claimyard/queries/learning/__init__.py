@@ -10,10 +10,18 @@ from claimyard.plans.layers import Layers
 
 
 def spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each procedure code's expected payments over the next twelve months."""
+    """Each procedure code's expected payments over the next twelve months.
+
+    The model is a linear trend plus a level per calendar month, fitted to the full months.
+    ``training_rmse`` tells how well it fits; no forecast is negative.
+    """
     return forecast.forecast_spend(within_calendar(Layers(spark, data_dir).claims))
 
 
 def provider_mix_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eight peer groups of billers by service mix, and how untypical each biller is."""
+    """Eight peer groups of billers by service mix, and how untypical each biller is.
+
+    The groups come from what providers actually bill, so they also serve those whose registered
+    specialty is missing or misleading.
+    """
     return segments.mix_segments(Layers(spark, data_dir).claims)

@@ -33,12 +33,19 @@ def _footprint(warehouse: Warehouse, **stored: Table) -> DataFrame:
 
 
 def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the whole warehouse, and return the rows and paid amount of each table."""
+    """Build the whole warehouse, and return the rows and paid amount of each table.
+
+    The typed and the quarantined rows of the run must add up to the raw claims, or it fails.
+    """
     return refresh.refresh_warehouse(spark, data_dir, new_warehouse(spark).root)
 
 
 def incident_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the claims as delivered, repair the incident year, and compare every month."""
+    """Store the claims as delivered, repair the incident year, and compare every month.
+
+    The result has a row per table and month, with rows and amounts before and after. Months of
+    other years must show no change.
+    """
     data, warehouse = Layers(spark, data_dir), new_warehouse(spark)
     typed, enricher = together(
         spark,
@@ -57,7 +64,11 @@ def incident_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def claims_period_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the fact, replace the restated months, and compare every month."""
+    """Store the fact, replace the restated months, and compare every month.
+
+    A restated month replaces the stored one entirely. Restated rows without a valid month are
+    quarantined and replace nothing.
+    """
     data, warehouse = Layers(spark, data_dir), new_warehouse(spark)
     enricher = Enricher(data.providers, data.codes)
     fact = steps.store_enriched(warehouse, tables.SPENDING_FACT, data.claims, enricher)
@@ -76,7 +87,11 @@ def claims_period_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the claims, apply the reviews to the quarantine, and return each row's outcome."""
+    """Stage the claims, apply the reviews to the quarantine, and return each row's outcome.
+
+    Only the latest review of a value counts. RELOADED rows are shown corrected, and ESCALATED and
+    RETAINED rows as they were delivered.
+    """
     data, warehouse = Layers(spark, data_dir), new_warehouse(spark)
     steps.stage_or_quarantine(warehouse, data.raw_claims, steps.Load())
     reviews = data.source(tables.QUARANTINE_REVIEWS)
@@ -104,7 +119,11 @@ def fact_rebuild_after_reprocess(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def provider_weekly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the provider dimension, merge the weekly files in, and mark what changed."""
+    """Store the provider dimension, merge the weekly files in, and mark what changed.
+
+    The result is the whole dimension, and equals one built from the registry and all updates
+    together: a stale version loses however late it arrives.
+    """
     data, warehouse = Layers(spark, data_dir), new_warehouse(spark)
     warehouse.replace(tables.PROVIDER_DIMENSION, data.providers)
     changes = registry.upsert_providers(spark, warehouse.root, data.source(tables.NPI_UPDATES))
@@ -114,7 +133,11 @@ def provider_weekly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_refresh_after_provider_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the fact, merge the weekly files, refresh the fact, and list what was stale."""
+    """Store the fact, merge the weekly files, refresh the fact, and list what was stale.
+
+    The result has a row per role and provider whose state, type or name changed, including
+    identifiers that only now find a match.
+    """
     data, warehouse = Layers(spark, data_dir), new_warehouse(spark)
     enricher = Enricher(warehouse.replace(tables.PROVIDER_DIMENSION, data.providers), data.codes)
     # The enricher holds its own copy of the old providers, so the dimension may change meanwhile.

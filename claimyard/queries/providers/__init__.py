@@ -22,54 +22,85 @@ def role_paid_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def provider_role_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each provider's payments per role, ranked within that role."""
+    """Store each provider's payments per role, ranked within that role.
+
+    Only positive amounts of registered individuals and organizations count. The rank is given from
+    the top and from the bottom; risk tiers use the second.
+    """
     data = Layers(spark, data_dir)
     return steps.store_percentiles(new_warehouse(spark), data.claims, data.providers)
 
 
 def provider_risk_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spending percentile and risk tier of every registered provider in each role."""
+    """The spending percentile and risk tier of every registered provider in each role.
+
+    The top tenth of a role is High Risk and the next fifth Medium Risk. A provider without payments
+    in a role has neither percentile nor tier there.
+    """
     data = Layers(spark, data_dir)
     return peers.risk_tiers(data.registered, data.percentiles)
 
 
 def percentile_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 200 largest role totals, with name and percentile."""
+    """The 200 largest role totals, with name and percentile.
+
+    It lets a person check by eye that the greatest totals carry the leading percentiles.
+    """
     data = Layers(spark, data_dir)
     return peers.percentile_report(data.percentiles, data.providers)
 
 
 def top_providers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best-paid providers of each role: overall, organizations and individuals."""
+    """The ten best-paid providers of each role: overall, organizations and individuals.
+
+    Reversals are netted, only registered providers compete, and ties share a rank.
+    """
     data = Layers(spark, data_dir)
     return peers.top_providers(data.claims, data.providers)
 
 
 def peer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each provider's totals beside the median and 90th percentile of its role."""
+    """Each provider's totals beside the median and 90th percentile of its role.
+
+    The peers are the providers that have a percentile in the role. The quantiles are exact.
+    """
     data = Layers(spark, data_dir)
     return peers.peer_comparison(data.claims, data.providers)
 
 
 def paid_per_claim_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each biller's paid amount per claim of a code, against the others who bill that code."""
+    """Each biller's paid amount per claim of a code, against the others who bill that code.
+
+    A biller is flagged from three standard deviations above the mean, in which each biller has the
+    same weight.
+    """
     return peers.price_outliers(Layers(spark, data_dir).claims)
 
 
 def taxonomy_mix_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each biller's service mix is from that of its specialty."""
+    """How far each biller's service mix is from that of its specialty.
+
+    The deviation is the share of its payments that would have to move to other code families to
+    match the specialty's pooled mix.
+    """
     data = Layers(spark, data_dir)
     return peers.taxonomy_mix_deviation(data.claims, data.providers)
 
 
 def provider_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Identity, totals, intensity, percentile and risk tier of each active provider and role."""
+    """Identity, totals, intensity, percentile and risk tier of each active provider and role.
+
+    The totals net reversals, while the percentile, as everywhere, leaves them out.
+    """
     data = Layers(spark, data_dir)
     return profiles.provider_profile(data.claims, data.providers)
 
 
 def provider_family_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each provider's payments split by procedure code family, in both roles."""
+    """Each provider's payments split by procedure code family, in both roles.
+
+    Reversals are netted, so a share can lie outside 0 to 1.
+    """
     return profiles.family_mix(Layers(spark, data_dir).claims)
 
 
@@ -80,7 +111,11 @@ def top_codes_per_provider(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_provider_drillthrough(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The investigation sheet of the top ten organizations and individuals in each role."""
+    """The investigation sheet of the top ten organizations and individuals in each role.
+
+    A sheet joins the provider's profile, its best-paid code and its quality flags. Percentiles
+    still refer to all providers of the role.
+    """
     data = Layers(spark, data_dir)
     return profiles.leader_sheets(data.claims, data.providers, data.codes)
 
@@ -88,16 +123,27 @@ def top_provider_drillthrough(spark: SparkSession, data_dir: str) -> DataFrame:
 def provider_search(
     spark: SparkSession, data_dir: str, texts: Sequence[str] = EXAMPLE_SEARCHES
 ) -> DataFrame:
-    """The providers found by each of several texts, as a whole NPI or a piece of the name."""
+    """The providers found by each of several texts, as a whole NPI or a piece of the name.
+
+    Case is ignored, and no character is a wildcard.
+    """
     return profiles.search(Layers(spark, data_dir).providers, texts)
 
 
 def replacement_npi_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number that each provider finally goes by, after all replacements."""
+    """The number that each provider finally goes by, after all replacements.
+
+    The status is CURRENT without a replacement, REPLACED if the chain ends in the registry,
+    DANGLING if it ends outside, and LOOP if it never ends.
+    """
     return networks.resolve_replacements(Layers(spark, data_dir).providers)
 
 
 def provider_affiliation_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The networks of providers that are connected through billing for one another."""
+    """The networks of providers that are connected through billing for one another.
+
+    Any claim between two registered providers links them. A group is named after its smallest NPI,
+    so that an integrity review can take up a whole network at once.
+    """
     data = Layers(spark, data_dir)
     return networks.affiliation_groups(data.claims, data.registered)

@@ -10,7 +10,11 @@ from claimyard.sources import tables
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, null keys and distinct keys of every layer of the three data sets."""
+    """Rows, null keys and distinct keys of every layer of the three data sets.
+
+    Read from raw to fact or dimension, the counts show at which step rows or keys were lost. A
+    count is null where a table has no such key.
+    """
     data = Layers(spark, data_dir)
     dimension_layers = {
         "npi_raw": data.raw_registry,
@@ -37,26 +41,38 @@ def _claim_layer_counts(data: Layers) -> DataFrame:
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The provider numbers and procedure codes that have several versions."""
+    """The provider numbers and procedure codes that have several versions.
+
+    These are the keys for which the dimensions had to choose a version.
+    """
     data = Layers(spark, data_dir)
     repeated_npis = quality.duplicate_keys("provider", data.clean_providers, "npi")
     return repeated_npis.union(quality.duplicate_keys("hcpcs", data.clean_codes, "hcpcs_code"))
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The codes and billing identifiers that claims use but the dimensions lack."""
+    """The codes and billing identifiers that claims use but the dimensions lack.
+
+    ``claim_rows`` tells how much each gap matters. Null keys are no orphans.
+    """
     data = Layers(spark, data_dir)
     return quality.orphan_keys(data.typed, data.registered, data.codes)
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows break each primary key, foreign key and the grain of the star schema."""
+    """How many rows break each primary key, foreign key and the grain of the star schema.
+
+    The grain is one row per provider pair, code and month. All rows of a repeated key count.
+    """
     data = Layers(spark, data_dir)
     return quality.constraint_violations(data.claims, data.registered, data.codes)
 
 
 def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many claims find their billing provider and their code description."""
+    """How many claims find their billing provider and their code description.
+
+    ``billing_match`` looks at all typed claims, and the other two checks at the fact.
+    """
     data = Layers(spark, data_dir)
     return quality.join_coverage(data.typed, data.claims, data.registered, data.codes)
 
@@ -74,5 +90,9 @@ def raw_code_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmapped_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The state texts that gave no postal code, with the number of providers affected."""
+    """The state texts that gave no postal code, with the number of providers affected.
+
+    ``providers_without_state`` counts those whose other address did not help either, which tells
+    what adding a spelling would gain.
+    """
     return providers.unmapped_states(Layers(spark, data_dir).providers)

@@ -22,14 +22,22 @@ LARGE_STATES_SELECTION = Selection(
 
 
 def monthly_spend_by_category_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What was paid each month, by service category and billing state."""
+    """What was paid each month, by service category and billing state.
+
+    Billers that are unregistered or have no known state fall under the null state, so the totals
+    equal the fact's.
+    """
     data, keys = Layers(spark, data_dir), ("claim_month", "service_category")
     located = spending.per_billing_state(data.claims, data.providers, *keys)
     return spending.core_measures(located, *keys, "billing_provider_state")
 
 
 def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The overview figures for every setting of the role, year, state and category slicers."""
+    """The overview figures for every setting of the role, year, state and category slicers.
+
+    An unset slicer reads ALL and a missing state UNKNOWN. Distinct counts cannot be added up in a
+    dashboard, which is why every combination is worked out here.
+    """
     data = Layers(spark, data_dir)
     return spending.overview_cube(data.claims, data.providers)
 
@@ -37,13 +45,19 @@ def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def sliced_overview(
     spark: SparkSession, data_dir: str, selection: Selection = LARGE_STATES_SELECTION
 ) -> DataFrame:
-    """The totals of each provider within one dashboard selection."""
+    """The totals of each provider within one dashboard selection.
+
+    The selection's role decides whose identifier, state, type and name are used.
+    """
     data = Layers(spark, data_dir)
     return spending.selected_providers(data.claims, data.providers, selection)
 
 
 def category_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's claims and paid amounts of the three service categories, side by side."""
+    """Each month's claims and paid amounts of the three service categories, side by side.
+
+    A category without values in a month is null, not 0.
+    """
     return spending.category_measures(Layers(spark, data_dir).claims, "claim_month")
 
 
@@ -58,7 +72,11 @@ def category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def per_provider_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Registered providers per state, with paid amount, claims and patients per provider."""
+    """Registered providers per state, with paid amount, claims and patients per provider.
+
+    The divisor includes providers without claims. Claims count for their biller, and those of
+    unregistered billers are left out.
+    """
     data = Layers(spark, data_dir)
     return spending.per_provider_measures(data.claims, data.providers)
 
@@ -75,21 +93,33 @@ def continental_state_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hcpcs_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Description, family, totals and cost per claim of each billed procedure code."""
+    """Description, family, totals and cost per claim of each billed procedure code.
+
+    Missing and unlisted codes have rows too, so the totals equal the fact's.
+    """
     data = Layers(spark, data_dir)
     return spending.code_detail(data.claims, data.codes)
 
 
 def top_code_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best-paid procedure code families of each year."""
+    """The ten best-paid procedure code families of each year.
+
+    Ties share a rank, so a year may list more than ten.
+    """
     return spending.top_code_families(Layers(spark, data_dir).claims)
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct providers and codes per month, per year and overall."""
+    """Estimated distinct providers and codes per month, per year and overall.
+
+    Each period is given per service category and for ALL of them. The row counts are exact.
+    """
     return estimates.distinct_counts(Layers(spark, data_dir).claims)
 
 
 def approx_peer_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median and 90th percentile of each code's paid amount per claim."""
+    """The estimated median and 90th percentile of each code's paid amount per claim.
+
+    They serve as price benchmarks. Each row with an amount and claim lines counts once.
+    """
     return estimates.price_quantiles(Layers(spark, data_dir).claims)

@@ -13,12 +13,20 @@ from claimyard.sources import landing, tables
 
 
 def claims_typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every claim with a valid month, typed; missing and legacy identifiers stay."""
+    """Every claim with a valid month, typed; missing and legacy identifiers stay.
+
+    The reports start from these rows, because the integrity checks have to see the very identifiers
+    that strict staging turns away.
+    """
     return Layers(spark, data_dir).typed
 
 
 def claims_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the strictly valid claims, typed, as the stage table."""
+    """Store the strictly valid claims, typed, as the stage table.
+
+    A claim is valid if both identifiers are numbers, its month is a real one and it has a code. All
+    other claims belong to :func:`claims_quarantine`.
+    """
     raw = Layers(spark, data_dir).raw_claims
     stage = steps.store_stage(new_warehouse(spark), raw, steps.Load())
     steps.report_rows(tables.CLAIMS_STAGE.name, stage)
@@ -26,25 +34,40 @@ def claims_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def claims_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the structurally bad claims to the quarantine, and return these entries."""
+    """Append the structurally bad claims to the quarantine, and return these entries.
+
+    An entry holds the file name and the delivered fields as JSON, so the row can be audited and
+    later corrected. Entries of earlier runs stay.
+    """
     raw = Layers(spark, data_dir).raw_claims
     return steps.append_rejected(session_warehouse(spark), raw, steps.Load())
 
 
 def quarantine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many claims of each file are structurally bad."""
+    """How many claims of each file are structurally bad.
+
+    Files without a rejected row are not listed. A high share points at the sender.
+    """
     return quarantine.rejection_counts(Layers(spark, data_dir).raw_claims)
 
 
 def ingestion_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the preventive controls, and return the quarantined rows with the rules they broke."""
+    """Apply the preventive controls, and return the quarantined rows with the rules they broke.
+
+    The controls look for missing or misshapen identifiers, missing or unlisted codes, and amounts
+    that are too large or hold a corrupt digit run. Other rows are stored unchanged.
+    """
     data = Layers(spark, data_dir)
     _, failed = steps.run_quality_gate(session_warehouse(spark), data.raw_claims, data.codes)
     return failed
 
 
 def file_layout_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each landed claims file's header, malformed lines and unreadable values, before loading."""
+    """Each landed claims file's header, malformed lines and unreadable values, before loading.
+
+    Files are loaded by position, so swapped or added columns would go in unnoticed. Here they show
+    as a wrong header and as whole files of unreadable values.
+    """
     lines = Layers(spark, data_dir).source(tables.CLAIMS_CSV)
     return quality.file_layout(lines.selectExpr("*", "if(line_no = 1, 1, NULL) AS header_rank"))
 

@@ -15,7 +15,10 @@ def monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def full_month_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly totals without the latest month, with the lowest and the peak month marked."""
+    """Monthly totals without the latest month, with the lowest and the peak month marked.
+
+    The latest month is always left out: late claims would make it look like a slump.
+    """
     return trends.full_month_trend(Layers(spark, data_dir).claims)
 
 
@@ -37,12 +40,19 @@ def category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def provider_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every provider's monthly totals in each role, over full months."""
+    """Every provider's monthly totals in each role, over full months.
+
+    Unregistered identifiers are included. Months in which a provider has no row are not filled.
+    """
     return trends.provider_trend(Layers(spark, data_dir).claims)
 
 
 def paid_period_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each billing state's monthly payments against a month and a year earlier."""
+    """Each billing state's monthly payments against a month and a year earlier.
+
+    Every state has a row for every month, with 0 where nothing was paid. The changes are
+    differences in dollars; only ``paid_yoy_ratio`` is a quotient.
+    """
     data = Layers(spark, data_dir)
     claims = within_calendar(data.claims)
     located = spending.per_billing_state(claims, data.providers, "claim_month")
@@ -50,6 +60,9 @@ def paid_period_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def paid_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each biller's trailing twelve-month and year-to-date payments for every month."""
+    """Each biller's trailing twelve-month and year-to-date payments for every month.
+
+    A biller's rows run without gaps from its first month to the latest month of all claims.
+    """
     claims = within_calendar(Layers(spark, data_dir).claims)
     return trends.running_totals(claims, "billing_provider_npi")

@@ -99,6 +99,16 @@ def test_repair_purges_one_year_and_leaves_the_others_alone(spark, corrupt, stop
     assert over_cap == {"provider_monthly", "hcpcs_monthly"}
 
 
+def test_repair_also_purges_the_loads_of_the_strict_stage(spark, corrupt):
+    steps.store_stage(corrupt, frame(spark, tables.CLAIMS_RAW, _CLAIMS), steps.Load())
+    repair.repair_incident(spark, corrupt.root)
+    assert _amounts(corrupt, tables.CLAIMS_STAGE) == {
+        "2018-01": [100, 100_000_000, 250_000_000],
+        "2019-01": [5_000_000_000],
+        "2019-02": [100, 100],
+    }
+
+
 def test_a_half_written_monthly_table_is_not_patched_into_looking_whole(spark, corrupt):
     with stop_when_writing(corrupt, tables.HCPCS_MONTHLY):
         refresh.refresh_monthly_tables(spark, corrupt.root)
@@ -177,6 +187,18 @@ def test_a_refreshed_fact_equals_one_built_with_the_new_providers(spark, corrupt
     _assert_monthly_tables_follow_the_fact(corrupt)
 
 
+def test_analytics_follow_a_change_of_providers(spark, corrupt):
+    def unknown_and_ranked() -> tuple[list, bool]:
+        refresh.refresh_analytics(spark, corrupt.root)
+        ranked = rows_of(corrupt.read(tables.PROVIDER_ROLE_PERCENTILES).select("npi"))
+        return rows_of(corrupt.read(tables.UNKNOWN_PROVIDERS)), (STRANGER,) in ranked
+
+    assert unknown_and_ranked() == ([(STRANGER, "INVALID_NPI")], False)
+    updates = frame(spark, tables.NPI_RAW, [provider(STRANGER)])
+    registry.upsert_providers(spark, corrupt.root, updates)
+    assert unknown_and_ranked() == ([], True)
+
+
 @pytest.mark.parametrize("stopped_at", [tables.CLAIMS_STAGE, tables.QUARANTINE])
 def test_corrected_rows_reach_the_stage_exactly_once(spark, warehouse, stopped_at):
     faulty = [claim(month="03-2019")] * 2 + [claim(billing="NPI7"), claim(month="03-2019", code="")]

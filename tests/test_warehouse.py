@@ -88,3 +88,16 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "test")
+
+
+@pytest.mark.parametrize(
+    ("master", "settings", "expected"),
+    [("yarn", {"spark.checkpoint.dir": "hdfs:///shared"}, "hdfs:///shared/"), ("local", {}, "/")],
+)
+def test_the_named_folder_is_used_and_a_local_session_needs_none(master, settings, expected):
+    folders = [None]
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    session = SimpleNamespace(sparkContext=context, conf=settings)
+    assert scratch_folder(session, "test").startswith(expected)
