@@ -17,6 +17,8 @@ _DEFAULTS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
     # A job has more stages than the default cache has room for, and many of them recur.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM is slow to compile a method as long as the registry's cleaning: have Spark split it.
+    "spark.sql.codegen.hugeMethodLimit": "6000",
     # Recording the Python call site of every expression costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

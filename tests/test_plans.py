@@ -33,6 +33,7 @@ _LARGEST_COMPILED_METHOD = 8000
 )
 def test_plan_has_only_equi_joins_and_code_that_the_jvm_compiles(spark, configure, data_dir, name):
     configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.codegen.hugeMethodLimit", 65535)
     result = QUERIES[name](spark, data_dir)
     assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas|InArrow", plan_of(result))
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(result, "codegen"))
