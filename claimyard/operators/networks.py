@@ -1,8 +1,8 @@
 """Links between providers: replaced numbers, and networks that bill for one another.
 
 Both jobs need a number of passes that grows with the logarithm of the longest chain. Every pass
-ends in a checkpoint on shared storage, and every join goes through a :class:`Lookup`, so a hub
-with a third of all links is no hot spot.
+ends in a table on shared storage, and every join goes through a :class:`Lookup`, so a hub with
+a third of all links is no hot spot.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from claimyard.functions.sql import first_label, named
 from claimyard.operators.integrity import RegistryCheck
 from claimyard.operators.lookup import Lookup
 from claimyard.operators.roles import BILLING, ID_COLUMNS, ROLES, by_role, role_column
-from claimyard.sources.scratch import pin
+from claimyard.sources.scratch import pin, pin_as_table
 
 # Each pass follows the pointers of the last pass this many more times.
 _JUMPS_PER_PASS = 3
@@ -45,6 +45,7 @@ def follow_links(links: DataFrame) -> DataFrame:
                 "hops + coalesce(_hops, 0) AS hops",
                 "coalesce(_ends, true) AS ends",
             )
+        state = pin_as_table(state)
 
 
 def resolve_replacements(providers: DataFrame) -> DataFrame:
@@ -107,7 +108,7 @@ def with_component(nodes: DataFrame, key: str, edges: DataFrame) -> DataFrame:
         labelled = merged.selectExpr(*nodes.columns, "coalesce(_label, component) AS component")
         ends = labels.attach_each(edges, {"a": {"_a": "label"}, "b": {"_b": "label"}})
         between = ends.selectExpr("least(_a, _b) AS a", "greatest(_a, _b) AS b").where("a <> b")
-        edges = pin(between.distinct())
+        edges = pin_as_table(between.distinct())
     return labelled
 
 

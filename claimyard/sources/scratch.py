@@ -38,6 +38,17 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def pin_as_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`pin`, for the state of a loop: a written table has a true size again.
+
+    A checkpoint inherits Spark's guess of its size, and every join multiplies such guesses. After
+    a few passes the number has millions of digits, and planning alone takes minutes.
+    """
+    path = scratch_folder(rows.sparkSession, "pass")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def pin_and_measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """:func:`pin` the rows, and evaluate SQL aggregates over them in the same pass."""
     observation = Observation()

@@ -65,6 +65,14 @@ def test_a_long_path_a_hub_and_scattered_links(spark):
     _assert_components_found(spark, 3500, [*path, *hub, *hub, *scattered, (7, 7)])
 
 
+def test_a_chain_of_a_hundred_thousand_links_is_followed_to_its_end(spark):
+    links = spark.range(100_000).selectExpr("id AS node", "id + 1 AS target")
+    resolved = networks.follow_links(links).where("ends AND target = 100000")
+    assert resolved.where("node + hops = target").count() == 100_000
+    labelled = networks.with_component(spark.range(100_001), "id", links.toDF("a", "b"))
+    assert labelled.select("component").distinct().count() == 1
+
+
 @pytest.mark.usefixtures("no_broadcast")
 def test_networks_need_no_broadcast(spark):
     _assert_components_found(spark, 8, [(0, 1), (1, 2), (4, 5)])
