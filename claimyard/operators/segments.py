@@ -69,7 +69,9 @@ def mix_segments(claims: DataFrame, segments: int = 8) -> DataFrame:
 
     There are fewer segments only if there are fewer distinct mixes.
     """
-    mixes, measured = pin_and_measure(service_mixes(claims), providers="count(*)")
+    # k-means samples its starting points by position, so a fixed order makes runs repeatable.
+    ordered = service_mixes(claims).sortWithinPartitions("npi")
+    mixes, measured = pin_and_measure(ordered, providers="count(*)")
     centres = [[0.0] * len(CODE_FAMILIES)]
     if measured["providers"] > segments > 1:
         features = mixes.select(array_to_vector("mix").alias("features"))

@@ -17,6 +17,7 @@ from claimyard.schemas import CLAIM_FIELDS, CODE_LIST_FIELDS, REGISTRY_FIELDS
 # How the files spell a missing value, quoted or not.
 NULL_TOKENS = ("", "NULL", "null")
 
+# Spark gives file names URL-encoded, and leaves the carriage return of a Windows line end.
 _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 _LINE = r"if(endswith(value, '\r'), substring(value, 1, length(value) - 1), value)"
 HAS_TEXT = "trim(line_text) <> ''"
@@ -31,6 +32,7 @@ class Quoting:
 
 
 def _contents(pattern: str) -> str:
+    """What ``pattern`` captures in each field. Its look-behind tells quoted from bare fields."""
     return f"regexp_extract_all(concat(line_text, ','), {literal(f'(?s){pattern},')}, 1)"
 
 
