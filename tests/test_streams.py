@@ -16,6 +16,7 @@ from claimyard.queries.definitions import definition
 from claimyard.sources import tables
 from claimyard.streaming import claims, registry
 from claimyard.streaming.arrivals import Arrivals
+from tests.builders import arrow_table, claim
 from tests.compare import assert_matches_sql
 from tests.stops import failing_writes
 
@@ -101,3 +102,20 @@ def test_a_live_table_ends_at_the_batch_result(
     warehouse.replace(tables.PROVIDER_DIMENSION, Layers(spark, data_dir).providers)
     run_roughly(start, source, output)
     assert_matches_sql(warehouse.read(output).drop("batch_id"), definition(name), data_dir)
+
+
+def test_a_running_stream_takes_in_files_as_they_come(spark, warehouse, tmp_path):
+    folder = tmp_path / "arrivals"
+    folder.mkdir()
+    stream = claims.track_monthly_spend(spark, Arrivals(str(folder), "1 second"), warehouse.root)
+    try:
+        for delivered in (1, 2):
+            upload = tmp_path / f"delivery-{delivered}.parquet"
+            pq.write_table(arrow_table(tables.CLAIMS_RAW, [claim(paid=100)]), upload)
+            upload.rename(folder / upload.name)
+            # The first wait may end on a look at the folder that began before the file was there.
+            stream.processAllAvailable()
+            stream.processAllAvailable()
+            assert warehouse.read(tables.LIVE_MONTHLY_SPEND).first().total_paid == 100 * delivered
+    finally:
+        stream.stop()
