@@ -94,7 +94,7 @@ def _widened(extra: bytes, *fields: int) -> list[int]:
     """``fields``, with each that overflowed 32 bits taken from the ZIP64 extra field."""
     wide = b""
     while len(extra) >= _EXTRA_HEADER.size:
-        kind, size = _EXTRA_HEADER.unpack_from(extra)
+        kind, size = _EXTRA_HEADER.unpack(extra)
         body, extra = extra[_EXTRA_HEADER.size :][:size], extra[_EXTRA_HEADER.size + size :]
         wide = body if kind == _ZIP64_EXTRA else wide
     values = (int.from_bytes(wide[at : at + 8], "little") for at in range(0, len(wide), 8))
