@@ -42,6 +42,7 @@ _GRANT = (
 _VERSION = (
     "(?: license)?(?: as published by the free software foundation)?(?: either)? ?(?:version |v ?)?"
 )
+_OR_LATER = "(?: of the license)? or (?:at your option )?(?:any )?later"
 
 
 def _versioned(name: str, version: str) -> str:
@@ -59,8 +60,7 @@ def _gnu() -> Iterator[tuple[str, str, str]]:
     for family, (name, versions) in families.items():
         name = f"(?:gnu )?(?:{name})(?: {family.lower()})?"
         for version in versions:
-            or_later = _versioned(name, version) + " or (?:at your option )?(?:any )?later"
-            yield f"{family}-{version}-or-later", COPYLEFT, or_later
+            yield f"{family}-{version}-or-later", COPYLEFT, _versioned(name, version) + _OR_LATER
             yield f"{family}-{version}", COPYLEFT, _versioned(name, version)
         yield family, COPYLEFT, name
 
@@ -155,6 +155,6 @@ LEGAL_STEMS = (
     r"be\W+(?:reproduced|copied)",
     r"advertising\W+materials",
     r"creative\W+commons",
-    r"\b(?:cc\W+by|cc0|[al]?gpl|g?fdl|[me]pl\b|bsd|apache)",
-    r"under\W+(?:the\W+)?(?:mit|isc)\b",
+    r"\b(?:cc\W+by|cc0|[al]?gpl|g?fdl|[me]pl\b)",
+    r"under\W+(?:the\W+)?(?:apache|bsd|isc|mit)\b",
 )
