@@ -24,7 +24,8 @@ from tokenizers import Tokenizer
 
 from claimyard.llm.support.arrays import byte_strings, offsets, portions, sums
 from claimyard.llm.support.batches import annotate, broadcast_object, summarise
-from claimyard.llm.support.words import WHITE_SPACE, hashes
+from claimyard.llm.support.hashing import hashes
+from claimyard.llm.support.words import WHITE_SPACE
 
 TABLE_ENTRIES = 1 << 17
 CACHE_ENTRIES = 1 << 19
@@ -40,7 +41,7 @@ _WORD_LEVEL_NORMALIZERS = (
 )
 _ALPHANUMERIC = (ascii_letters + digits).encode()
 _STOPS = b".,;:!?"
-_ALL_BYTES = bytes(range(256))
+_WORD_LEVEL_BOUNDARIES = [(bytes(range(256)), WHITE_SPACE), (_ALPHANUMERIC, _STOPS)]
 _TALLY = pa.schema({"piece": pa.binary(), "uses": pa.int64()})
 
 
@@ -56,7 +57,8 @@ def _json_boundaries(config: dict) -> list[tuple[bytes, bytes]]:
     kinds = [(s["type"], s.get("use_regex"), s.get("add_prefix_space")) for s in splitters]
     for token in config["added_tokens"]:
         sees_context = token["lstrip"] or token["rstrip"] or token["single_word"]
-        if sees_context or set(token["content"].encode()) & set(WHITE_SPACE + _STOPS):
+        content = token["content"].encode()
+        if sees_context or content.isalpha() or set(content) & set(WHITE_SPACE + _STOPS):
             return []
     if (
         kinds == [("Split", None, None), ("ByteLevel", False, False)]
@@ -64,7 +66,7 @@ def _json_boundaries(config: dict) -> list[tuple[bytes, bytes]]:
         and (splitters[0]["behavior"], splitters[0]["invert"]) == ("Removed", True)
         and all(step in _WORD_LEVEL_NORMALIZERS for step in normalizers)
     ):
-        return [(_ALL_BYTES, WHITE_SPACE), (_ALPHANUMERIC, _STOPS)]
+        return _WORD_LEVEL_BOUNDARIES
     if kinds == [("ByteLevel", True, False)] and not normalizers:
         return [(_ALPHANUMERIC + _STOPS, WHITE_SPACE), (_ALPHANUMERIC, _STOPS)]
     return []
@@ -95,6 +97,7 @@ class Encoder:
             raise ValueError(f"expected a .json or .model tokenizer, not {path.name}")
         # SentencePiece puts a space before a text. Doing so here makes all its pieces alike.
         self._lead = b" " if path.suffix == ".model" else b""
+        self._is_word_level = boundaries == _WORD_LEVEL_BOUNDARIES
         self._ends_between = np.zeros((256, 256), bool)
         for before, after in boundaries:
             self._ends_between[np.ix_(list(before), list(after))] = True
@@ -113,6 +116,14 @@ class Encoder:
 
     def lengths(self, pieces: list[bytes]) -> Iterator[int]:
         """The number of tokens of each piece, as the tokenizer's own library encodes it."""
+        # A plain word is one known pre-token, and the model alone encodes it four times as fast.
+        plain = [self._is_word_level and piece.lstrip().isalpha() for piece in pieces]
+        others = self._lengths_in_full([piece for piece, skip in zip(pieces, plain) if not skip])
+        tokenize = self._model.model.tokenize if self._is_word_level else None
+        for piece, is_plain in zip(pieces, plain):
+            yield len(tokenize(piece.lstrip().lower().decode())) if is_plain else next(others)
+
+    def _lengths_in_full(self, pieces: list[bytes]) -> Iterator[int]:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         for part in portions(np.fromiter(map(len, pieces), np.int64), _BYTES_PER_ENCODING):
@@ -161,6 +172,12 @@ def frequent_pre_tokens(
     return frequent["piece"].to_pylist()
 
 
+def _hashes(pieces: pa.Array) -> np.ndarray:
+    _, bounds, data = pieces.buffers()
+    bounds = np.frombuffer(bounds, np.int32, len(pieces) + 1, 4 * pieces.offset)
+    return hashes(np.frombuffer(data, np.uint8), bounds.astype(np.int64))
+
+
 class TwoTierLengths:
     """Token lengths from a fixed hash table, nine bytes an entry, and then from a bounded cache.
 
@@ -169,7 +186,8 @@ class TwoTierLengths:
 
     def __init__(self, encoder: Encoder, frequent: list[bytes], cache_entries: int) -> None:
         frequent = [piece for piece in frequent if len(piece) <= _LONGEST_CACHED_BYTES]
-        lengths = pd.Series(list(encoder.lengths(frequent)), hashes(frequent), np.int64)
+        keys = _hashes(pa.array(frequent, pa.binary()))
+        lengths = pd.Series(list(encoder.lengths(frequent)), keys, np.int64)
         self._table = lengths[~lengths.index.duplicated() & (lengths < 256)].astype(np.uint8)
         self._encoder, self._cache, self._cache_entries = encoder, {}, cache_entries
 
@@ -187,11 +205,11 @@ class TwoTierLengths:
         """The number of tokens of each text."""
         pieces, bounds = self._encoder.split(texts)
         encoded = pieces.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        slots = self._table.index.get_indexer(hashes(distinct))
-        lengths = np.empty(len(distinct), np.int64)
+        slots = self._table.index.get_indexer(_hashes(encoded.dictionary))
+        missed = encoded.dictionary.filter(slots < 0).to_numpy(zero_copy_only=False)
+        lengths = np.empty(len(slots), np.int64)
         lengths[slots >= 0] = self._table.to_numpy()[slots[slots >= 0]]
-        lengths[slots < 0] = self._from_cache(distinct[slots < 0])
+        lengths[slots < 0] = self._from_cache(missed)
         return sums(lengths[encoded.indices.to_numpy()], bounds).tolist()
 
 
