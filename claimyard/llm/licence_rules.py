@@ -141,20 +141,16 @@ FALLBACK_RULES = (
     LicenceRule("All-Rights-Reserved", PROPRIETARY, "NoCopying"),
 )
 
-# A sentence without any of these word stems is not about licensing, and is passed over.
-LEGAL_STEMS = (
-    "licen[sc]",
-    "copyright",
-    "©",
-    r"rights\W+reserved",
-    "permission",
-    "redistribut",
-    "warrant",
-    r"\bliable",
-    r"public\W+domain",
-    r"be\W+(?:reproduced|copied)",
-    r"advertising\W+materials",
-    r"creative\W+commons",
-    r"\b(?:cc\W+by|cc0|[al]?gpl|g?fdl|[me]pl\b)",
-    r"under\W+(?:the\W+)?(?:apache|bsd|isc|mit)\b",
-)
+# A sentence without any of these word stems is not about licensing, and is passed over. A stem
+# that is also common elsewhere comes with a pattern for its legal use.
+LEGAL_STEMS = {
+    **dict.fromkeys(["licen", "copyright", "©", "permission", "redistribut", "warrant"]),
+    "reserved": r"rights\W+reserved",
+    "liable": r"\bliable",
+    "domain": r"public\W+domain",
+    "reproduced": r"be\W+reproduced",
+    "copied": r"be\W+copied",
+    "advertising": r"advertising\W+materials",
+    "commons": r"creative\W+commons",
+    "under": r"under\W+(?:the\W+)?(?:apache|bsd|cc0?|gnu|isc|mit|[al]?gpl|g?fdl|[em]pl)(?:\b|v\d)",
+}

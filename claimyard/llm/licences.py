@@ -8,7 +8,7 @@ row at a time, so nothing is shuffled.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +34,8 @@ _OPENINGS = "Copyright|©|SPDX|All [Rr]ights|Licen[sc]e[d:]|Released|This|Permis
 _SENTENCE_END = "|".join(
     [
         r"[.!?](?<!\b[vV]\.)[\"')]?\s",
-        r":(?<=met:)\s",
+        r":(?<=met:|conditions:)\s",
+        r"\n(?<=License-Identifier:[^\n]{1,80}\n)",
         rf"\n{_MARGIN}(?:\n|(?={_OPENINGS}))",
     ]
 )
@@ -47,10 +48,19 @@ _NORMALISATION = (
 )
 
 
-def _sentence_ids(text: str, sentences: Sequence[Sentence], stems: Sequence[str]) -> str:
+def _is_legal(text: str, stems: Mapping[str, str | None]) -> str:
+    """SQL: whether ``text`` has a legal stem. Substring searches spare most texts any pattern."""
+    tests = (
+        f"contains(t, {literal(stem)})" + (f" AND t RLIKE {literal(use)}" if use else "")
+        for stem, use in stems.items()
+    )
+    return f"exists(array(lower({text})), t -> {' OR '.join(tests)})"
+
+
+def _sentence_ids(text: str, sentences: Sequence[Sentence], stems: Mapping[str, str | None]) -> str:
     """SQL for the identifiers of the legal sentences of ``text``, in order."""
-    legal = literal(f"(?i){'|'.join(stems)}")
-    candidates = f"filter(split({text}, {literal(_SENTENCE_END)}), s -> s RLIKE {legal})"
+    split = f"split(if({_is_legal(text, stems)}, {text}, ''), {literal(_SENTENCE_END)})"
+    candidates = f"filter({split}, s -> {_is_legal('s', stems)})"
     normalised = f"transform({candidates}, s -> trim({rewritten('lower(s)', *_NORMALISATION)}))"
     tests = {name: f"s RLIKE {literal(pattern)}" for name, pattern in sentences}
     return f"transform({normalised}, s -> {first_label(tests, UNRECOGNISED)})"
@@ -89,7 +99,7 @@ def scan_licences(
     sentences: Sequence[Sentence] = SENTENCES,
     rules: Sequence[LicenceRule] = RULES,
     fallback_rules: Sequence[LicenceRule] = FALLBACK_RULES,
-    legal_stems: Sequence[str] = LEGAL_STEMS,
+    legal_stems: Mapping[str, str | None] = LEGAL_STEMS,
 ) -> DataFrame:
     """Add the ``sentence_ids`` of each whole text, its ``licences`` and their ``category``.
 
@@ -98,7 +108,7 @@ def scan_licences(
     there are none, as in a null or empty text. Each row is judged alone, so ids play no part and
     repeated rows come out alike.
     """
-    identifiers = _sentence_ids(f"coalesce(`{text_column}`, '')", sentences, legal_stems)
+    identifiers = _sentence_ids(f"`{text_column}`", sentences, legal_stems)
     identified = with_fields(docs, F.expr(f"named_struct('sentence_ids', {identifiers})"))
     found = f"""if(size(sentence_ids) = 0, array(),
         coalesce(nullif({_matched(rules)}, array()), {_matched(fallback_rules)}))"""

@@ -33,7 +33,7 @@ _CASES = {
     "Licensed under the Apache License, Version 2.0.": "Apache-2.0 permissive",
     "junk | junk\nReleased under the MIT Licence\nmore junk": "MIT permissive",
     "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0 restricted",
-    "Available under a Creative Commons Attribution-ShareAlike 3.0 licence.": "CC-BY-SA-3.0 copyleft",
+    "Available under Creative Commons Attribution-ShareAlike 3.0.": "CC-BY-SA-3.0 copyleft",
     "// SPDX-License-Identifier: LGPL-2.1-or-later": "LGPL-2.1-or-later copyleft",
     "# SPDX-License-Identifier: MIT\nimport os": "MIT permissive",
     "It is subject to the terms of the Mozilla Public License, v. 2.0.": "MPL-2.0 copyleft",

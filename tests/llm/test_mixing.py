@@ -75,8 +75,8 @@ def test_contradicting_targets_end_with_the_last_margin_and_a_warning(spark, cap
 
 def test_texts_with_the_same_key_word_share_a_topic(spark):
     texts = ["Volcanoes and volcanoes, or glaciers", "volcanoes", "glaciers", "a b", "", None]
-    found = numbered(spark, texts).select(key_word_topic("text", 1000), word_count("text")).collect()
-    topics, counts = zip(*found)
+    found = numbered(spark, texts).select(key_word_topic("text", 1000), word_count("text"))
+    topics, counts = zip(*found.collect())
     assert topics[0] == topics[1] != topics[2]
     assert topics[3:] == (None, None, None)
     assert counts == (5, 1, 1, 2, 0, 0)

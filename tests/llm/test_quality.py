@@ -71,7 +71,7 @@ def test_policies_and_ablations_need_only_the_stored_ledger(spark, tmp_path):
 
     rule = quality.Rule(40, "wordy", "n_words > 100")
     revised = quality.with_failed_rules(ledger, [rule])
-    assert quality.apply_policy(revised, quality.Policy("x", (rule,))).where("NOT kept").count() == 1
+    assert revised.where(~quality.Policy("trial", (rule,)).keeps()).count() == 1
     with pytest.raises(ValueError, match="bit of its own"):
         quality.with_failed_rules(ledger, [rule, rule])
 

@@ -29,7 +29,7 @@ def _foreign_package(path: Path, warc_method: int = zipfile.ZIP_STORED) -> None:
     with zipfile.ZipFile(path, "w") as package:
         package.comment = b"PK\x05\x06 is not where the directory ends, whatever it looks like"
         package.writestr("pages/größe.txt", "filler " * 50, zipfile.ZIP_DEFLATED)
-        for name, pack, index_name in [("a.warc", bytes, "a.cdxj"), ("b.warc.gz", gzip.compress, "")]:
+        for name, pack in [("a.warc", bytes), ("b.warc.gz", gzip.compress)]:
             data, index = b"", ""
             for number in range(3):
                 url = f"http://example.org/{name}/{number}"
@@ -40,8 +40,8 @@ def _foreign_package(path: Path, warc_method: int = zipfile.ZIP_STORED) -> None:
                 index += f"key 20200101000000 {json.dumps(entry | {'filename': name})}\n"
                 data += record
             package.writestr(f"archive/{name}", data, warc_method)
-            if index_name:
-                package.writestr(f"indexes/{index_name}", index, zipfile.ZIP_DEFLATED)
+            if pack is bytes:
+                package.writestr("indexes/a.cdxj", index, zipfile.ZIP_DEFLATED)
             else:
                 halves = [gzip.compress(half.encode()) for half in (index[:90], index[90:])]
                 package.writestr("indexes/b.cdx.gz", b"".join(halves))
