@@ -4,29 +4,33 @@ from __future__ import annotations
 
 from fractions import Fraction
 from functools import partial
-from itertools import pairwise
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
 
 from claimyard.llm.set_join import PARTNER, PLACE, SIGNATURE, earlier_matches, signatures
-from claimyard.llm.support.arrays import offsets, owners, ranges, run_starts
+from claimyard.llm.support.arrays import byte_strings, offsets, owners, ranges, run_starts, sums
 from claimyard.llm.support.batches import chunks, summarise
 from claimyard.llm.support.columns import columns_of, let, unused_name, utf8
+from claimyard.llm.support.hashing import scrambled
 from claimyard.llm.support.storage import store
-from claimyard.llm.support.words import BETWEEN_SPACES, WORD_PATTERN, Words, hashes
+from claimyard.llm.support.words import BETWEEN_SPACES, WORD_PATTERN, Words
 from claimyard.operators.lookup import Lookup
 
 _COUNTERS = 1 << 20
+_LINES_AT_ONCE = 1 << 16
 _ADDED = ("n_lines", "n_removed", "removed")
 
 
-def _token_counts(texts: DataFrame) -> np.ndarray:
-    """How often tokens occur in the corpus, in a fixed number of counters chosen by their hash.
+def _counter_of(tokens: np.ndarray) -> np.ndarray:
+    return tokens.view(np.int64) & (_COUNTERS - 1)
+
+
+def _commonness(texts: DataFrame) -> np.ndarray:
+    """How often tokens occur in the corpus, on a logarithmic scale, in counters chosen by hash.
 
     Tokens that share a counter look commoner than they are. That costs some filtering power and
     no result, since the join is exact under any order that all sets agree on.
@@ -35,43 +39,53 @@ def _token_counts(texts: DataFrame) -> np.ndarray:
     def count(text_chunks):
         counts = np.zeros(_COUNTERS, np.int64)
         for chunk in text_chunks:
-            ids, vocabulary = Words(chunk, BETWEEN_SPACES).encode()
-            np.add.at(counts, hashes(vocabulary) % _COUNTERS, np.bincount(ids))
+            np.add.at(counts, _counter_of(Words(chunk, BETWEEN_SPACES).hashes()), 1)
         return counts
 
-    return summarise(texts, "text", count, lambda parts: sum(parts, np.zeros(_COUNTERS, np.int64)))
+    totals = summarise(texts, "text", count, lambda parts: sum(parts, count([])))
+    return (5 * np.log2(1 + totals)).clip(max=255).astype(np.uint8)
 
 
-def _rarest_first(lines: list[bytes], counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _rarest_first(lines: list[bytes], commonness: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each line's distinct tokens in order of rarity, and how many each line has."""
     words = Words(lines, BETWEEN_SPACES)
-    ids, vocabulary = words.encode()
-    tokens = hashes(vocabulary)
-    order = np.lexsort((tokens, counts[tokens % _COUNTERS]))
-    keys = np.sort(owners(words.counts) << 32 | np.argsort(order)[ids])
-    keys = keys[run_starts(keys)]
-    return tokens[order][keys & 0xFFFFFFFF], np.bincount(keys >> 32, minlength=len(lines))
+    tokens, line_of = words.hashes(), owners(words.counts)
+    # One sort key: 16 bits of line number, 8 of commonness and 40 of the token's hash.
+    keys = (line_of << 8 | commonness[_counter_of(tokens)]) << 40
+    tokens = tokens[np.argsort(keys.view(np.uint64) | tokens >> 24)]
+    distinct = run_starts(line_of, tokens)
+    return tokens[distinct], sums(distinct, words.bounds)
+
+
+def _set_keys(tokens: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """128 bits that identify each non-empty set."""
+    halves = [np.add.reduceat(half, offsets(sizes)[:-1]) for half in (tokens, scrambled(tokens))]
+    return byte_strings(np.stack(halves, axis=1).ravel(), 16 * np.arange(len(sizes) + 1))
 
 
 def _line_signatures(texts: DataFrame, threshold: Fraction) -> DataFrame:
     """For each line with tokens: its place, a ``key`` of its token set, and its join signature."""
-    counts = texts.sparkSession.sparkContext.broadcast(_token_counts(texts))
+    commonness = texts.sparkSession.sparkContext.broadcast(_commonness(texts))
 
-    def describe(chunk: list[bytes], docs: list[int], variants: list[int]) -> pa.RecordBatch:
-        tokens, sizes = _rarest_first(b"\n".join(chunk).split(b"\n"), counts.value)
+    def describe(chunk: list[bytes], docs: list[int], variants: list[int]):
+        lines = b"\n".join(chunk).split(b"\n")
         line_counts = np.array([text.count(b"\n") + 1 for text in chunk])
-        worded = sizes > 0
-        sets = (tokens[start:end] for start, end in pairwise(offsets(sizes[worded]).tolist()))
-        columns = {
-            "doc": np.repeat(docs, line_counts)[worded],
-            "line": ranges(0, line_counts)[worded].astype(np.int32),
-            "variant": np.repeat(variants, line_counts)[worded],
-            "key": pa.array(map(xxh3_128_digest, sets), pa.binary()),
+        places = {
+            "doc": np.repeat(docs, line_counts),
+            "line": ranges(0, line_counts).astype(np.int32),
+            "variant": np.repeat(variants, line_counts),
         }
-        return pa.record_batch(columns | signatures(tokens, sizes[worded], threshold))
+        for start in range(0, len(lines), _LINES_AT_ONCE):
+            tokens, sizes = _rarest_first(lines[start : start + _LINES_AT_ONCE], commonness.value)
+            worded = np.flatnonzero(sizes)
+            columns = {name: values[start + worded] for name, values in places.items()}
+            columns["key"] = _set_keys(tokens, sizes[worded])
+            yield pa.record_batch(columns | signatures(tokens, sizes[worded], threshold))
 
     def describe_all(batches):
-        return (describe(*chunk) for batch in batches for chunk in chunks(*batch.columns))
+        for batch in batches:
+            for chunk in chunks(*batch.columns):
+                yield from describe(*chunk)
 
     return texts.select(utf8("text").alias("text"), "doc", "variant").mapInArrow(
         describe_all, f"doc bigint, line int, variant bigint, key binary, {SIGNATURE}"

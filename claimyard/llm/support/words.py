@@ -5,8 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from xxhash import xxh3_64_intdigest
 
+from claimyard.llm.support import hashing
 from claimyard.llm.support.arrays import byte_strings, offsets
 
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -25,11 +25,6 @@ BETWEEN_SPACES = word_rule(WHITE_SPACE)
 LETTERS_AND_DIGITS = word_rule(bytes(code for code in range(128) if not chr(code).isalnum()))
 
 
-def hashes(words: Sequence[bytes]) -> np.ndarray:
-    """An unsigned 64-bit hash of each word."""
-    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-
-
 class Words:
     """The words of some texts, numbered in reading order.
 
@@ -49,6 +44,10 @@ class Words:
         self.packed = data[inside]
         self.packed_at = offsets(self._ends - self._starts + 1)
 
+    def hashes(self) -> np.ndarray:
+        """An unsigned 64-bit hash of each word."""
+        return hashing.hashes(self.packed, self.packed_at)
+
     def encode(self) -> tuple[np.ndarray, list[bytes]]:
         """Each word's number in a vocabulary, and that vocabulary."""
         encoded = byte_strings(self.packed, self.packed_at).dictionary_encode()
