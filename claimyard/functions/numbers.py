@@ -15,16 +15,22 @@ from claimyard.functions.sql import matches
 AMOUNT_TYPE = "decimal(38,0)"
 
 _MANTISSA = r"(?:\d++\.?+\d*+|\.\d++)"
-# A decimal with optional sign, point, outer white space and an exponent of up to four digits.
-_DECIMAL = rf"\s*[+-]?{_MANTISSA}(?:[eE][+-]?0*\d{{1,4}})?\s*"
-# A decimal that is 0 whatever its exponent says, or because that is hugely negative.
-_VANISHING = rf"\s*[+-]?(?:(?:0++\.?0*|\.0+)[eE][+-]?\d+|{_MANTISSA}[eE]-0*+\d{{5,}})\s*"
-
-
-def _checked_amount(text: str, kind: str = AMOUNT_TYPE) -> str:
+# A decimal with optional sign, point, exponent and outer white space. No text is long enough to
+# make up for an exponent of ten digits.
+_DECIMAL = rf"\s*[+-]?{_MANTISSA}(?:[eE][+-]?0*\d{{1,9}})?\s*"
+# A negative exponent far beyond the number of whole digits, for exponents of n digits.
+_OUTWEIGHED = "|".join(
+    rf"\d{{0,{9 * 10 ** (n - 2)}}}+(?:\.\d*+)?[eE]-0*+\d{{{n},}}" for n in range(5, 11)
+)
+# A decimal that is 0 whatever its exponent says, or because of it.
+_VANISHING = rf"\s*[+-]?(?=\.?\d)(?:0*+\.?0*+[eE][+-]?\d+|{_OUTWEIGHED})\s*"
+
+
+def _checked_amount(text: str, kind: str = AMOUNT_TYPE, value: str | None = None) -> str:
+    """Cast ``value``, by default ``text`` itself, if ``text`` is a decimal."""
     return (
         f"CASE WHEN {matches(text, _VANISHING)} THEN 0"
-        f" WHEN {matches(text, _DECIMAL)} THEN try_cast({text} AS {kind}) END"
+        f" WHEN {matches(text, _DECIMAL)} THEN try_cast({value or text} AS {kind}) END"
     )
 
 
@@ -42,6 +48,8 @@ def whole_count(text: str) -> str:
 
 
 def is_number(text: str) -> str:
-    """Whether ``text`` is a number of at most 38 whole digits. Never null."""
+    """Whether ``text`` is a number below 10^38 in size. Never null."""
+    # Ones in place of a long run of nines keep the number of digits, and cannot round up.
+    same_size = f"replace({text}, '{'9' * 19}', '{'1' * 19}')"
     is_plain = f"{matches(text, '[0-9]+')} AND octet_length({text}) <= 38"
-    return f"if({is_plain}, true, {_checked_amount(text)} IS NOT NULL)"
+    return f"if({is_plain}, true, {_checked_amount(text, value=same_size)} IS NOT NULL)"

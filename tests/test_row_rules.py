@@ -58,6 +58,14 @@ def test_numbers_agree_with_python_decimals(evaluate):
     assert evaluate(numbers.is_number, is_number) == is_number
 
 
+def test_the_size_of_a_number_is_that_of_its_exact_value(evaluate):
+    just_below, just_above = "9" * 38 + ".5", "1" + "0" * 38 + ".0"
+    expected = {just_below: True, f"-9.{'9' * 45}e37": True, just_above: False, "9" * 39: False}
+    assert evaluate(numbers.is_number, expected) == expected
+    far = {f"0.{'0' * 10_000}25e10002": 25, f"25{'0' * 10_000}e-10001": 3, just_below: None}
+    assert evaluate(numbers.amount, far) == evaluate(numbers.whole_count, far) == far
+
+
 def test_only_an_exact_year_and_month_is_a_month(evaluate):
     years = _garble("0129 +-T٣", 1500, 5) | {"0000", "0001", "9999", "2018"}
     texts = {year + end for year in years for end in ("-01", "-12", "-13", "-00", "-1", "-1 ", "")}
