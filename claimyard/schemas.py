@@ -55,25 +55,35 @@ OTHER_IDENTIFIER_SLOTS = 50
 # The 330 fields of the public NPI registry file.
 REGISTRY_FIELDS = (
     *"npi entity_type_code replacement_npi employer_identification_number_ein".split(),
-    *_prefixed(
-        "provider",
-        "organization_name_legal_business_name last_name_legal_name first_name middle_name"
-        " name_prefix_text name_suffix_text credential_text",
-    ),
-    *_prefixed(
-        "provider_other",
-        "organization_name organization_name_type_code last_name first_name middle_name"
-        " name_prefix_text name_suffix_text credential_text last_name_type_code",
-    ),
+    "provider_organization_name_legal_business_name",
+    "provider_last_name_legal_name",
+    "provider_first_name",
+    "provider_middle_name",
+    "provider_name_prefix_text",
+    "provider_name_suffix_text",
+    "provider_credential_text",
+    "provider_other_organization_name",
+    "provider_other_organization_name_type_code",
+    "provider_other_last_name",
+    "provider_other_first_name",
+    "provider_other_middle_name",
+    "provider_other_name_prefix_text",
+    "provider_other_name_suffix_text",
+    "provider_other_credential_text",
+    "provider_other_last_name_type_code",
     *_address("mailing"),
     *_address("practice_location"),
     "provider_enumeration_date",
     "last_update_date",
-    *_prefixed("npi", "deactivation_reason_code deactivation_date reactivation_date"),
+    "npi_deactivation_reason_code",
+    "npi_deactivation_date",
+    "npi_reactivation_date",
     "provider_sex_code",
-    *_prefixed(
-        "authorized_official", "last_name first_name middle_name title_or_position telephone_number"
-    ),
+    "authorized_official_last_name",
+    "authorized_official_first_name",
+    "authorized_official_middle_name",
+    "authorized_official_title_or_position",
+    "authorized_official_telephone_number",
     *_numbered(
         TAXONOMY_SLOTS,
         "healthcare_provider_taxonomy_code_",
@@ -90,8 +100,11 @@ REGISTRY_FIELDS = (
     ),
     "is_sole_proprietor",
     "is_organization_subpart",
-    *_prefixed("parent_organization", "lbn tin"),
-    *_prefixed("authorized_official", "name_prefix_text name_suffix_text credential_text"),
+    "parent_organization_lbn",
+    "parent_organization_tin",
+    "authorized_official_name_prefix_text",
+    "authorized_official_name_suffix_text",
+    "authorized_official_credential_text",
     *_numbered(TAXONOMY_SLOTS, "healthcare_provider_taxonomy_group_"),
     "certification_date",
 )
