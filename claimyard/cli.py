@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from claimyard.functions.amounts import INCIDENT_YEAR
-from claimyard.operators import quality, quarantine
+from claimyard.operators import quality
 from claimyard.plans import loads, refresh, registry, repair, steps
 from claimyard.queries.catalog import QUERIES
 from claimyard.session import build_session
@@ -42,9 +42,14 @@ def _present(result: DataFrame, output: str | None) -> None:
         result.show(_SHOWN_ROWS, truncate=60)
 
 
-def _query(spark: SparkSession, name: str, data_dir: str, output: str | None) -> None:
+def _query(
+    spark: SparkSession, name: str, data_dir: str, output: str | None, store_in: str | None
+) -> None:
     """Run a ready-made query on a folder of raw tables or on a warehouse."""
-    _present(QUERIES[name](spark, data_dir), output)
+    options = {"output_dir": store_in} if store_in else {}
+    if not options.keys() <= inspect.signature(QUERIES[name]).parameters.keys():
+        raise SystemExit(f"claimyard: {name} stores no tables")
+    _present(QUERIES[name](spark, data_dir, **options), output)
 
 
 def _sql(spark: SparkSession, warehouse_dir: str, statement: str, output: str | None) -> None:
@@ -60,8 +65,7 @@ def _check_files(spark: SparkSession, landing_dir: str, output: str | None) -> N
 
 def _show_quarantine(spark: SparkSession, warehouse_dir: str, output: str | None) -> None:
     """Count what the quarantine holds, per load and file."""
-    held = Warehouse(spark, warehouse_dir).read(tables.QUARANTINE)
-    _present(quarantine.quarantine_history(held), output)
+    _present(steps.quarantine_history(Warehouse(spark, warehouse_dir)), output)
 
 
 def _reload(spark: SparkSession, restated: str, warehouse_dir: str) -> None:
@@ -70,7 +74,7 @@ def _reload(spark: SparkSession, restated: str, warehouse_dir: str) -> None:
 
 
 def _rebuild(spark: SparkSession, warehouse_dir: str, first_month: str, last_month: str) -> None:
-    """Build a range of months, each given as YYYY-MM, of the fact again from the stage."""
+    """Add streamed and reprocessed rows to the fact, in all months or a range of YYYY-MM."""
     first, last = (date.fromisoformat(f"{month}-01") for month in (first_month, last_month))
     repair.rebuild_months(spark, warehouse_dir, first, last)
 
@@ -124,13 +128,17 @@ def _parser() -> argparse.ArgumentParser:
     command("load-providers", loads.load_providers, "landing_dir", "warehouse_dir")
     command("load-claims", loads.load_claims, "landing_dir", "warehouse_dir")
     command("load-raw-claims", loads.load_raw_claims, "landing_dir", "warehouse_dir")
+    command("add-claims", loads.add_claim_files, "landing_dir", "warehouse_dir")
+    command("update-codes", loads.update_codes, "landing_dir", "warehouse_dir")
     command("refresh", refresh.refresh_warehouse, "source_dir", "warehouse_dir")
     command("refresh-analytics", refresh.refresh_analytics, "warehouse_dir")
     command("refresh-monthly", refresh.refresh_monthly_tables, "warehouse_dir")
     command("update-providers", _update_providers, "updates", "warehouse_dir")
     command("refresh-fact", registry.refresh_fact_providers, "warehouse_dir")
     command("reload", _reload, "restated", "warehouse_dir")
-    command("rebuild", _rebuild, "warehouse_dir", "first_month", "last_month")
+    rebuild = command("rebuild", _rebuild, "warehouse_dir")
+    rebuild.add_argument("first_month", nargs="?", default="0001-01")
+    rebuild.add_argument("last_month", nargs="?", default="9999-12")
     command("gate", _gate, "warehouse_dir").add_argument(
         "--waive", nargs="*", default=(), metavar="RULE", help="rules to skip, such as NULL_ID"
     )
@@ -141,8 +149,10 @@ def _parser() -> argparse.ArgumentParser:
     command("stream", _stream, "kind", "arrivals", "warehouse_dir").add_argument(
         "--interval", help='keep running, and look for new files this often, as in "10 minutes"'
     )
+    query = command("query", _query, "name", "data_dir")
+    query.add_argument("--store-in", help="the warehouse folder for tables that the query stores")
     for report in (
-        command("query", _query, "name", "data_dir"),
+        query,
         command("sql", _sql, "warehouse_dir", "statement"),
         command("check-files", _check_files, "landing_dir"),
         command("show-quarantine", _show_quarantine, "warehouse_dir"),

@@ -4,11 +4,24 @@ from __future__ import annotations
 
 from claimyard.functions.sql import first_label
 
+
+def summed(measure: str, where: str | None = None) -> str:
+    """The sum of a claim measure, over all rows or those ``where`` a condition holds.
+
+    Shifted columns can put any number into a count. A total of counts that outgrows a bigint stays
+    at the nearest one, in or out of ANSI mode, so that it shows as absurd and stops no report.
+    """
+    rows = f" FILTER (WHERE {where})" if where else ""
+    if measure == "total_paid":
+        return f"sum({measure}){rows}"
+    return f"coalesce(try_sum({measure}){rows}, floor(sum(double({measure})){rows}))"
+
+
 # Patients are a plain sum: the data holds no person identifiers to count distinctly.
 TOTALS = {
-    "total_paid": "sum(total_paid)",
-    "total_claims": "sum(total_claim_lines)",
-    "total_patients": "sum(total_patients)",
+    "total_paid": summed("total_paid"),
+    "total_claims": summed("total_claim_lines"),
+    "total_patients": summed("total_patients"),
 }
 
 # The lowest spending percentile of each risk tier.

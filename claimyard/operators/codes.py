@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from claimyard.functions.codes import code_family, normal_code, service_category
 from claimyard.functions.dates import lenient_date
-from claimyard.functions.sql import named
+from claimyard.functions.sql import first_label, named
 from claimyard.operators.ranking import first_per_key
 
 _TIE_BREAKERS = ("description", "short_description", "status", "termination_date")
@@ -56,3 +56,16 @@ def code_usage(raw_claims: DataFrame, codes: DataFrame) -> DataFrame:
     """Rows per code as delivered; a missing description shows a miss by case or padding."""
     counts = raw_claims.groupBy("hcpcs_code").agg(*named(row_count="count(*)"))
     return with_description(counts, codes).select("hcpcs_code", "description", "row_count")
+
+
+def code_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The codes that are ADDED, REMOVED or CHANGED between two dimensions, with both versions."""
+    attributes = [name for name in old.columns if name != "hcpcs_code"]
+    before, after = (
+        rows.selectExpr("hcpcs_code", f"struct({', '.join(attributes)}) AS {edition}")
+        for edition, rows in (("old", old), ("new", new))
+    )
+    change = first_label({"ADDED": "old IS NULL", "REMOVED": "new IS NULL"}, "CHANGED")
+    both = [f"{side}.{name} AS {side}_{name}" for side in ("old", "new") for name in attributes]
+    differing = before.join(after, "hcpcs_code", "full").where("NOT (old <=> new)")
+    return differing.selectExpr("hcpcs_code", f"{change} AS change_type", *both)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from claimyard.concurrency import together
 from claimyard.functions.identifiers import is_npi_shaped, legacy_category
+from claimyard.functions.measures import summed
 from claimyard.functions.sql import named
 from claimyard.operators import calendar
 from claimyard.operators.lookup import Lookup
-from claimyard.operators.roles import BILLING, ID_COLUMNS, ROLES, condense, role_column
+from claimyard.operators.roles import BILLING, ID_COLUMNS, MEASURES, ROLES, condense, role_column
 from claimyard.sources.tables import HCPCS_MONTHLY, PROVIDER_MONTHLY
 
 # What the fact copies from each dimension: its own name for the value, and the dimension's.
@@ -41,8 +42,10 @@ class Enricher:
         providers: DataFrame,
         codes: DataFrame | None = None,
         attributes: Collection[str] = tuple(PROVIDER_ATTRIBUTES),
+        roles: Collection[str] = ROLES,
     ) -> None:
         """``attributes`` are the provider's; without ``codes``, no code attributes are added."""
+        self._roles = roles
         self._attributes = {name: PROVIDER_ATTRIBUTES[name] for name in attributes}
         self.providers, self.codes = together(
             providers.sparkSession,
@@ -50,23 +53,24 @@ class Enricher:
             lambda: None if codes is None else _lookup(codes, "hcpcs_code", CODE_ATTRIBUTES),
         )
 
-    @property
-    def moves_no_rows(self) -> bool:
-        """Whether all dimensions are broadcast, so that rows stay in their partitions."""
-        return self.providers.fits and (self.codes is None or self.codes.fits)
-
-    def __call__(self, claims: DataFrame) -> DataFrame:
-        """``claims`` with the attributes of each key they have; null where it finds no match."""
-        links = {
+    def joins(self, claims: DataFrame) -> list[tuple[Lookup, dict[str, dict[str, str]]]]:
+        """Each dimension, prepared for these ``claims``, and the links by which to attach it."""
+        per_role = {
             role_column(role): {
                 role_column(role, name): source for name, source in self._attributes.items()
             }
-            for role in ROLES
+            for role in self._roles
         }
-        enriched = self.providers.attach_each(claims, links)
+        joins = [(self.providers, per_role)]
         if self.codes is not None and "hcpcs_code" in claims.columns:
-            return self.codes.attach(enriched, "hcpcs_code", **CODE_ATTRIBUTES)
-        return enriched
+            joins.append((self.codes, {"hcpcs_code": CODE_ATTRIBUTES}))
+        return [(dimension.trimmed_to(claims, *links), links) for dimension, links in joins]
+
+    def __call__(self, claims: DataFrame) -> DataFrame:
+        """``claims`` with the attributes of each key they have; null where it finds no match."""
+        for dimension, links in self.joins(claims):
+            claims = dimension.attach_each(claims, links)
+        return claims
 
 
 def _lookup(dimension: DataFrame, key: str, attributes: Mapping[str, str]) -> Lookup:
@@ -95,6 +99,17 @@ def hcpcs_monthly(claims: DataFrame) -> DataFrame:
 MONTHLY_SUMMARIES = {PROVIDER_MONTHLY: provider_monthly, HCPCS_MONTHLY: hcpcs_monthly}
 
 
+def pair_activity(claims: DataFrame) -> DataFrame:
+    """What the percentile and integrity tables need, per month, provider pair and category.
+
+    The measures are those of the payments, without reversals. ``claim_rows`` counts all rows, and
+    ``claim_volume`` those that state their claim lines.
+    """
+    payments = {name: summed(name, where="total_paid > 0") for name in MEASURES}
+    figures = named(**payments, claim_rows="count(*)", claim_volume="count(total_claim_lines)")
+    return claims.groupBy(*_PAIR_MONTH).agg(*figures)
+
+
 def star_view(fact: DataFrame) -> DataFrame:
     """The fact within the calendar, flattened with calendar, category and legacy attributes."""
     spark = fact.sparkSession
@@ -146,6 +161,18 @@ class Selection:
         """Apply the state slicer to rows that have a ``provider_state``."""
         return _among(rows, "provider_state", self.states)
 
+    def __call__(self, claims: DataFrame, providers: Callable[[], DataFrame]) -> DataFrame:
+        """Apply all slicers to bare claims. Only the state slicer asks for the ``providers``."""
+        chosen = self.before_enrichment(claims)
+        if self.states is None:
+            return chosen
+        local = Lookup(_among(providers(), "provider_state_us", self.states).select("npi"), "npi")
+        marked = local.attach(chosen, role_column(self.role), _local="true")
+        return marked.where("_local").drop("_local")
+
+
+EVERYTHING = Selection()
+
 
 def _among(rows: DataFrame, column: str, values: Collection[str] | None) -> DataFrame:
     return rows if values is None else rows.where(F.col(column).isin(list(values)))
@@ -159,7 +186,7 @@ def slice_fact(fact: DataFrame, selection: Selection) -> DataFrame:
 def stale_attributes(fact: DataFrame, providers: DataFrame) -> DataFrame:
     """Per role and ``npi`` whose copied attributes differ from the dimension: old and new values.
 
-    ``fact_rows``, ``first_month`` and ``last_month`` tell how much of the fact is affected.
+    ``fact_rows`` tells how much of the fact is affected.
     """
     old = [f"old_{name}" for name in PROVIDER_ATTRIBUTES]
     new = {f"new_{name}": source for name, source in PROVIDER_ATTRIBUTES.items()}
@@ -167,35 +194,62 @@ def stale_attributes(fact: DataFrame, providers: DataFrame) -> DataFrame:
         ", ".join([f"'{role}'", *(role_column(role, n) for n in ("npi", *PROVIDER_ATTRIBUTES))])
         for role in ROLES
     )
-    extent = {
-        "fact_rows": "count(*)",
-        "first_month": "min(claim_month)",
-        "last_month": "max(claim_month)",
-    }
     stacked = f"stack({len(ROLES)}, {sides}) AS (provider_role, npi, {', '.join(old)})"
     return (
-        fact.selectExpr(stacked, "claim_month")
+        fact.selectExpr(stacked)
         .groupBy("provider_role", "npi", *old)
-        .agg(*named(**extent))
+        .agg(*named(fact_rows="count(*)"))
         .join(providers.select("npi", *named(**new)), "npi", "left")
         .where(" OR ".join(f"NOT (old_{name} <=> new_{name})" for name in PROVIDER_ATTRIBUTES))
-        .select("provider_role", "npi", *old, *new, *extent)
+        .select("provider_role", "npi", *old, *new, "fact_rows")
     )
 
 
-def with_fresh_attributes(fact: DataFrame, stale: DataFrame) -> tuple[DataFrame, bool]:
-    """The fact with the new values of :func:`stale_attributes`, and whether no row had to move.
+class Renewal:
+    """The fact with some copied attributes taken from a dimension again.
 
-    Only the stale providers are joined, and they are usually few enough to broadcast.
+    ``in_place`` tells whether that moves no row.
     """
-    new = [f"new_{name}" for name in PROVIDER_ATTRIBUTES]
-    changed = Lookup(stale.select("npi", *new).distinct(), "npi")
-    links = {role_column(role): {f"_{role}": f"struct({', '.join(new)})"} for role in ROLES}
-    fresh = {
-        column: F.expr(f"if(_{role} IS NULL, {column}, _{role}.new_{name})")
-        for role in ROLES
-        for name in PROVIDER_ATTRIBUTES
-        for column in [role_column(role, name)]
-    }
-    refreshed = changed.attach_each(fact, links).withColumns(fresh)
-    return refreshed.selectExpr(*fact.columns), changed.fits
+
+    def __init__(
+        self, fact: DataFrame, dimension: Lookup, copies: Mapping[str, Mapping[str, str]]
+    ) -> None:
+        """``copies`` maps each key column of the fact to the fact's and the dimension's columns.
+
+        Keys that ``dimension`` lacks keep their values.
+        """
+        links, fresh = {}, {}
+        for key, columns in copies.items():
+            links[key] = {f"_{key}": f"struct({', '.join(columns.values())})"}
+            for own, source in columns.items():
+                fresh[own] = f"if(_{key} IS NULL, {own}, _{key}.{source})"
+        self._dimension = dimension.trimmed_to(fact, *links)
+        self.fact, self._links, self._fresh = fact, links, fresh
+        self.in_place = self._dimension.fits
+
+    def stale_rows(self) -> DataFrame:
+        """The rows that change."""
+        differs = " OR ".join(f"NOT ({own} <=> {value})" for own, value in self._fresh.items())
+        return self._dimension.attach_each(self.fact, self._links).where(differs)
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        """Some ``rows`` of the fact, renewed."""
+        columns = {name: self._fresh.get(name, name) for name in rows.columns}
+        return self._dimension.attach_each(rows, self._links).select(*named(**columns))
+
+    @classmethod
+    def of_providers(cls, fact: DataFrame, stale: DataFrame) -> Renewal:
+        """With the new values of :func:`stale_attributes`, which are usually few."""
+        new = {name: f"new_{name}" for name in PROVIDER_ATTRIBUTES}
+        copies = {
+            role_column(role): {role_column(role, name): source for name, source in new.items()}
+            for role in ROLES
+        }
+        return cls(fact, Lookup(stale.select("npi", *new.values()).distinct(), "npi"), copies)
+
+    @classmethod
+    def of_codes(cls, fact: DataFrame, billed: DataFrame, codes: DataFrame) -> Renewal:
+        """With the texts of ``codes``; those of the ``billed`` codes that it lacks become null."""
+        texts = billed.select("hcpcs_code").join(codes, "hcpcs_code", "left")
+        dimension = _lookup(texts, "hcpcs_code", CODE_ATTRIBUTES)
+        return cls(fact, dimension, {"hcpcs_code": CODE_ATTRIBUTES})

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from claimyard.functions.dates import date_literal, month_number
 from claimyard.functions.sql import named
-from claimyard.operators.trends import full_months, month_span
+from claimyard.operators.trends import full_months, pin_with_span
 
 _SEASONS = 12
 MIN_TRAINING_MONTHS = 2 * _SEASONS
@@ -29,7 +29,8 @@ def forecast_spend(claims: DataFrame, horizon: int = _SEASONS) -> DataFrame:
     of the amounts on each month's distance from the middle of its own calendar month's years.
     There is no forecast from fewer than two years.
     """
-    first, latest = month_span(claims)
+    paid = named(paid="coalesce(double(sum(total_paid)), 0)")
+    sums, first, latest = pin_with_span(claims.groupBy("hcpcs_code", "claim_month").agg(*paid))
     length = (latest.year - first.year) * 12 + latest.month - first.month if first else 0
     if length < MIN_TRAINING_MONTHS:
         return claims.sparkSession.createDataFrame([], _SCHEMA)
@@ -41,10 +42,8 @@ def forecast_spend(claims: DataFrame, horizon: int = _SEASONS) -> DataFrame:
 
     step = f"{month_number('claim_month')} - {month_number(date_literal(first))}"
     monthly = (
-        full_months(claims, latest)
+        full_months(sums, latest)
         .where("hcpcs_code <> ''")
-        .groupBy("hcpcs_code", "claim_month")
-        .agg(*named(paid="coalesce(double(sum(total_paid)), 0)"))
         .selectExpr("hcpcs_code", "paid", f"{step} AS step")
     )
     levels = ", ".join(

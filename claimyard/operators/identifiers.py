@@ -18,6 +18,8 @@ from claimyard.sources.tables import PROVIDER_MASTER
 
 INVALID_NPI = "INVALID_NPI"
 
+_VOLUME = "count(total_claim_lines)"
+
 
 def unknown_providers(claims: DataFrame, providers: DataFrame) -> DataFrame:
     """The distinct identifiers, of either role, that the provider dimension lacks."""
@@ -65,17 +67,18 @@ def _legacy_rows(claims: DataFrame) -> DataFrame:
     return legacy.withColumnRenamed("servicing_provider_npi", "legacy_id")
 
 
-def _per_legacy_id(rows: DataFrame, **figures: str) -> DataFrame:
-    basics = {
-        "provider_category": legacy_category("legacy_id"),
-        "claim_volume": "count(total_claim_lines)",
-    }
+def _per_legacy_id(rows: DataFrame, volume: str = _VOLUME, **figures: str) -> DataFrame:
+    basics = {"provider_category": legacy_category("legacy_id"), "claim_volume": volume}
     return rows.groupBy("legacy_id").agg(*named(**basics, **figures))
 
 
-def legacy_dimension(claims: DataFrame) -> DataFrame:
-    """One row per servicing identifier that is no NPI; states assign them to atypical providers."""
-    return _per_legacy_id(_legacy_rows(claims), sample_service_category="min(service_category)")
+def legacy_dimension(claims: DataFrame, volume: str = _VOLUME) -> DataFrame:
+    """One row per servicing identifier that is no NPI; states assign them to atypical providers.
+
+    For claims that are summed up already, ``volume`` says how to count those with claim lines.
+    """
+    sample = "min(service_category)"
+    return _per_legacy_id(_legacy_rows(claims), volume, sample_service_category=sample)
 
 
 def legacy_registry(claims: DataFrame, providers: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from claimyard.functions.amounts import (
     is_incident_outlier,
 )
 from claimyard.functions.dates import in_year
-from claimyard.functions.identifiers import NPI_LENGTH
+from claimyard.functions.identifiers import NPI_LENGTH, is_npi_shaped
 from claimyard.functions.measures import ratio
 from claimyard.functions.sql import literal, named
 from claimyard.operators.lookup import Lookup
@@ -130,20 +130,28 @@ def code_month_outliers(
 def remaining_outliers(
     tables: Mapping[str, tuple[DataFrame, int]], year: int = INCIDENT_YEAR
 ) -> DataFrame:
-    """Per named (table, cap): how many rows of the year are above the cap or look corrupt."""
-    checks = [
-        of_year(rows, year).agg(
-            *named(
-                table_name=literal(name),
-                cap=f"{cap}L",
-                checked_rows="count(*)",
-                over_cap=f"count_if(total_paid > {cap})",
-                repeating_digits=f"count_if({SYMPTOMS['repeating_digits']})",
-            )
+    """Per named (table, cap): how many rows of the year fail each of five checks.
+
+    They look for amounts above the cap, with a corrupt digit run or in the trillions, for null
+    codes, and for identifiers that are not ten digits. A table without codes has null for those.
+    """
+    misshapen = " OR ".join(f"NOT {is_npi_shaped(name)}" for name in ID_COLUMNS)
+
+    def check(name: str, rows: DataFrame, cap: int) -> DataFrame:
+        has_codes = "hcpcs_code" in rows.columns
+        figures = named(
+            table_name=literal(name),
+            cap=f"{cap}L",
+            checked_rows="count(*)",
+            over_cap=f"count_if(total_paid > {cap})",
+            repeating_digits=f"count_if({SYMPTOMS['repeating_digits']})",
+            trillions=f"count_if({SYMPTOMS['over_1t']})",
+            null_codes="count_if(hcpcs_code IS NULL)" if has_codes else "bigint(NULL)",
+            misshapen_ids=f"count_if({misshapen})",
         )
-        for name, (rows, cap) in tables.items()
-    ]
-    return stacked(checks)
+        return of_year(rows, year).agg(*figures)
+
+    return stacked([check(name, rows, cap) for name, (rows, cap) in tables.items()])
 
 
 def monthly_footprint(tables: Mapping[str, DataFrame]) -> DataFrame:

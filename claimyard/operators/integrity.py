@@ -14,9 +14,8 @@ from claimyard.functions.identifiers import is_npi_shaped
 from claimyard.functions.measures import ratio
 from claimyard.functions.sql import first_label, named, over
 from claimyard.operators.calendar import FIRST_DAY, LAST_DAY
-from claimyard.operators.identifiers import unknown_providers
 from claimyard.operators.lookup import Lookup
-from claimyard.operators.roles import ID_COLUMNS, ROLES, role_column
+from claimyard.operators.roles import ID_COLUMNS, ROLES, by_role, role_column
 from claimyard.operators.spending import with_billing_state
 
 ANOMALY_DEVIATIONS = 3
@@ -49,12 +48,15 @@ class RegistryCheck:
         """Add ``billing_unknown`` and ``servicing_unknown``, which are false for null.
 
         If the registry is too large to broadcast, the few identifiers that it lacks are found
-        first and joined in its place, so the claims still need no shuffle.
+        first and joined in its place, so the claims still need no shuffle. Nor does the registry,
+        while the identifiers in use are few, as in a micro-batch.
         """
         if self._registry.fits:
             listing, when_unknown = self._registry, "IS NULL"
         else:
-            unknown = unknown_providers(claims, self._registry.rows).select("npi")
+            used = Lookup(by_role(claims).select("npi").distinct(), "npi")
+            listed = used.attach(self._registry.rows, "npi", _in_use="true").where("_in_use")
+            unknown = used.rows.join(listed, "npi", "left_anti")
             listing, when_unknown = Lookup(unknown, "npi"), "IS NOT NULL"
         links = {role_column(role): {f"_{role}": "true"} for role in ROLES}
         flags = [
@@ -75,18 +77,16 @@ def add_up_counts(counts: DataFrame, *keys: str) -> DataFrame:
     return summed.selectExpr("*", f"{INVALID_RATE} AS invalid_rate")
 
 
-def monthly_counts(checked: DataFrame) -> DataFrame:
+def monthly_counts(checked: DataFrame, weight: str = "1") -> DataFrame:
     """The one small table from which the trend, both anomaly reports and the score follow.
 
     It has a row per month, so their windows over all of it stay small at any number of claims.
+    ``weight`` is the number of claims that a row stands for.
     """
     malformed = " OR ".join(f"NOT {is_npi_shaped(column)}" for column in ID_COLUMNS)
-    figures = named(
-        **INVALID_COUNTS,
-        servicing_unknown_rows="count_if(servicing_unknown)",
-        malformed_rows=f"count_if({malformed})",
-    )
-    return checked.groupBy("claim_month").agg(*figures)
+    tests = {"servicing_unknown_rows": "servicing_unknown", "malformed_rows": malformed}
+    sums = {name: f"sum(if({test}, {weight}, 0))" for name, test in (_INVALID_ROWS | tests).items()}
+    return checked.groupBy("claim_month").agg(*named(**sums))
 
 
 def daily_trend(monthly: DataFrame) -> DataFrame:

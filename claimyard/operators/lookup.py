@@ -35,6 +35,26 @@ class Lookup:
         )
         limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
         self.fits = (self.measured["_bytes"] or 0) <= int(limit)
+        self._hot_keys: DataFrame | None = None
+
+    def trimmed_to(self, rows: DataFrame, *ons: str) -> Lookup:
+        """Prepare for joining ``rows`` by these expressions, in one pass however many there are.
+
+        A table that does not fit is cut down to the keys in use, and the frequent ones are noted.
+        """
+        if self.fits or self._hot_keys is not None:
+            return self
+        keys = rows.selectExpr(f"explode(array({', '.join(ons)})) AS _used")
+        uses = keys.groupBy("_used").agg(*named(_uses="count(*)"))
+        usage, measured = pin_and_measure(uses, total="sum(_uses)")
+        in_use = self.rows.join(usage.hint("merge"), F.expr(f"{self.key} = _used"), "left_semi")
+        trimmed = Lookup(in_use, self.key)
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        per_slice = (measured["total"] or 0) // (len(ons) * partitions * _SLICES_PER_PARTITION) + 1
+        trimmed._hot_keys = usage.where(f"_uses > {per_slice}").select(
+            *named(_hot="_used", _slices=f"int(ceil(_uses / {per_slice}))")
+        )
+        return trimmed
 
     def attach(self, rows: DataFrame, on: str, **columns: str) -> DataFrame:
         """Left-join by the expression ``on``, adding ``name=sql`` columns, or else all of them."""
@@ -43,42 +63,28 @@ class Lookup:
 
     def attach_each(self, rows: DataFrame, links: Mapping[str, Mapping[str, str]]) -> DataFrame:
         """:meth:`attach` once per entry of ``links``, as for the two roles of a provider."""
-        joined = rows
+        table = self.trimmed_to(rows, *links)
         for on, columns in links.items():
-            side = self.rows.select(*named(_key=self.key, **columns))
-            if self.fits:
-                joined = _broadcast_join(joined, side, on)
+            side = table.rows.select(*named(_key=self.key, **columns))
+            if table.fits:
+                rows = _broadcast_join(rows, side, on)
             else:
-                usage = rows.groupBy(*named(_key=on)).agg(*named(_uses="count(*)"))
-                joined = _large_join(joined, side, on, usage)
-        return joined
+                rows = _salted_join(rows, side, on, table._hot_keys)
+        return rows
 
 
 def _row_bytes(table: DataFrame) -> str:
-    """A generous size of one row, of text and fixed-width fields, in a join's hash table."""
+    """A generous size of one row, of texts, fixed-width values and lists of those, when hashed."""
     fixed = _ROW_OVERHEAD_BYTES + _FIELD_OVERHEAD_BYTES * len(table.columns)
-    texts = [name for name, kind in table.dtypes if kind == "string"]
-    return " + ".join([f"{fixed}L", *(f"coalesce(octet_length({name}), 0)" for name in texts)])
+    texts = [f"octet_length({name})" for name, kind in table.dtypes if kind == "string"]
+    lists = [f"8L * array_size({name})" for name, kind in table.dtypes if kind.startswith("array")]
+    return " + ".join([f"{fixed}L", *(f"coalesce({size}, 0)" for size in texts + lists)])
 
 
 def _broadcast_join(rows: DataFrame, side: DataFrame, on: str) -> DataFrame:
     return rows.join(F.broadcast(side), F.expr(f"{on} = _key"), "left").drop("_key")
 
 
-def _large_join(rows: DataFrame, side: DataFrame, on: str, usage: DataFrame) -> DataFrame:
-    """Join a side that is too large to broadcast, knowing how many rows use each key."""
-    usage, measured = pin_and_measure(usage, total="sum(_uses)")
-    used = Lookup(side.join(usage.hint("merge"), "_key", "left_semi"), "_key")
-    if used.fits:
-        return _broadcast_join(rows, used.rows, on)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    per_slice = (measured["total"] or 0) // (partitions * _SLICES_PER_PARTITION) + 1
-    hot = usage.where(f"_uses > {per_slice}").select(
-        *named(_hot="_key", _slices=f"int(ceil(_uses / {per_slice}))")
-    )
-    return _salted_join(rows, used.rows, on, hot)
-
-
 def _salted_join(rows: DataFrame, side: DataFrame, on: str, hot: DataFrame) -> DataFrame:
     """Shuffle join that spreads each ``_hot`` key, null included, over its ``_slices``.
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimyard.functions.measures import TOTALS, ratio, risk_tier
-from claimyard.functions.sql import literal, named, one_of
+from claimyard.functions.measures import TOTALS, ratio, risk_tier, summed
+from claimyard.functions.sql import first_label, literal, named, one_of
 from claimyard.operators.codes import with_code_family
 from claimyard.operators.lookup import Lookup
 from claimyard.operators.providers import PROVIDER_TYPES
@@ -60,6 +60,28 @@ def risk_tiers(providers: DataFrame, percentiles: DataFrame) -> DataFrame:
     return with_risk_tier(providers.where("npi IS NOT NULL").selectExpr(role, "npi"), percentiles)
 
 
+def tier_movements(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Two results of :func:`role_percentiles` side by side, with each provider's ``movement``."""
+
+    def side(percentiles: DataFrame, when: str) -> DataFrame:
+        return percentiles.selectExpr(
+            *ROLE_KEY,
+            f"total_paid_amount AS paid_{when}",
+            f"paid_percentile_ascending AS percentile_{when}",
+            f"{risk_tier('paid_percentile_ascending')} AS tier_{when}",
+        )
+
+    cases = {
+        "ENTERED": "tier_before IS NULL",
+        "LEFT": "tier_after IS NULL",
+        "SAME": "tier_after = tier_before",
+        "UP": "percentile_after > percentile_before",
+    }
+    paired = [f"{x}_{when}" for x in ("paid", "percentile", "tier") for when in ("before", "after")]
+    both = side(before, "before").join(side(after, "after"), ROLE_KEY, "full")
+    return both.selectExpr(*ROLE_KEY, *paired, f"{first_label(cases, 'DOWN')} AS movement")
+
+
 def percentile_report(percentiles: DataFrame, providers: DataFrame, n: int = 200) -> DataFrame:
     """The ``n`` largest role totals with name and percentile."""
     largest = top_rows(percentiles, ["total_paid_amount DESC", "npi", "provider_role"], n)
@@ -116,7 +138,7 @@ def price_outliers(claims: DataFrame, deviations: float = OUTLIER_DEVIATIONS) ->
     prices = pin(
         priced_claims(claims.where("billing_provider_npi IS NOT NULL"))
         .groupBy("hcpcs_code", "billing_provider_npi")
-        .agg(*named(paid_per_claim=ratio("sum(total_paid)", "sum(total_claim_lines)")))
+        .agg(*named(paid_per_claim=ratio("sum(total_paid)", summed("total_claim_lines"))))
     )
     varies = "min(paid_per_claim) < max(paid_per_claim)"
     figures = {

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from claimyard.functions.codes import is_invalid_code
 from claimyard.functions.dates import month_number
-from claimyard.functions.measures import PAID_PER_CLAIM, TOTALS, ratio
+from claimyard.functions.measures import PAID_PER_CLAIM, TOTALS, ratio, summed
 from claimyard.functions.sql import named, one_of
 from claimyard.operators import peers
 from claimyard.operators.codes import with_code_family
@@ -45,7 +45,7 @@ _MONTH_BIT = f"shiftleft(1L, {month_number('claim_month')} % 64) AS _months"
 
 def _activity(claims: DataFrame, providers: DataFrame) -> DataFrame:
     """Per role and registered provider: identity, totals, active months and gross payments."""
-    sums = named(**{name: f"sum({name})" for name in MEASURES}, _months="bit_or(_months)")
+    sums = named(**{name: summed(name) for name in MEASURES}, _months="bit_or(_months)")
     pairs = (
         claims.selectExpr("*", _MONTH_BLOCK, _MONTH_BIT, "total_paid > 0 AS _is_payment")
         .groupBy(*ID_COLUMNS, "_block", "_is_payment")
@@ -56,10 +56,10 @@ def _activity(claims: DataFrame, providers: DataFrame) -> DataFrame:
         .groupBy(*ROLE_KEY, "_block")
         .agg(*sums, *named(_gross="sum(total_paid) FILTER (WHERE _is_payment)"))
     )
-    summed = totals(
+    per_role = totals(
         blocks, *ROLE_KEY, active_months="sum(bit_count(_months))", total_paid_amount="sum(_gross)"
     )
-    known = summed.join(providers.select("npi", "entity_type_code", *_IDENTITY), "npi")
+    known = per_role.join(providers.select("npi", "entity_type_code", *_IDENTITY), "npi")
     return pin(known.select("*", *named(**_INTENSITY)))
 
 

@@ -14,7 +14,7 @@ from claimyard.functions.dates import is_month, month_start
 from claimyard.functions.identifiers import padded_id
 from claimyard.functions.measures import percentage
 from claimyard.functions.numbers import amount, is_number
-from claimyard.functions.sql import literal, matches, named
+from claimyard.functions.sql import literal, matches, named, one_of
 from claimyard.operators.roles import ID_COLUMNS
 from claimyard.operators.staging import LENIENT, STRICT
 from claimyard.schemas import CLAIM_FIELDS
@@ -116,10 +116,13 @@ def duplicate_keys(dataset: str, rows: DataFrame, key: str) -> DataFrame:
     return repeated.select(*named(dataset=literal(dataset), key_value=key, row_count="uses"))
 
 
-def key_matches(rows: DataFrame, references: Mapping[str, tuple[str, DataFrame]]) -> DataFrame:
+def key_matches(
+    rows: DataFrame, references: Mapping[str, tuple[str, DataFrame]], exempt: Collection[str] = ()
+) -> DataFrame:
     """Per named (column, dimension) and ``key_value``: its ``uses`` and whether it is ``matched``.
 
     All columns are counted in one scan. Only distinct keys are joined, so none of them is hot.
+    For the names in ``exempt``, rows that are marked ``is_exempt`` do not count.
     """
     columns = named(**{name: column for name, (column, _) in references.items()})
     listed = [
@@ -127,8 +130,10 @@ def key_matches(rows: DataFrame, references: Mapping[str, tuple[str, DataFrame]]
         for name, (column, dimension) in references.items()
     ]
     key = ["key_type", "key_value"]
-    uses = _uses(rows.unpivot([], columns, *key), *key)
-    return uses.join(stacked(listed), key, "left").fillna(False, "matched")
+    used = rows.unpivot(["is_exempt"] if exempt else [], columns, *key)
+    if exempt:
+        used = used.where(f"NOT (is_exempt AND {one_of('key_type', exempt)})")
+    return _uses(used, *key).join(stacked(listed), key, "left").fillna(False, "matched")
 
 
 def orphan_keys(
@@ -178,9 +183,11 @@ def constraint_violations(fact: DataFrame, providers: DataFrame, codes: DataFram
     return stacked(unique).union(_tally(key_matches(fact, references), references, _IS_ORPHAN))
 
 
-def coverage(rows: DataFrame, references: Mapping[str, tuple[str, DataFrame]]) -> DataFrame:
+def coverage(
+    rows: DataFrame, references: Mapping[str, tuple[str, DataFrame]], exempt: Collection[str] = ()
+) -> DataFrame:
     """Per named (column, dimension): how many rows do and do not find their key there."""
-    return _tally(key_matches(rows, references), references, "matched").select(
+    return _tally(key_matches(rows, references, exempt), references, "matched").select(
         *named(
             check_name="name",
             total_rows="total",
@@ -193,16 +200,21 @@ def coverage(rows: DataFrame, references: Mapping[str, tuple[str, DataFrame]]) -
 
 
 def join_coverage(
-    typed: DataFrame, fact: DataFrame, providers: DataFrame, codes: DataFrame
+    typed: DataFrame, fact: DataFrame | None, providers: DataFrame, codes: DataFrame
 ) -> DataFrame:
     """How many claims find their biller, and how many fact rows get a name and a description.
 
-    Every provider has a display name, so a fact row has one exactly if its biller matches.
+    Every provider has a display name, so a fact row has one exactly if its biller matches. Without
+    a stored ``fact``, its rows are told among the typed ones, in the same scan.
     """
     biller = ("billing_provider_npi", providers)
     described = ("hcpcs_code", codes.where("description IS NOT NULL"))
-    enriched = coverage(fact, {"billing_name": biller, "hcpcs_description": described})
-    return coverage(typed, {"billing_match": biller}).unionByName(enriched)
+    of_typed = {"billing_match": biller}
+    of_fact = {"billing_name": biller, "hcpcs_description": described}
+    if fact is not None:
+        return coverage(typed, of_typed).unionByName(coverage(fact, of_fact))
+    is_purged = named(is_exempt=is_incident_outlier("claim_month", "total_paid"))
+    return coverage(typed.select("*", *is_purged), of_typed | of_fact, exempt=of_fact)
 
 
 def match_status(claims: DataFrame, providers: DataFrame) -> DataFrame:

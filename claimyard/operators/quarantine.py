@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -13,11 +13,12 @@ from claimyard.functions.codes import normal_code
 from claimyard.functions.identifiers import is_npi_shaped
 from claimyard.functions.measures import ratio
 from claimyard.functions.numbers import amount
-from claimyard.functions.sql import first_label, literal, named, one_of
+from claimyard.functions.sql import first_label, literal, named, one_of, over
 from claimyard.operators.lookup import Lookup
 from claimyard.operators.ranking import first_per_key
 from claimyard.operators.staging import STRICT
 from claimyard.schemas import CLAIM_FIELDS
+from claimyard.sources.scratch import pin
 
 STRUCTURAL_ERROR = "STRUCTURAL_ERROR"
 RELOADED, ESCALATED, RETAINED = "RELOADED", "ESCALATED", "RETAINED"
@@ -60,10 +61,22 @@ def rejection_counts(raw: DataFrame, rule: str = STRICT) -> DataFrame:
     )
 
 
-def quarantine_history(quarantine: DataFrame) -> DataFrame:
-    """The entries that a quarantine table holds, counted per load, file and error category."""
-    keys = ["load_timestamp", "source_file_name", "error_category"]
-    return quarantine.groupBy(*keys).agg(*named(rejected_rows="count(*)"))
+def quarantine_history(quarantine: DataFrame, loads: Sequence[str]) -> DataFrame:
+    """The entries that a quarantine table holds, counted per load, file and error category.
+
+    ``loads`` lists the load ids in the order that numbers them, those without entries included.
+    Each row also has the entries of its whole load, and of all loads up to it.
+    """
+    is_line = """startswith(raw_row_content, '{"line_text":')"""
+    per_file = pin(
+        quarantine.groupBy("load_id", "load_timestamp", "source_file_name", "error_category")
+        .agg(*named(rejected_rows="count(*)", malformed_lines=f"count_if({is_line})"))
+        .withColumn("_loads", F.lit(list(loads)).cast("array<string>"))
+        .selectExpr("int(array_position(_loads, load_id)) AS load_no", "* EXCEPT (load_id, _loads)")
+    )
+    so_far = f"sum(load_rejected_rows) {over(order='load_no')} AS quarantine_rows"
+    per_load = per_file.groupBy("load_no").agg(*named(load_rejected_rows="sum(rejected_rows)"))
+    return per_file.join(F.broadcast(per_load.selectExpr("*", so_far)), "load_no")
 
 
 def failed_rules(rules: dict[str, str]) -> str:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from claimyard.functions.measures import summed
 from claimyard.functions.sql import named
 
 BILLING, SERVICING = ROLES = ("Billing", "Servicing")
@@ -32,7 +33,7 @@ def condense(claims: DataFrame, *keys: str) -> DataFrame:
 
     Condensing before a join or before stacking the roles leaves a busy provider few rows.
     """
-    return claims.groupBy(*keys).agg(*named(**{name: f"sum({name})" for name in MEASURES}))
+    return claims.groupBy(*keys).agg(*named(**{name: summed(name) for name in MEASURES}))
 
 
 def condense_payments(claims: DataFrame, *keys: str) -> DataFrame:
@@ -40,5 +41,5 @@ def condense_payments(claims: DataFrame, *keys: str) -> DataFrame:
 
     The test is part of the sum. As a filter on raw claims it would parse every amount twice.
     """
-    sums = {name: f"sum({name}) FILTER (WHERE total_paid > 0)" for name in MEASURES}
+    sums = {name: summed(name, where="total_paid > 0") for name in MEASURES}
     return claims.groupBy(*keys).agg(*named(**sums)).where("total_paid IS NOT NULL")

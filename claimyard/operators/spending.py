@@ -12,7 +12,8 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame
 
-from claimyard.functions.measures import PAID_PER_CLAIM, TOTALS, ratio
+from claimyard.concurrency import together
+from claimyard.functions.measures import PAID_PER_CLAIM, TOTALS, ratio, summed
 from claimyard.functions.places import is_contiguous_state
 from claimyard.functions.sql import named, over
 from claimyard.operators.codes import with_code_family, with_description
@@ -27,6 +28,7 @@ from claimyard.operators.roles import (
     condense_payments,
     role_column,
 )
+from claimyard.sources.scratch import pin_as_table
 
 ALL = "ALL"
 
@@ -61,7 +63,7 @@ def per_billing_state(claims: DataFrame, providers: DataFrame, *keys: str) -> Da
 def category_measures(claims: DataFrame, *keys: str) -> DataFrame:
     """Claims and paid amount of each service category side by side, per ``keys``."""
     columns = {
-        f"{category.lower()}_{name}": f"sum(if(service_category = '{category}', {measure}, NULL))"
+        f"{category.lower()}_{name}": summed(measure, where=f"service_category = '{category}'")
         for name, measure in (("claims", "total_claim_lines"), ("paid", "total_paid"))
         for category in _REPORTED_CATEGORIES
     }
@@ -129,8 +131,8 @@ def per_provider_measures(
     shares = {
         f"{total.removeprefix('total_')}_per_provider": ratio(total, divisor) for total in TOTALS
     }
-    summed = totals(providers.select("npi", by).join(billed, "npi", "left"), by, **counts)
-    return summed.select(by, *counts, *TOTALS, *named(**shares))
+    groups = totals(providers.select("npi", by).join(billed, "npi", "left"), by, **counts)
+    return groups.select(by, *counts, *TOTALS, *named(**shares))
 
 
 def contiguous_state_spend(claims: DataFrame, providers: DataFrame) -> DataFrame:
@@ -156,9 +158,9 @@ def role_totals(claims: DataFrame, payments_only: bool = False) -> DataFrame:
 def selected_providers(claims: DataFrame, providers: DataFrame, selection: Selection) -> DataFrame:
     """The totals of each provider that a dashboard selection leaves."""
     chosen = selection.before_enrichment(claims)
-    summed = totals(chosen.withColumnRenamed(role_column(selection.role), "npi"), "npi")
+    per_npi = totals(chosen.withColumnRenamed(role_column(selection.role), "npi"), "npi")
     attributes = {f"provider_{name}": source for name, source in PROVIDER_ATTRIBUTES.items()}
-    described = summed.join(providers.select("npi", *named(**attributes)), "npi", "left")
+    described = per_npi.join(providers.select("npi", *named(**attributes)), "npi", "left")
     return selection.after_enrichment(described).select("npi", *attributes, *TOTALS)
 
 
@@ -180,7 +182,7 @@ def _spend_cube(located: DataFrame) -> DataFrame:
     per_code = with_all(
         per_code, ["provider_role", "service_category", "hcpcs_code"], ["year", "state"], **TOTALS
     )
-    sums = {name: f"sum({name})" for name in TOTALS} | {"distinct_codes": "count(*)"}
+    sums = {name: summed(name) for name in TOTALS} | {"distinct_codes": "count(*)"}
     return with_all(per_code, ["provider_role", "year", "state"], ["service_category"], **sums)
 
 
@@ -200,11 +202,16 @@ def overview_cube(claims: DataFrame, providers: DataFrame) -> DataFrame:
     providers over states, and the remaining slicers are expanded on pre-summed rows.
     """
     keys = ["provider_role", "year", "state", "service_category"]
-    claims = claims.selectExpr("*", "string(year(claim_month)) AS year")
-    locate = Enricher(providers, attributes=["state"])
-    active = _provider_cube(claims, locate.providers.rows)
+    dated = claims.selectExpr("*", "string(year(claim_month)) AS year")
+    condensed = condense(dated, "year", "service_category", "hcpcs_code", *ID_COLUMNS)
+    pairs, locate = together(
+        claims.sparkSession,
+        lambda: pin_as_table(condensed),
+        lambda: Enricher(providers, attributes=["state"]),
+    )
+    active = _provider_cube(pairs, locate.providers.rows)
     return (
-        _spend_cube(locate(claims))
+        _spend_cube(locate(pairs))
         .join(active, keys, "left")
         .selectExpr(
             *keys,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -54,3 +55,11 @@ def rejected_claims(raw: DataFrame, rule: str = STRICT) -> DataFrame:
 def raw_claims_of_year(raw: DataFrame, year: int) -> DataFrame:
     """The raw rows with a valid month of ``year``; the text prefix reaches the Parquet scan."""
     return raw.where(f"startswith(claim_from_month, '{year:04d}-') AND {LENIENT}")
+
+
+def raw_claims_between(raw: DataFrame, first: date | None, last: date | None) -> DataFrame:
+    """Drop raw rows outside these months by a text range, which reaches the Parquet scan."""
+    for relation, bound in ((">=", first), ("<=", last)):
+        if bound is not None:
+            raw = raw.where(f"claim_from_month {relation} '{bound.year:04d}-{bound.month:02d}'")
+    return raw

@@ -1,7 +1,8 @@
 """Spending over time.
 
 Claims arrive late, so the latest month always looks like a slump. Trends therefore show *full
-months*: those before the latest month of the whole, unfiltered input.
+months*: those before the latest month of the whole, unfiltered input. With a slice of the claims,
+pass that month as ``latest``, so that a slice which ends earlier keeps its last month.
 """
 
 from __future__ import annotations
@@ -14,38 +15,40 @@ from claimyard.functions.dates import date_literal
 from claimyard.functions.measures import PAID_PER_CLAIM, TOTALS, ratio
 from claimyard.functions.sql import first_label, named, over
 from claimyard.operators.codes import with_code_family
-from claimyard.operators.roles import MEASURES, by_role, condense
+from claimyard.operators.roles import ID_COLUMNS, MEASURES, by_role, condense
 from claimyard.operators.spending import totals
-from claimyard.sources.scratch import pin
+from claimyard.sources.scratch import pin_and_measure
 
 # The fewest rows that a fully reported month of the national data has.
 COMPLETE_MONTH_ROWS = 2_000_000
 
 
-def month_span(claims: DataFrame) -> tuple[date | None, date | None]:
-    """The earliest and the latest claim month; both None without rows."""
-    first, last = claims.selectExpr("min(claim_month)", "max(claim_month)").first()
-    return first, last
+def pin_with_span(monthly: DataFrame) -> tuple[DataFrame, date | None, date | None]:
+    """Compute monthly sums once, and note their earliest and latest month; None without rows."""
+    pinned, span = pin_and_measure(monthly, first="min(claim_month)", last="max(claim_month)")
+    return pinned, span["first"], span["last"]
 
 
-def full_months(claims: DataFrame, latest: date | None = None) -> DataFrame:
-    """The rows before the latest month. For a slice, pass the ``latest`` month of the whole."""
-    return claims.where(f"claim_month < {date_literal(latest or month_span(claims)[1])}")
+def full_months(claims: DataFrame, latest: date | None) -> DataFrame:
+    """The rows before the ``latest`` month."""
+    return claims.where(f"claim_month < {date_literal(latest)}")
 
 
-def _without_latest(monthly: DataFrame) -> DataFrame:
-    """:func:`full_months` without a second scan, for a table with a few rows per month."""
+def _without_latest(monthly: DataFrame, latest: date | None) -> DataFrame:
+    """:func:`full_months` of a table with a few rows per month, by default by its own latest."""
+    if latest is not None:
+        return full_months(monthly, latest)
     dated = monthly.selectExpr("*", "max(claim_month) OVER () AS _latest")
     return dated.where("claim_month < _latest").drop("_latest")
 
 
-def full_month_trend(claims: DataFrame) -> DataFrame:
+def full_month_trend(claims: DataFrame, latest: date | None = None) -> DataFrame:
     """Totals per full month, with the lowest and the peak months marked."""
     marks = named(
         is_lowest="(total_paid = min(total_paid) OVER ()) IS TRUE",
         is_peak="(total_paid = max(total_paid) OVER ()) IS TRUE",
     )
-    return _without_latest(totals(claims, "claim_month")).select("*", *marks)
+    return _without_latest(totals(claims, "claim_month"), latest).select("*", *marks)
 
 
 def latest_month_completeness(claims: DataFrame, threshold: int = COMPLETE_MONTH_ROWS) -> DataFrame:
@@ -77,10 +80,10 @@ def calendar_rollup(claims: DataFrame) -> DataFrame:
     )
 
 
-def category_trend(claims: DataFrame) -> DataFrame:
+def category_trend(claims: DataFrame, latest: date | None = None) -> DataFrame:
     """Paid amount, claims and their ratio per full month, by service category and code family."""
     schemes = ["service_category", "code_family"]
-    monthly = _without_latest(condense(with_code_family(claims), "claim_month", *schemes))
+    monthly = _without_latest(condense(with_code_family(claims), "claim_month", *schemes), latest)
     stacked = monthly.unpivot(["claim_month", *MEASURES], schemes, "scheme", "category")
     summed = totals(stacked, "scheme", "category", "claim_month").drop("total_patients")
     return summed.selectExpr("*", f"{PAID_PER_CLAIM} AS paid_per_claim")
@@ -88,6 +91,8 @@ def category_trend(claims: DataFrame) -> DataFrame:
 
 def provider_trend(claims: DataFrame, latest: date | None = None) -> DataFrame:
     """Totals per role, identifier and full month."""
+    if latest is None:
+        claims, _, latest = pin_with_span(condense(claims, "claim_month", *ID_COLUMNS))
     stacked = by_role(full_months(claims, latest), "claim_month", *MEASURES)
     return totals(stacked, "provider_role", "npi", "claim_month")
 
@@ -128,13 +133,13 @@ def period_changes(claims: DataFrame, by: str) -> DataFrame:
     def earlier(months: int) -> str:
         return f"lag(total_paid, {months}, 0) {over([by], 'claim_month')}"
 
-    monthly = pin(_monthly_paid(claims, by))
+    monthly, first, last = pin_with_span(_monthly_paid(claims, by))
     changes = named(
         paid_mom=f"total_paid - {earlier(1)}",
         paid_yoy=f"total_paid - {earlier(12)}",
         paid_yoy_ratio=ratio("total_paid", earlier(12)),
     )
-    return _fill_gaps(monthly, by, *month_span(monthly)).select("*", *changes)
+    return _fill_gaps(monthly, by, first, last).select("*", *changes)
 
 
 def running_totals(claims: DataFrame, by: str) -> DataFrame:
@@ -146,5 +151,6 @@ def running_totals(claims: DataFrame, by: str) -> DataFrame:
         paid_rolling_12m=f"_running - lag(_running, 12, 0) {timeline}",
         paid_ytd=f"sum(total_paid) {this_year}",
     )
-    series = _fill_gaps(_monthly_paid(claims, by), by, None, month_span(claims)[1])
+    monthly, _, last = pin_with_span(_monthly_paid(claims, by))
+    series = _fill_gaps(monthly, by, None, last)
     return series.selectExpr("*", f"{running} AS _running").select("*", *sums).drop("_running")

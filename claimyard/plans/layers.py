@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from dataclasses import replace
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimyard.operators import codes, incident, peers, providers, staging
-from claimyard.operators.fact import Enricher
+from claimyard.operators.fact import Enricher, Selection, slice_fact
 from claimyard.operators.integrity import RegistryCheck, monthly_counts
+from claimyard.plans.lineage import REPORTING, FactRule, is_whole
 from claimyard.sources import tables
 from claimyard.sources.tables import Table
 from claimyard.sources.warehouse import Warehouse
@@ -18,8 +21,9 @@ from claimyard.sources.warehouse import Warehouse
 class Layers:
     """The tables of one data folder.
 
-    A layer that a job has stored in the folder is read from there. Any other is derived from the
-    raw tables within the query, and Spark then cleans only the columns that the query uses.
+    A layer that a job has stored in the folder is read from there, as long as it is current. Any
+    other is derived within the query, and Spark then cleans only the columns that the query uses.
+    A half-written table is an error: deriving it instead would hide the changes that it held.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -29,14 +33,29 @@ class Layers:
 
     def source(self, table: Table) -> DataFrame:
         """A delivered table."""
+        if self._warehouse.wrote(table):
+            self._warehouse.require(table)
         return table.read(self._warehouse.spark, self._warehouse.root)
 
     def stores_any(self, *layers: Table) -> bool:
-        """Whether a job has stored one of these layers in the folder."""
-        return any(map(self._warehouse.has, layers))
+        """Whether a job has stored one of these layers in the folder, or begun to."""
+        return any(map(self._warehouse.keeps, layers))
+
+    def as_stored(self, table: Table) -> DataFrame:
+        """The stored table whatever its age or rule, for checks of the table itself."""
+        return self._warehouse.read(table)
+
+    def _serves(self, table: Table, despite: Iterable[Table] = ()) -> bool:
+        """Whether the stored table is what reports need, ``despite`` changes to some sources."""
+        if not self.stores_any(table):
+            return False
+        self._warehouse.require(table)
+        if table is tables.SPENDING_FACT and FactRule.of(self._warehouse) != REPORTING:
+            return False
+        return self._warehouse.outdated_by(table) <= {source.name for source in despite}
 
     def _stored_or(self, table: Table, derive: Callable[[], DataFrame]) -> DataFrame:
-        return self.source(table) if self.stores_any(table) else derive()
+        return self.source(table) if self._serves(table) else derive()
 
     @cached_property
     def raw_claims(self) -> DataFrame:
@@ -62,6 +81,12 @@ class Layers:
         """All claims with a valid month, typed, the incident's corrupt amounts included."""
         return self._stored_or(tables.CLAIMS_TYPED, lambda: staging.type_claims(self.raw_claims))
 
+    def _typed_around(self, first: date | None, last: date | None) -> DataFrame:
+        """At least these months of :attr:`typed`; a raw table is filtered in its scan."""
+        if self._serves(tables.CLAIMS_TYPED):
+            return self.typed
+        return staging.type_claims(staging.raw_claims_between(self.raw_claims, first, last))
+
     def typed_of_year(self, year: int) -> DataFrame:
         """One year of :attr:`typed`, read without touching the files of other years."""
 
@@ -72,20 +97,50 @@ class Layers:
 
     @cached_property
     def stage(self) -> DataFrame:
-        """The strictly valid claims, typed."""
-        return self._stored_or(tables.CLAIMS_STAGE, lambda: staging.stage_claims(self.raw_claims))
+        """The strictly valid claims, typed. A stage of nothing but additions lacks the raw ones."""
+        if not self._serves(tables.CLAIMS_STAGE):
+            return staging.stage_claims(self.raw_claims)
+        stored = self.source(tables.CLAIMS_STAGE).drop("load_id")
+        has_raw_rows = any(map(is_whole, self._warehouse.partitions(tables.CLAIMS_STAGE)))
+        if has_raw_rows or not self.stores_any(tables.CLAIMS_RAW):
+            return stored
+        return stored.unionByName(staging.stage_claims(self.raw_claims))
+
+    @cached_property
+    def _fact_has_the_claims(self) -> bool:
+        dimensions = [tables.PROVIDER_DIMENSION, tables.HCPCS_DIMENSION]
+        return self._serves(tables.SPENDING_FACT, despite=dimensions)
 
     @cached_property
     def claims(self) -> DataFrame:
         """The fact's rows with their service category, but without dimension attributes."""
-        rows = self._stored_or(tables.SPENDING_FACT, lambda: fact_rows(self.typed))
-        return rows.selectExpr(*tables.CLAIM_COLUMNS, "service_category")
+        if not self._fact_has_the_claims:
+            return fact_rows(self.typed)
+        return self.source(tables.SPENDING_FACT).select(*tables.CLAIM_COLUMNS, "service_category")
+
+    def claims_in(self, selection: Selection) -> DataFrame:
+        """The :attr:`claims` that pass all slicers. Other months are skipped in the scan."""
+        if self._fact_has_the_claims:
+            claims = self.claims
+        else:
+            claims = fact_rows(self._typed_around(selection.first_month, selection.last_month))
+        return selection(claims, lambda: self.providers)
 
     def claims_of_year(self, year: int) -> DataFrame:
         """One year of :attr:`claims`, read without touching the files of other years."""
-        if self.stores_any(tables.SPENDING_FACT):
-            return incident.of_year(self.claims, year)
-        return fact_rows(self.typed_of_year(year))
+        return self.claims_in(Selection(first_month=date(year, 1, 1), last_month=date(year, 12, 1)))
+
+    @cached_property
+    def latest_month(self) -> date | None:
+        """The latest month of all :attr:`claims`, which trends hide however they are sliced."""
+        return self.claims.selectExpr("max(claim_month)").first()[0]
+
+    def role_view(self, selection: Selection) -> DataFrame:
+        """The selected rows of the fact, seen from one role. The other role is never joined."""
+        if self._serves(tables.SPENDING_FACT):
+            return slice_fact(self.fact, selection)
+        enricher = Enricher(self.providers, self.codes, roles=[selection.role])
+        return slice_fact(enricher(self.claims_in(replace(selection, states=None))), selection)
 
     @cached_property
     def checked_claims(self) -> DataFrame:
@@ -147,4 +202,4 @@ class Layers:
 
 def fact_rows(typed: DataFrame) -> DataFrame:
     """The typed claims that belong in the fact, each with its service category."""
-    return codes.with_service_category(incident.purge(typed))
+    return REPORTING.fact_rows(typed)

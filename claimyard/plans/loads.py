@@ -1,34 +1,48 @@
-"""Full loads: from a folder of landed CSV files to stored, checked tables.
+"""Loads: from a folder of landed CSV files to stored, checked tables.
 
 Load the codes and the providers before the claims, because the fact copies from both.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimyard.concurrency import together
-from claimyard.operators import quality, quarantine
-from claimyard.operators.codes import with_service_category
-from claimyard.operators.fact import Enricher
+from claimyard.concurrency import for_each, together
+from claimyard.functions.sql import named
+from claimyard.operators import quality, quarantine, staging
+from claimyard.operators.codes import clean_codes, code_changes, latest_codes
+from claimyard.operators.fact import Enricher, Renewal
 from claimyard.plans import steps
-from claimyard.plans.steps import Load
-from claimyard.sources import landing, tables
-from claimyard.sources.warehouse import Warehouse
+from claimyard.plans.lineage import ALL_STAGED, Load, is_whole
+from claimyard.plans.months import MonthChange, renew_fact
+from claimyard.plans.refresh import update_outdated_analytics
+from claimyard.sources import tables
+from claimyard.sources.landing import (
+    CLAIMS_LAYOUT,
+    CODE_LIST_LAYOUT,
+    REGISTRY_LAYOUT,
+    CsvLayout,
+    Delivery,
+)
+from claimyard.sources.scratch import pin
+from claimyard.sources.warehouse import Warehouse, new_run_id
+
+
+def _stamped(delivery: Delivery, load: Load) -> DataFrame:
+    return delivery.records.withColumn("received_at", F.lit(load.started))
 
 
 def _land_claims(warehouse: Warehouse, landing_dir: str, load: Load) -> DataFrame:
-    header = ",".join(landing.CLAIMS_LAYOUT.fields)
-    lines = landing.read_landing(warehouse.spark, landing_dir, expected_header=header)
-    records = landing.parse_records(lines, landing.CLAIMS_LAYOUT)
-    stamped = records.withColumn("received_at", F.lit(load.started))
-    malformed = landing.malformed_lines(lines, landing.CLAIMS_LAYOUT)
-    entries = quarantine.line_entries(malformed, load.started)
-    raw, _ = together(
+    delivery = Delivery.read(warehouse.spark, landing_dir, CLAIMS_LAYOUT)
+    replace = warehouse.replace_with_partition
+    raw, _, _ = together(
         warehouse.spark,
-        lambda: warehouse.replace(tables.CLAIMS_RAW, stamped),
-        lambda: warehouse.put_partition(tables.QUARANTINE, f"{load.id}-lines", entries),
+        lambda: replace(tables.CLAIMS_RAW, load.id, _stamped(delivery, load)),
+        lambda: replace(tables.LOADED_FILES, load.id, delivery.files),
+        lambda: steps.append_malformed(warehouse, delivery.malformed, load),
     )
     return raw
 
@@ -49,8 +63,9 @@ def load_claims(
 ) -> DataFrame:
     """Load landed claim files through raw table, quarantine and stage into the fact.
 
-    Acceptance is strict, and no row is dropped for its amount. ``providers`` and ``codes``
-    default to the warehouse's own dimensions. Returns the stored fact.
+    Acceptance is strict, and no row is dropped for its amount. Reports follow another rule, and
+    so keep deriving their rows from the raw table until the warehouse is refreshed. ``providers``
+    and ``codes`` default to the warehouse's own dimensions. Returns the stored fact.
     """
     warehouse, load, job = Warehouse.open(spark, warehouse_dir), Load(), "load_claims"
     providers = warehouse.read(tables.PROVIDER_DIMENSION) if providers is None else providers
@@ -63,11 +78,11 @@ def load_claims(
         lambda: steps.store_calendar(warehouse),
     )
     stage, rejected = steps.stage_or_quarantine(warehouse, raw, load)
-    claims = with_service_category(stage)
+    claims, notes = ALL_STAGED.fact_rows(stage), ALL_STAGED.notes
     orphans = quality.orphan_keys(stage, enricher.providers.rows, enricher.codes.rows)
     fact, _ = together(
         spark,
-        lambda: steps.store_enriched(warehouse, tables.SPENDING_FACT, claims, enricher),
+        lambda: steps.store_enriched(warehouse, tables.SPENDING_FACT, claims, enricher, **notes),
         lambda: steps.report_findings(warehouse, job, tables.ORPHAN_KEYS, orphans),
     )
     steps.store_monthly_tables(warehouse, fact)
@@ -81,16 +96,60 @@ def load_claims(
     delivered, refused, staged, facts = steps.report_layers(warehouse, job, layers).values()
     steps.require_equal("staged and rejected claims", staged + refused, delivered)
     steps.require_equal("fact rows", facts, staged)
+    update_outdated_analytics(warehouse)
     return fact
 
 
+def add_claim_files(spark: SparkSession, landing_dir: str, warehouse_dir: str) -> list[str]:
+    """Add newly landed claim files to a built warehouse, and bring all that depends on them along.
+
+    A file is known by its name and content, so offering it again changes nothing. The raw, typed
+    and staged claims, the quarantine, the fact and its monthly tables change in one revision, and
+    only in the months that gain rows. Returns those months of the fact.
+    """
+    warehouse, load, months = Warehouse.open(spark, warehouse_dir), Load.added(), {}
+    raw_loads = warehouse.partitions(tables.CLAIMS_RAW)
+    if not raw_loads:
+        raise FileNotFoundError(f"{tables.CLAIMS_RAW.path(warehouse.root)} has no load to add to")
+    # Files of loads that the raw table has since lost are new again.
+    known = warehouse.read_if_kept(tables.LOADED_FILES).where(F.col("load_id").isin(raw_loads))
+    delivery, change = together(
+        spark,
+        lambda: Delivery.read(spark, landing_dir, CLAIMS_LAYOUT).without(known),
+        lambda: MonthChange(warehouse),
+    )
+    if not delivery.files.isEmpty():
+        with warehouse.revision() as draft:
+            raw = draft.append(tables.CLAIMS_RAW, load.id, _stamped(delivery, load))
+            rejected = staging.rejected_claims(raw, change.rule.acceptance)
+            logs = {
+                tables.LOADED_FILES: delivery.files,
+                tables.QUARANTINE: quarantine.record_entries(rejected, load.started).unionByName(
+                    quarantine.line_entries(delivery.malformed, load.started)
+                ),
+            }
+            if any(map(is_whole, warehouse.partitions(tables.CLAIMS_STAGE))):
+                logs[tables.CLAIMS_STAGE] = staging.stage_claims(raw)
+            typed = {table: staging.type_claims(raw, r) for table, r in change.acceptance.items()}
+            months, _ = together(
+                spark,
+                lambda: for_each(spark, partial(change.add, draft), typed),
+                lambda: for_each(spark, lambda log, rows: draft.append(log, load.id, rows), logs),
+            )
+    update_outdated_analytics(warehouse)
+    return months.get(tables.SPENDING_FACT, [])
+
+
 def _staged_claims(warehouse: Warehouse, claims: DataFrame | None) -> DataFrame:
     """The claims to look for orphans in: those given, else the stored stage, else none."""
-    if claims is not None:
-        return claims
-    if warehouse.has(tables.CLAIMS_STAGE):
-        return warehouse.read(tables.CLAIMS_STAGE)
-    return warehouse.spark.createDataFrame([], tables.CLAIMS_STAGE.schema)
+    return warehouse.read_if_kept(tables.CLAIMS_STAGE) if claims is None else claims
+
+
+def _records(spark: SparkSession, landing_dir: str, layout: CsvLayout) -> DataFrame:
+    """The records of a dimension's files. Lines that are none are counted in the log."""
+    delivery = Delivery.read(spark, landing_dir, layout)
+    steps.report_rows(f"malformed lines skipped in {landing_dir}", delivery.malformed)
+    return delivery.records
 
 
 def load_providers(
@@ -102,8 +161,7 @@ def load_providers(
     Returns the stored dimension.
     """
     warehouse, job = Warehouse.open(spark, warehouse_dir), "load_providers"
-    lines = landing.read_landing(spark, landing_dir)
-    raw = warehouse.replace(tables.NPI_RAW, landing.parse_records(lines, landing.REGISTRY_LAYOUT))
+    raw = warehouse.replace(tables.NPI_RAW, _records(spark, landing_dir, REGISTRY_LAYOUT))
     clean, dimension = steps.store_provider_layers(warehouse, raw)
 
     layers = {
@@ -114,6 +172,7 @@ def load_providers(
     repeated = quality.duplicate_keys("provider", clean, "npi")
     orphans = quality.orphan_keys(_staged_claims(warehouse, claims), providers=dimension)
     _report_dimension(warehouse, job, layers, repeated, orphans)
+    update_outdated_analytics(warehouse)
     return dimension
 
 
@@ -126,9 +185,7 @@ def load_codes(
     Returns the stored dimension.
     """
     warehouse, job = Warehouse.open(spark, warehouse_dir), "load_codes"
-    lines = landing.read_landing(spark, landing_dir)
-    records = landing.parse_records(lines, landing.CODE_LIST_LAYOUT)
-    raw = warehouse.replace(tables.HCPCS_RAW, records)
+    raw = warehouse.replace(tables.HCPCS_RAW, _records(spark, landing_dir, CODE_LIST_LAYOUT))
     clean, dimension = steps.store_code_layers(warehouse, raw)
 
     layers = {tables.HCPCS_RAW: raw, tables.HCPCS_CLEAN: clean, tables.HCPCS_DIMENSION: dimension}
@@ -138,6 +195,36 @@ def load_codes(
     return dimension
 
 
+def update_codes(spark: SparkSession, landing_dir: str, warehouse_dir: str) -> DataFrame:
+    """Move a built warehouse to a new edition of the code list, whatever its effective dates.
+
+    The code tables, the texts in the fact and its monthly tables, and the log of what differed all
+    change in one revision. Returns the added, removed and changed codes with their spending.
+    """
+    warehouse, update_id = Warehouse.open(spark, warehouse_dir), new_run_id()
+    old, fact = warehouse.read(tables.HCPCS_DIMENSION), warehouse.read(tables.SPENDING_FACT)
+    spending = named(fact_rows="count(*)", total_paid="sum(total_paid)")
+    records, billed = together(
+        spark,
+        lambda: _records(spark, landing_dir, CODE_LIST_LAYOUT),
+        lambda: pin(fact.groupBy("hcpcs_code").agg(*spending)),
+    )
+    with warehouse.revision() as draft:
+        clean = draft.write(tables.HCPCS_CLEAN, clean_codes(draft.write(tables.HCPCS_RAW, records)))
+        new = draft.write(tables.HCPCS_DIMENSION, latest_codes(clean))
+        counts = new.selectExpr("count(*)", "count(DISTINCT hcpcs_code)").first()
+        steps.require_equal("rows of the code dimension", *counts)
+        changes = code_changes(old, new).join(billed, "hcpcs_code", "left").fillna(0, "fact_rows")
+        together(
+            spark,
+            lambda: draft.append(tables.CODE_CHANGES, update_id, changes),
+            lambda: renew_fact(warehouse, draft, Renewal.of_codes(fact, billed, new)),
+        )
+    warehouse.mark_current(tables.SPENDING_FACT, tables.HCPCS_DIMENSION)
+    update_outdated_analytics(warehouse)
+    return warehouse.read_partition(tables.CODE_CHANGES, update_id)
+
+
 def _report_dimension(
     warehouse: Warehouse, job: str, layers: dict, repeated: DataFrame, orphans: DataFrame
 ) -> None:

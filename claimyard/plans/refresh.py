@@ -10,12 +10,13 @@ from claimyard.concurrency import together
 from claimyard.functions.numbers import AMOUNT_TYPE
 from claimyard.functions.sql import literal, named
 from claimyard.operators import identifiers, integrity, quality, staging
-from claimyard.operators.fact import Enricher
+from claimyard.operators.fact import Enricher, pair_activity
+from claimyard.operators.roles import ROLES, role_column
 from claimyard.plans import steps
-from claimyard.plans.layers import fact_rows
-from claimyard.plans.steps import Load
+from claimyard.plans.layers import Layers, fact_rows
+from claimyard.plans.lineage import Load
 from claimyard.sources import tables
-from claimyard.sources.scratch import pin
+from claimyard.sources.scratch import pin, pin_as_table
 from claimyard.sources.tables import Table
 from claimyard.sources.warehouse import Warehouse
 
@@ -38,6 +39,15 @@ _SUMMARIZED = {
     tables.INVALID_NPI_TREND: None,
     tables.INVALID_NPI_ANOMALIES: None,
 }
+_ANALYTICS = (
+    tables.UNKNOWN_PROVIDERS,
+    tables.PROVIDER_MASTER,
+    tables.PROVIDER_ROLE_SUMMARY,
+    tables.PROVIDER_ROLE_PERCENTILES,
+    tables.LEGACY_SERVICING_DIMENSION,
+    tables.INVALID_NPI_TREND,
+    tables.INVALID_NPI_ANOMALIES,
+)
 
 
 def refresh_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str) -> DataFrame:
@@ -64,9 +74,10 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str)
 
     def fact_layer() -> DataFrame:
         claims, enricher = fact_rows(typed), Enricher(providers, codes)
-        fact = steps.store_enriched(
-            warehouse, tables.SPENDING_FACT, claims, enricher, clustered=True
-        )
+        with warehouse.file_by_file(tables.CLAIMS_TYPED):
+            fact = steps.store_enriched(
+                warehouse, tables.SPENDING_FACT, claims, enricher, clustered=True
+            )
         _store_analytics(warehouse, fact, providers)
         steps.store_monthly_tables(warehouse, fact)
         return fact
@@ -80,16 +91,33 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str)
 
 
 def refresh_analytics(spark: SparkSession, warehouse_dir: str) -> None:
-    """Replace the percentile and integrity tables; run it after the fact or providers changed."""
+    """Replace the provider master, percentile and integrity tables.
+
+    Once they are stored, every job that changes claims or providers ends by doing so. The job
+    fails unless the percentile table's totals are the payments that the fact has for each role.
+    """
     warehouse = Warehouse.open(spark, warehouse_dir)
-    fact = warehouse.read(tables.SPENDING_FACT)
-    providers = warehouse.read(tables.PROVIDER_DIMENSION)
-    unknown = identifiers.unknown_providers(fact, providers)
-    together(
+    data = Layers(spark, warehouse.root)
+    claims, providers = data.claims, data.providers
+    is_bare_fact = not data.stores_any(tables.CLAIMS_TYPED, tables.CLAIMS_RAW)
+    unknown = identifiers.unknown_providers(claims if is_bare_fact else data.typed, providers)
+    payments = [f"sum(nvl2({role_column(role, 'type')}, total_paid, 0))" for role in ROLES]
+    in_fact, _, _ = together(
         spark,
-        lambda: _store_analytics(warehouse, fact, providers),
+        lambda: data.fact.where("total_paid > 0").selectExpr(*payments).first(),
+        lambda: _store_analytics(warehouse, claims, providers),
         lambda: steps.store_provider_master(warehouse, providers, unknown),
     )
+    percentiles = warehouse.read(tables.PROVIDER_ROLE_PERCENTILES)
+    ranked = dict(percentiles.groupBy("provider_role").sum("total_paid_amount").collect())
+    for role, paid in zip(ROLES, in_fact):
+        steps.require_equal(f"{role} payments that are ranked", ranked.get(role, 0), paid or 0)
+
+
+def update_outdated_analytics(warehouse: Warehouse) -> None:
+    """:func:`refresh_analytics`, if the warehouse keeps such a table and it has fallen behind."""
+    if any(warehouse.keeps(table) and not warehouse.is_current(table) for table in _ANALYTICS):
+        refresh_analytics(warehouse.spark, warehouse.root)
 
 
 def refresh_monthly_tables(spark: SparkSession, warehouse_dir: str) -> None:
@@ -99,23 +127,30 @@ def refresh_monthly_tables(spark: SparkSession, warehouse_dir: str) -> None:
 
 
 def _store_typed(warehouse: Warehouse, raw: DataFrame) -> list[DataFrame]:
+    load = Load()
+    if warehouse.keeps(tables.CLAIMS_STAGE) and not warehouse.is_current(tables.CLAIMS_STAGE):
+        steps.store_stage(warehouse, raw, load)
     return together(
         warehouse.spark,
         lambda: warehouse.replace(tables.CLAIMS_TYPED, staging.type_claims(raw)),
-        lambda: steps.append_rejected(warehouse, raw, Load(), staging.LENIENT),
+        lambda: steps.append_rejected(warehouse, raw, load, staging.LENIENT),
     )
 
 
-def _store_analytics(warehouse: Warehouse, fact: DataFrame, providers: DataFrame) -> None:
+def _store_analytics(warehouse: Warehouse, claims: DataFrame, providers: DataFrame) -> None:
+    """Read the claims once, and derive every table from that summary."""
+    activity = pin_as_table(pair_activity(claims))
+
     def store_integrity() -> None:
-        monthly = pin(integrity.monthly_counts(integrity.RegistryCheck(providers)(fact)))
+        checked = integrity.RegistryCheck(providers)(activity)
+        monthly = pin(integrity.monthly_counts(checked, weight="claim_rows"))
         warehouse.replace(tables.INVALID_NPI_TREND, integrity.daily_trend(monthly))
         warehouse.replace(tables.INVALID_NPI_ANOMALIES, integrity.count_anomalies(monthly))
 
-    legacy = identifiers.legacy_dimension(fact)
+    legacy = identifiers.legacy_dimension(activity, volume="sum(claim_volume)")
     together(
         warehouse.spark,
-        lambda: steps.store_percentiles(warehouse, fact, providers),
+        lambda: steps.store_percentiles(warehouse, activity, providers),
         lambda: warehouse.replace(tables.LEGACY_SERVICING_DIMENSION, legacy),
         store_integrity,
     )

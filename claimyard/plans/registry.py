@@ -1,22 +1,25 @@
-"""Jobs that carry registry changes into the provider dimension and on into the fact."""
+"""Jobs that carry registry changes into the provider dimension and on into the fact.
 
-from __future__ import annotations
+Stored percentile and integrity tables follow each job. In a series of jobs, pass
+``analytics=False`` to all but the last.
+"""
 
-from datetime import date
-from functools import partial
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimyard.concurrency import for_each, together
-from claimyard.functions.dates import in_range
 from claimyard.operators import fact, providers
 from claimyard.plans import steps
+from claimyard.plans.months import renew_fact
+from claimyard.plans.refresh import update_outdated_analytics
 from claimyard.sources import tables
-from claimyard.sources.scratch import pin_and_measure
+from claimyard.sources.scratch import pin, pin_and_measure
 from claimyard.sources.warehouse import Warehouse
 
 
-def upsert_providers(spark: SparkSession, warehouse_dir: str, updates: DataFrame) -> DataFrame:
+def upsert_providers(
+    spark: SparkSession, warehouse_dir: str, updates: DataFrame, analytics: bool = True
+) -> DataFrame:
     """Merge raw registry rows into the stored provider dimension.
 
     The newest version of each provider wins, whenever it arrives, and nothing is deleted.
@@ -36,40 +39,26 @@ def upsert_providers(spark: SparkSession, warehouse_dir: str, updates: DataFrame
             rows, npis = merged.selectExpr("count(*)", "count(DISTINCT struct(npi))").first()
             steps.require_equal("rows of the provider dimension", rows, npis)
     steps.log.info("provider upsert: %s", changes)
+    if analytics:
+        update_outdated_analytics(warehouse)
     return winners
 
 
-def refresh_fact_providers(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def refresh_fact_providers(
+    spark: SparkSession, warehouse_dir: str, analytics: bool = True
+) -> DataFrame:
     """Bring the provider attributes in the stored fact up to date with the stored dimension.
 
     What is stale is found by comparing the two tables, so it does not matter how many upserts
-    or stops came before. Only the months between the first and last stale row are rewritten,
-    in the fact and in its stored monthly tables. Returns what was stale, per role and provider.
+    or stops came before. Only months with a stale row are rewritten, in the fact and in its
+    stored monthly tables. Returns what was stale, per role and provider.
     """
     warehouse = Warehouse.open(spark, warehouse_dir)
     stored = warehouse.read(tables.SPENDING_FACT)
-    stale, span = pin_and_measure(
-        fact.stale_attributes(stored, warehouse.read(tables.PROVIDER_DIMENSION)),
-        first="min(first_month)",
-        last="max(last_month)",
-        entries="count(*)",
-    )
-    steps.log.info("stale providers by role: %(entries)d, from %(first)s to %(last)s", span)
-    if span["first"] is not None:
-        _rewrite_stale_months(warehouse, stored, stale, span["first"], span["last"])
-    return stale.drop("first_month", "last_month")
-
-
-def _rewrite_stale_months(
-    warehouse: Warehouse, stored: DataFrame, stale: DataFrame, first: date, last: date
-) -> None:
-    table = tables.SPENDING_FACT
-    months = [month for month in warehouse.partitions(table) if str(first) <= month <= str(last)]
-    affected = stored.where(in_range("claim_month", first, last))
-    refreshed, in_place = fact.with_fresh_attributes(affected, stale)
+    stale = pin(fact.stale_attributes(stored, warehouse.read(tables.PROVIDER_DIMENSION)))
     with warehouse.revision() as draft:
-        fresh = draft.write(table, refreshed, months, clustered=in_place)
-        counts = together(warehouse.spark, fresh.count, affected.count)
-        steps.require_equal("rows of the refreshed months", *counts)
-        sums = steps.monthly_patches(warehouse, fresh)
-        for_each(warehouse.spark, partial(draft.write, partitions=months), sums)
+        renew_fact(warehouse, draft, fact.Renewal.of_providers(stored, stale))
+    warehouse.mark_current(tables.SPENDING_FACT, tables.PROVIDER_DIMENSION)
+    if analytics:
+        update_outdated_analytics(warehouse)
+    return stale

@@ -1,22 +1,27 @@
-"""Jobs that put stored claims right: after an incident, a restatement or a review."""
+"""Jobs that put stored claims right: after an incident, a restatement or a review.
+
+Stored monthly, percentile and integrity tables follow every change to the fact.
+"""
 
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimyard.concurrency import for_each, together
 from claimyard.functions.amounts import IMPLAUSIBLE_PAID, IMPOSSIBLE_PAID, INCIDENT_YEAR
-from claimyard.functions.dates import in_range
-from claimyard.functions.sql import literal, named
-from claimyard.operators import incident, quarantine, staging
+from claimyard.functions.dates import in_range, is_month
+from claimyard.operators import incident, quality, quarantine, staging
 from claimyard.operators.fact import Enricher
 from claimyard.plans import steps
-from claimyard.plans.layers import fact_rows
-from claimyard.plans.steps import Load
+from claimyard.plans.lineage import AMENDED, REVIEWED, STREAMED, Load, open_loads, staged_additions
+from claimyard.plans.months import MonthChange, rows_per_month
+from claimyard.plans.refresh import update_outdated_analytics
 from claimyard.sources import tables
+from claimyard.sources.scratch import pin_as_table
 from claimyard.sources.tables import Table
 from claimyard.sources.warehouse import Warehouse, new_run_id
 
@@ -41,9 +46,10 @@ def repair_incident(
     with warehouse.revision() as draft:
 
         def purge(table: Table, cap: int) -> DataFrame:
-            affected = _partitions_of_year(warehouse, table, year)
+            affected = _partitions_of_year(warehouse, table, year, cap)
             rows = warehouse.read(table).where(F.col(table.partition).isin(affected))
-            return draft.write(table, incident.purge(rows, year, cap), affected, clustered=True)
+            with warehouse.file_by_file(table):
+                return draft.write(table, incident.purge(rows, year, cap), affected, clustered=True)
 
         def sum_again(table: Table, sums: DataFrame) -> DataFrame:
             return draft.write(table, sums, _partitions_of_year(warehouse, table, year))
@@ -57,98 +63,111 @@ def repair_incident(
         over_cap = {row["table_name"]: row["over_cap"] for row in remaining}
         for table in caps:
             steps.require_equal(f"outliers left in {table.name}", over_cap[table.name], 0)
+    update_outdated_analytics(warehouse)
     return remaining
 
 
-def _partitions_of_year(warehouse: Warehouse, table: Table, year: int) -> list[str]:
+def _partitions_of_year(warehouse: Warehouse, table: Table, year: int, cap: int = 0) -> list[str]:
+    """All months of the year, or in a table of loads those with an amount above ``cap`` in it."""
     if table.partition == "claim_month":
         return [month for month in warehouse.partitions(table) if month.startswith(f"{year:04d}-")]
-    loads = incident.of_year(warehouse.read(table), year).select(table.partition).distinct()
-    return [load for (load,) in loads.collect()]
+    outliers = incident.of_year(warehouse.read(table), year).where(f"total_paid > {cap}")
+    return [load for (load,) in outliers.select(table.partition).distinct().collect()]
 
 
 def reload_months(
-    spark: SparkSession, warehouse_dir: str, restated: DataFrame, enricher: Enricher | None = None
+    spark: SparkSession,
+    warehouse_dir: str,
+    restated: DataFrame,
+    enricher: Enricher | None = None,
+    analytics: bool = True,
 ) -> list[str]:
-    """Let every month that occurs in the raw ``restated`` claims replace that month of the fact.
+    """Let every month that occurs in the raw ``restated`` claims replace the stored one.
 
-    Rows without a valid month are quarantined. Stored monthly tables follow the fact. The
-    ``enricher`` defaults to the warehouse's own dimensions. Returns the reloaded months.
+    The typed claims, the fact and stored monthly tables change together, and rejected rows are
+    quarantined. The ``enricher`` defaults to the warehouse's own dimensions. Without ``analytics``,
+    stored percentile and integrity tables are left to a later job. Returns the reloaded months.
     """
     warehouse = Warehouse.open(spark, warehouse_dir)
-    typed = staging.type_claims(restated)
-    months, _ = together(
+    change, months = together(
         spark,
-        lambda: _replace_months(warehouse, typed, enricher),
-        lambda: steps.append_rejected(warehouse, restated, Load(), staging.LENIENT),
+        lambda: MonthChange(warehouse, enricher),
+        lambda: sorted(rows_per_month(staging.type_claims(restated))),
     )
+    load = Load.restated(months)
+    rejected = staging.rejected_claims(restated, change.rule.acceptance)
+    with warehouse.revision() as draft:
+
+        def replace(table: Table, rule: str) -> None:
+            change.replace(draft, table, staging.type_claims(restated, rule), months)
+
+        draft.append(tables.QUARANTINE, load.id, quarantine.record_entries(rejected, load.started))
+        for_each(spark, replace, change.acceptance)
+    steps.log.info("replaced months: %s", months)
+    if analytics:
+        update_outdated_analytics(warehouse)
     return months
 
 
 def rebuild_months(
     spark: SparkSession,
     warehouse_dir: str,
-    first: date,
-    last: date,
+    first: date = date.min,
+    last: date = date.max,
     enricher: Enricher | None = None,
 ) -> list[str]:
-    """Build a range of months of the fact again from the stage table.
+    """Add the stage's streamed and reprocessed rows to the typed claims and the fact, once each.
 
-    This carries reprocessed or streamed rows on into the fact and its stored monthly tables.
-    Months for which the stage has no row are left alone. Returns the rebuilt months.
+    A month keeps its rows and gains the new ones; the draft is checked for that, and other months
+    are not touched. What has been carried over is recorded in the same revision, so a second run
+    changes nothing. Returns the months, from ``first`` to ``last``, that the fact gained rows in.
     """
-    warehouse = Warehouse.open(spark, warehouse_dir)
-    stage = warehouse.read(tables.CLAIMS_STAGE).selectExpr(*tables.CLAIM_COLUMNS)
-    return _replace_months(warehouse, stage.where(in_range("claim_month", first, last)), enricher)
-
-
-def _replace_months(warehouse: Warehouse, typed: DataFrame, enricher: Enricher | None) -> list[str]:
-    """The new rows do not come from the tables they replace, so a stop needs only another run."""
-    warehouse.require(tables.SPENDING_FACT)
-    enricher = enricher or Enricher(
-        warehouse.read(tables.PROVIDER_DIMENSION), warehouse.read(tables.HCPCS_DIMENSION)
-    )
-    claims = fact_rows(typed)
-    delivered, filled = together(warehouse.spark, lambda: _months(typed), lambda: _months(claims))
-
-    def replace(table: Table, rows: DataFrame) -> None:
-        enriched = steps.enriched_for(table, rows, enricher)
-        warehouse.replace_partitions(table, enriched, delivered - filled, clustered=True)
-
-    targets = {tables.SPENDING_FACT: claims} | steps.monthly_patches(warehouse, claims)
-    for_each(warehouse.spark, replace, targets)
-    steps.log.info("replaced months: %s", sorted(delivered))
-    return sorted(delivered)
-
-
-def _months(claims: DataFrame) -> set[str]:
-    months = claims.select("claim_month").distinct().selectExpr("string(claim_month)")
-    return {month for (month,) in months.collect()}
+    warehouse, run_id = Warehouse.open(spark, warehouse_dir), new_run_id()
+    change, additions = MonthChange(warehouse, enricher), staged_additions(warehouse)
+    stage = warehouse.read_if_kept(tables.CLAIMS_STAGE).where(in_range("claim_month", first, last))
+    carried, key = warehouse.read_if_kept(tables.CARRIED_LOADS), list(tables.CARRIED_LOADS.columns)
+
+    def pending(table: Table, rule: str) -> DataFrame:
+        loads = [load for load in additions if rule == staging.STRICT or not load.endswith(AMENDED)]
+        build = F.lit(warehouse.notes(table).get("build", table.name))
+        rows = stage.where(stage.load_id.isin(loads)).withColumn("build", build)
+        return pin_as_table(rows.join(carried, key, "left_anti"))
+
+    new_rows = for_each(spark, pending, change.acceptance)
+    with warehouse.revision() as draft:
+        months = for_each(spark, partial(change.add, draft), new_rows)
+        if any(months.values()):
+            entries = quality.stacked(list(new_rows.values())).select(*key).distinct()
+            draft.append(tables.CARRIED_LOADS, run_id, entries)
+    steps.log.info("months with new rows: %s", months[tables.SPENDING_FACT])
+    update_outdated_analytics(warehouse)
+    return months[tables.SPENDING_FACT]
 
 
 def reprocess_quarantine(spark: SparkSession, warehouse_dir: str, reviews: DataFrame) -> DataFrame:
     """Correct quarantined claims as the ``reviews`` say, and move those that pass to the stage.
 
-    The rows leave the quarantine in the same revision that adds them to the stage, so a second
-    run adds nothing. Entries of earlier loads, whose stage has since been replaced, are left
-    alone. Returns every entry's outcome, which is also stored for audit.
+    The entries of all :func:`open_loads` are reviewed, whichever job logged them. The rows leave
+    the quarantine in the same revision that adds them to the stage, so a second run adds nothing.
+    Returns every entry's outcome, which is also stored for audit.
     """
     warehouse, reload_id = Warehouse.open(spark, warehouse_dir), new_run_id()
-    warehouse.require(tables.CLAIMS_STAGE)
-    staged_loads = set(warehouse.partitions(tables.CLAIMS_STAGE))
-    loads = [load for load in warehouse.partitions(tables.QUARANTINE) if load in staged_loads]
-    held = warehouse.read(tables.QUARANTINE)
+    held, loads = warehouse.read(tables.QUARANTINE), open_loads(warehouse)
+    if warehouse.keeps(tables.CLAIMS_STAGE):
+        warehouse.require(tables.CLAIMS_STAGE)
     decided = quarantine.apply_reviews(held.where(held.load_id.isin(loads)), reviews)
+    had_month = is_month("get_json_object(raw_row_content, '$.claim_from_month')")
+    mark = f"if({had_month} AND NOT startswith(load_id, '{STREAMED}'), '{AMENDED}', '')"
+    new_load = F.expr(f"concat(load_id, '{REVIEWED}{reload_id}', {mark})")
 
     with warehouse.revision() as draft:
-        labelled = decided.select("*", *named(reload_id=literal(reload_id)))
-        outcomes = draft.write(tables.REVIEW_OUTCOMES, labelled, [reload_id])
+        outcomes = draft.append(tables.REVIEW_OUTCOMES, reload_id, decided)
         is_reloaded = f"outcome = '{quarantine.RELOADED}'"
-        staged = staging.stage_claims(outcomes.where(is_reloaded))
-        additions = staged.select("*", *named(load_id=literal(reload_id)))
+        corrected = outcomes.where(is_reloaded).withColumn("load_id", new_load)
+        additions = staging.type_claims(corrected, staging.STRICT, ["source_file_name", "load_id"])
         together(
             spark,
-            lambda: draft.write(tables.CLAIMS_STAGE, additions, [reload_id]),
+            lambda: draft.write(tables.CLAIMS_STAGE, additions, partitions=[]),
             lambda: draft.write(tables.QUARANTINE, outcomes.where(f"NOT {is_reloaded}"), loads),
         )
     return warehouse.read_partition(tables.REVIEW_OUTCOMES, reload_id)

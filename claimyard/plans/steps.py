@@ -4,16 +4,27 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from claimyard.concurrency import for_each, together
-from claimyard.operators import calendar, codes, identifiers, peers, providers, quality, quarantine
+from claimyard.operators import (
+    calendar,
+    codes,
+    identifiers,
+    incident,
+    peers,
+    providers,
+    quality,
+    quarantine,
+    resubmissions,
+)
 from claimyard.operators.fact import MONTHLY_SUMMARIES, Enricher
-from claimyard.operators.staging import STRICT, rejected_claims, stage_claims
+from claimyard.operators.staging import STRICT, rejected_claims, stage_claims, type_claims
+from claimyard.plans.lineage import LINES, Load, quarantine_loads
 from claimyard.sources import tables
+from claimyard.sources.scratch import pin_as_table
 from claimyard.sources.tables import Table
 from claimyard.sources.warehouse import Warehouse, cluster, new_run_id
 
@@ -30,14 +41,6 @@ def require_equal(what: str, found: int, expected: int) -> None:
         raise CheckFailed(f"{what}: found {found:,}, expected {expected:,}")
 
 
-@dataclass(frozen=True)
-class Load:
-    """One run that brings in claims. Its ``id`` names its stage and quarantine partitions."""
-
-    id: str = field(default_factory=new_run_id)
-    started: datetime = field(default_factory=lambda: datetime.now(timezone.utc))
-
-
 def report_rows(what: str, stored: DataFrame) -> int:
     """Log and return the row count of a stored table."""
     rows = stored.count()
@@ -67,6 +70,19 @@ def append_rejected(
     return warehouse.put_partition(tables.QUARANTINE, load.id, entries)
 
 
+def append_malformed(warehouse: Warehouse, malformed: DataFrame, load: Load) -> DataFrame:
+    """Append lines that are no records to the quarantine, and return these entries."""
+    entries = quarantine.line_entries(malformed, load.started)
+    return warehouse.put_partition(tables.QUARANTINE, load.id + LINES, entries)
+
+
+def quarantine_history(warehouse: Warehouse) -> DataFrame:
+    """The stored quarantine's entries, counted per load, file and error category."""
+    load_id = F.regexp_replace("load_id", f"{LINES}$", "")
+    entries = warehouse.read(tables.QUARANTINE).withColumn("load_id", load_id)
+    return quarantine.quarantine_history(entries, quarantine_loads(warehouse))
+
+
 def stage_or_quarantine(warehouse: Warehouse, raw: DataFrame, load: Load) -> list[DataFrame]:
     """Send every raw claim to the stage or to the quarantine; return this load's part of both."""
     return together(
@@ -140,12 +156,21 @@ def enriched_for(
 ) -> DataFrame:
     """``claims`` enriched and clustered for ``table``, with as little shuffling as possible.
 
-    Where the joins move no rows, the claims are shuffled first, while they are still narrow,
-    and not at all if they are ``clustered`` already.
+    Dimensions that can be broadcast are attached after the shuffle, so that their texts never
+    travel with the rows. If all can, claims that are ``clustered`` already are not moved at all.
     """
-    if enricher.moves_no_rows:
-        return enricher(claims if clustered else cluster(table, claims))
-    return cluster(table, enricher(claims))
+    if not enricher.providers.fits and not clustered:
+        # Trimming the dimension, sampling for the layout and the join all read the claims.
+        claims = pin_as_table(claims)
+    joins = enricher.joins(claims)
+    for dimension, links in joins:
+        if not dimension.fits:
+            claims, clustered = dimension.attach_each(claims, links), False
+    claims = claims if clustered else cluster(table, claims)
+    for dimension, links in joins:
+        if dimension.fits:
+            claims = dimension.attach_each(claims, links)
+    return claims
 
 
 def store_enriched(
@@ -154,10 +179,25 @@ def store_enriched(
     claims: DataFrame,
     enricher: Enricher,
     clustered: bool = False,
+    **notes,
 ) -> DataFrame:
     """Replace the fact or a monthly table with enriched ``claims``."""
     rows = enriched_for(table, claims, enricher, clustered)
-    return warehouse.replace(table, rows, clustered=True)
+    return warehouse.replace(table, rows, clustered=True, **notes)
+
+
+def store_latest_versions(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
+    """Store each purged claim's latest delivery, and the superseded rows; return the first."""
+    deliveries = incident.purge(type_claims(raw, keep=["source_file_name", "received_at"]))
+    latest, superseded = resubmissions.split_versions(deliveries)
+    kept, set_aside, delivered = together(
+        warehouse.spark,
+        lambda: warehouse.replace(tables.CLAIMS_LATEST, latest),
+        lambda: warehouse.replace(tables.CLAIMS_SUPERSEDED, superseded).count(),
+        deliveries.count,
+    )
+    require_equal("kept and superseded rows", kept.count() + set_aside, delivered)
+    return kept
 
 
 def store_monthly_tables(warehouse: Warehouse, fact: DataFrame, only_kept: bool = True) -> None:

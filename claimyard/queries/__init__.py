@@ -1,8 +1,8 @@
 """Ready-made queries, each a function of ``(spark, data_dir)`` that returns a DataFrame.
 
 ``data_dir`` is a folder of raw tables or a built warehouse. It is only ever read: a query that
-stores tables does so in a warehouse under ``spark.checkpoint.dir``. To store them in a
-warehouse of your own, or to change a parameter, call the job or operator that the query calls.
+stores tables does so in its optional ``output_dir``, or else under ``spark.checkpoint.dir``, where
+they are as short-lived as any intermediate result. The dashboard's reports take a ``selection``.
 
 Beside each query lies a ``.sql`` file that states its result in plain SQL; see
 :mod:`claimyard.queries.definitions`.

@@ -56,10 +56,16 @@ def definition(name: str, **replacements: str) -> str:
     return "WITH " + ",\n".join(parts.values()) + f"\nSELECT * FROM {name}"
 
 
-# Definitions that repeat another one over different registry rows.
+# Definitions that repeat another one over different raw rows.
+_UPDATED_REGISTRY = "FROM npi_raw UNION ALL BY NAME FROM npi_updates"
 _DEFINITIONS |= {
-    "updated_providers": definition(
-        "located_providers", npi_raw="FROM npi_raw UNION ALL BY NAME FROM npi_updates"
+    "updated_providers": definition("located_providers", npi_raw=_UPDATED_REGISTRY),
+    "refreshed_percentiles": definition(
+        "provider_role_percentiles",
+        claims_raw=_DEFINITIONS["restated_raw_claims"],
+        npi_raw=_UPDATED_REGISTRY,
     ),
+    "restated_entries": definition("quarantine_entries", claims_raw="FROM claims_restated"),
+    "landed_entries": definition("quarantine_entries", claims_raw="FROM claim_csv_records"),
     "counted_updates": definition("counted_providers", npi_raw="FROM npi_updates"),
 }

@@ -18,13 +18,14 @@ def hcpcs_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return Layers(spark, data_dir).clean_codes
 
 
-def hcpcs_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def hcpcs_dimension(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the latest version of each procedure code.
 
     Codes are compared without case and outer spaces. Terminated codes stay, since older claims
     still refer to them.
     """
-    return new_warehouse(spark).replace(tables.HCPCS_DIMENSION, Layers(spark, data_dir).codes)
+    warehouse = new_warehouse(spark, output_dir)
+    return warehouse.replace(tables.HCPCS_DIMENSION, Layers(spark, data_dir).codes)
 
 
 def code_families(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,39 +61,42 @@ def primary_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
     return providers.primary_taxonomy(Layers(spark, data_dir).raw_registry)
 
 
-def provider_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_clean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the 22 cleaned columns of every registry row that identifies somebody.
 
     All versions of a provider stay. Rows without a name or an entity type, which is how deactivated
     numbers are delivered, are dropped.
     """
     clean = Layers(spark, data_dir).clean_providers
-    stored = new_warehouse(spark).replace(tables.PROVIDER_CLEAN, clean)
+    stored = new_warehouse(spark, output_dir).replace(tables.PROVIDER_CLEAN, clean)
     steps.report_rows(tables.PROVIDER_CLEAN.name, stored)
     return stored
 
 
-def provider_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_dimension(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the latest cleaned version of each provider.
 
     A claim identifier counts as registered if it is an ``npi`` of this table. Rows without a number
     form one entry that matches no claim.
     """
     clean = Layers(spark, data_dir).clean_providers
-    stored = steps.store_provider_dimension(new_warehouse(spark), clean)
+    stored = steps.store_provider_dimension(new_warehouse(spark, output_dir), clean)
     counts = stored.selectExpr("count(*) AS total_rows", "count(DISTINCT npi) AS distinct_npis")
     steps.report_figures(tables.PROVIDER_DIMENSION.name, counts)
     return stored.drop(*tables.STATE_COLUMNS)
 
 
-def provider_states(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_states(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the provider dimension, and return each provider's state texts and postal codes.
 
     Only a text that is wholly a postal code or a state name is mapped. The practice address decides
     the provider's state, and the mailing address stands in for it.
     """
     clean = Layers(spark, data_dir).clean_providers
-    return steps.store_provider_dimension(new_warehouse(spark), clean).select(*_STATE_VIEW)
+    warehouse = new_warehouse(spark, output_dir)
+    return steps.store_provider_dimension(warehouse, clean).select(*_STATE_VIEW)
 
 
 def provider_states_extracted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +121,7 @@ def unknown_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     return identifiers.unknown_providers(data.typed, data.registered)
 
 
-def provider_master(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_master(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the registered providers together with every claim identifier the registry lacks.
 
     The added rows are flagged INVALID_NPI and have no other attribute. A reporting tool can then
@@ -125,23 +129,25 @@ def provider_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Layers(spark, data_dir)
     unknown = identifiers.unknown_providers(data.typed, data.registered)
-    return steps.store_provider_master(new_warehouse(spark), data.providers, unknown)
+    return steps.store_provider_master(new_warehouse(spark, output_dir), data.providers, unknown)
 
 
-def legacy_servicing_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def legacy_servicing_dimension(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the servicing identifiers that are not ten-digit NPIs, classified and counted.
 
     States assign such identifiers to agencies and other providers that have no NPI.
     ``claim_volume`` counts rows that state their claim lines; it does not add them up.
     """
     legacy = identifiers.legacy_dimension(Layers(spark, data_dir).claims)
-    return new_warehouse(spark).replace(tables.LEGACY_SERVICING_DIMENSION, legacy)
+    return new_warehouse(spark, output_dir).replace(tables.LEGACY_SERVICING_DIMENSION, legacy)
 
 
-def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def date_dimension(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the calendar and the service categories; return each day with its linked claims.
 
     Claims are monthly and link to the first day of their month, so other days show 0.
     """
-    days = steps.store_calendar(new_warehouse(spark))
+    days = steps.store_calendar(new_warehouse(spark, output_dir))
     return calendar.with_claim_rows(days, Layers(spark, data_dir).raw_claims)

@@ -13,7 +13,7 @@ from claimyard.queries.workspace import new_warehouse
 from claimyard.sources import tables
 
 
-def spending_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def spending_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the fact: purged claims with category, both providers and code descriptions.
 
     There is one row per typed claim, except the incident year's implausible amounts. A provider or
@@ -21,13 +21,16 @@ def spending_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Layers(spark, data_dir)
     enricher = Enricher(data.providers, data.codes)
-    stored = steps.store_enriched(new_warehouse(spark), tables.SPENDING_FACT, data.claims, enricher)
+    warehouse = new_warehouse(spark, output_dir)
+    stored = steps.store_enriched(warehouse, tables.SPENDING_FACT, data.claims, enricher)
     counts = steps.report_figures(tables.SPENDING_FACT.name, spending.category_distribution(stored))
     steps.log.info("%s: %d rows", tables.SPENDING_FACT.name, sum(c["fact_rows"] for c in counts))
     return stored
 
 
-def provider_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_monthly(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the fact's sums per month, provider pair and service category.
 
     Reports that need no procedure code can read this smaller table. A null identifier forms a group
@@ -36,10 +39,11 @@ def provider_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Layers(spark, data_dir)
     enricher = Enricher(data.providers, attributes=["state"])
     sums = fact.provider_monthly(data.claims)
-    return steps.store_enriched(new_warehouse(spark), tables.PROVIDER_MONTHLY, sums, enricher)
+    warehouse = new_warehouse(spark, output_dir)
+    return steps.store_enriched(warehouse, tables.PROVIDER_MONTHLY, sums, enricher)
 
 
-def hcpcs_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def hcpcs_monthly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the fact's sums per month, provider pair and procedure code.
 
     Rows without a code are left out. The code's descriptions come along.
@@ -47,7 +51,8 @@ def hcpcs_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Layers(spark, data_dir)
     enricher = Enricher(data.providers, data.codes, attributes=["state"])
     sums = fact.hcpcs_monthly(data.claims)
-    return steps.store_enriched(new_warehouse(spark), tables.HCPCS_MONTHLY, sums, enricher)
+    warehouse = new_warehouse(spark, output_dir)
+    return steps.store_enriched(warehouse, tables.HCPCS_MONTHLY, sums, enricher)
 
 
 def star_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,4 +65,4 @@ def star_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def role_view(spark: SparkSession, data_dir: str, role: str = SERVICING) -> DataFrame:
     """The fact seen from one role, with that role's provider as ``npi``."""
-    return fact.slice_fact(Layers(spark, data_dir).fact, fact.Selection(role))
+    return Layers(spark, data_dir).role_view(fact.Selection(role))

@@ -8,6 +8,7 @@ from claimyard.functions.amounts import IMPLAUSIBLE_PAID, IMPOSSIBLE_PAID, INCID
 from claimyard.operators import fact, incident
 from claimyard.operators.codes import with_service_category
 from claimyard.plans.layers import Layers
+from claimyard.sources import tables
 
 
 def incident_diagnosis(spark: SparkSession, data_dir: str, year: int = INCIDENT_YEAR) -> DataFrame:
@@ -66,12 +67,26 @@ def trillion_monthly_sums(
 
 
 def repair_verification(spark: SparkSession, data_dir: str, year: int = INCIDENT_YEAR) -> DataFrame:
-    """The year's corrupt amounts that are still in the typed claims, the fact and its sums."""
-    data = Layers(spark, data_dir)
-    claims = data.claims_of_year(year)
+    """What five checks still find in the year's typed claims, fact and monthly tables.
+
+    A table that is ``stored`` is checked exactly as it lies in the warehouse. For any other, the
+    row tells what building it now would give. A monthly sum may rightly exceed a row's cap, and
+    legacy identifiers count as misshapen.
+    """
+    data, caps = Layers(spark, data_dir), {tables.CLAIMS_TYPED: IMPOSSIBLE_PAID}
+    derivations = {
+        tables.CLAIMS_TYPED: lambda: data.typed_of_year(year),
+        tables.SPENDING_FACT: lambda: data.claims_of_year(year),
+        tables.PROVIDER_MONTHLY: lambda: fact.provider_monthly(data.claims_of_year(year)),
+        tables.HCPCS_MONTHLY: lambda: fact.hcpcs_monthly(data.claims_of_year(year)),
+    }
+    stored = [table.name for table in derivations if data.stores_any(table)]
     checked = {
-        "claims_typed": (data.typed_of_year(year), IMPOSSIBLE_PAID),
-        "spending_fact": (claims, IMPLAUSIBLE_PAID),
-        "hcpcs_monthly": (fact.hcpcs_monthly(claims), IMPLAUSIBLE_PAID),
+        table.name: (
+            data.as_stored(table) if table.name in stored else derive(),
+            caps.get(table, IMPLAUSIBLE_PAID),
+        )
+        for table, derive in derivations.items()
     }
-    return incident.remaining_outliers(checked, year)
+    findings = incident.remaining_outliers(checked, year)
+    return findings.withColumn("stored", findings.table_name.isin(stored))

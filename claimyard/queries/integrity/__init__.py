@@ -4,30 +4,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimyard.operators import identifiers, integrity, profiles
+from claimyard.operators import identifiers, integrity, lapses, profiles
 from claimyard.plans.layers import Layers
 from claimyard.queries.workspace import new_warehouse
 from claimyard.sources import tables
 
 
-def invalid_npi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def invalid_npi_trend(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the counts of invalid billing and servicing identifiers along the daily calendar.
 
     Every day from the first to the last claim month has a row, so that a chart needs no gap
     filling. Legacy servicing identifiers are excused.
     """
     trend = integrity.daily_trend(Layers(spark, data_dir).monthly_integrity)
-    return new_warehouse(spark).replace(tables.INVALID_NPI_TREND, trend)
+    return new_warehouse(spark, output_dir).replace(tables.INVALID_NPI_TREND, trend)
 
 
-def invalid_npi_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def invalid_npi_anomalies(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store each month's unregistered servicing identifiers, marking spikes and drops.
 
     A month is marked if it lies more than three standard deviations from the mean. Legacy
     identifiers count here, and months without any such row are left out.
     """
     anomalies = integrity.count_anomalies(Layers(spark, data_dir).monthly_integrity)
-    return new_warehouse(spark).replace(tables.INVALID_NPI_ANOMALIES, anomalies)
+    return new_warehouse(spark, output_dir).replace(tables.INVALID_NPI_ANOMALIES, anomalies)
 
 
 def invalid_rate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,3 +128,19 @@ def top_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Layers(spark, data_dir)
     return profiles.top_offenders(data.claims, data.providers)
+
+
+def deactivated_provider_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The claims billed or serviced under a number that was deactivated for their whole month.
+
+    A claim is listed once for each role in which that is so, with the dates of the lapse.
+    """
+    data = Layers(spark, data_dir)
+    statuses = data.source(tables.NPI_RAW.only(*lapses.STATUS_COLUMNS))
+    return lapses.deactivated_provider_claims(data.claims, statuses)
+
+
+def terminated_code_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The claims for a procedure code in months after its termination, and how long after."""
+    data = Layers(spark, data_dir)
+    return lapses.terminated_code_claims(data.claims, data.codes)

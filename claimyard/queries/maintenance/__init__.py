@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimyard.concurrency import together
-from claimyard.operators import incident, providers, staging, trends
+from claimyard.operators import incident, peers, providers
 from claimyard.operators.codes import with_service_category
 from claimyard.operators.fact import MONTHLY_SUMMARIES, Enricher
 from claimyard.plans import refresh, registry, repair, steps
-from claimyard.plans.layers import Layers, fact_rows
+from claimyard.plans.layers import Layers
+from claimyard.plans.lineage import FactRule, Load
 from claimyard.queries.workspace import new_warehouse
 from claimyard.schemas import CLAIM_FIELDS
 from claimyard.sources import tables
@@ -32,21 +33,23 @@ def _footprint(warehouse: Warehouse, **stored: Table) -> DataFrame:
     return incident.monthly_footprint({name: warehouse.read(t) for name, t in stored.items()})
 
 
-def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_full_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Build the whole warehouse, and return the rows and paid amount of each table.
 
     The typed and the quarantined rows of the run must add up to the raw claims, or it fails.
     """
-    return refresh.refresh_warehouse(spark, data_dir, new_warehouse(spark).root)
+    return refresh.refresh_warehouse(spark, data_dir, new_warehouse(spark, output_dir).root)
 
 
-def incident_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def incident_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the claims as delivered, repair the incident year, and compare every month.
 
     The result has a row per table and month, with rows and amounts before and after. Months of
     other years must show no change.
     """
-    data, warehouse = Layers(spark, data_dir), new_warehouse(spark)
+    data, warehouse = Layers(spark, data_dir), new_warehouse(spark, output_dir)
     typed, enricher = together(
         spark,
         lambda: warehouse.replace(tables.CLAIMS_TYPED, data.typed),
@@ -63,13 +66,15 @@ def incident_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return incident.compare_footprints(before, _footprint(warehouse, **_REPAIRED))
 
 
-def claims_period_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+def claims_period_reload(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the fact, replace the restated months, and compare every month.
 
     A restated month replaces the stored one entirely. Restated rows without a valid month are
     quarantined and replace nothing.
     """
-    data, warehouse = Layers(spark, data_dir), new_warehouse(spark)
+    data, warehouse = Layers(spark, data_dir), new_warehouse(spark, output_dir)
     enricher = Enricher(data.providers, data.codes)
     fact = steps.store_enriched(warehouse, tables.SPENDING_FACT, data.claims, enricher)
     before = pin(incident.monthly_footprint({"fact": fact}))
@@ -86,45 +91,50 @@ def claims_period_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quarantine_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_reprocess(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stage the claims, apply the reviews to the quarantine, and return each row's outcome.
 
     Only the latest review of a value counts. RELOADED rows are shown corrected, and ESCALATED and
     RETAINED rows as they were delivered.
     """
-    data, warehouse = Layers(spark, data_dir), new_warehouse(spark)
-    steps.stage_or_quarantine(warehouse, data.raw_claims, steps.Load())
+    data, warehouse = Layers(spark, data_dir), new_warehouse(spark, output_dir)
+    steps.stage_or_quarantine(warehouse, data.raw_claims, Load())
     reviews = data.source(tables.QUARANTINE_REVIEWS)
     outcomes = repair.reprocess_quarantine(spark, warehouse.root, reviews)
     return outcomes.select(*CLAIM_FIELDS, "source_file_name", "outcome")
 
 
-def fact_rebuild_after_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_rebuild_after_reprocess(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the fact of the staged claims, carry corrected rows into it, and compare each month."""
-    data, warehouse = Layers(spark, data_dir), new_warehouse(spark)
+    data, warehouse = Layers(spark, data_dir), new_warehouse(spark, output_dir)
     (stage, _), enricher = together(
         spark,
-        lambda: steps.stage_or_quarantine(warehouse, data.raw_claims, steps.Load()),
+        lambda: steps.stage_or_quarantine(warehouse, data.raw_claims, Load()),
         lambda: Enricher(data.providers, data.codes),
     )
-    fact = steps.store_enriched(warehouse, tables.SPENDING_FACT, fact_rows(stage), enricher)
+    rule = FactRule(tables.CLAIMS_STAGE.name)
+    claims = rule.fact_rows(stage)
+    fact = steps.store_enriched(warehouse, tables.SPENDING_FACT, claims, enricher, **rule.notes)
     before = pin(incident.monthly_footprint({"fact": fact}))
-    reviews = data.source(tables.QUARANTINE_REVIEWS)
-    outcomes = repair.reprocess_quarantine(spark, warehouse.root, reviews)
-    first, last = trends.month_span(staging.stage_claims(outcomes))
-    if first is not None:
-        repair.rebuild_months(spark, warehouse.root, first, last, enricher)
+    repair.reprocess_quarantine(spark, warehouse.root, data.source(tables.QUARANTINE_REVIEWS))
+    repair.rebuild_months(spark, warehouse.root, enricher=enricher)
     after = _footprint(warehouse, fact=tables.SPENDING_FACT)
     return incident.compare_footprints(before, after).drop("table_name", "max_paid_after")
 
 
-def provider_weekly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_weekly_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the provider dimension, merge the weekly files in, and mark what changed.
 
     The result is the whole dimension, and equals one built from the registry and all updates
     together: a stale version loses however late it arrives.
     """
-    data, warehouse = Layers(spark, data_dir), new_warehouse(spark)
+    data, warehouse = Layers(spark, data_dir), new_warehouse(spark, output_dir)
     warehouse.replace(tables.PROVIDER_DIMENSION, data.providers)
     changes = registry.upsert_providers(spark, warehouse.root, data.source(tables.NPI_UPDATES))
     dimension = warehouse.read(tables.PROVIDER_DIMENSION)
@@ -132,13 +142,15 @@ def provider_weekly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.fillna("UNCHANGED", "change_type")
 
 
-def fact_refresh_after_provider_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_refresh_after_provider_change(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the fact, merge the weekly files, refresh the fact, and list what was stale.
 
     The result has a row per role and provider whose state, type or name changed, including
     identifiers that only now find a match.
     """
-    data, warehouse = Layers(spark, data_dir), new_warehouse(spark)
+    data, warehouse = Layers(spark, data_dir), new_warehouse(spark, output_dir)
     enricher = Enricher(warehouse.replace(tables.PROVIDER_DIMENSION, data.providers), data.codes)
     # The enricher holds its own copy of the old providers, so the dimension may change meanwhile.
     together(
@@ -147,3 +159,34 @@ def fact_refresh_after_provider_change(spark: SparkSession, data_dir: str) -> Da
         lambda: registry.upsert_providers(spark, warehouse.root, data.source(tables.NPI_UPDATES)),
     )
     return registry.refresh_fact_providers(spark, warehouse.root)
+
+
+def analytics_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Build the warehouse, apply restated claims and registry updates, and show how tiers moved.
+
+    The result has a row per role and provider that was ranked before or is afterwards. It has
+    ENTERED or LEFT the ranking, moved UP or DOWN in risk, or stayed in the SAME tier.
+    """
+    data, warehouse = Layers(spark, data_dir), new_warehouse(spark, output_dir)
+    restated, updates = data.source(tables.CLAIMS_RESTATED), data.source(tables.NPI_UPDATES)
+    refresh.refresh_warehouse(spark, data_dir, warehouse.root)
+    before = pin(warehouse.read(tables.PROVIDER_ROLE_PERCENTILES))
+    repair.reload_months(spark, warehouse.root, restated, analytics=False)
+    registry.upsert_providers(spark, warehouse.root, updates, analytics=False)
+    registry.refresh_fact_providers(spark, warehouse.root, analytics=False)
+    refresh.refresh_analytics(spark, warehouse.root)
+    return peers.tier_movements(before, warehouse.read(tables.PROVIDER_ROLE_PERCENTILES))
+
+
+def claims_resubmission_cleanup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store one row per provider pair, code and month: the latest delivery of that claim.
+
+    The rows that it supersedes are stored for audit, and ``superseded_paid`` tells by how much
+    they inflate the fact.
+    """
+    raw = Layers(spark, data_dir).raw_claims
+    return steps.store_latest_versions(new_warehouse(spark, output_dir), raw)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from claimyard.operators import networks, peers, profiles
+from claimyard.operators.fact import EVERYTHING, Selection
 from claimyard.plans import steps
 from claimyard.plans.layers import Layers
 from claimyard.queries.workspace import new_warehouse
@@ -21,14 +22,16 @@ def role_paid_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return peers.role_summary(data.claims, data.providers)
 
 
-def provider_role_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_role_percentiles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store each provider's payments per role, ranked within that role.
 
     Only positive amounts of registered individuals and organizations count. The rank is given from
     the top and from the bottom; risk tiers use the second.
     """
     data = Layers(spark, data_dir)
-    return steps.store_percentiles(new_warehouse(spark), data.claims, data.providers)
+    return steps.store_percentiles(new_warehouse(spark, output_dir), data.claims, data.providers)
 
 
 def provider_risk_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,13 +53,15 @@ def percentile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return peers.percentile_report(data.percentiles, data.providers)
 
 
-def top_providers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_providers(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """The ten best-paid providers of each role: overall, organizations and individuals.
 
     Reversals are netted, only registered providers compete, and ties share a rank.
     """
     data = Layers(spark, data_dir)
-    return peers.top_providers(data.claims, data.providers)
+    return peers.top_providers(data.claims_in(selection), data.providers)
 
 
 def peer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,7 +74,8 @@ def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     ``billing_match`` looks at all typed claims, and the other two checks at the fact.
     """
     data = Layers(spark, data_dir)
-    return quality.join_coverage(data.typed, data.claims, data.registered, data.codes)
+    fact = data.claims if data.stores_any(tables.SPENDING_FACT) else None
+    return quality.join_coverage(data.typed, fact, data.registered, data.codes)
 
 
 def match_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimyard.operators import estimates, spending
-from claimyard.operators.fact import Selection
+from claimyard.functions.sql import literal
+from claimyard.operators import dashboard, estimates, quality, spending
+from claimyard.operators.fact import EVERYTHING, Selection
 from claimyard.operators.roles import SERVICING
 from claimyard.plans.layers import Layers
 
@@ -19,16 +22,19 @@ LARGE_STATES_SELECTION = Selection(
     states=("CA", "FL", "NY", "TX"),
     categories=("OP", "RX"),
 )
+DASHBOARD_SELECTIONS = {"default": EVERYTHING, "focus": LARGE_STATES_SELECTION}
 
 
-def monthly_spend_by_category_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_spend_by_category_state(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """What was paid each month, by service category and billing state.
 
     Billers that are unregistered or have no known state fall under the null state, so the totals
     equal the fact's.
     """
     data, keys = Layers(spark, data_dir), ("claim_month", "service_category")
-    located = spending.per_billing_state(data.claims, data.providers, *keys)
+    located = spending.per_billing_state(data.claims_in(selection), data.providers, *keys)
     return spending.core_measures(located, *keys, "billing_provider_state")
 
 
@@ -50,15 +56,35 @@ def sliced_overview(
     The selection's role decides whose identifier, state, type and name are used.
     """
     data = Layers(spark, data_dir)
-    return spending.selected_providers(data.claims, data.providers, selection)
+    # The state slicer is cheaper on the totals, which meet the providers anyway.
+    claims = data.claims_in(replace(selection, states=None))
+    return spending.selected_providers(claims, data.providers, selection)
+
+
+def dashboard_panels(
+    spark: SparkSession, data_dir: str, selections: Mapping[str, Selection] = DASHBOARD_SELECTIONS
+) -> DataFrame:
+    """The code matrix, category mix, top lists and trend, for each named setting of the slicers.
+
+    The trend hides the latest month of all claims, so a selection that ends earlier is shown whole.
+    """
+    data, filled = Layers(spark, data_dir), []
+    for name, selection in selections.items():
+        panels = dashboard.panels(
+            data.claims_in(selection), selection.role, data.providers, data.codes, data.latest_month
+        )
+        filled.append(panels.selectExpr(f"{literal(name)} AS selection", "*"))
+    return quality.stacked(filled)
 
 
-def category_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_measures(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Each month's claims and paid amounts of the three service categories, side by side.
 
     A category without values in a month is null, not 0.
     """
-    return spending.category_measures(Layers(spark, data_dir).claims, "claim_month")
+    return spending.category_measures(Layers(spark, data_dir).claims_in(selection), "claim_month")
 
 
 def category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,9 +92,11 @@ def category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return spending.category_distribution(Layers(spark, data_dir).claims)
 
 
-def category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_mix(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Each service category's totals, cost per claim and share of spending, year by year."""
-    return spending.category_mix(Layers(spark, data_dir).claims)
+    return spending.category_mix(Layers(spark, data_dir).claims_in(selection))
 
 
 def per_provider_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,21 +120,25 @@ def continental_state_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return spending.contiguous_state_spend(data.claims, data.providers)
 
 
-def hcpcs_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+def hcpcs_detail(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Description, family, totals and cost per claim of each billed procedure code.
 
     Missing and unlisted codes have rows too, so the totals equal the fact's.
     """
     data = Layers(spark, data_dir)
-    return spending.code_detail(data.claims, data.codes)
+    return spending.code_detail(data.claims_in(selection), data.codes)
 
 
-def top_code_families(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_code_families(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """The ten best-paid procedure code families of each year.
 
     Ties share a rank, so a year may list more than ten.
     """
-    return spending.top_code_families(Layers(spark, data_dir).claims)
+    return spending.top_code_families(Layers(spark, data_dir).claims_in(selection))
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:

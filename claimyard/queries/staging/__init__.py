@@ -8,6 +8,7 @@ from claimyard.functions.sql import literal
 from claimyard.operators import quality, quarantine
 from claimyard.plans import steps
 from claimyard.plans.layers import Layers
+from claimyard.plans.lineage import Load
 from claimyard.queries.workspace import new_warehouse, session_warehouse
 from claimyard.sources import landing, tables
 
@@ -21,26 +22,28 @@ def claims_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return Layers(spark, data_dir).typed
 
 
-def claims_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+def claims_stage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the strictly valid claims, typed, as the stage table.
 
     A claim is valid if both identifiers are numbers, its month is a real one and it has a code. All
     other claims belong to :func:`claims_quarantine`.
     """
     raw = Layers(spark, data_dir).raw_claims
-    stage = steps.store_stage(new_warehouse(spark), raw, steps.Load())
+    stage = steps.store_stage(new_warehouse(spark, output_dir), raw, Load())
     steps.report_rows(tables.CLAIMS_STAGE.name, stage)
     return stage
 
 
-def claims_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def claims_quarantine(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Append the structurally bad claims to the quarantine, and return these entries.
 
     An entry holds the file name and the delivered fields as JSON, so the row can be audited and
     later corrected. Entries of earlier runs stay.
     """
     raw = Layers(spark, data_dir).raw_claims
-    return steps.append_rejected(session_warehouse(spark), raw, steps.Load())
+    return steps.append_rejected(session_warehouse(spark, output_dir), raw, Load())
 
 
 def quarantine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,14 +54,37 @@ def quarantine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.rejection_counts(Layers(spark, data_dir).raw_claims)
 
 
-def ingestion_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Log four loads in one quarantine, and count its entries per load, file and category.
+
+    The loads are the raw claims, the restated ones, the landed files, and the restated ones again.
+    The quarantine is an audit trail, so a repeated load is logged anew.
+    """
+    data, warehouse = Layers(spark, data_dir), new_warehouse(spark, output_dir)
+    restated, layout = data.source(tables.CLAIMS_RESTATED), landing.CLAIMS_LAYOUT
+    lines = landing.body_lines(data.source(tables.CLAIMS_CSV))
+    landed = landing.parse_records(lines, layout)
+    for claims in (data.raw_claims, restated, landed, restated):
+        load = Load()
+        steps.append_rejected(warehouse, claims, load)
+        if claims is landed:
+            steps.append_malformed(warehouse, landing.malformed_lines(lines, layout), load)
+    return steps.quarantine_history(warehouse)
+
+
+def ingestion_quality_gate(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Apply the preventive controls, and return the quarantined rows with the rules they broke.
 
     The controls look for missing or misshapen identifiers, missing or unlisted codes, and amounts
     that are too large or hold a corrupt digit run. Other rows are stored unchanged.
     """
     data = Layers(spark, data_dir)
-    _, failed = steps.run_quality_gate(session_warehouse(spark), data.raw_claims, data.codes)
+    warehouse = session_warehouse(spark, output_dir)
+    _, failed = steps.run_quality_gate(warehouse, data.raw_claims, data.codes)
     return failed
 
 

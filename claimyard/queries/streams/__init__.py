@@ -13,13 +13,16 @@ from claimyard.streaming import claims, registry
 from claimyard.streaming.arrivals import Arrivals
 
 
-def stream_claims_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_claims_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Ingest the claims as a stream; count each file's staged, quarantined and alerting rows.
 
     A staged row raises an alert if its amount is implausible or holds a corrupt digit run. The
     counts are read back from the three stored tables.
     """
-    warehouse, arrivals = new_warehouse(spark), Arrivals(tables.CLAIMS_RAW.path(data_dir))
+    warehouse = new_warehouse(spark, output_dir)
+    arrivals = Arrivals(tables.CLAIMS_RAW.path(data_dir))
     claims.ingest_claims(spark, arrivals, warehouse.root).awaitTermination()
     outputs = {
         "staged_rows": (tables.CLAIMS_STAGE, "total_paid"),
@@ -35,29 +38,38 @@ def stream_claims_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.stacked(rows).groupBy("source_file_name").agg(*figures)
 
 
-def stream_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_spend(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Monthly totals per service category, kept by a stream, with the rows that came late.
 
     A row is late if it arrives after the end of the month that follows its own. It still counts.
     """
-    warehouse, arrivals = new_warehouse(spark), Arrivals(tables.CLAIMS_RAW.path(data_dir))
+    warehouse = new_warehouse(spark, output_dir)
+    arrivals = Arrivals(tables.CLAIMS_RAW.path(data_dir))
     claims.track_monthly_spend(spark, arrivals, warehouse.root).awaitTermination()
     return warehouse.read(tables.LIVE_MONTHLY_SPEND).drop("batch_id")
 
 
-def stream_invalid_npi_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_invalid_npi_monitor(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The invalid-identifier rate of each delivery day, kept by a stream.
 
     A faulty feed shows here on the day it arrives, long before its claim months are complete.
     """
-    warehouse, arrivals = new_warehouse(spark), Arrivals(tables.CLAIMS_RAW.path(data_dir))
+    warehouse = new_warehouse(spark, output_dir)
+    arrivals = Arrivals(tables.CLAIMS_RAW.path(data_dir))
     providers = Layers(spark, data_dir).registered
     claims.monitor_invalid_npis(spark, arrivals, warehouse.root, providers).awaitTermination()
     return warehouse.read(tables.LIVE_INVALID_RATES).drop("batch_id")
 
 
-def stream_provider_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_provider_updates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The latest version of each provider in the weekly files, kept by a stream."""
-    warehouse, arrivals = new_warehouse(spark), Arrivals(tables.NPI_UPDATES.path(data_dir))
+    warehouse = new_warehouse(spark, output_dir)
+    arrivals = Arrivals(tables.NPI_UPDATES.path(data_dir))
     registry.track_providers(spark, arrivals, warehouse.root).awaitTermination()
-    return warehouse.read(tables.LIVE_PROVIDERS).drop("batch_id")
+    return warehouse.read(tables.LIVE_PROVIDERS).drop("batch_id", "npi_bucket")

@@ -2,24 +2,36 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimyard.operators import spending, trends
 from claimyard.operators.calendar import within_calendar
+from claimyard.operators.fact import EVERYTHING, Selection
 from claimyard.plans.layers import Layers
 
 
-def monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def _sliced(data: Layers, selection: Selection) -> tuple[DataFrame, date | None]:
+    """The selected claims, and the month to hide if that cannot be told from them."""
+    return data.claims_in(selection), None if selection == EVERYTHING else data.latest_month
+
+
+def monthly_totals(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """The core measures of every month, the latest included."""
-    return spending.core_measures(Layers(spark, data_dir).claims, "claim_month")
+    return spending.core_measures(Layers(spark, data_dir).claims_in(selection), "claim_month")
 
 
-def full_month_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_month_trend(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Monthly totals without the latest month, with the lowest and the peak month marked.
 
     The latest month is always left out: late claims would make it look like a slump.
     """
-    return trends.full_month_trend(Layers(spark, data_dir).claims)
+    return trends.full_month_trend(*_sliced(Layers(spark, data_dir), selection))
 
 
 def latest_month_completeness(
@@ -29,22 +41,28 @@ def latest_month_completeness(
     return trends.latest_month_completeness(Layers(spark, data_dir).claims, threshold)
 
 
-def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_rollup(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Totals along the year, quarter and month hierarchy, with a grand total."""
-    return trends.calendar_rollup(Layers(spark, data_dir).claims)
+    return trends.calendar_rollup(Layers(spark, data_dir).claims_in(selection))
 
 
-def category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_trend(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Payments and cost per claim of each service category and code family, over full months."""
-    return trends.category_trend(Layers(spark, data_dir).claims)
+    return trends.category_trend(*_sliced(Layers(spark, data_dir), selection))
 
 
-def provider_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_trend(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Every provider's monthly totals in each role, over full months.
 
     Unregistered identifiers are included. Months in which a provider has no row are not filled.
     """
-    return trends.provider_trend(Layers(spark, data_dir).claims)
+    return trends.provider_trend(*_sliced(Layers(spark, data_dir), selection))
 
 
 def paid_period_changes(spark: SparkSession, data_dir: str) -> DataFrame:

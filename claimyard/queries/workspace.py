@@ -9,13 +9,13 @@ from claimyard.sources.scratch import scratch_folder, shared_root
 from claimyard.sources.warehouse import Warehouse
 
 
-def new_warehouse(spark: SparkSession) -> Warehouse:
-    """An empty warehouse on shared storage."""
-    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+def new_warehouse(spark: SparkSession, output_dir: str | None = None) -> Warehouse:
+    """The warehouse in ``output_dir``, or else an empty one among the intermediate results."""
+    warehouse = Warehouse.open(spark, output_dir or scratch_folder(spark, "warehouse"))
     log.info("storing tables in %s", warehouse.root)
     return warehouse
 
 
-def session_warehouse(spark: SparkSession) -> Warehouse:
-    """One warehouse for the whole session, so that quarantine tables grow from call to call."""
-    return Warehouse.open(spark, f"{shared_root(spark)}/warehouse")
+def session_warehouse(spark: SparkSession, output_dir: str | None = None) -> Warehouse:
+    """The warehouse in ``output_dir``, or else one for the whole session, for tables that grow."""
+    return new_warehouse(spark, output_dir or f"{shared_root(spark)}/warehouse")

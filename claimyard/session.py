@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +32,10 @@ _LOCAL_DISK = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
 }
 
+_OVERRIDING = threading.Lock()
+_overriders: Counter = Counter()
+_overridden: dict = {}
+
 
 def build_session(
     cores: int | None = None, settings: Mapping[str, str] | None = None
@@ -44,3 +51,21 @@ def build_session(
         config["spark.sql.shuffle.partitions"] = str(cores)
     config.update(settings or {})
     return SparkSession.builder.appName("claimyard").config(map=config).getOrCreate()
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Override a tuning setting for a block. Of overlapping blocks, the last one restores it."""
+    key = (spark, name)
+    with _OVERRIDING:
+        _overridden.setdefault(key, spark.conf.get(name))
+        _overriders[key] += 1
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _OVERRIDING:
+            _overriders[key] -= 1
+            if not _overriders[key]:
+                del _overriders[key]
+                spark.conf.set(name, _overridden.pop(key))

@@ -13,6 +13,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._file_tools = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
         self._root = self._path_class(path)
         self._store = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -33,6 +34,28 @@ class Folder:
         found = self._store.globStatus(self._child(pattern)) or []
         return sorted(status.getPath().getName() for status in found)
 
+    def fullest(self, folders: str, pattern: str) -> int:
+        """The most entries that fit ``pattern`` in any of the ``folders``; both are globs."""
+        paths = (found.getPath() for found in self._store.globStatus(self._child(folders)))
+        counts = (len(self._store.globStatus(self._path_class(path, pattern))) for path in paths)
+        return max(counts, default=0)
+
+    def files_within(self, pattern: str) -> list[str]:
+        """The relative paths of the files, at any depth, in or below an entry that fits a glob."""
+        root, found, parents = self.uri, set(), ""
+        while self._store.globStatus(self._child(f"{parents}*")):
+            for entry in self._store.globStatus(self._child(parents + pattern)):
+                files = self._store.listFiles(entry.getPath(), True)
+                while files.hasNext():
+                    found.add(files.next().getPath().toString().removeprefix(root).lstrip("/"))
+            parents += "*/"
+        return sorted(found)
+
+    def copy(self, name: str, target: Folder, new_name: str) -> None:
+        """Copy a file into another folder."""
+        source, copy = (self._store, self._child(name)), (target._store, target._child(new_name))
+        self._file_tools.copy(*source, *copy, False, self._store.getConf())
+
     def write(self, name: str, text: str = "") -> None:
         """Write a small text file."""
         stream = self._store.create(self._child(name), True)

@@ -1,18 +1,22 @@
 """Reading landed CSV files: one record per line, fields by position, everything as text.
 
 Spark's CSV parser repairs stray and unclosed quotes in silence, which is how shifted columns get
-into a warehouse. Here it only cuts files into lines and drops their headers. Each line is then
+into a warehouse. Files are therefore read as plain text. Each line below the first is
 held against a strict grammar, and is either split into fields or set aside whole.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import re
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimyard.functions.sql import literal, matches, named, one_of, rewritten
 from claimyard.schemas import CLAIM_FIELDS, CODE_LIST_FIELDS, REGISTRY_FIELDS
+from claimyard.sources.files import Folder
+from claimyard.sources.scratch import pin_as_table, scratch_folder
 
 # How the files spell a missing value, quoted or not.
 NULL_TOKENS = ("", "NULL", "null")
@@ -21,6 +25,13 @@ NULL_TOKENS = ("", "NULL", "null")
 _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 _LINE = r"if(endswith(value, '\r'), substring(value, 1, length(value) - 1), value)"
 HAS_TEXT = "trim(line_text) <> ''"
+_MALFORMED = ("file_name AS source_file_name", "line_text")
+
+# Paths that Spark's listing passes over, and the markers and unfinished uploads among them.
+_HIDDEN = re.compile(r"(^|/)(\.|_[^/=]*$|_(?!metadata|common_metadata)[^/=]*/)")
+_NO_DELIVERY = re.compile(r"(^|/)(_SUCCESS|\.[^/]*\.crc)$")
+_STILL_ARRIVING = re.compile(r"(^|/)_temporary/|\._COPYING_$")
+_COPY_PREFIX = "copy-"
 
 
 @dataclass(frozen=True)
@@ -84,32 +95,97 @@ CODE_LIST_LAYOUT = CsvLayout(CODE_LIST_FIELDS, _doubled_quotes())
 REGISTRY_LAYOUT = CsvLayout(REGISTRY_FIELDS, _backslash_escapes())
 
 
-def read_landing(
-    spark: SparkSession, folder: str, pattern: str = "*", expected_header: str = "whole line"
-) -> DataFrame:
-    """The ``file_name`` and ``line_text`` of every line below the header of every file.
+def _copies_of_hidden_files(spark: SparkSession, folder: str) -> str | None:
+    """Copy the delivered files that Spark's listing hides to a new folder, under prefixed names."""
+    landed = Folder(spark, folder)
+    paths = landed.files_within("{_*,.*,*._COPYING_}")
+    if unfinished := list(filter(_STILL_ARRIVING.search, paths)):
+        raise FileNotFoundError(f"files in {folder} are still arriving: {', '.join(unfinished)}")
+    hidden = [path for path in paths if _HIDDEN.search(path) and not _NO_DELIVERY.search(path)]
+    if not hidden:
+        return None
+    copies = Folder(spark, scratch_folder(spark, "landing"))
+    for number, path in enumerate(hidden):
+        landed.copy(path, copies, f"{number}/{_COPY_PREFIX}{path.rpartition('/')[2]}")
+    return copies.uri
+
+
+def read_landing_with_headers(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """All lines of all files, subfolders and names that start with ``_`` or ``.`` included.
 
-    Subfolders are included. The header is a file's first line with any text; Spark logs a
-    warning where it is not the ``expected_header``. A gzip file can only be unpacked by one
-    task, so its lines are spread out before they are split.
+    A file's first line is the one with the least ``header_rank`` of its ``path``. A gzip file can
+    only be unpacked by one task, so its lines are spread out before anything else is done to them.
     """
-    # A separator and a quote that no line contains leave each line in one piece.
-    whole_lines = {"sep": "\n", "lineSep": "\n", "quote": "\uffff"}
-    files = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern, **whole_lines)
-    lines = files.csv(str(folder), f"`{expected_header}` string", header=True).toDF("value")
-    columns = named(file_name=_FILE_NAME, line_text=_LINE)
-    is_gzip = "endswith(_metadata.file_name, '.gz')"
-    plain = lines.where(f"NOT {is_gzip}").select(*columns)
-    return plain.unionByName(lines.where(is_gzip).select(*columns).hint("rebalance"))
 
+    def read(source: str, prefix: str) -> DataFrame:
+        options = {"recursiveFileLookup": True, "pathGlobFilter": prefix + pattern}
+        lines = spark.read.options(**options).text(source, lineSep="\n")
+        columns = named(
+            path="_metadata.file_path",
+            file_name=f"substring({_FILE_NAME}, {len(prefix) + 1})",
+            line_text=_LINE,
+            header_rank="if(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL)",
+        )
+        is_gzip = "endswith(_metadata.file_name, '.gz')"
+        plain = lines.where(f"NOT {is_gzip}").select(*columns)
+        return plain.unionByName(lines.where(is_gzip).select(*columns).hint("rebalance"))
 
-def read_landing_with_headers(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """All lines of all files. A file's header is its line with the least ``header_rank``."""
-    files = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern, lineSep="\n")
-    rank = "if(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL)"
-    return files.text(str(folder)).select(
-        *named(file_name=_FILE_NAME, line_text=_LINE, header_rank=rank)
-    )
+    visible, copies = read(str(folder), ""), _copies_of_hidden_files(spark, str(folder))
+    return visible.unionByName(read(copies, _COPY_PREFIX)) if copies else visible
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """Landed files whose lines have been unpacked and held against the grammar, once.
+
+    Every line is its file's header, blank (empty or only spaces), malformed or a record. ``files``
+    has a row per file, with a ``fingerprint`` of its content.
+    """
+
+    layout: CsvLayout
+    files: DataFrame
+    _lines: DataFrame
+
+    @classmethod
+    def read(
+        cls, spark: SparkSession, folder: str, layout: CsvLayout, pattern: str = "*"
+    ) -> Delivery:
+        """Take in the files of a landing folder."""
+        lines = read_landing_with_headers(spark, folder, pattern)
+        lines = pin_as_table(lines.selectExpr("*", f"{layout.is_record} AS is_record"))
+        content = "string(sum(CAST(xxhash64(line_text) AS decimal(28,0))))"
+        figures = named(header="min(header_rank)", fingerprint=content)
+        return cls(layout, lines.groupBy("path", "file_name").agg(*figures), lines)
+
+    def without(self, known: DataFrame) -> Delivery:
+        """Leave out the files whose name and content are ``known``, or those of another file."""
+        identity = ["file_name", "fingerprint"]
+        firsts = self.files.groupBy(*identity).agg(*named(first="min(struct(path, header))"))
+        fresh = firsts.join(known, identity, "left_anti").select(*identity, "first.*")
+        return replace(self, files=pin_as_table(fresh))
+
+    @property
+    def body(self) -> DataFrame:
+        """The lines that are neither a header nor blank."""
+        # One row per file is less than the listing that Spark already holds in one place.
+        lines = self._lines.join(F.broadcast(self.files.select("path", "header")), "path")
+        return lines.where(f"header_rank IS DISTINCT FROM header AND {HAS_TEXT}")
+
+    @property
+    def records(self) -> DataFrame:
+        """See :func:`parse_records`."""
+        return _split(self.body.where("is_record"), self.layout)
+
+    @property
+    def malformed(self) -> DataFrame:
+        """See :func:`malformed_lines`."""
+        return self.body.where("NOT is_record").selectExpr(*_MALFORMED)
+
+
+def read_landing(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """The ``file_name`` and ``line_text`` of every line with text, but for each file's line 1."""
+    delivery = Delivery.read(spark, folder, CLAIMS_LAYOUT, pattern)
+    return delivery.body.select("file_name", "line_text")
 
 
 def body_lines(numbered_lines: DataFrame) -> DataFrame:
@@ -117,14 +193,18 @@ def body_lines(numbered_lines: DataFrame) -> DataFrame:
     return numbered_lines.where(f"line_no <> 1 AND {HAS_TEXT}").drop("line_no")
 
 
+def _split(records: DataFrame, layout: CsvLayout) -> DataFrame:
+    split = records.selectExpr("file_name", f"{layout.values} AS fields")
+    # Spark may try a later filter on a line before the grammar, so a short line must not raise.
+    fields = [f"get(fields, {position}) AS {name}" for position, name in enumerate(layout.fields)]
+    return split.selectExpr(*fields, "file_name AS source_file_name")
+
+
 def parse_records(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     """One row per well-formed line: its fields, then ``source_file_name``."""
-    split = lines.where(layout.is_record).selectExpr("file_name", f"{layout.values} AS fields")
-    fields = [f"fields[{position}] AS {name}" for position, name in enumerate(layout.fields)]
-    return split.selectExpr(*fields, "file_name AS source_file_name")
+    return _split(lines.where(layout.is_record), layout)
 
 
 def malformed_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     """The ``source_file_name`` and ``line_text`` of the lines that are no records."""
-    rejected = lines.where(f"NOT {layout.is_record}")
-    return rejected.selectExpr("file_name AS source_file_name", "line_text")
+    return lines.where(f"NOT {layout.is_record}").selectExpr(*_MALFORMED)

@@ -15,13 +15,15 @@ class Table:
     """A Parquet table, stored in a data folder as ``<name>.parquet``.
 
     ``partition`` names the column that gives it subfolders, and ``order`` the column by which
-    its rows are sorted, so that readers can skip files and pages.
+    its rows are sorted, so that readers can skip files and pages. A partition that is not among
+    the columns only serves to append by. A change to a table that it is ``built_from`` outdates it.
     """
 
     name: str
     columns: dict[str, str]
     partition: str | None = None
     order: str | None = None
+    built_from: tuple[str, ...] = ()
 
     @property
     def schema(self) -> str:
@@ -33,6 +35,11 @@ class Table:
         """The name of the table's file or folder."""
         return f"{self.name}.parquet"
 
+    @property
+    def is_appended_to(self) -> bool:
+        """Whether its subfolders are only the runs that added to it, and no column."""
+        return self.partition is not None and self.partition not in self.columns
+
     def path(self, folder: str) -> str:
         """Where the table lies in ``folder``."""
         return f"{folder}/{self.file_name}"
@@ -66,10 +73,13 @@ _LINES = _text("file_name") | _of("bigint", "line_no") | _text("line_text")
 _MONTH = _of("date", "claim_month")
 _PAID = _of(AMOUNT_TYPE, "total_paid")
 _BY_MONTH = {"partition": "claim_month", "order": "billing_provider_npi"}
+_FROM_RAW = ("claims_raw",)
+_FROM_TYPED = (*_FROM_RAW, "claims_typed", "provider_dimension")
+_FROM_FACT = (*_FROM_TYPED, "spending_fact")
 
 # Delivered data.
 
-CLAIMS_RAW = Table("claims_raw", _text(*CLAIM_FIELDS) | _ARRIVAL)
+CLAIMS_RAW = Table("claims_raw", _text(*CLAIM_FIELDS) | _ARRIVAL, partition="load_id")
 CLAIMS_RESTATED = Table("claims_restated", CLAIMS_RAW.columns)
 NPI_RAW = Table("npi_raw", _text(*REGISTRY_FIELDS))
 NPI_UPDATES = Table("npi_updates", NPI_RAW.columns | _ARRIVAL)
@@ -93,8 +103,16 @@ CLAIM_COLUMNS = (
     | _of("bigint", "total_patients", "total_claim_lines")
     | _PAID
 )
-CLAIMS_TYPED = Table("claims_typed", CLAIM_COLUMNS, **_BY_MONTH)
-CLAIMS_STAGE = Table("claims_stage", CLAIM_COLUMNS | _FILE | _LOAD, partition="load_id")
+CLAIMS_TYPED = Table("claims_typed", CLAIM_COLUMNS, **_BY_MONTH, built_from=_FROM_RAW)
+CLAIMS_STAGE = Table(
+    "claims_stage", CLAIM_COLUMNS | _FILE | _LOAD, partition="load_id", built_from=_FROM_RAW
+)
+CLAIMS_LATEST = Table(
+    "claims_latest",
+    CLAIM_COLUMNS | _ARRIVAL | _of("bigint", "versions") | _of(AMOUNT_TYPE, "superseded_paid"),
+    **_BY_MONTH,
+)
+CLAIMS_SUPERSEDED = Table("claims_superseded", CLAIM_COLUMNS | _ARRIVAL)
 CLAIM_ALERTS = Table(
     "claim_alerts", CLAIM_COLUMNS | _FILE | _text("alert") | _LOAD, partition="load_id"
 )
@@ -115,6 +133,11 @@ GATE_QUARANTINE = Table(
     partition="load_id",
 )
 
+# What has been taken in already: landed files, and months of staged loads per build of a table.
+
+LOADED_FILES = Table("loaded_files", _text("file_name", "fingerprint") | _LOAD, partition="load_id")
+CARRIED_LOADS = Table("carried_loads", _text("build", "load_id") | _MONTH, partition="run_id")
+
 # Dimensions.
 
 HCPCS_CLEAN = Table(
@@ -123,6 +146,20 @@ HCPCS_CLEAN = Table(
     | _of("date", "effective_date", "termination_date"),
 )
 HCPCS_DIMENSION = Table("hcpcs_dimension", HCPCS_CLEAN.columns, order="hcpcs_code")
+CODE_CHANGES = Table(
+    "code_changes",
+    _text("hcpcs_code", "change_type")
+    | {
+        f"{edition}_{name}": kind
+        for edition in ("old", "new")
+        for name, kind in HCPCS_DIMENSION.columns.items()
+        if name != "hcpcs_code"
+    }
+    | _of("bigint", "fact_rows")
+    | _PAID
+    | _text("update_id"),
+    partition="update_id",
+)
 
 PROVIDER_COLUMNS = (
     _text("npi", "entity_type_code", "replacement_npi")
@@ -136,17 +173,21 @@ PROVIDER_COLUMNS = (
 STATE_COLUMNS = _text("practice_state_us", "mailing_state_us", "provider_state_us")
 PROVIDER_CLEAN = Table("provider_clean", PROVIDER_COLUMNS)
 PROVIDER_DIMENSION = Table("provider_dimension", PROVIDER_COLUMNS | STATE_COLUMNS, order="npi")
-UNKNOWN_PROVIDERS = Table("unknown_providers", _text("npi", "data_quality_flag"))
+UNKNOWN_PROVIDERS = Table(
+    "unknown_providers", _text("npi", "data_quality_flag"), built_from=_FROM_TYPED
+)
 PROVIDER_MASTER = Table(
     "provider_master",
     _text("npi", "entity_type_code", "provider_type", "provider_display_name")
     | _text("primary_taxonomy_code", "provider_state_us", "data_quality_flag"),
+    built_from=_FROM_TYPED,
 )
 LEGACY_SERVICING_DIMENSION = Table(
     "legacy_servicing_dimension",
     _text("legacy_id", "provider_category")
     | _of("bigint", "claim_volume")
     | _text("sample_service_category"),
+    built_from=_FROM_FACT,
 )
 STATE_REFERENCE = Table("state_reference", _text("state_abbr", "state_name"))
 DATE_DIMENSION = Table(
@@ -177,6 +218,7 @@ SPENDING_FACT = Table(
     | _text("servicing_provider_state", "servicing_provider_type", "servicing_provider_name")
     | _CODE_ATTRIBUTES,
     **_BY_MONTH,
+    built_from=(*_FROM_RAW, "provider_dimension", "hcpcs_dimension"),
 )
 PROVIDER_MONTHLY = Table(
     "provider_monthly", _MONTH | _PAIR | _text("service_category") | _SUMS, **_BY_MONTH
@@ -189,11 +231,13 @@ HCPCS_MONTHLY = Table(
 PROVIDER_ROLE_SUMMARY = Table(
     "provider_role_summary",
     _text("provider_role", "npi", "entity_type_code") | _of(AMOUNT_TYPE, "total_paid_amount"),
+    built_from=_FROM_FACT,
 )
 PROVIDER_ROLE_PERCENTILES = Table(
     "provider_role_percentiles",
     PROVIDER_ROLE_SUMMARY.columns
     | _of("double", "paid_amount_percentile", "paid_percentile_ascending"),
+    built_from=_FROM_FACT,
 )
 
 # Integrity tables, and the findings of each job's latest checks.
@@ -201,9 +245,12 @@ PROVIDER_ROLE_PERCENTILES = Table(
 INVALID_NPI_TREND = Table(
     "invalid_npi_trend",
     _MONTH | _of("bigint", "invalid_billing_count", "invalid_servicing_count", "total_invalid_npi"),
+    built_from=_FROM_FACT,
 )
 INVALID_NPI_ANOMALIES = Table(
-    "invalid_npi_anomalies", _MONTH | _of("bigint", "invalid_claims") | _text("anomaly_status")
+    "invalid_npi_anomalies",
+    _MONTH | _of("bigint", "invalid_claims") | _text("anomaly_status"),
+    built_from=_FROM_FACT,
 )
 LAYER_COUNTS = Table(
     "layer_counts",
@@ -245,7 +292,10 @@ LIVE_INVALID_RATES = Table(
     | _BATCH,
 )
 LIVE_PROVIDERS = Table(
-    "live_providers", PROVIDER_COLUMNS | _of("bigint", "versions_seen") | _BATCH, order="npi"
+    "live_providers",
+    PROVIDER_COLUMNS | _of("bigint", "versions_seen") | _BATCH | _of("int", "npi_bucket"),
+    partition="npi_bucket",
+    order="npi",
 )
 
 ALL_TABLES = tuple(value for value in list(globals().values()) if isinstance(value, Table))

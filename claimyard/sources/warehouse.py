@@ -4,28 +4,34 @@ A table that is computed from other tables is simply overwritten: after a stop,
 again computes it again. A table that is computed from *itself* would lose rows if the overwrite
 were cut short, so such changes go through :meth:`Warehouse.revision`. Only one job should write
 to a warehouse at a time.
+
+Before a table changes, the stored tables that were built from it are marked as outdated. They lose
+that mark when they are replaced, so no stop can leave an old table looking current.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import asdict
 from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimyard.concurrency import together
+from claimyard.session import setting
 from claimyard.sources.files import Folder, OwnFolder
 from claimyard.sources.tables import ALL_TABLES, Table
 
 _OVERWRITE_MODE = "partitionOverwriteMode"
 _MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _COMPLETE = "_SUCCESS"
-_DRAFTS = "_drafts"
+_NOTES, _OUTDATED_BY = "_notes.json", "_outdated_by_"
+_DRAFTS, _OWN_TABLES = "_drafts", "_tables"
 _CHANGES, _APPROVED, _PUBLISHED = "_changes.json", "_APPROVED", "_PUBLISHED"
 
 
@@ -37,9 +43,11 @@ def new_run_id() -> str:
 class Warehouse:
     """The tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, in_step: Collection[str] = ()) -> None:
+        """The tables named ``in_step`` change together, and so do not outdate each other."""
         self.spark = spark
         self.root = str(root)
+        self._in_step = in_step
         self._folder = Folder(spark, self.root)
 
     @classmethod
@@ -64,6 +72,29 @@ class Warehouse:
         """Whether the table was written, and written to the end."""
         return self._folder.has(f"{table.file_name}/{_COMPLETE}")
 
+    def wrote(self, table: Table) -> bool:
+        """Whether a job began to write the table here, as opposed to its being delivered."""
+        return self._folder.has(f"{_OWN_TABLES}/{table.name}")
+
+    def outdated_by(self, table: Table) -> set[str]:
+        """The names of the tables that have changed since ``table`` was built from them."""
+        marks = {name: f"{table.file_name}/{_OUTDATED_BY}{name}" for name in table.built_from}
+        present = {name: mark for name, mark in marks.items() if self._folder.has(mark)}
+        return {name for name, mark in present.items() if self._folder.read(mark)}
+
+    def is_current(self, table: Table) -> bool:
+        """Whether the table is complete, and none of its sources has changed since."""
+        return self.has(table) and not self.outdated_by(table)
+
+    def mark_current(self, table: Table, source: Table) -> None:
+        """Note that ``table`` has been patched to agree with ``source`` again."""
+        self._folder.write(f"{table.file_name}/{_OUTDATED_BY}{source.name}")
+
+    def notes(self, table: Table) -> dict:
+        """The notes given when the table was last replaced, and a name for that ``build``."""
+        name = f"{table.file_name}/{_NOTES}"
+        return json.loads(self._folder.read(name)) if self._folder.has(name) else {}
+
     def require(self, table: Table) -> None:
         """Raise unless the table is there and complete."""
         if not self.has(table):
@@ -74,6 +105,13 @@ class Warehouse:
         self.require(table)
         return table.read(self.spark, self.root)
 
+    def read_if_kept(self, table: Table) -> DataFrame:
+        """Read a table that is empty until it is first written."""
+        if self.keeps(table):
+            return self.read(table)
+        nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items())
+        return self.spark.range(0).selectExpr(*nulls)
+
     def read_partition(self, table: Table, value: str) -> DataFrame:
         """Read one partition, without the partition column."""
         rows = self.spark.read.schema(table.schema).parquet(self._partition_path(table, value))
@@ -89,13 +127,28 @@ class Warehouse:
         names = self._folder.names(f"{table.file_name}/{table.partition}=*")
         return [name.partition("=")[2] for name in names]
 
-    def replace(self, table: Table, rows: DataFrame, clustered: bool = False) -> DataFrame:
+    def file_by_file(self, table: Table) -> AbstractContextManager:
+        """Within this block, rows copied from ``table`` without a shuffle keep its layout.
+
+        Spark packs small files into tasks in no order, which would merge distant key ranges.
+        """
+        if not table.order or self._folder.fullest(f"{table.file_name}/*=*", "*.parquet") <= 2:
+            return nullcontext()
+        task_bytes = self.spark.conf.get("spark.sql.files.maxPartitionBytes")
+        return setting(self.spark, "spark.sql.files.openCostInBytes", task_bytes)
+
+    def replace(self, table: Table, rows: DataFrame, clustered: bool = False, **notes) -> DataFrame:
         """Replace the whole table and return it as stored.
 
         Pass ``clustered`` when the rows already lie together as the table's layout wants them,
         for instance because they were read from such a table. That saves the shuffle.
         """
+        if table.is_appended_to:
+            return self.replace_with_partition(table, new_run_id(), rows)
+        self._folder.write(f"{_OWN_TABLES}/{table.name}")
         self._overwrite(table, rows, clustered, "static")
+        notes["build"] = new_run_id()
+        self._folder.write(f"{table.file_name}/{_NOTES}", json.dumps(notes))
         self._mark_complete(table)
         return table.read(self.spark, self.root)
 
@@ -112,6 +165,7 @@ class Warehouse:
 
         With a new run identifier as the value this is an append. Repeating it doubles nothing.
         """
+        self._outdate_dependants(table)
         columns = [name for name in table.columns if name != table.partition]
         rows.selectExpr(*columns).write.parquet(self._partition_path(table, value), "overwrite")
         self._mark_complete(table)
@@ -119,6 +173,8 @@ class Warehouse:
 
     def replace_with_partition(self, table: Table, value: str, rows: DataFrame) -> DataFrame:
         """Replace the whole table with one partition, without the sort that partitioning costs."""
+        self._folder.write(f"{_OWN_TABLES}/{table.name}")
+        self._outdate_dependants(table)
         nothing = self.spark.range(0).selectExpr("id", f"id AS {table.partition}")
         writer = nothing.write.options(**{_OVERWRITE_MODE: "static", _MARK_COMPLETE: False})
         writer.parquet(table.path(self.root), "overwrite", partitionBy=table.partition)
@@ -157,24 +213,36 @@ class Warehouse:
 
     def _publish(self, draft: Warehouse) -> None:
         changes = json.loads(draft._folder.read(_CHANGES))
-        copies = [partial(self._copy, draft, Table(**table), scope) for table, scope in changes]
+        target = Warehouse(self.spark, self.root, [table["name"] for table, _ in changes])
+        copies = [partial(target._copy, draft, Table(**table), scope) for table, scope in changes]
         together(self.spark, *copies)
 
-    def _copy(self, draft: Warehouse, table: Table, scope: list[str] | None) -> None:
+    def _copy(self, draft: Warehouse, table: Table, scope: list[str] | str | None) -> None:
+        """Publish a whole table, one appended partition, or a list of replaced ones."""
         rows = draft.read(table)
-        if scope is None:
-            self.replace(table, rows, clustered=True)
-        else:
-            emptied = sorted(set(scope) - set(draft.partitions(table)))
-            self.replace_partitions(table, rows, emptied, clustered=True)
-            self._mark_complete(table)
+        with draft.file_by_file(table):
+            if scope is None:
+                self.replace(table, rows, clustered=True)
+            elif isinstance(scope, str):
+                self.put_partition(table, scope, rows)
+            else:
+                emptied = sorted(set(scope) - set(draft.partitions(table)))
+                self.replace_partitions(table, rows, emptied, clustered=True)
+                self._mark_complete(table)
+
+    def _outdate_dependants(self, table: Table) -> None:
+        for other in ALL_TABLES:
+            depends = table.name in other.built_from and other.name not in self._in_step
+            if depends and self.keeps(other):
+                self._folder.write(f"{other.file_name}/{_OUTDATED_BY}{table.name}", new_run_id())
 
     def _overwrite(self, table: Table, rows: DataFrame, clustered: bool, mode: str) -> None:
         rows = rows.selectExpr(*table.columns)
         if table.order:
             keys = [key for key in (table.partition, table.order) if key]
             rows = (rows if clustered else cluster(table, rows)).sortWithinPartitions(*keys)
-        writer = rows.write.option(_OVERWRITE_MODE, mode)
+        self._outdate_dependants(table)
+        writer = rows.write.option(_OVERWRITE_MODE, mode).option(_MARK_COMPLETE, False)
         writer.parquet(table.path(self.root), "overwrite", partitionBy=table.partition)
 
     def _mark_complete(self, table: Table) -> None:
@@ -190,7 +258,7 @@ class Draft:
 
     def __init__(self, tables: Warehouse) -> None:
         self.tables = tables
-        self.changes: list[tuple[dict, list[str] | None]] = []
+        self.changes: list[tuple[dict, list[str] | str | None]] = []
 
     def write(
         self,
@@ -203,13 +271,20 @@ class Draft:
         self.changes.append((asdict(table), None if partitions is None else list(partitions)))
         return self.tables.replace(table, rows, clustered)
 
+    def append(self, table: Table, value: str, rows: DataFrame) -> DataFrame:
+        """Let ``rows`` join the table as one new partition."""
+        self.changes.append((asdict(table), value))
+        return self.tables.put_partition(table, value, rows)
+
 
 def cluster(table: Table, rows: DataFrame) -> DataFrame:
     """Shuffle rows so that those that belong in one file of ``table`` meet in one task.
 
-    Rebalancing splits a large partition over many tasks and packs small ones together, so one
-    month or provider with a third of the rows neither stalls the write nor makes a huge file.
+    The files of a partition then cover consecutive ranges of the sort key, so a reader of one key
+    skips nearly all of them. Equal keys are parted by a hash that a repeated task computes alike:
+    a month or provider with a third of the rows neither stalls the write nor makes a huge file.
     """
-    if table.partition:
-        return rows.hint("rebalance", table.partition)
-    return rows.repartitionByRange(table.order)
+    if not table.partition:
+        return rows.repartitionByRange(table.order)
+    tie_breaker = F.expr(f"hash({', '.join(rows.columns)}, spark_partition_id())")
+    return rows.repartitionByRange(table.partition, table.order, tie_breaker)

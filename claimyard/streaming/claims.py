@@ -11,6 +11,7 @@ from claimyard.operators import integrity, quarantine, spending, staging
 from claimyard.operators.roles import ID_COLUMNS
 from claimyard.plans import steps
 from claimyard.plans.layers import fact_rows
+from claimyard.plans.lineage import Load
 from claimyard.sources import tables
 from claimyard.sources.warehouse import Warehouse
 from claimyard.streaming.arrivals import Arrivals, merge_batch, stamped
@@ -28,13 +29,13 @@ def ingest_claims(spark: SparkSession, arrivals: Arrivals, warehouse_dir: str) -
     warehouse = Warehouse.open(spark, warehouse_dir)
     alert = quarantine.failed_rules(quarantine.amount_rules("total_paid"))
 
-    def stage_and_alert(raw: DataFrame, load: steps.Load) -> None:
+    def stage_and_alert(raw: DataFrame, load: Load) -> None:
         staged = warehouse.put_partition(tables.CLAIMS_STAGE, load.id, staging.stage_claims(raw))
         alerts = staged.selectExpr("*", f"{alert} AS alert").where("alert <> ''")
         warehouse.put_partition(tables.CLAIM_ALERTS, load.id, alerts)
 
     def write_batch(raw: DataFrame, batch_id: int) -> None:
-        load = steps.Load(f"stream-{batch_id:010d}")
+        load = Load.streamed(batch_id)
         together(
             spark,
             lambda: stage_and_alert(raw, load),

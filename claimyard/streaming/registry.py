@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimyard.functions.sql import named
 from claimyard.operators import providers
 from claimyard.sources import tables
+from claimyard.sources.scratch import pin_as_table
 from claimyard.sources.warehouse import Warehouse
-from claimyard.streaming.arrivals import Arrivals, merge_batch
+from claimyard.streaming.arrivals import Arrivals, stamped
+
+# Part of the stored layout: changing it needs a new table.
+BUCKETS = 64
 
 
 def _latest_with_counts(versions: DataFrame) -> DataFrame:
@@ -18,17 +25,32 @@ def _latest_with_counts(versions: DataFrame) -> DataFrame:
     return providers.same_npi(latest, seen, "inner")
 
 
+def _upsert(warehouse: Warehouse, versions: DataFrame, batch_id: int) -> None:
+    """Merge one micro-batch exactly once; its buckets record it in the same write."""
+    table = tables.LIVE_PROVIDERS
+    bucket = f"pmod(hash(npi), {BUCKETS}) AS npi_bucket"
+    increment = pin_as_table(versions.selectExpr("*", "1L AS versions_seen", bucket))
+    if not warehouse.has(table):
+        warehouse.replace(table, stamped(_latest_with_counts(increment), batch_id))
+        return
+    buckets = [number for (number,) in increment.select("npi_bucket").distinct().collect()]
+    stored = warehouse.read(table).where(F.col("npi_bucket").isin(buckets))
+    if stored.where(f"batch_id >= {batch_id}").isEmpty():
+        arrived = increment.select("npi").distinct()
+        rivals = providers.same_npi(stored, arrived, "left_semi").select(*increment.columns)
+        merged = stamped(_latest_with_counts(rivals.unionByName(increment)), batch_id)
+        untouched = providers.same_npi(stored, arrived, "left_anti")
+        with warehouse.revision() as draft:
+            draft.write(table, untouched.unionByName(merged), map(str, buckets))
+
+
 def track_providers(spark: SparkSession, arrivals: Arrivals, warehouse_dir: str) -> StreamingQuery:
     """Keep each provider's newest version, and the number of versions seen, in a stored table.
 
     Versions compete by their own dates, so files may arrive in any order. The table itself is
-    the stream's state.
+    the stream's state. A batch ranks only its own providers, and rewrites only their buckets.
     """
-    warehouse, table = Warehouse.open(spark, warehouse_dir), tables.LIVE_PROVIDERS
-
-    def write_batch(versions: DataFrame, batch_id: int) -> None:
-        counted = versions.selectExpr("*", "1L AS versions_seen")
-        merge_batch(warehouse, table, counted, batch_id, _latest_with_counts)
-
+    warehouse = Warehouse.open(spark, warehouse_dir)
     stream = providers.clean_providers(arrivals.read(spark, tables.NPI_UPDATES))
-    return arrivals.start(stream, warehouse, table.name, write_batch)
+    write_batch = partial(_upsert, warehouse)
+    return arrivals.start(stream, warehouse, tables.LIVE_PROVIDERS.name, write_batch)

@@ -49,6 +49,7 @@ _CLAIMS = [
     claim(month="2024-10", received=datetime(2024, 11, 30, 23, 59, 59, tzinfo=timezone.utc)),
     claim(month="2024-10", received=datetime(2024, 12, 1, tzinfo=timezone.utc)),
     claim(*[None] * len(CLAIM_FIELDS)),
+    *(claim("1000000005", "1000000005", "Z0001", f"2020-0{month}") for month in range(1, 9)),
 ]
 
 _REGISTRY = [
@@ -57,7 +58,9 @@ _REGISTRY = [
     provider("1000000004", kind="9", state="Zelwick, Ohio"),
     provider(None, "NO", "NUMBER O'DAY"),
     provider("20", " 12 ", ".., ", "00ACME, LLC", " 2 ", "OH, 00000", "0000-01-01"),
-    provider("1000000005", None, None, None, None),
+    provider("1000000005", None, None, None, None, npi_deactivation_date="2/1/2020"),
+    provider("1000000005", None, None, None, None, npi_reactivation_date="20200430"),
+    provider("1000000005", None, None, None, None, npi_deactivation_date="2020-06-30"),
     provider("1000000006", "#1", "\u200bLEE JR., MD", kind=None, updated="2/30/2020"),
     provider("1000000007", replacement_npi="1000000008"),
     provider("1000000008", replacement_npi="1000000007"),
@@ -87,7 +90,10 @@ _ADDITIONS = {
         provider(STRANGER),
         provider(None, "NEW", updated="2025-01-01"),
     ],
-    tables.HCPCS_RAW: [code("J1100"), code(" j1100", None), code("  ", ""), code("V0001", None)],
+    tables.HCPCS_RAW: [
+        *(code("J1100"), code(" j1100", None), code("  ", ""), code("V0001", None)),
+        code("Z0001") | {"term_dt": "20200301"},
+    ],
     tables.QUARANTINE_REVIEWS: [
         review(-1, "hcpcs_code", "", "Correctable", "J1100"),
         review(-2, "hcpcs_code", "", "Irrecoverable", None),
@@ -99,6 +105,7 @@ _ADDITIONS = {
         *_file("blank first.csv", "", _RECORD, "   ", "\t", ",,,,,,", f'{_RECORD}"', "a" * 50_000),
         *_file("no+first%line.csv.gz", _RECORD, _RECORD, first=2),
         *_file("empty.csv", ""),
+        *_file("_late.csv.gz", "header", _RECORD),
         *_file("_hidden: é.bz2", "header", f"{_RECORD}\r"),
     ],
     tables.NPI_CSV: _file("odd.csv", "header", r' 7 ,1,,,A\,B\ ," x ",N\ULL' + "," * 323),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 from collections.abc import Iterable
 from datetime import datetime, timezone
 from pathlib import Path
@@ -102,14 +103,26 @@ def dimension_of(spark: SparkSession, rows: Iterable[dict] = tuple(REGISTRY)) ->
     return providers.build_dimension(providers.clean_providers(frame(spark, tables.NPI_RAW, rows)))
 
 
-def write_sources(folder: Path, claims: Iterable[dict]) -> str:
-    """Write a data folder with ``claims``, the small registry and one listed code."""
+def write_sources(
+    folder: Path, claims: Iterable[dict], registry: Iterable[dict] = tuple(REGISTRY)
+) -> str:
+    """Write a data folder with ``claims``, a ``registry`` and one listed code."""
     contents = {
         tables.CLAIMS_RAW: claims,
-        tables.NPI_RAW: REGISTRY,
+        tables.NPI_RAW: registry,
         tables.HCPCS_RAW: [code("J1100")],
     }
     folder.mkdir(parents=True, exist_ok=True)
     for table, rows in contents.items():
         pq.write_table(arrow_table(table, rows), folder / table.file_name)
     return str(folder)
+
+
+def land(folder: Path, table: tables.Table, width: int, rows: list[dict], *extra: str) -> str:
+    """Write the first ``width`` fields of ``rows``, and ``extra`` lines, as two CSV files."""
+    fields = list(table.columns)[:width]
+    lines = [",".join(row.get(field) or "" for field in fields) for row in rows]
+    folder.mkdir()
+    (folder / "first.csv").write_text("\n".join(["header", *lines[:1], *extra]))
+    (folder / "rest.csv.gz").write_bytes(gzip.compress("\n".join(["header", *lines[1:]]).encode()))
+    return str(folder)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import math
 from contextlib import redirect_stdout
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -21,7 +22,7 @@ SOURCE_TABLES = (
     "npi_csv",
     "hcpcs_csv",
 )
-_SPARK_TYPES = {"varchar": "string", "integer": "int"}
+_SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp with time zone": "timestamp"}
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
@@ -65,13 +66,17 @@ def assert_same(found: DataFrame, expected: DataFrame) -> None:
     assert_same_rows(rows_of(found), rows_of(expected))
 
 
+def _as_spark_gives(value: object) -> object:
+    return value.astimezone().replace(tzinfo=None) if isinstance(value, datetime) else value
+
+
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> int:
     """Assert that a result has the names, types and rows of ``sql``; return its row count."""
     with connect(folder) as connection:
         relation = connection.sql(sql)
         kinds = [str(kind).lower() for kind in relation.types]
         columns = [(n, _SPARK_TYPES.get(k, k)) for n, k in zip(relation.columns, kinds)]
-        expected = relation.fetchall()
+        expected = [tuple(map(_as_spark_gives, row)) for row in relation.fetchall()]
     assert result.dtypes == columns
     assert_same_rows([tuple(row) for row in result.collect()], expected)
     return len(expected)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gzip
 import shutil
 from datetime import date
 from pathlib import Path
@@ -13,13 +12,25 @@ from claimyard.cli import main
 from claimyard.operators import codes
 from claimyard.operators.fact import MONTHLY_SUMMARIES, Enricher
 from claimyard.plans import refresh, registry, repair, steps
-from claimyard.plans.layers import Layers
+from claimyard.plans.layers import Layers, fact_rows
+from claimyard.plans.lineage import Load
 from claimyard.queries.catalog import QUERIES
 from claimyard.queries.definitions import definition
 from claimyard.sources import tables
 from claimyard.sources.warehouse import Warehouse
 from tests import builders
-from tests.builders import ANN, BOB, CLINIC, REGISTRY, STRANGER, claim, frame, provider, review
+from tests.builders import (
+    ANN,
+    BOB,
+    CLINIC,
+    REGISTRY,
+    STRANGER,
+    claim,
+    frame,
+    land,
+    provider,
+    review,
+)
 from tests.compare import assert_matches_sql, assert_same, rows_of
 from tests.stops import stop_when_writing
 
@@ -99,8 +110,22 @@ def test_repair_purges_one_year_and_leaves_the_others_alone(spark, corrupt, stop
     assert over_cap == {"provider_monthly", "hcpcs_monthly"}
 
 
+def test_verification_reads_the_stored_tables(spark, corrupt):
+    def findings() -> dict[str, tuple]:
+        rows = QUERIES["repair_verification"](spark, corrupt.root).where("stored").collect()
+        return {row.table_name: (row.trillions, row.repeating_digits) for row in rows}
+
+    data = Layers(spark, corrupt.root)
+    sound = Enricher(data.providers, data.codes)(fact_rows(data.typed))
+    corrupt.replace(tables.SPENDING_FACT, sound)
+    clean = dict.fromkeys(["claims_typed", "provider_monthly", "hcpcs_monthly"], (0, 0))
+    assert findings() == dict.fromkeys(clean, (1, 1)) | {"spending_fact": (0, 0)}
+    repair.repair_incident(spark, corrupt.root)
+    assert findings() == clean | {"spending_fact": (0, 0)}
+
+
 def test_repair_also_purges_the_loads_of_the_strict_stage(spark, corrupt):
-    steps.store_stage(corrupt, frame(spark, tables.CLAIMS_RAW, _CLAIMS), steps.Load())
+    steps.store_stage(corrupt, frame(spark, tables.CLAIMS_RAW, _CLAIMS), Load())
     repair.repair_incident(spark, corrupt.root)
     assert _amounts(corrupt, tables.CLAIMS_STAGE) == {
         "2018-01": [100, 100_000_000, 250_000_000],
@@ -141,13 +166,12 @@ def test_reload_replaces_adds_and_empties_months(spark, corrupt):
     _assert_monthly_tables_follow_the_fact(corrupt)
 
 
-def test_a_range_of_months_is_rebuilt_from_the_stage(spark, corrupt):
+def test_a_partial_stage_never_replaces_months_of_the_fact(spark, corrupt):
     rows = [claim(month=month, paid=7) for month in ("2018-01", "2019-02", "2019-03")]
-    steps.store_stage(corrupt, frame(spark, tables.CLAIMS_RAW, rows), steps.Load())
-    before = _amounts(corrupt, tables.SPENDING_FACT)
+    steps.store_stage(corrupt, frame(spark, tables.CLAIMS_RAW, rows), Load())
+    before = _files(corrupt, "*")
     main(["rebuild", corrupt.root, "2019-01", "2019-03"])
-    assert _amounts(corrupt, tables.SPENDING_FACT) == before | {"2019-02": [7], "2019-03": [7]}
-    _assert_monthly_tables_follow_the_fact(corrupt)
+    assert _files(corrupt, "*") == before
 
 
 _WEEKS = (
@@ -203,8 +227,8 @@ def test_analytics_follow_a_change_of_providers(spark, corrupt):
 def test_corrected_rows_reach_the_stage_exactly_once(spark, warehouse, stopped_at):
     faulty = [claim(month="03-2019")] * 2 + [claim(billing="NPI7"), claim(month="03-2019", code="")]
     raw = frame(spark, tables.CLAIMS_RAW, [claim(), *faulty])
-    steps.append_rejected(warehouse, raw, steps.Load())
-    load = steps.Load()
+    steps.append_rejected(warehouse, raw, Load())
+    load = Load()
     steps.store_stage(warehouse, raw, load)
     steps.append_rejected(warehouse, raw, load)
     decisions = [
@@ -247,19 +271,10 @@ def test_a_stopped_refresh_finishes_and_then_serves_the_same_reports(spark, sour
         assert_matches_sql(QUERIES[name](spark, warehouse.root), definition(name), sources)
 
 
-def _land(folder: Path, table: tables.Table, width: int, rows: list[dict], *extra: str) -> str:
-    fields = list(table.columns)[:width]
-    lines = [",".join(row.get(field) or "" for field in fields) for row in rows]
-    folder.mkdir()
-    (folder / "first.csv").write_text("\n".join(["header", *lines[:1], *extra]))
-    (folder / "rest.csv.gz").write_bytes(gzip.compress("\n".join(["header", *lines[1:]]).encode()))
-    return str(folder)
-
-
 def test_from_landed_files_to_a_report_on_the_command_line(warehouse, sources, tmp_path, capsys):
-    code_files = _land(tmp_path / "codes", tables.HCPCS_RAW, 48, [builders.code("J1100")] * 2)
-    registry_files = _land(tmp_path / "registry", tables.NPI_RAW, 330, REGISTRY[:2], '"open')
-    claim_files = _land(tmp_path / "claims", tables.CLAIMS_RAW, 7, _CLAIMS, "too,short")
+    code_files = land(tmp_path / "codes", tables.HCPCS_RAW, 48, [builders.code("J1100")] * 2)
+    registry_files = land(tmp_path / "registry", tables.NPI_RAW, 330, REGISTRY[:2], '"open')
+    claim_files = land(tmp_path / "claims", tables.CLAIMS_RAW, 7, _CLAIMS, "too,short")
     with pytest.raises(SystemExit, match="provider_dimension.parquet is missing"):
         main(["load-claims", claim_files, warehouse.root])
     main(["load-codes", code_files, warehouse.root])
@@ -272,6 +287,11 @@ def test_from_landed_files_to_a_report_on_the_command_line(warehouse, sources, t
     assert rows_of(warehouse.read(tables.ORPHAN_KEYS)) == [("billing", CLINIC, 2, "load_claims")]
     assert rows_of(warehouse.read(tables.DUPLICATE_KEYS)) == [("hcpcs", "J1100", 2, "load_codes")]
 
+    totals = QUERIES["monthly_totals"](warehouse.spark, warehouse.root)
+    assert_matches_sql(totals, definition("monthly_totals"), sources)
+    main(["add-claims", claim_files, warehouse.root])
+    assert warehouse.read(tables.CLAIMS_RAW).count() == len(_CLAIMS)
+
     main(["refresh", f"file:{warehouse.root}/", warehouse.root])
     report = str(tmp_path / "report")
     main(["query", "monthly_totals", warehouse.root, "--output", report])
@@ -280,6 +300,11 @@ def test_from_landed_files_to_a_report_on_the_command_line(warehouse, sources, t
     main(["gate", warehouse.root, "--waive", "NULL_CODE"])
     assert warehouse.read(tables.GATE_QUARANTINE).count() == 3
 
+    main(["query", "claims_quarantine", sources, "--store-in", warehouse.root])
+    history = steps.quarantine_history(warehouse).where("source_file_name <> 'first.csv'")
+    counts = history.select("load_no", "rejected_rows", "load_rejected_rows", "quarantine_rows")
+    assert rows_of(counts) == [(1, 2, 3, 3), (2, 2, 3, 6), (3, 1, 1, 7), (4, 2, 2, 9)]
+
     main(["show-quarantine", warehouse.root])
     main(["sql", warehouse.root, "SELECT max(billing_provider_name) FROM spending_fact"])
     main(["list"])

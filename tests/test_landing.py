@@ -9,9 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from claimyard.operators.quality import file_layout
+from claimyard.plans.loads import load_raw_claims
 from claimyard.schemas import CLAIM_FIELDS
 from claimyard.sources import landing, tables
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, plan_of, rows_of
 
 _HEADER = ",".join(CLAIM_FIELDS)
 
@@ -81,6 +82,34 @@ def test_each_file_loses_exactly_its_header(spark, configure, tmp_path):
     assert landing.read_landing(spark, tmp_path, "*.gz").count() == len(body)
 
 
+def test_no_delivered_line_is_lost_in_silence(spark, warehouse, tmp_path):
+    files = {
+        "blank first.csv": ["", "1,2,A,2025-01,1,2,3", "\t", "   ", "\x01"],
+        "_late.csv": [_HEADER, "1,2,B,2025-01,1,2,3"],
+        ".dot.csv.gz": [_HEADER, "1,2,C,2025-01,1,2,3"],
+        "sub/_more/plain.csv": ["", "1,2,D,2025-01,1,2,3"],
+        "_month=1.csv": [_HEADER, "1,2,E,2025-01,1,2,3"],
+        "_SUCCESS": ["a marker", "and no delivery"],
+    }
+    folder = tmp_path / "landed"
+    (folder / "sub" / "_more").mkdir(parents=True)
+    for name, lines in files.items():
+        data = "\n".join(lines).encode()
+        (folder / name).write_bytes(gzip.compress(data) if name.endswith(".gz") else data)
+
+    raw = load_raw_claims(spark, str(folder), warehouse.root)
+    names = [name.rpartition("/")[2] for name in files]
+    assert rows_of(raw.select("hcpcs_code", "source_file_name")) == list(zip("ABCDE", names))
+    set_aside = warehouse.read(tables.QUARANTINE).select("raw_row_content")
+    assert rows_of(set_aside) == [(r'{"line_text":"\t"}',), (r'{"line_text":"\u0001"}',)]
+
+    delivery = landing.Delivery.read(spark, str(folder), landing.CLAIMS_LAYOUT)
+    assert "Scan text" not in plan_of(delivery.records) + plan_of(delivery.malformed)
+    (folder / "next.csv._COPYING_").write_text(_HEADER)
+    with pytest.raises(FileNotFoundError, match="still arriving: next.csv"):
+        load_raw_claims(spark, str(folder), warehouse.root)
+
+
 def test_layout_check_finds_faulty_files_in_a_folder(spark, configure, tmp_path):
     configure("spark.sql.files.maxPartitionBytes", 1024)
     files = {

@@ -6,10 +6,14 @@ import re
 
 import pytest
 
+from claimyard.operators.lookup import BROADCAST_LIMIT_SETTING
 from claimyard.plans.layers import Layers
 from claimyard.queries.catalog import QUERIES
+from claimyard.queries.definitions import definition
+from claimyard.queries.spending import LARGE_STATES_SELECTION
 from claimyard.sources import tables
-from tests.compare import plan_of
+from tests.builders import claim, provider, write_sources
+from tests.compare import assert_matches_sql, plan_of
 
 _LARGEST_COMPILED_METHOD = 8000
 
@@ -62,3 +66,50 @@ def test_top_lists_and_latest_versions_are_cut_before_the_shuffle(spark, data_di
 @pytest.mark.parametrize("name", ["top_unmatched_ids", "top_offenders", "percentile_report"])
 def test_overall_top_lists_are_not_sorted_in_one_task(spark, data_dir, name):
     assert "TakeOrderedAndProject" in plan_of(QUERIES[name](spark, data_dir))
+
+
+@pytest.mark.parametrize("name", ["sliced_overview", "hcpcs_detail", "category_trend"])
+def test_the_months_of_a_selection_are_filtered_in_the_scan(spark, configure, data_dir, name):
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    plan = plan_of(QUERIES[name](spark, data_dir, LARGE_STATES_SELECTION))
+    assert "GreaterThanOrEqual(claim_from_month,2021-01)" in plan
+    assert "LessThanOrEqual(claim_from_month,2023-12)" in plan
+
+
+@pytest.fixture
+def executed_plans(spark, monkeypatch) -> list[str]:
+    """The plans of all that is written or checkpointed, which is how the library runs things."""
+    plans, frame_class = [], type(spark.range(0))
+
+    def recording(action):
+        return lambda rows: plans.append(plan_of(rows)) or action(rows)
+
+    monkeypatch.setattr(frame_class, "write", property(recording(frame_class.write.fget)))
+    monkeypatch.setattr(frame_class, "checkpoint", recording(frame_class.checkpoint))
+    return plans
+
+
+@pytest.mark.parametrize(
+    ("name", "billers", "scans"),
+    [
+        ("spending_fact", 500, 1),
+        ("spending_fact", 5, 1),
+        ("hcpcs_monthly", 500, 1),
+        ("overview_kpis", 500, 1),
+        ("star_view", 500, 2),
+        ("role_view", 500, 2),
+        ("join_coverage", 5, 1),
+        ("provider_trend", 5, 1),
+    ],
+)
+def test_a_registry_too_large_to_broadcast_costs_few_scans_and_shuffles_no_code_text(
+    spark, configure, tmp_path, executed_plans, name, billers, scans
+):
+    configure(BROADCAST_LIMIT_SETTING, 10_000)
+    claims = [claim(str(n % billers), str(n * 7 % billers)) for n in range(1000)]
+    folder = write_sources(tmp_path, claims, [provider(str(n)) for n in range(500)])
+    result = QUERIES[name](spark, folder)
+    plans = "\n".join([*executed_plans, plan_of(result)])
+    assert len(re.findall(r"ReadSchema: .*claim_from_month", plans)) == scans
+    assert not re.search(r"\) Exchange\nInput (?=.*total_paid).*description", plans)
+    assert_matches_sql(result, definition(name), folder)

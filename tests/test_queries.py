@@ -11,6 +11,7 @@ from tests.compare import assert_matches_sql
 
 _OPEN_RESULTS = {
     "claims_quarantine",
+    "quarantine_history",
     "approx_distinct_counts",
     "approx_peer_quantiles",
     "provider_mix_segments",
@@ -32,6 +33,13 @@ def test_quarantine_entries_match_and_share_one_load_time(spark, data_dir):
     assert_matches_sql(entries.drop("load_timestamp"), definition("quarantine_entries"), data_dir)
 
 
+def test_quarantine_history_matches_and_has_one_rising_time_per_load(spark, data_dir):
+    history = QUERIES["quarantine_history"](spark, data_dir)
+    times = history.select("load_timestamp", "load_no").distinct().collect()
+    assert [load_no for _, load_no in sorted(times)] == [1, 2, 3, 4]
+    assert_matches_sql(history.drop("load_timestamp"), definition("logged_loads"), data_dir)
+
+
 @pytest.mark.usefixtures("no_broadcast")
 @pytest.mark.parametrize(
     "name", ["spending_fact", "integrity_scorecard", "legacy_registry", "paid_per_claim_outliers"]
@@ -52,7 +60,9 @@ def test_result_does_not_depend_on_the_session_time_zone(spark, configure, data_
     "name",
     [
         "calendar_rollup",
+        "claims_resubmission_cleanup",
         "constraint_violations",
+        "dashboard_panels",
         "integrity_score",
         "integrity_scorecard",
         "invalid_npi_trend",

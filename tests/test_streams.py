@@ -16,7 +16,7 @@ from claimyard.queries.definitions import definition
 from claimyard.sources import tables
 from claimyard.streaming import claims, registry
 from claimyard.streaming.arrivals import Arrivals
-from tests.builders import arrow_table, claim
+from tests.builders import arrow_table, claim, provider
 from tests.compare import assert_matches_sql
 from tests.stops import failing_writes
 
@@ -101,7 +101,23 @@ def test_a_live_table_ends_at_the_batch_result(
 ):
     warehouse.replace(tables.PROVIDER_DIMENSION, Layers(spark, data_dir).providers)
     run_roughly(start, source, output)
-    assert_matches_sql(warehouse.read(output).drop("batch_id"), definition(name), data_dir)
+    stored = warehouse.read(output).drop("batch_id", "npi_bucket")
+    assert_matches_sql(stored, definition(name), data_dir)
+
+
+def test_a_batch_of_one_provider_rewrites_one_bucket(spark, warehouse, tmp_path):
+    def take_in(name: str, rows: list[dict]) -> set[Path]:
+        (tmp_path / "weeks").mkdir(exist_ok=True)
+        pq.write_table(arrow_table(tables.NPI_UPDATES, rows), tmp_path / "weeks" / name)
+        arrivals = Arrivals(str(tmp_path / "weeks"))
+        registry.track_providers(spark, arrivals, warehouse.root).awaitTermination()
+        return set(Path(tables.LIVE_PROVIDERS.path(warehouse.root)).glob("*/*.parquet"))
+
+    before = take_in("first.parquet", [provider(str(npi)) for npi in range(200)])
+    after = take_in("second.parquet", [provider("7", "NEW", updated="2025-01-01")])
+    assert len({file.parent for file in before ^ after}) == 1 < len(before)
+    stored = warehouse.read(tables.LIVE_PROVIDERS).groupBy("first_name", "versions_seen").count()
+    assert sorted(map(tuple, stored.collect())) == [("ANN", 1, 199), ("NEW", 2, 1)]
 
 
 def test_a_running_stream_takes_in_files_as_they_come(spark, warehouse, tmp_path):

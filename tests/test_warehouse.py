@@ -38,15 +38,17 @@ def test_partitions_can_be_replaced_and_emptied(warehouse, rows):
     assert rows_of(warehouse.read(_PARTS)) == [("a", 9), ("c", 3)]
 
 
-def test_a_large_partition_is_split_into_sorted_files(spark, configure, warehouse):
-    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k")
-    skewed = spark.range(0, 100_000, numPartitions=8).selectExpr("'a' AS part", "xxhash64(id) key")
-    warehouse.replace(_PARTS, skewed)
-    files = list(Path(_PARTS.path(warehouse.root)).glob("part=a/*.parquet"))
-    assert len(files) > 1
-    for file in files:
-        keys = pq.read_table(file)["key"].to_pylist()
-        assert keys == sorted(keys)
+def test_files_of_a_large_partition_cover_consecutive_key_ranges(spark, configure, warehouse):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.shuffle.partitions", 24)
+    skewed = spark.range(60_000).selectExpr("'a' AS part", "if(id % 3 = 0, 0, xxhash64(id)) AS key")
+    with warehouse.revision() as draft:
+        draft.write(_PARTS, skewed)
+    files = Path(_PARTS.path(warehouse.root)).glob("part=a/*.parquet")
+    ranges = sorted(pq.read_table(file)["key"].to_pylist() for file in files)
+    in_file_order = [key for keys in ranges for key in keys]
+    assert in_file_order == sorted(in_file_order)
+    assert max(map(len, ranges)) < len(in_file_order) / 6
 
 
 def test_a_half_written_table_cannot_be_read(warehouse, rows):
