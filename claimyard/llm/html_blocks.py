@@ -24,7 +24,7 @@ _BLOCKS = _HEADINGS | _names(
 )
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
 _FURNITURE = _names(
-    "aside audio button canvas dialog footer form label menu nav object select svg template video"
+    "aside audio button canvas dialog footer label menu nav object select svg template video"
 )
 _UNPARSED = {
     name: re.compile(rf"</{name}(?=[\s/>])", re.IGNORECASE)
@@ -47,13 +47,13 @@ _FURNITURE_WORDS = _names(
     """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment
     comments complementary consent contentinfo cookie cookies copyright dialog disclaimer foot
     footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup
-    promo recommended related replies reply respond share sharing sidebar signup social sponsor
+    promo recommended related replies reply respond share sharing side sidebar signup social sponsor
     sponsored subscribe toolbar topbar widget"""
 )
 _ARTICLE_WORDS = _names("article articlebody entry post story")
 _MAIN_WORDS = _names("content main")
 # A name with one of these words describes its element's state, as in "has-sidebar".
-_STATE_WORDS = _names("category has no tag with without")
+_STATE_WORDS = _names("category has layout no tag with without")
 
 _TAG = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>?
@@ -70,12 +70,13 @@ UNMARKED, NAMED_CONTENT, MAIN, ARTICLE = range(4)
 
 
 class Context(NamedTuple):
-    """What the enclosing elements say about a piece of text."""
+    """What the enclosing elements say about a piece of text. ``heading`` is a level, or 0."""
 
     claim: int = UNMARKED
     furniture: bool = False
     header: bool = False
-    heading: bool = False
+    form: bool = False
+    heading: int = 0
     link: bool = False
 
 
@@ -100,9 +101,12 @@ def _entered(outer: Context, tag: str, attribute_text: str) -> Context:
     attributes = {k.lower(): v.strip("\"'") for k, v in _ATTRIBUTE.findall(attribute_text)}
     words = _label_words(attributes) if attributes else set()
     hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
+    if tag == "main" or attributes.get("role") == "main":
+        # A page has one main part, so whatever encloses it is a wrapper and no furniture.
+        return Context(max(outer.claim, MAIN), furniture=hidden)
     if tag == "article":
         claim = ARTICLE
-    elif tag == "main" or attributes.get("role") == "main" or words & _ARTICLE_WORDS:
+    elif words & _ARTICLE_WORDS:
         claim = MAIN
     else:
         claim = NAMED_CONTENT if words & _MAIN_WORDS else UNMARKED
@@ -110,18 +114,28 @@ def _entered(outer: Context, tag: str, attribute_text: str) -> Context:
         claim=max(outer.claim, claim if tag in _BLOCKS else UNMARKED),
         furniture=outer.furniture or hidden or tag in _FURNITURE or bool(words & _FURNITURE_WORDS),
         header=outer.header or tag == "header" or "header" in words,
-        heading=outer.heading or tag in _HEADINGS,
+        # Some frameworks wrap the whole page in a form.
+        form=tag == "form" or (outer.form and claim == UNMARKED),
+        heading=int(tag[1]) if tag in _HEADINGS else outer.heading,
         link=outer.link or (tag == "a" and "href" in attributes),
     )
 
 
-class _Page:
+class Page(NamedTuple):
+    """A page's blocks, and those of each element that opens with a title, inner elements first."""
+
+    blocks: list[Block]
+    titled: list[slice]
+
+
+class _Reader:
     """The open elements and the block under way, as the tags go by."""
 
     def __init__(self) -> None:
         self.blocks: list[Block] = []
+        self.titled: list[slice] = []
         self._open, self._open_count = [("", Context())], Counter()
-        self._open_blocks = [""]
+        self._open_blocks = [("", 0)]
         self._parts, self._link_chars, self._context = [], 0, None
         self._after_break = False
 
@@ -151,8 +165,8 @@ class _Page:
         if tag == "br":
             self._parts.append(" ")
             self._after_break = True
-        while tag in _ENDED_BY.get(self._open_blocks[-1], ()):
-            self.end(self._open_blocks[-1])
+        while tag in _ENDED_BY.get(self._open_blocks[-1][0], ()):
+            self.end(self._open_blocks[-1][0])
         if tag in _ENDED_BY.get(self._open[-1][0], ()):
             self.end(self._open[-1][0])
         closes_itself = f" {attribute_text}".endswith((" /", '"/', "'/"))
@@ -160,7 +174,7 @@ class _Page:
             self._open.append((tag, _entered(self._open[-1][1], tag, attribute_text)))
             self._open_count[tag] += 1
             if tag in _BLOCKS:
-                self._open_blocks.append(tag)
+                self._open_blocks.append((tag, len(self.blocks)))
 
     def end(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -170,15 +184,18 @@ class _Page:
             closed, _ = self._open.pop()
             self._open_count[closed] -= 1
             if closed in _BLOCKS:
-                self._open_blocks.pop()
+                _, first = self._open_blocks.pop()
+                has_title = first < len(self.blocks) and self.blocks[first].context.heading == 1
+                if has_title and closed not in ("html", "body"):
+                    self.titled.append(slice(first, len(self.blocks)))
 
 
-def split_blocks(html: str) -> list[Block]:
+def split_blocks(html: str) -> Page:
     """The blocks with text, in page order: references decoded, white space made single, trimmed.
 
     One ``<br>`` is a space, and two in a row end the block. Scripts, styles and comments vanish.
     """
-    page, position = _Page(), 0
+    page, position = _Reader(), 0
     while tag := _TAG.search(html, position):
         if tag.start() > position:
             page.text(html[position : tag.start()])
@@ -193,4 +210,4 @@ def split_blocks(html: str) -> list[Block]:
             page.start(name, attribute_text)
     page.text(html[position:])
     page.finish_block()
-    return page.blocks
+    return Page(page.blocks, page.titled)

@@ -16,7 +16,7 @@ from string import punctuation
 
 from pyspark.sql import DataFrame
 
-from claimyard.llm.html_blocks import ARTICLE, MAIN, NAMED_CONTENT, UNMARKED, Block, split_blocks
+from claimyard.llm.html_blocks import ARTICLE, MAIN, NAMED_CONTENT, Block, Page, split_blocks
 from claimyard.llm.support.batches import annotate
 from claimyard.llm.support.stop_words import STOP_WORDS
 
@@ -77,32 +77,42 @@ def _is_content(blocks: list[Block], labels: list[str], in_article: bool) -> Ite
             yield GOOD in (before, after) if in_article else before == after == GOOD
 
 
-def _claim_to_follow(blocks: list[Block], rules: BlockRules) -> int:
-    """The firmest claim that the markup makes, unless most of the page's prose lies outside it."""
+def _is_furniture(block: Block) -> bool:
+    context = block.context
+    is_title = context.heading and context.claim >= MAIN
+    return context.furniture or context.form or (context.header and not is_title)
 
-    def prose(some: Iterable[Block]) -> int:
-        return sum(len(block.text) for block in some if rules.label(block, False) == GOOD)
 
+def _marked_article(page: Page, labels: list[str]) -> list[Block]:
+    """The blocks that the markup presents as the article, if much of the page's prose agrees.
+
+    Failing any explicit claim, that is an element which opens with the title and has few menus.
+    """
+    prose = [len(b.text) * (label in (GOOD, NEAR_GOOD)) for b, label in zip(page.blocks, labels)]
     for claim in (ARTICLE, MAIN, NAMED_CONTENT):
-        inside = sum(len(b.text) * (1 - b.link_density) for b in blocks if b.context.claim >= claim)
-        if inside > prose(b for b in blocks if b.context.claim < claim) / (1 + claim):
-            return claim
-    return UNMARKED
+        inside = [b for b in page.blocks if b.context.claim >= claim and not _is_furniture(b)]
+        outside = sum(size for b, size in zip(page.blocks, prose) if b.context.claim < claim)
+        if sum(len(b.text) * (1 - b.link_density) for b in inside) > outside / 2**claim:
+            return inside
+
+    prose_before = list(accumulate(prose, initial=0))
+    menus_before = list(accumulate((b.link_density > 0.5 for b in page.blocks), initial=0))
+    for part in page.titled:
+        own_prose = prose_before[part.stop] - prose_before[part.start]
+        menus = menus_before[part.stop] - menus_before[part.start]
+        if 3 * own_prose > prose_before[-1] and 5 * menus < part.stop - part.start:
+            return [block for block in page.blocks[part] if not _is_furniture(block)]
+    return []
 
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The content blocks of a page, in order, one on each line."""
-
-    def is_furniture(block: Block) -> bool:
-        is_title = block.context.heading and block.context.claim >= MAIN
-        return block.context.furniture or (block.context.header and not is_title)
-
-    blocks = split_blocks(html)
-    claim = _claim_to_follow([block for block in blocks if not is_furniture(block)], rules)
-    if in_article := claim != UNMARKED:
-        blocks = [b for b in blocks if b.context.claim >= claim and not is_furniture(b)]
-    labels = [BAD if is_furniture(block) else rules.label(block, in_article) for block in blocks]
-    verdicts = _is_content(blocks, labels, in_article)
+    page = split_blocks(html)
+    labels = [BAD if _is_furniture(block) else rules.label(block, False) for block in page.blocks]
+    if article := _marked_article(page, labels):
+        labels = [rules.label(block, True) for block in article]
+    blocks = article or page.blocks
+    verdicts = _is_content(blocks, labels, in_article=bool(article))
     return "\n".join(block.text for block, is_content in zip(blocks, verdicts) if is_content)
 
 

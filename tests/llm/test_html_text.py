@@ -44,6 +44,21 @@ def test_page_furniture_goes_even_if_it_is_prose(opening, closing):
     assert main_text(page).split("\n") == ["Title", _ONE, _TWO]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<table><tr><td>{_LINKS}<td>%s<td>{_OTHER}</table>",
+        f"<div class=a>{_LINKS}<div class=b>%s</div><div class=c><h3>Ann</h3>{_OTHER}</div></div>",
+        f"<form>{_OTHER}<div id=content>%s</div></form>",
+        f"<div class=sidebar-right><main>%s</main>{_OTHER}</div>",
+    ],
+    ids=["table", "meaningless names", "wrapping form", "misleading wrapper"],
+)
+def test_the_article_is_found_in_unhelpful_layouts(page):
+    article = f"<h1>Title</h1><p>Short.</p><p>{_ONE}</p><p>The end.</p>"
+    assert main_text(page % article).split("\n") == ["Title", "Short.", _ONE, "The end."]
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
