@@ -102,6 +102,7 @@ def _tokens_at(texts: DataFrame, places: DataFrame) -> DataFrame:
         .where("wanted")
         .select("doc", "variant", F.posexplode(F.split("text", "\n")).alias("line", "content"))
         .join(places, PLACE, "left_semi")
+        .distinct()
         .select(*PLACE, "variant", tokens.alias("tokens"))
     )
 

@@ -16,8 +16,15 @@ MIX_BUDGET = 0.6
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the corpus's Parquet tables."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    """One of the corpus's Parquet tables.
+
+    A table of a few modest files is spread over the cores, because such a file is often one row
+    group, which a single task would have to work through alone.
+    """
+    rows = spark.read.parquet(f"{folder}/{name}.parquet")
+    splits, cores = rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism
+    is_lumpy = splits <= cores and 2 * len(rows.inputFiles()) < splits
+    return rows.repartition(cores) if is_lumpy else rows
 
 
 def with_mix_features(docs: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from claimyard.session import setting
 from claimyard.sources.scratch import pin_as_table
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -16,13 +17,8 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def store(rows: DataFrame) -> DataFrame:
     """Write ``rows`` where they outlive any executor, and free the shuffles that led to them."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
         return pin_as_table(rows)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def store_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
