@@ -36,7 +36,7 @@ REMOVED = "[REMOVED]"
 
 _TERM = re.compile(r"\w+")
 _SPANS = "array<struct<kind: string, start: int, end: int, replacement: string>>"
-_PHRASING_WORDS = 5
+_PHRASING_WORDS, _ADJACENT_WORDS = 5, 3
 _STEM_LETTERS = 3
 _COUNTS_PER_FLUSH = 1 << 19
 _TERM_OVERHEAD_BYTES = 200
@@ -49,13 +49,18 @@ class DisclosurePolicy:
     Protected are all direct identifiers in the corpus and the ``protected_terms``, which are single
     lower-case words such as a diagnosis. A term accompanies an entity within ``window_words`` of a
     mention. To count as evidence, that must happen in ``min_support`` differently worded places,
-    so copies of one text prove nothing. A term whose disclosure reaches ``threshold`` is replaced
-    by its generalisation, or removed if that reaches the threshold too. The generalisation comes
-    from ``taxonomy``; by default it is the term's first letters and a star.
+    so copies of one text prove nothing. One place is enough only for what looks like a name: a term
+    right beside the mention that never occurs without the entity, and whose own information
+    content is ``rare_bits`` or more.
+
+    A term whose disclosure reaches ``threshold`` is replaced by its generalisation, or removed if
+    that reaches the threshold too. The generalisation comes from ``taxonomy``; by default it is the
+    term's first letters and a star.
     """
 
     threshold: float = 0.95
     min_support: int = 2
+    rare_bits: float = 9
     window_words: int = 100
     protected_terms: frozenset[str] = frozenset()
     taxonomy: Mapping[str, str] = field(default_factory=dict)
@@ -101,18 +106,20 @@ def _surroundings(text: str, policy: DisclosurePolicy) -> Iterator[dict[str, obj
     found = {}
     for mention in mentions:
         phrasing = _signed_hash(*around(mention, _PHRASING_WORDS))
-        _, near = found.setdefault((mention.kind, mention.value), (phrasing, set()))
+        _, near, beside = found.setdefault((mention.kind, mention.value), (phrasing, set(), set()))
         near.update(around(mention, policy.window_words))
-    for entity, (phrasing, near) in found.items():
+        beside.update(around(mention, _ADJACENT_WORDS))
+    for entity, (phrasing, near, beside) in found.items():
         broader = {term: policy.generalisation(term) for term in near - policy.protected_terms}
-        cues = [(term, False, general) for term, general in broader.items()]
-        cues += [(general, True, general) for general in set(broader.values())]
+        broader_beside = set(map(broader.get, beside))
+        cues = [(term, False, general, term in beside) for term, general in broader.items()]
+        cues += [(term, True, term, term in broader_beside) for term in set(broader.values())]
         yield {"entity": _signed_hash(*entity), "phrasing": phrasing, "cues": cues}
 
 
 def _mention_table(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """One row per document and entity. Entities are kept as hashes, never in the clear."""
-    cue = "struct<term: string, is_general: boolean, general: string>"
+    cue = "struct<term: string, is_general: boolean, general: string, adjacent: boolean>"
     columns = f"entity bigint, phrasing bigint, cues array<{cue}>"
     schema = to_arrow_schema(StructType.fromDDL(columns))
 
@@ -164,21 +171,24 @@ def revealing_terms(
     entities = store(
         mentions.groupBy("entity")
         .agg(*evidence)
-        .where(supported & (F.col("docs") < corpus_size))
-        .select("entity", F.col("docs").alias("entity_docs"))
+        .where(F.col("docs") < corpus_size)
+        .select("entity", F.col("docs").alias("entity_docs"), supported.alias("recurs"))
     )
     together = store(
         mentions.join(entities, "entity")
-        .select("entity", "entity_docs", "phrasing", F.inline("cues"))
+        .select("entity", "entity_docs", "recurs", "phrasing", F.inline("cues"))
+        .where("recurs OR adjacent")
         .groupBy("entity", "entity_docs", "term", "is_general", "general")
-        .agg(*evidence)
-        .where(supported)
+        .agg(*evidence, F.bool_or("adjacent").alias("adjacent"))
+        .where(supported | F.col("adjacent"))
     )
     frequencies = store(_document_frequencies(texts, policy))
 
     prior, posterior = F.col("entity_docs") / corpus_size, F.col("docs") / F.col("term_docs")
+    is_rare = F.log2(corpus_size / F.col("term_docs")) >= policy.rare_bits
     revealing = store(
         together.join(frequencies, ["term", "is_general"])
+        .where(supported | ((posterior == 1) & is_rare))
         .withColumn("disclosure", F.log(posterior / prior) / -F.log(prior))
         .where(F.round("disclosure", 9) >= policy.threshold)
     )

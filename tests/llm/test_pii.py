@@ -98,6 +98,12 @@ def test_protected_terms_count_as_entities_but_copies_are_no_evidence(spark):
     assert rows[2].text == "Write to [EMAIL] about the Quenby harpist."
 
 
+def test_one_mention_suffices_for_a_rare_term_right_beside_it(spark):
+    text = "Write to Quenby: ann@example.org about the boat in our harbour, Zorvex"
+    row = sanitise(numbered(spark, [text, *_BACKGROUND]), DisclosurePolicy(rare_bits=6)).first()
+    assert row.text == "Write to [REMOVED]: [EMAIL] about the boat in our harbour, Zorvex"
+
+
 def test_odd_rows_and_overlapping_identifiers(spark):
     overlapping = "😀 x@10.0.0.1 or +4222222222222."
     texts = [*ODD_TEXTS, overlapping, overlapping, "mail a@b.c now " * 3000]
@@ -118,4 +124,5 @@ def test_the_report_lists_identifiers_first(spark, corpus_dir, corpus_texts):
         assert row[1:5] == tuple(sum(span[0] == kind for span in spans) for kind in KINDS)
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         assert row.spans.startswith(listed)
+    assert any(row.n_term for row in rows)
     assert sum(row.n_term > 0 and sum(row[1:5]) == 0 for row in rows) <= 0.01 * len(rows)
