@@ -128,8 +128,10 @@ def add_claim_files(spark: SparkSession, landing_dir: str, warehouse_dir: str) -
                     quarantine.line_entries(delivery.malformed, load.started)
                 ),
             }
-            if any(map(is_whole, warehouse.partitions(tables.CLAIMS_STAGE))):
-                logs[tables.CLAIMS_STAGE] = staging.stage_claims(raw)
+            if staged_loads := warehouse.partitions(tables.CLAIMS_STAGE):
+                # A stage of nothing but additions takes no raw claims, yet must stay current.
+                mirrors_raw = F.lit(any(map(is_whole, staged_loads)))
+                logs[tables.CLAIMS_STAGE] = staging.stage_claims(raw).where(mirrors_raw)
             typed = {table: staging.type_claims(raw, r) for table, r in change.acceptance.items()}
             months, _ = together(
                 spark,

@@ -24,7 +24,7 @@ def hcpcs_dimension(spark: SparkSession, data_dir: str, output_dir: str | None =
     Codes are compared without case and outer spaces. Terminated codes stay, since older claims
     still refer to them.
     """
-    warehouse = new_warehouse(spark, output_dir)
+    warehouse = new_warehouse(spark, data_dir, output_dir)
     return warehouse.replace(tables.HCPCS_DIMENSION, Layers(spark, data_dir).codes)
 
 
@@ -68,7 +68,7 @@ def provider_clean(spark: SparkSession, data_dir: str, output_dir: str | None =
     numbers are delivered, are dropped.
     """
     clean = Layers(spark, data_dir).clean_providers
-    stored = new_warehouse(spark, output_dir).replace(tables.PROVIDER_CLEAN, clean)
+    stored = new_warehouse(spark, data_dir, output_dir).replace(tables.PROVIDER_CLEAN, clean)
     steps.report_rows(tables.PROVIDER_CLEAN.name, stored)
     return stored
 
@@ -82,7 +82,7 @@ def provider_dimension(
     form one entry that matches no claim.
     """
     clean = Layers(spark, data_dir).clean_providers
-    stored = steps.store_provider_dimension(new_warehouse(spark, output_dir), clean)
+    stored = steps.store_provider_dimension(new_warehouse(spark, data_dir, output_dir), clean)
     counts = stored.selectExpr("count(*) AS total_rows", "count(DISTINCT npi) AS distinct_npis")
     steps.report_figures(tables.PROVIDER_DIMENSION.name, counts)
     return stored.drop(*tables.STATE_COLUMNS)
@@ -95,7 +95,7 @@ def provider_states(spark: SparkSession, data_dir: str, output_dir: str | None =
     the provider's state, and the mailing address stands in for it.
     """
     clean = Layers(spark, data_dir).clean_providers
-    warehouse = new_warehouse(spark, output_dir)
+    warehouse = new_warehouse(spark, data_dir, output_dir)
     return steps.store_provider_dimension(warehouse, clean).select(*_STATE_VIEW)
 
 
@@ -129,7 +129,8 @@ def provider_master(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     data = Layers(spark, data_dir)
     unknown = identifiers.unknown_providers(data.typed, data.registered)
-    return steps.store_provider_master(new_warehouse(spark, output_dir), data.providers, unknown)
+    warehouse = new_warehouse(spark, data_dir, output_dir)
+    return steps.store_provider_master(warehouse, data.providers, unknown)
 
 
 def legacy_servicing_dimension(
@@ -141,7 +142,8 @@ def legacy_servicing_dimension(
     ``claim_volume`` counts rows that state their claim lines; it does not add them up.
     """
     legacy = identifiers.legacy_dimension(Layers(spark, data_dir).claims)
-    return new_warehouse(spark, output_dir).replace(tables.LEGACY_SERVICING_DIMENSION, legacy)
+    warehouse = new_warehouse(spark, data_dir, output_dir)
+    return warehouse.replace(tables.LEGACY_SERVICING_DIMENSION, legacy)
 
 
 def date_dimension(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -149,5 +151,5 @@ def date_dimension(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Claims are monthly and link to the first day of their month, so other days show 0.
     """
-    days = steps.store_calendar(new_warehouse(spark, output_dir))
+    days = steps.store_calendar(new_warehouse(spark, data_dir, output_dir))
     return calendar.with_claim_rows(days, Layers(spark, data_dir).raw_claims)

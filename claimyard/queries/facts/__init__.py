@@ -21,7 +21,7 @@ def spending_fact(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     data = Layers(spark, data_dir)
     enricher = Enricher(data.providers, data.codes)
-    warehouse = new_warehouse(spark, output_dir)
+    warehouse = new_warehouse(spark, data_dir, output_dir)
     stored = steps.store_enriched(warehouse, tables.SPENDING_FACT, data.claims, enricher)
     counts = steps.report_figures(tables.SPENDING_FACT.name, spending.category_distribution(stored))
     steps.log.info("%s: %d rows", tables.SPENDING_FACT.name, sum(c["fact_rows"] for c in counts))
@@ -39,7 +39,7 @@ def provider_monthly(
     data = Layers(spark, data_dir)
     enricher = Enricher(data.providers, attributes=["state"])
     sums = fact.provider_monthly(data.claims)
-    warehouse = new_warehouse(spark, output_dir)
+    warehouse = new_warehouse(spark, data_dir, output_dir)
     return steps.store_enriched(warehouse, tables.PROVIDER_MONTHLY, sums, enricher)
 
 
@@ -51,7 +51,7 @@ def hcpcs_monthly(spark: SparkSession, data_dir: str, output_dir: str | None = N
     data = Layers(spark, data_dir)
     enricher = Enricher(data.providers, data.codes, attributes=["state"])
     sums = fact.hcpcs_monthly(data.claims)
-    warehouse = new_warehouse(spark, output_dir)
+    warehouse = new_warehouse(spark, data_dir, output_dir)
     return steps.store_enriched(warehouse, tables.HCPCS_MONTHLY, sums, enricher)
 
 

@@ -19,7 +19,7 @@ def invalid_npi_trend(
     filling. Legacy servicing identifiers are excused.
     """
     trend = integrity.daily_trend(Layers(spark, data_dir).monthly_integrity)
-    return new_warehouse(spark, output_dir).replace(tables.INVALID_NPI_TREND, trend)
+    return new_warehouse(spark, data_dir, output_dir).replace(tables.INVALID_NPI_TREND, trend)
 
 
 def invalid_npi_anomalies(
@@ -31,7 +31,8 @@ def invalid_npi_anomalies(
     identifiers count here, and months without any such row are left out.
     """
     anomalies = integrity.count_anomalies(Layers(spark, data_dir).monthly_integrity)
-    return new_warehouse(spark, output_dir).replace(tables.INVALID_NPI_ANOMALIES, anomalies)
+    warehouse = new_warehouse(spark, data_dir, output_dir)
+    return warehouse.replace(tables.INVALID_NPI_ANOMALIES, anomalies)
 
 
 def invalid_rate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

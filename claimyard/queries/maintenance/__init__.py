@@ -40,7 +40,8 @@ def warehouse_full_refresh(
 
     The typed and the quarantined rows of the run must add up to the raw claims, or it fails.
     """
-    return refresh.refresh_warehouse(spark, data_dir, new_warehouse(spark, output_dir).root)
+    warehouse = new_warehouse(spark, data_dir, output_dir)
+    return refresh.refresh_warehouse(spark, data_dir, warehouse.root)
 
 
 def incident_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -49,7 +50,7 @@ def incident_repair(spark: SparkSession, data_dir: str, output_dir: str | None =
     The result has a row per table and month, with rows and amounts before and after. Months of
     other years must show no change.
     """
-    data, warehouse = Layers(spark, data_dir), new_warehouse(spark, output_dir)
+    data, warehouse = Layers(spark, data_dir), new_warehouse(spark, data_dir, output_dir)
     typed, enricher = together(
         spark,
         lambda: warehouse.replace(tables.CLAIMS_TYPED, data.typed),
@@ -74,7 +75,7 @@ def claims_period_reload(
     A restated month replaces the stored one entirely. Restated rows without a valid month are
     quarantined and replace nothing.
     """
-    data, warehouse = Layers(spark, data_dir), new_warehouse(spark, output_dir)
+    data, warehouse = Layers(spark, data_dir), new_warehouse(spark, data_dir, output_dir)
     enricher = Enricher(data.providers, data.codes)
     fact = steps.store_enriched(warehouse, tables.SPENDING_FACT, data.claims, enricher)
     before = pin(incident.monthly_footprint({"fact": fact}))
@@ -99,7 +100,7 @@ def quarantine_reprocess(
     Only the latest review of a value counts. RELOADED rows are shown corrected, and ESCALATED and
     RETAINED rows as they were delivered.
     """
-    data, warehouse = Layers(spark, data_dir), new_warehouse(spark, output_dir)
+    data, warehouse = Layers(spark, data_dir), new_warehouse(spark, data_dir, output_dir)
     steps.stage_or_quarantine(warehouse, data.raw_claims, Load())
     reviews = data.source(tables.QUARANTINE_REVIEWS)
     outcomes = repair.reprocess_quarantine(spark, warehouse.root, reviews)
@@ -110,7 +111,7 @@ def fact_rebuild_after_reprocess(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the fact of the staged claims, carry corrected rows into it, and compare each month."""
-    data, warehouse = Layers(spark, data_dir), new_warehouse(spark, output_dir)
+    data, warehouse = Layers(spark, data_dir), new_warehouse(spark, data_dir, output_dir)
     (stage, _), enricher = together(
         spark,
         lambda: steps.stage_or_quarantine(warehouse, data.raw_claims, Load()),
@@ -134,7 +135,7 @@ def provider_weekly_upsert(
     The result is the whole dimension, and equals one built from the registry and all updates
     together: a stale version loses however late it arrives.
     """
-    data, warehouse = Layers(spark, data_dir), new_warehouse(spark, output_dir)
+    data, warehouse = Layers(spark, data_dir), new_warehouse(spark, data_dir, output_dir)
     warehouse.replace(tables.PROVIDER_DIMENSION, data.providers)
     changes = registry.upsert_providers(spark, warehouse.root, data.source(tables.NPI_UPDATES))
     dimension = warehouse.read(tables.PROVIDER_DIMENSION)
@@ -150,7 +151,7 @@ def fact_refresh_after_provider_change(
     The result has a row per role and provider whose state, type or name changed, including
     identifiers that only now find a match.
     """
-    data, warehouse = Layers(spark, data_dir), new_warehouse(spark, output_dir)
+    data, warehouse = Layers(spark, data_dir), new_warehouse(spark, data_dir, output_dir)
     enricher = Enricher(warehouse.replace(tables.PROVIDER_DIMENSION, data.providers), data.codes)
     # The enricher holds its own copy of the old providers, so the dimension may change meanwhile.
     together(
@@ -169,7 +170,7 @@ def analytics_refresh(
     The result has a row per role and provider that was ranked before or is afterwards. It has
     ENTERED or LEFT the ranking, moved UP or DOWN in risk, or stayed in the SAME tier.
     """
-    data, warehouse = Layers(spark, data_dir), new_warehouse(spark, output_dir)
+    data, warehouse = Layers(spark, data_dir), new_warehouse(spark, data_dir, output_dir)
     restated, updates = data.source(tables.CLAIMS_RESTATED), data.source(tables.NPI_UPDATES)
     refresh.refresh_warehouse(spark, data_dir, warehouse.root)
     before = pin(warehouse.read(tables.PROVIDER_ROLE_PERCENTILES))
@@ -189,4 +190,4 @@ def claims_resubmission_cleanup(
     they inflate the fact.
     """
     raw = Layers(spark, data_dir).raw_claims
-    return steps.store_latest_versions(new_warehouse(spark, output_dir), raw)
+    return steps.store_latest_versions(new_warehouse(spark, data_dir, output_dir), raw)

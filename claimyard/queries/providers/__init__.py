@@ -31,7 +31,8 @@ def provider_role_percentiles(
     the top and from the bottom; risk tiers use the second.
     """
     data = Layers(spark, data_dir)
-    return steps.store_percentiles(new_warehouse(spark, output_dir), data.claims, data.providers)
+    warehouse = new_warehouse(spark, data_dir, output_dir)
+    return steps.store_percentiles(warehouse, data.claims, data.providers)
 
 
 def provider_risk_tiers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ def claims_stage(spark: SparkSession, data_dir: str, output_dir: str | None = No
     other claims belong to :func:`claims_quarantine`.
     """
     raw = Layers(spark, data_dir).raw_claims
-    stage = steps.store_stage(new_warehouse(spark, output_dir), raw, Load())
+    stage = steps.store_stage(new_warehouse(spark, data_dir, output_dir), raw, Load())
     steps.report_rows(tables.CLAIMS_STAGE.name, stage)
     return stage
 
@@ -43,7 +43,7 @@ def claims_quarantine(
     later corrected. Entries of earlier runs stay.
     """
     raw = Layers(spark, data_dir).raw_claims
-    return steps.append_rejected(session_warehouse(spark, output_dir), raw, Load())
+    return steps.append_rejected(session_warehouse(spark, data_dir, output_dir), raw, Load())
 
 
 def quarantine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def quarantine_history(
     The loads are the raw claims, the restated ones, the landed files, and the restated ones again.
     The quarantine is an audit trail, so a repeated load is logged anew.
     """
-    data, warehouse = Layers(spark, data_dir), new_warehouse(spark, output_dir)
+    data, warehouse = Layers(spark, data_dir), new_warehouse(spark, data_dir, output_dir)
     restated, layout = data.source(tables.CLAIMS_RESTATED), landing.CLAIMS_LAYOUT
     lines = landing.body_lines(data.source(tables.CLAIMS_CSV))
     landed = landing.parse_records(lines, layout)
@@ -83,7 +83,7 @@ def ingestion_quality_gate(
     that are too large or hold a corrupt digit run. Other rows are stored unchanged.
     """
     data = Layers(spark, data_dir)
-    warehouse = session_warehouse(spark, output_dir)
+    warehouse = session_warehouse(spark, data_dir, output_dir)
     _, failed = steps.run_quality_gate(warehouse, data.raw_claims, data.codes)
     return failed
 

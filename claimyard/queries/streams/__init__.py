@@ -21,7 +21,7 @@ def stream_claims_ingest(
     A staged row raises an alert if its amount is implausible or holds a corrupt digit run. The
     counts are read back from the three stored tables.
     """
-    warehouse = new_warehouse(spark, output_dir)
+    warehouse = new_warehouse(spark, data_dir, output_dir)
     arrivals = Arrivals(tables.CLAIMS_RAW.path(data_dir))
     claims.ingest_claims(spark, arrivals, warehouse.root).awaitTermination()
     outputs = {
@@ -45,7 +45,7 @@ def stream_monthly_spend(
 
     A row is late if it arrives after the end of the month that follows its own. It still counts.
     """
-    warehouse = new_warehouse(spark, output_dir)
+    warehouse = new_warehouse(spark, data_dir, output_dir)
     arrivals = Arrivals(tables.CLAIMS_RAW.path(data_dir))
     claims.track_monthly_spend(spark, arrivals, warehouse.root).awaitTermination()
     return warehouse.read(tables.LIVE_MONTHLY_SPEND).drop("batch_id")
@@ -58,7 +58,7 @@ def stream_invalid_npi_monitor(
 
     A faulty feed shows here on the day it arrives, long before its claim months are complete.
     """
-    warehouse = new_warehouse(spark, output_dir)
+    warehouse = new_warehouse(spark, data_dir, output_dir)
     arrivals = Arrivals(tables.CLAIMS_RAW.path(data_dir))
     providers = Layers(spark, data_dir).registered
     claims.monitor_invalid_npis(spark, arrivals, warehouse.root, providers).awaitTermination()
@@ -69,7 +69,7 @@ def stream_provider_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The latest version of each provider in the weekly files, kept by a stream."""
-    warehouse = new_warehouse(spark, output_dir)
+    warehouse = new_warehouse(spark, data_dir, output_dir)
     arrivals = Arrivals(tables.NPI_UPDATES.path(data_dir))
     registry.track_providers(spark, arrivals, warehouse.root).awaitTermination()
     return warehouse.read(tables.LIVE_PROVIDERS).drop("batch_id", "npi_bucket")

@@ -9,13 +9,15 @@ from claimyard.sources.scratch import scratch_folder, shared_root
 from claimyard.sources.warehouse import Warehouse
 
 
-def new_warehouse(spark: SparkSession, output_dir: str | None = None) -> Warehouse:
+def new_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None) -> Warehouse:
     """The warehouse in ``output_dir``, or else an empty one among the intermediate results."""
+    if output_dir and Warehouse(spark, output_dir).lies_at(data_dir):
+        raise ValueError("a query cannot store its tables in the folder that it reads")
     warehouse = Warehouse.open(spark, output_dir or scratch_folder(spark, "warehouse"))
     log.info("storing tables in %s", warehouse.root)
     return warehouse
 
 
-def session_warehouse(spark: SparkSession, output_dir: str | None = None) -> Warehouse:
+def session_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None) -> Warehouse:
     """The warehouse in ``output_dir``, or else one for the whole session, for tables that grow."""
-    return new_warehouse(spark, output_dir or f"{shared_root(spark)}/warehouse")
+    return new_warehouse(spark, data_dir, output_dir or f"{shared_root(spark)}/warehouse")

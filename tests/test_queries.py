@@ -40,6 +40,11 @@ def test_quarantine_history_matches_and_has_one_rising_time_per_load(spark, data
     assert_matches_sql(history.drop("load_timestamp"), definition("logged_loads"), data_dir)
 
 
+def test_a_query_never_stores_into_the_folder_that_it_reads(spark, data_dir):
+    with pytest.raises(ValueError, match="folder that it reads"):
+        QUERIES["hcpcs_dimension"](spark, data_dir, output_dir=f"file:{data_dir}/")
+
+
 @pytest.mark.usefixtures("no_broadcast")
 @pytest.mark.parametrize(
     "name", ["spending_fact", "integrity_scorecard", "legacy_registry", "paid_per_claim_outliers"]

@@ -88,6 +88,9 @@ def test_streamed_rows_join_their_month_once(spark, built, tmp_path):
     assert repair.rebuild_months(spark, built.root) == []
     assert _files(built) == settled
 
+    loads.add_claim_files(spark, land(tmp_path / "more", tables.CLAIMS_RAW, 7, []), built.root)
+    assert built.is_current(tables.CLAIMS_STAGE)
+
 
 def test_rows_that_a_refresh_or_reload_set_aside_are_reviewed_once(spark, built):
     restated = [claim(CLINIC, "M000000002", month="2022-01"), claim(month="03-2021", paid=4)]
