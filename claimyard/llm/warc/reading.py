@@ -76,7 +76,7 @@ def _index_entries(file: pa.NativeFile) -> Iterator[dict[str, object]]:
     for index in indexes:
         blocks = content(file, index)
         for line in _lines(inflated(blocks, GZIP_WINDOW) if index.name.endswith(".gz") else blocks):
-            if not line.strip() or line.startswith(b"!meta "):
+            if not line.strip() or line.startswith(b"!meta 0 "):
                 continue
             _, timestamp, fields = line.decode().split(" ", 2)
             entry = json.loads(fields)
