@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from fractions import Fraction
 from functools import partial
-from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -92,21 +91,22 @@ def _line_signatures(texts: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _tokens_at(texts: DataFrame, places: DataFrame) -> DataFrame:
-    """The distinct words of the lines at ``places``, read from just the documents concerned."""
+def _with_content(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """Add the lines at ``places``, read from just the documents concerned."""
     wanted = Lookup(places.select("doc").distinct(), "doc")
-    folded = F.translate("content", ascii_uppercase, ascii_lowercase)
-    tokens = F.array_distinct(F.regexp_extract_all(folded, F.lit(WORD_PATTERN), 0))
     return (
         wanted.attach(texts, "doc", wanted="true")
         .where("wanted")
         .select("doc", "variant", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-        .join(places, PLACE, "left_semi")
+        .join(places, PLACE)
         .distinct()
-        .select(*PLACE, "variant", tokens.alias("tokens"))
     )
 
 
+def _token_set(line: bytes) -> set[bytes]:
+    return set(line.translate(BETWEEN_SPACES).split())
+
+
 def _repeated_lines(texts: DataFrame, threshold: Fraction, cell_size: int) -> DataFrame:
     """Every line to remove, with its partner. Equal sets enter the join once, as their first."""
     lines = store(_line_signatures(texts, threshold))
@@ -120,8 +120,8 @@ def _repeated_lines(texts: DataFrame, threshold: Fraction, cell_size: int) -> Da
         .where("doc <> partner_doc OR line <> partner_line")
         .select(*PLACE, "variant", *PARTNER, F.lit(1.0).alias("similarity"))
     )
-    near_copies = earlier_matches(sets, partial(_tokens_at, texts), threshold, cell_size)
-    return copies.unionByName(near_copies)
+    fetch = partial(_with_content, texts)
+    return copies.unionByName(earlier_matches(sets, fetch, _token_set, threshold, cell_size))
 
 
 def dedup_lines(

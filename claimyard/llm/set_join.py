@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimyard.llm.support.arrays import lists, offsets, owners, portions, ranges, run_starts
+from claimyard.llm.support.batches import annotate
+from claimyard.llm.support.columns import utf8
 from claimyard.llm.support.storage import store, store_and_measure
 from claimyard.operators.lookup import Lookup
 
@@ -33,6 +35,9 @@ _QUOTAS = (2, 64, _UNLIMITED)
 _MAX_SKETCH_WORDS = 32
 _PAIRS_AT_ONCE = 1 << 18
 
+Fetch = Callable[[DataFrame], DataFrame]
+Tokenise = Callable[[bytes], set]
+
 
 def signatures(tokens: np.ndarray, sizes: np.ndarray, threshold: Fraction) -> dict[str, pa.Array]:
     """The ``SIGNATURE`` columns of non-empty sets of 64-bit tokens, each in the global order.
@@ -215,33 +220,38 @@ def _cells_across_shards(asking: DataFrame, offered: DataFrame, cell_size: int)
     return side(asking, asks=True).unionByName(side(offered, asks=False))
 
 
-def _verified(candidates: DataFrame, tokens: DataFrame, threshold: Fraction) -> DataFrame:
+def _verified(
+    candidates: DataFrame, fetch: Fetch, tokenise: Tokenise, threshold: Fraction
+) -> DataFrame:
     """Per set with candidates: how many were ``tried``, and the earliest ``match``, if any."""
-    partners = tokens.select(*PLACE, "tokens").toDF(*PARTNER, "others")
-    overlaps = (
-        candidates.join(partners, PARTNER)
-        .join(tokens, PLACE)
-        .withColumn("shared", F.size(F.array_intersect("tokens", "others")).cast("bigint"))
-        .withColumn("either", F.size("tokens") + F.size("others") - F.col("shared"))
-    )
+
+    def overlaps(contents: list[bytes], others: list[bytes]):
+        for own, other in zip(map(tokenise, contents), map(tokenise, others)):
+            shared = len(own & other)
+            yield shared, len(own) + len(other) - shared
+
+    partners = candidates.select(*PARTNER).toDF(*PLACE).distinct()
+    fetched = store(fetch(candidates.unionByName(partners, allowMissingColumns=True)))
+    others = fetched.where("partner_doc IS NULL").select(*PLACE, "content").toDF(*PARTNER, "other")
+    pairs = fetched.join(others, PARTNER)
+    compared = annotate(pairs, overlaps, "shared bigint, either bigint", "content", utf8("other"))
     similar = F.col("shared") * threshold.denominator >= F.col("either") * threshold.numerator
     match = F.struct(*PARTNER, (F.col("shared") / F.col("either")).alias("similarity"))
-    return overlaps.groupBy(*PLACE, "variant").agg(
-        F.count("*").alias("tried"), F.min(F.when(similar, match)).alias("match")
+    return compared.groupBy(*PLACE, "variant").agg(
+        F.count("*").alias("tried"),
+        F.min(F.when(similar & (F.col("shared") > 0), match)).alias("match"),
     )
 
 
 def earlier_matches(
-    sets: DataFrame,
-    tokens_at: Callable[[DataFrame], DataFrame],
-    threshold: Fraction,
-    cell_size: int,
+    sets: DataFrame, fetch: Fetch, tokenise: Tokenise, threshold: Fraction, cell_size: int
 ) -> DataFrame:
     """Every set whose Jaccard similarity to some earlier set reaches ``threshold``.
 
-    ``sets`` is a stored table of ``PLACE`` and ``SIGNATURE`` columns. ``tokens_at`` maps places to
-    their whole ``tokens``, with a ``variant`` that tells apart sets of the same place. The result
-    has the place and variant, one ``PARTNER`` that proves the match, and the ``similarity``.
+    ``sets`` is a stored table of ``PLACE`` and ``SIGNATURE`` columns. To any rows with a place,
+    ``fetch`` adds the text ``content`` from which ``tokenise`` makes the set, and a ``variant``
+    that tells apart sets of the same place. The result has the place and variant, one ``PARTNER``
+    that proves the match, and the ``similarity``.
 
     The postings of a frequent token are split into shards of ``cell_size``. The first pass looks
     within shards, which settles nearly all of a large group of near copies; later ones look across.
@@ -260,8 +270,7 @@ def earlier_matches(
             asking = sharded(store(sets.join(unsettled, PLACE, "left_semi")))
             cells = _cells_across_shards(asking, postings, cell_size)
         candidates = store(_closest_candidates(cells, threshold, quota))
-        places = candidates.select(*PLACE).union(candidates.select(*PARTNER)).distinct()
-        verdicts = store(_verified(candidates, store(tokens_at(places)), threshold))
+        verdicts = store(_verified(candidates, fetch, tokenise, threshold))
 
         found = verdicts.where("match IS NOT NULL").select(*PLACE, "variant", "match.*")
         matches = found if first_pass else matches.unionByName(found)
