@@ -29,6 +29,10 @@ class Folder:
         """Whether the file or folder ``name`` exists."""
         return self._store.exists(self._child(name))
 
+    def size(self, name: str) -> int:
+        """The bytes of the file ``name``, or of all files in that folder."""
+        return self._store.getContentSummary(self._child(name)).getLength()
+
     def names(self, pattern: str) -> list[str]:
         """The last path segments of everything that fits a glob pattern, sorted."""
         found = self._store.globStatus(self._child(pattern)) or []
