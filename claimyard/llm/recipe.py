@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimyard.llm.mixing import Tempered, key_word_topic, word_count
+from claimyard.sources.files import Folder
 
 TOKENIZER = "word_bpe_49k.json"
 TOKEN_LIMIT = 2048
@@ -14,6 +15,9 @@ MIX_MARGINS = {"source": Tempered(0.5), "lang": Tempered(0.7), "topic": Tempered
 # At this share of the corpus's tokens, only very small groups have to be repeated.
 MIX_BUDGET = 0.6
 
+# Below these sizes a file is not worth a shuffle; above them it has several row groups.
+_MODEST_FILE_BYTES = range(2 << 20, 128 << 20)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the corpus's Parquet tables.
@@ -22,9 +26,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     group, which a single task would have to work through alone.
     """
     rows = spark.read.parquet(f"{folder}/{name}.parquet")
-    splits, cores = rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism
-    is_lumpy = splits <= cores and 2 * len(rows.inputFiles()) < splits
-    return rows.repartition(cores) if is_lumpy else rows
+    files, cores = len(rows.inputFiles()), spark.sparkContext.defaultParallelism
+    if not 0 < 2 * files < cores:
+        return rows
+    file_bytes = Folder(spark, folder).size(f"{name}.parquet") // files
+    return rows.repartition(cores) if file_bytes in _MODEST_FILE_BYTES else rows
 
 
 def with_mix_features(docs: DataFrame) -> DataFrame:
