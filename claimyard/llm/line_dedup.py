@@ -15,6 +15,7 @@ from claimyard.llm.support.arrays import byte_strings, offsets, owners, ranges,
 from claimyard.llm.support.batches import chunks, summarise
 from claimyard.llm.support.columns import columns_of, let, unused_name, utf8
 from claimyard.llm.support.hashing import scrambled
+from claimyard.llm.support.skew import salted_join
 from claimyard.llm.support.storage import store
 from claimyard.llm.support.words import BETWEEN_SPACES, WORD_PATTERN, Words
 from claimyard.operators.lookup import Lookup
@@ -111,12 +112,13 @@ def _repeated_lines(texts: DataFrame, threshold: Fraction, cell_size: int) -> Da
     """Every line to remove, with its partner. Equal sets enter the join once, as their first."""
     lines = store(_line_signatures(texts, threshold))
     first = F.min(F.struct(*PLACE, "size", "prefix", "sketch")).alias("first")
-    grouped = lines.groupBy("key").agg(first, F.count("*").alias("members"))
-    sets = store(grouped.select(F.expr("if(members > 1, key, NULL) AS key"), "first.*"))
+    grouped = lines.groupBy("key").agg(first, F.count("*").alias("count"))
+    sets = store(grouped.select(F.expr("if(count > 1, key, NULL) AS key"), "count", "first.*"))
 
-    originals = sets.where("key IS NOT NULL").select("key", *PLACE).toDF("key", *PARTNER)
+    copied = sets.where("key IS NOT NULL")
+    originals = copied.select("key", *PLACE).toDF("key", *PARTNER)
     copies = (
-        lines.join(originals.hint("merge"), "key")
+        salted_join(lines, originals, ["key"], spread_by=PLACE, sizes=copied)
         .where("doc <> partner_doc OR line <> partner_line")
         .select(*PLACE, "variant", *PARTNER, F.lit(1.0).alias("similarity"))
     )

@@ -29,6 +29,7 @@ from xxhash import xxh3_64_intdigest
 from claimyard.llm.identifiers import KINDS, Mention, find_identifiers
 from claimyard.llm.support.batches import annotate, chunks
 from claimyard.llm.support.columns import unused_name, utf8
+from claimyard.llm.support.skew import salted_join
 from claimyard.llm.support.storage import scan_in_passes, store
 
 SPAN_KINDS = (*KINDS, "protected", "term")
@@ -118,7 +119,7 @@ def _surroundings(text: str, policy: DisclosurePolicy) -> Iterator[dict[str, obj
 
 
 def _mention_table(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """One row per document and entity. Entities are kept as hashes, never in the clear."""
+    """One numbered row per document and entity. Entities are hashes, never in the clear."""
     cue = "struct<term: string, is_general: boolean, general: string, adjacent: boolean>"
     columns = f"entity bigint, phrasing bigint, cues array<{cue}>"
     schema = to_arrow_schema(StructType.fromDDL(columns))
@@ -128,7 +129,7 @@ def _mention_table(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
             rows = [row for text in chunk for row in _surroundings(text, policy)]
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return texts.mapInArrow(collect, columns)
+    return texts.mapInArrow(collect, columns).withColumn("number", F.monotonically_increasing_id())
 
 
 def _document_frequencies(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
@@ -174,8 +175,9 @@ def revealing_terms(
         .where(F.col("docs") < corpus_size)
         .select("entity", F.col("docs").alias("entity_docs"), supported.alias("recurs"))
     )
+    sizes = entities.withColumnRenamed("entity_docs", "count")
     together = store(
-        mentions.join(entities, "entity")
+        salted_join(mentions, entities, ["entity"], spread_by=["number"], sizes=sizes)
         .select("entity", "entity_docs", "recurs", "phrasing", F.inline("cues"))
         .where("recurs OR adjacent")
         .groupBy("entity", "entity_docs", "term", "is_general", "general")
@@ -187,7 +189,7 @@ def revealing_terms(
     prior, posterior = F.col("entity_docs") / corpus_size, F.col("docs") / F.col("term_docs")
     is_rare = F.log2(corpus_size / F.col("term_docs")) >= policy.rare_bits
     revealing = store(
-        together.join(frequencies, ["term", "is_general"])
+        salted_join(together, frequencies, ["term", "is_general"], spread_by=["entity"])
         .where(supported | ((posterior == 1) & is_rare))
         .withColumn("disclosure", F.log(posterior / prior) / -F.log(prior))
         .where(F.round("disclosure", 9) >= policy.threshold)

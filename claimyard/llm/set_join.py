@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from claimyard.llm.support.arrays import lists, offsets, owners, portions, ranges, run_starts
 from claimyard.llm.support.batches import annotate
 from claimyard.llm.support.columns import utf8
+from claimyard.llm.support.skew import salted_join
 from claimyard.llm.support.storage import store, store_and_measure
 from claimyard.operators.lookup import Lookup
 
@@ -233,7 +234,7 @@ def _verified(
     partners = candidates.select(*PARTNER).toDF(*PLACE).distinct()
     fetched = store(fetch(candidates.unionByName(partners, allowMissingColumns=True)))
     others = fetched.where("partner_doc IS NULL").select(*PLACE, "content").toDF(*PARTNER, "other")
-    pairs = fetched.join(others, PARTNER)
+    pairs = salted_join(fetched.where("partner_doc IS NOT NULL"), others, PARTNER, spread_by=PLACE)
     compared = annotate(pairs, overlaps, "shared bigint, either bigint", "content", utf8("other"))
     similar = F.col("shared") * threshold.denominator >= F.col("either") * threshold.numerator
     match = F.struct(*PARTNER, (F.col("shared") / F.col("either")).alias("similarity"))

@@ -20,6 +20,7 @@ from xxhash import xxh64_intdigest
 from claimyard.llm.support.arrays import owners, ranges
 from claimyard.llm.support.batches import annotate
 from claimyard.llm.support.columns import columns_of, unused_name
+from claimyard.llm.support.skew import salted_join
 from claimyard.llm.support.storage import store, store_and_measure
 from claimyard.llm.support.words import BETWEEN_SPACES, Words
 from claimyard.operators.lookup import Lookup
@@ -123,10 +124,18 @@ def hamming_links(
 
 
 def _grouped(members: DataFrame, max_distance: int, summary: Column) -> tuple[DataFrame, DataFrame]:
-    """The ``component`` of each fingerprint, and the ``least`` summary in each component."""
-    nodes = store(members.groupBy("fingerprint").agg(F.min(summary).alias("least")))
+    """The ``component`` of each fingerprint, and the ``least`` summary in each component.
+
+    The first table has the ``count`` of a fingerprint's members, the second that of a component's
+    fingerprints.
+    """
+
+    def summed_up(rows: DataFrame, key: str, value: Column | str) -> DataFrame:
+        return rows.groupBy(key).agg(F.min(value).alias("least"), F.count("*").alias("count"))
+
+    nodes = store(summed_up(members, "fingerprint", summary))
     nodes = store(with_component(nodes, "fingerprint", store(hamming_links(nodes, max_distance))))
-    return nodes.drop("least"), nodes.groupBy("component").agg(F.min("least").alias("least"))
+    return nodes.drop("least"), summed_up(nodes, "component", "least")
 
 
 def near_duplicate_groups(
@@ -147,8 +156,12 @@ def near_duplicate_groups(
     texts = docs.select(id_column, text_column).toDF("doc", "text")
     members = store(with_fingerprint(texts, shingle_words).drop("text"))
     nodes, groups = _grouped(members, max_distance, F.col("doc"))
-    labels = store(nodes.join(store(groups), "component").drop("component"))
-    return members.join(labels, "fingerprint").select(
+    groups = store(groups)
+    labels = salted_join(
+        nodes, groups.drop("count"), ["component"], spread_by=["fingerprint"], sizes=groups
+    )
+    labels = store(labels.select("fingerprint", "least"))
+    return salted_join(members, labels, ["fingerprint"], spread_by=["doc"], sizes=nodes).select(
         F.col("doc").alias(id_column), "fingerprint", F.col("least").alias("component_id")
     )
 

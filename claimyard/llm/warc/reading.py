@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from claimyard.llm.support.skew import salted_join
 from claimyard.llm.support.storage import store
 from claimyard.llm.warc.records import parse_record
 from claimyard.llm.warc.zip_ranges import (
@@ -161,5 +162,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     responses = records.where("record_type = 'response'").dropDuplicates(["record_id"])
     originals = store(responses.select("record_id", "payload").toDF("refers_to", "payload"))
     is_revisit = F.col("record_type").eqNullSafe("revisit")
-    resolved = records.where(is_revisit).drop("payload").join(originals, "refers_to", "left")
+    revisits = store(records.where(is_revisit).drop("payload"))
+    resolved = salted_join(
+        revisits, originals, ["refers_to"], spread_by=["record_id"], keep_unmatched=True
+    )
     return records.where(~is_revisit).unionByName(resolved)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from claimyard.llm.support.batches import chunks
 from claimyard.llm.support.columns import utf8
+from claimyard.llm.support.skew import salted_join
 from claimyard.llm.support.storage import store
 from claimyard.llm.warc.reading import MANIFEST, find_packages
 from claimyard.llm.warc.records import format_record, message
@@ -48,13 +49,15 @@ def _planned_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Each page with its record id. A revisit has the id it ``refers_to`` in place of a payload."""
     pages = pages.withColumns({"digest": F.sha2("payload", 256), "size": F.length("payload")})
     originals = store(
-        pages.where(F.col("size") >= min_revisit_bytes)
-        .groupBy("digest")
-        .agg(F.min("page_id").alias("original"), F.count("page_id").alias("pages"))
-        .where("pages > 1")
+        pages.groupBy("digest")
+        .agg(F.min("page_id").alias("original"), F.count("*").alias("count"))
+        .where("count > 1")
     )
-    revisit = F.col("page_id") > F.col("original")
-    return pages.join(originals, "digest", "left").select(
+    matched = salted_join(
+        pages, originals, ["digest"], spread_by=["page_id"], sizes=originals, keep_unmatched=True
+    )
+    revisit = (F.col("page_id") > F.col("original")) & (F.col("size") >= min_revisit_bytes)
+    return matched.select(
         F.when(revisit, F.lit(b"")).otherwise(F.col("payload")).alias("payload"),
         F.coalesce("url", F.lit(NO_URL)).alias("url"),
         _record_id("page_id").alias("record_id"),
