@@ -118,7 +118,7 @@ def _repeated_lines(texts: DataFrame, threshold: Fraction, cell_size: int) -> Da
     copied = sets.where("key IS NOT NULL")
     originals = copied.select("key", *PLACE).toDF("key", *PARTNER)
     copies = (
-        salted_join(lines, originals, ["key"], spread_by=PLACE, sizes=copied)
+        salted_join(lines, originals, ["key"], spread_by=PLACE, sizes=copied, may_broadcast=False)
         .where("doc <> partner_doc OR line <> partner_line")
         .select(*PLACE, "variant", *PARTNER, F.lit(1.0).alias("similarity"))
     )

@@ -18,6 +18,12 @@ _HOT_KEYS = 10_000
 _SLICES_PER_PARTITION = 4
 
 
+def _is_small(rows: DataFrame) -> bool:
+    """Whether the size of the files behind ``rows`` lets Spark broadcast them."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def _hot_keys(sizes: DataFrame, key_hash: Column) -> DataFrame:
     """The ``hash`` of each of the most frequent keys, and the ``slices`` that its rows fill."""
     settings = sizes.sparkSession.conf
@@ -42,6 +48,7 @@ def salted_join(
     spread_by: Sequence[str],
     sizes: DataFrame | None = None,
     keep_unmatched: bool = False,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """The inner join on ``keys``, or with ``keep_unmatched`` the left one, with hot keys split.
 
@@ -50,13 +57,20 @@ def salted_join(
     has the ``count`` of rows per key, for callers that know it already.
 
     Only the hashes of the 10,000 most frequent keys are broadcast. Any other key has less than a
-    ten-thousandth of the rows, and is joined in one piece.
+    ten-thousandth of the rows, and is joined in one piece. With ``may_broadcast``, a side within
+    Spark's broadcast limit is simply broadcast, since no key is hot where no row moves.
     """
-    how = "left" if keep_unmatched else "inner"
+
+    def joined(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        right = right if may_broadcast else right.hint("merge")
+        return left.join(right, on, "left" if keep_unmatched else "inner")
+
+    unsalted = joined(rows, table, list(keys))
+    if may_broadcast and any(map(_is_small, [table] if keep_unmatched else [table, rows])):
+        return unsalted
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     sizes = rows.groupBy(*keys).count() if sizes is None else sizes
     hot, found = store_and_measure(_hot_keys(sizes, key_hash), F.count("*"))
-    unsalted = rows.join(table, list(keys), how)
     if not found:
         return unsalted
     hot_hash, slices, salt = (unused_name(unsalted, name) for name in ("hash", "slices", "salt"))
@@ -69,4 +83,4 @@ def salted_join(
     count = F.coalesce(slices, F.lit(1))
     dealt = salted(rows, F.pmod(F.hash(*spread_by), count))
     copied = salted(table, F.explode(F.sequence(F.lit(0), count - 1)))
-    return dealt.join(copied, [*keys, salt], how).drop(salt)
+    return joined(dealt, copied, [*keys, salt]).drop(salt)

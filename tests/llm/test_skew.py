@@ -39,6 +39,16 @@ def test_a_key_with_a_third_of_the_rows_fills_no_task(spark, tiny_slices, config
     assert max(per_task) < 2000
 
 
+def test_a_small_table_is_broadcast_even_if_a_key_is_hot(spark, configure, capsys):
+    configure(SLICE_ROWS_SETTING, 2)
+    rows = spark.range(10**7).selectExpr("id", "id % 3 AS key")
+    table = spark.range(3).toDF("key")
+    salted_join(rows, table, ["key"], spread_by=["id"], keep_unmatched=True).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan
+    assert "hashpartitioning" not in plan
+
+
 def test_copies_of_a_line_all_name_the_first(spark, tiny_slices):
     line = prose(1, 60)
     rows = [(doc, line if doc < 12 else f"{line} extra{doc}") for doc in range(24)]
