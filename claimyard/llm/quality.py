@@ -27,7 +27,7 @@ SYMBOLS = b"#*$%&|<>"
 # What a list item begins with, and what a teaser ends with.
 BULLETS = tuple(mark.encode() for mark in ("- ", "* ", "•", "‣", "◦", "▪"))
 ELLIPSES = (b"...", "…".encode())
-# Common English insults and profanities. Pass a list that suits the corpus for serious use.
+# Common English insults and profanities. The module abusive_words extends them from labelled texts.
 ABUSIVE_WORDS = frozenset(
     """asshole bastard bitch clown cretin disgusting dumb dumbass fuck fucking idiot idiots imbecile
     jerk loser losers moron morons pathetic scum scumbag shit stupid trash worthless""".split()
@@ -127,6 +127,11 @@ CURRENT = WELL_FORMED.extended("v3", "shouting", "abusive")
 POLICIES = (MINIMAL, WELL_FORMED, CURRENT)
 
 
+def bare_word(word: bytes) -> bytes:
+    """A word as the word lists have it: without punctuation around it, and with A-Z lower-cased."""
+    return word.strip(_PUNCTUATION).lower()
+
+
 def _in_repeated_trigram(words: Words, ids: np.ndarray) -> np.ndarray:
     """Whether each word lies in a three-word window that its text has twice or more.
 
@@ -168,7 +173,7 @@ def _measure_words(texts: list[bytes], listed: dict[str, frozenset[bytes]]) -> l
     """The word counts of each text. A word is classified once, however often it occurs."""
     words = Words(texts, _AS_WRITTEN)
     ids, vocabulary = words.encode()
-    bare = [word.strip(_PUNCTUATION).lower() for word in vocabulary]
+    bare = list(map(bare_word, vocabulary))
     kinds = {name: list(map(members.__contains__, bare)) for name, members in listed.items()}
     kinds["n_letterless_words"] = [not word.strip(_NOT_LETTERS) for word in vocabulary]
     kinds["n_upper_words"] = list(map(bytes.isupper, vocabulary))
@@ -244,11 +249,12 @@ def filter_documents(
     *,
     text_column: str = "text",
     language_column: str | None = None,
+    abusive_words: frozenset[str] = ABUSIVE_WORDS,
 ) -> DataFrame:
     """The rows that ``policy`` keeps, unchanged. Nothing is shuffled."""
     language = F.col(language_column) if language_column else F.lit(None)
     packed = docs.select(F.struct("*"), text_column, language).toDF("row", "text", "lang")
-    ledger = with_ledger(packed, policy.rules, language_column="lang")
+    ledger = with_ledger(packed, policy.rules, language_column="lang", abusive_words=abusive_words)
     return ledger.where(policy.keeps()).select("row.*")
 
 

@@ -1,7 +1,8 @@
 """Ready-made corpus reports. Each takes a session and a folder with the corpus's Parquet tables.
 
-The tables are ``documents`` (doc_id, text, lang, source), ``pages`` (page_id, url, html) and
-``benchmark`` (item_id, text). Where plain SQL can state a result, a file beside this one does.
+The tables are ``documents`` (doc_id, text, lang, source), ``pages`` (page_id, url, html),
+``benchmark`` (item_id, text) and, optionally, ``labels`` (doc_id, toxic). Where plain SQL can state
+a result, a file beside this one does.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from claimyard.llm.recipe import (
     MIX_MARGINS,
     TOKEN_LIMIT,
     TOKENIZER,
+    quality_options,
     read_table,
     with_mix_features,
 )
@@ -123,8 +125,8 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _ledger(spark: SparkSession, folder: str) -> DataFrame:
-    docs = read_table(spark, folder, "documents")
-    return quality.write_ledger(docs, scratch_folder(spark, "ledger"), language_column="lang")
+    docs, options = read_table(spark, folder, "documents"), quality_options(spark, folder)
+    return quality.write_ledger(docs, scratch_folder(spark, "ledger"), **options)
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

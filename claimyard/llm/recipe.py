@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimyard.llm.abusive_words import learn_abusive_words
 from claimyard.llm.mixing import Tempered, key_word_topic, word_count
+from claimyard.llm.quality import ABUSIVE_WORDS
 from claimyard.sources.files import Folder
 
 TOKENIZER = "word_bpe_49k.json"
@@ -33,6 +35,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return rows.repartition(cores) if file_bytes in _MODEST_FILE_BYTES else rows
 
 
+def quality_options(spark: SparkSession, folder: str) -> dict[str, object]:
+    """How the quality rules measure this corpus. Its ``labels``, if any, add abusive words."""
+    words = ABUSIVE_WORDS
+    if Folder(spark, folder).has("labels.parquet"):
+        docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+        words |= learn_abusive_words(docs, labels)
+    return {"language_column": "lang", "abusive_words": words}
+
+
 def with_mix_features(docs: DataFrame) -> DataFrame:
     """Add the ``topic`` and ``n_tokens`` that the mix needs, both estimated from the text."""
     return docs.withColumns({"topic": key_word_topic("text"), "n_tokens": word_count("text")})
