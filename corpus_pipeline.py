@@ -12,13 +12,19 @@ from pyspark.sql import functions as F
 
 from claimyard.llm import line_dedup, mixing, quality, simhash
 from claimyard.llm.decontamination import Decontaminator
-from claimyard.llm.recipe import MIX_BUDGET, MIX_MARGINS, read_table, with_mix_features
+from claimyard.llm.recipe import (
+    MIX_BUDGET,
+    MIX_MARGINS,
+    quality_options,
+    read_table,
+    with_mix_features,
+)
 from claimyard.llm.support.storage import store
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the current quality policy rejects, which includes null and empty texts."""
-    return quality.filter_documents(docs, language_column="lang")
+    return quality.filter_documents(docs, **quality_options(spark, sf_dir))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
