@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimyard.llm.set_parcels import SLOTS, parcels, unpacked
 from claimyard.llm.support.arrays import lists, offsets, owners, portions, ranges, run_starts
 from claimyard.llm.support.batches import annotate
 from claimyard.llm.support.columns import utf8
@@ -35,6 +36,7 @@ _UNLIMITED = 2**31 - 1
 _QUOTAS = (2, 64, _UNLIMITED)
 _MAX_SKETCH_WORDS = 32
 _PAIRS_AT_ONCE = 1 << 18
+_SLOT = f"(token & {SLOTS - 1})"
 
 Fetch = Callable[[DataFrame], DataFrame]
 Tokenise = Callable[[bytes], set]
@@ -149,32 +151,33 @@ class _Cells:
         return pa.record_batch([*places, difference], [*PLACE, *PARTNER, "difference"])
 
 
-def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut a stream that is sorted by cell anew, between cells."""
+def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Cut a stream that is sorted by ``key`` anew, between its values."""
     waiting = []
     for batch in batches:
-        last_cell = np.flatnonzero(run_starts(batch["cell"].to_numpy())).max(initial=0)
-        if last_cell:
-            yield pa.concat_batches([*waiting, batch[:last_cell]])
+        last_group = np.flatnonzero(run_starts(batch[key].to_numpy())).max(initial=0)
+        if last_group:
+            yield pa.concat_batches([*waiting, batch[:last_group]])
             waiting = []
-        waiting.append(batch[last_cell:])
+        waiting.append(batch[last_group:])
     if waiting:
         yield pa.concat_batches(waiting)
 
 
 def _closest_candidates(cells: DataFrame, threshold: Fraction, quota: int) -> DataFrame:
-    """Up to ``quota`` candidates per place, from postings that are assigned to cells."""
+    """Up to ``quota`` candidates per place, from postings in cells, as rows or in parcels."""
+    key = "bucket" if "bucket" in cells.columns else "cell"
 
     def search(batches):
-        for postings in _whole_cells(batches):
-            yield from _Cells(postings, threshold).closest(quota)
+        for group in _whole_groups(batches, key):
+            for postings in unpacked(group) if key == "bucket" else [group]:
+                yield from _Cells(postings, threshold).closest(quota)
 
     pairs = "doc bigint, line int, partner_doc bigint, partner_line int, difference bigint"
     closeness = Window.partitionBy(*PLACE).orderBy("difference", *PARTNER)
     return (
-        cells.select("cell", *PLACE, "size", "position", "asks", "offers", "sketch")
-        .repartition("cell")
-        .sortWithinPartitions("cell")
+        cells.repartition(key)
+        .sortWithinPartitions(key)
         .mapInArrow(search, pairs)
         .withColumn("rank", F.dense_rank().over(closeness))
         .where(F.col("rank") <= quota)
@@ -196,12 +199,6 @@ def _own_shard(shards: str) -> Column:
     return F.pmod(F.xxhash64(*PLACE), F.coalesce(shards, F.lit(1)))
 
 
-def _cells_within_shards(postings: DataFrame) -> DataFrame:
-    """Each posting meets the others of its token and shard. Nothing is replicated."""
-    cell = F.hash("token", _own_shard("shards"))
-    return postings.withColumns({"cell": cell, "asks": F.lit(True), "offers": F.lit(True)})
-
-
 def _cells_across_shards(asking: DataFrame, offered: DataFrame, cell_size: int) -> DataFrame:
     """Each ``asking`` posting meets all postings of its token, one block against one block."""
     blocks = Lookup(_shards(asking, cell_size), "token")
@@ -216,6 +213,7 @@ def _cells_across_shards(asking: DataFrame, offered: DataFrame, cell_size: int)
             .where("blocks IS NOT NULL")
             .withColumn("each", each)
             .withColumns({"cell": cell, "asks": F.lit(asks), "offers": F.lit(not asks)})
+            .select("cell", *PLACE, "size", "position", "asks", "offers", "sketch")
         )
 
     return side(asking, asks=True).unionByName(side(offered, asks=False))
@@ -257,7 +255,9 @@ def earlier_matches(
     The postings of a frequent token are split into shards of ``cell_size``. The first pass looks
     within shards, which settles nearly all of a large group of near copies; later ones look across.
     """
-    crowded = Lookup(_shards(_postings(sets), cell_size).where("shards > 1"), "token", n="count(*)")
+    crowded = Lookup(_shards(_postings(sets), cell_size).where("shards > 1"), "token")
+    slots = crowded.rows.groupBy(F.expr(f"{_SLOT} AS slot")).agg(F.max("shards").alias("shards"))
+    split_slots = Lookup(slots, "slot", n="count(*)")
 
     def sharded(some_sets: DataFrame) -> DataFrame:
         return crowded.attach(_postings(some_sets), "token")
@@ -266,7 +266,7 @@ def earlier_matches(
     for quota in _QUOTAS:
         first_pass = unsettled is None
         if first_pass:
-            cells = _cells_within_shards(postings)
+            cells = parcels(sets, split_slots.rows)
         else:
             asking = sharded(store(sets.join(unsettled, PLACE, "left_semi")))
             cells = _cells_across_shards(asking, postings, cell_size)
@@ -276,8 +276,8 @@ def earlier_matches(
         found = verdicts.where("match IS NOT NULL").select(*PLACE, "variant", "match.*")
         matches = found if first_pass else matches.unionByName(found)
         unsettled = verdicts.where(f"match IS NULL AND tried >= {quota}").select(*PLACE)
-        if first_pass and crowded.measured["n"]:
-            split = postings.where("shards IS NOT NULL").select(*PLACE)
+        if first_pass and split_slots.measured["n"]:
+            split = split_slots.attach(_postings(sets), _SLOT).where("shards > 1").select(*PLACE)
             unseen = split.join(verdicts, PLACE, "left").where("match IS NULL")
             unsettled = unsettled.union(unseen.select(*PLACE))
         unsettled, left = store_and_measure(unsettled, F.count("*"))
