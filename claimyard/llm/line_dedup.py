@@ -164,11 +164,12 @@ def dedup_lines(
         return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
     removed, cleaned = F.coalesce(cuts["removed"], F.array()), unused_name(docs, "cleaned")
+    line_breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
     return (
         docs.join(cuts, (doc == cuts["doc"]) & (variant == cuts["variant"]), "left")
         .select(
             *columns_of(docs, without=_ADDED),
-            F.when(text != "", F.regexp_count(text, F.lit("\n")) + 1).otherwise(0).alias("n_lines"),
+            F.when(text != "", line_breaks + 1).otherwise(0).alias("n_lines"),
             F.size(removed).alias("n_removed"),
             removed.alias("removed"),
             F.when(cuts["doc"].isNotNull(), let(F.split(text, "\n"), remaining)).alias(cleaned),

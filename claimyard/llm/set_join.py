@@ -21,7 +21,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimyard.llm.set_parcels import SLOTS, parcels, unpacked
-from claimyard.llm.support.arrays import lists, offsets, owners, portions, ranges, run_starts
+from claimyard.llm.support.arrays import (
+    byte_strings,
+    numbers,
+    offsets,
+    owners,
+    portions,
+    ranges,
+    run_starts,
+)
 from claimyard.llm.support.batches import annotate
 from claimyard.llm.support.columns import utf8
 from claimyard.llm.support.skew import salted_join
@@ -30,7 +38,8 @@ from claimyard.operators.lookup import Lookup
 
 PLACE = ["doc", "line"]
 PARTNER = ["partner_doc", "partner_line"]
-SIGNATURE = "size int, prefix array<int>, sketch array<bigint>"
+# Packed 32-bit tokens and 64-bit words. Spark copies bytes at once, but arrays element by element.
+SIGNATURE = "size int, prefix binary, sketch binary"
 
 _UNLIMITED = 2**31 - 1
 _QUOTAS = (2, 64, _UNLIMITED)
@@ -59,8 +68,8 @@ def signatures(tokens: np.ndarray, sizes: np.ndarray, threshold: Fraction) -> di
     sketches = np.packbits(hits.astype(np.uint8) & 1).view(np.int64)
     return {
         "size": pa.array(sizes, pa.int32()),
-        "prefix": lists(prefixes, offsets(prefix_sizes)),
-        "sketch": lists(sketches, bounds),
+        "prefix": byte_strings(prefixes, offsets(prefix_sizes) * prefixes.itemsize),
+        "sketch": byte_strings(sketches, bounds * sketches.itemsize),
     }
 
 
@@ -76,9 +85,8 @@ class _Cells:
         self.asks, self.offers = column("asks"), column("offers")
         self.size = column("size").astype(np.int64)
         self.cell = np.cumsum(run_starts(column("cell")))
-        self.widths = postings["sketch"].value_lengths().to_numpy()
+        self.sketches, self.widths = numbers(postings["sketch"], np.uint64)
         self.sketch_at = offsets(self.widths)
-        self.sketches = postings["sketch"].flatten().to_numpy().view(np.uint64)
         # Positional filter: the overlap is at most the tokens from here on, which suffices only
         # for partners up to this size.
         rest, top, bottom = self.size - column("position"), *threshold.as_integer_ratio()
@@ -165,7 +173,7 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Re
 
 
 def _closest_candidates(cells: DataFrame, threshold: Fraction, quota: int) -> DataFrame:
-    """Up to ``quota`` candidates per place, from postings in cells, as rows or in parcels."""
+    """Up to ``quota`` candidates per place, from postings dealt out as rows or in parcels."""
     key = "bucket" if "bucket" in cells.columns else "cell"
 
     def search(batches):
@@ -176,8 +184,7 @@ def _closest_candidates(cells: DataFrame, threshold: Fraction, quota: int) -> Da
     pairs = "doc bigint, line int, partner_doc bigint, partner_line int, difference bigint"
     closeness = Window.partitionBy(*PLACE).orderBy("difference", *PARTNER)
     return (
-        cells.repartition(key)
-        .sortWithinPartitions(key)
+        cells.sortWithinPartitions(key)
         .mapInArrow(search, pairs)
         .withColumn("rank", F.dense_rank().over(closeness))
         .where(F.col("rank") <= quota)
@@ -187,7 +194,9 @@ def _closest_candidates(cells: DataFrame, threshold: Fraction, quota: int) -> Da
 
 
 def _postings(sets: DataFrame) -> DataFrame:
-    return sets.select(*PLACE, "size", "sketch", F.posexplode("prefix").alias("position", "token"))
+    starts = sets.selectExpr("*", "posexplode(sequence(1, length(prefix), 4)) AS (position, start)")
+    token = "hash(substring(prefix, start, 4)) AS token"
+    return starts.selectExpr(*PLACE, "size", "sketch", "position", token)
 
 
 def _shards(postings: DataFrame, cell_size: int) -> DataFrame:
@@ -216,7 +225,7 @@ def _cells_across_shards(asking: DataFrame, offered: DataFrame, cell_size: int)
             .select("cell", *PLACE, "size", "position", "asks", "offers", "sketch")
         )
 
-    return side(asking, asks=True).unionByName(side(offered, asks=False))
+    return side(asking, asks=True).unionByName(side(offered, asks=False)).repartition("cell")
 
 
 def _verified(

@@ -13,24 +13,21 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from claimyard.llm.support.arrays import (
     byte_strings,
-    lists,
+    numbers,
     offsets,
     owners,
     portions,
     ranges,
     run_starts,
 )
-from claimyard.llm.support.hashing import scrambled
+from claimyard.llm.support.hashing import scrambled, spark_hashes
 
 SLOTS = 1 << 22
 
-_POSTINGS_PER_BUCKET = 1 << 17
-# Buckets may land together, so there are several for each task.
-_BUCKETS_PER_PARTITION = 8
+_POSTINGS_PER_BUCKET = 1 << 16
 _SKETCH_WORDS_AT_ONCE = 1 << 19
 _HEAD = np.dtype(
     {
@@ -43,11 +40,12 @@ _HEAD = np.dtype(
 def _packed(sets: pa.RecordBatch, shards_of_slot: np.ndarray, buckets: int) -> pa.RecordBatch:
     """The postings of ``sets``, as one parcel for each bucket that they reach."""
     own = {name: sets[name].to_numpy() for name in ("doc", "line", "size")}
-    own["width"] = sets["sketch"].value_lengths().to_numpy()
-    tokens, lengths = sets["prefix"].flatten().to_numpy(), sets["prefix"].value_lengths().to_numpy()
+    sketches, own["width"] = numbers(sets["sketch"], np.int64)
+    prefixes, lengths = numbers(sets["prefix"], np.uint32)
+    tokens = spark_hashes(prefixes)
     place_hashes = scrambled(scrambled(own["doc"]) + own["line"].astype(np.uint64))
     shards = place_hashes.repeat(lengths) % shards_of_slot[tokens & (SLOTS - 1)]
-    cells = scrambled(shards << 32 | tokens.view(np.uint32)) >> 32
+    cells = scrambled(shards << 32 | tokens) >> 32
 
     order = np.argsort(cells)
     cells, set_of = cells[order], owners(lengths)[order]
@@ -56,9 +54,9 @@ def _packed(sets: pa.RecordBatch, shards_of_slot: np.ndarray, buckets: int) -> p
     for name, values in own.items():
         heads[name] = values[set_of]
     widths = own["width"][set_of]
-    sketches = sets["sketch"].flatten().to_numpy()[ranges(offsets(own["width"])[set_of], widths)]
+    sketches = sketches[ranges(offsets(own["width"])[set_of], widths)]
 
-    bucket_of = (cells * buckets >> 32).astype(np.int64)
+    bucket_of = (cells * buckets >> 32).astype(np.int32)
     bounds = np.append(np.flatnonzero(run_starts(bucket_of)), len(order))
     return pa.record_batch(
         {
@@ -70,27 +68,28 @@ def _packed(sets: pa.RecordBatch, shards_of_slot: np.ndarray, buckets: int) -> p
 
 
 def parcels(sets: DataFrame, split_slots: DataFrame) -> DataFrame:
-    """All postings of the stored ``sets``, each in the cell of its token and shard, by ``bucket``.
+    """All postings of the stored ``sets``, in cells by token and shard, dealt by ``bucket``.
 
-    A token's ``slot`` is its value modulo ``SLOTS``, which bounds the broadcast of ``split_slots``.
+    A token's ``slot`` is its hash modulo ``SLOTS``, which bounds the broadcast of ``split_slots``.
     The postings of a token in one of those are dealt over that slot's number of ``shards``.
     """
     spark = sets.sparkSession
-    postings = sets.select(F.sum(F.size("prefix"))).first()[0] or 0
+    postings = sets.selectExpr("sum(length(prefix)) DIV 4").first()[0] or 0
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(postings // _POSTINGS_PER_BUCKET, _BUCKETS_PER_PARTITION * partitions)
+    buckets = partitions * (1 + postings // (partitions * _POSTINGS_PER_BUCKET))
     split = spark.sparkContext.broadcast(split_slots.toArrow())
 
     def pack(batches):
         shards_of_slot = np.ones(SLOTS, np.uint32)
         shards_of_slot[split.value["slot"].to_numpy()] = split.value["shards"].to_numpy()
         for batch in batches:
-            lengths, widths = (batch[name].value_lengths() for name in ("prefix", "sketch"))
-            for part in portions(np.multiply(lengths, widths, dtype="i8"), _SKETCH_WORDS_AT_ONCE):
+            words = numbers(batch["prefix"], np.uint32)[1] * numbers(batch["sketch"], np.int64)[1]
+            for part in portions(words, _SKETCH_WORDS_AT_ONCE):
                 yield _packed(batch[part], shards_of_slot, buckets)
 
     described = sets.select("doc", "line", "size", "prefix", "sketch")
-    return described.mapInArrow(pack, "bucket bigint, heads binary, sketches binary")
+    packed = described.mapInArrow(pack, "bucket int, heads binary, sketches binary")
+    return packed.repartitionById(partitions, packed["bucket"])
 
 
 def unpacked(whole_buckets: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -98,9 +97,9 @@ def unpacked(whole_buckets: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     starts = np.flatnonzero(run_starts(whole_buckets["bucket"].to_numpy())).tolist()
     for start, end in pairwise([*starts, len(whole_buckets)]):
         bucket = whole_buckets[start:end]
-        heads = np.frombuffer(b"".join(bucket["heads"].to_pylist()), _HEAD)
-        sketches = np.frombuffer(b"".join(bucket["sketches"].to_pylist()), np.int64)
+        heads, _ = numbers(bucket["heads"], _HEAD)
+        words, _ = numbers(bucket["sketches"], np.int64)
         columns = {name: np.ascontiguousarray(heads[name]) for name in _HEAD.names}
-        columns["sketch"] = lists(sketches, offsets(columns.pop("width")))
+        columns["sketch"] = byte_strings(words, offsets(columns.pop("width")) * words.itemsize)
         columns["asks"] = columns["offers"] = np.ones(len(heads), bool)
         yield pa.record_batch(columns).take(np.argsort(columns["cell"]))

@@ -51,6 +51,10 @@ def byte_strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
-def lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
-    """``values``, cut at ``bounds``, as an Arrow array of lists."""
-    return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
+def numbers(strings: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers that :func:`byte_strings` packed, and how many each string holds."""
+    strings = strings.cast(pa.binary())
+    _, bounds, data = strings.buffers()
+    bounds = np.frombuffer(bounds, np.int32, len(strings) + 1, 4 * strings.offset)
+    values = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]].view(dtype)
+    return values, np.diff(bounds).astype(np.int64) // values.itemsize

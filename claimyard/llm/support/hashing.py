@@ -20,6 +20,16 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def spark_hashes(values: np.ndarray) -> np.ndarray:
+    """What Spark's ``hash`` makes of the bytes of 32-bit values: MurmurHash3 with seed 42."""
+    mixed = values.view(np.uint32) * 0xCC9E2D51
+    mixed = (mixed << 15 | mixed >> 17) * 0x1B873593 ^ 42
+    mixed = ((mixed << 13 | mixed >> 19) * 5 + 0xE6546B64) ^ 4
+    for shift, multiplier in ((16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)):
+        mixed = (mixed ^ mixed >> shift) * multiplier
+    return mixed
+
+
 def hashes(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """An unsigned hash of each string that ``bounds`` cut from the bytes ``data``."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])

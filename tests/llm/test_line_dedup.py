@@ -10,7 +10,7 @@ import pytest
 
 from claimyard.llm import line_dedup, set_join
 from claimyard.llm.line_dedup import dedup_lines, drop_repeated_lines
-from claimyard.llm.support.arrays import lists
+from claimyard.llm.support.arrays import byte_strings
 from tests.llm.corpora import (
     ODD_TEXTS,
     assert_clashes_survive,
@@ -78,7 +78,7 @@ def test_exactly_the_lines_with_an_earlier_match_go(spark, configure, threshold,
 
 def test_later_passes_find_a_match_behind_many_false_candidates(spark, monkeypatch):
     def without_sketches(tokens, sizes, threshold):
-        blank = lists(np.zeros(len(sizes), np.int64), np.arange(len(sizes) + 1))
+        blank = byte_strings(np.zeros(len(sizes), np.int64), 8 * np.arange(len(sizes) + 1))
         return signatures(tokens, sizes, threshold) | {"sketch": blank}
 
     signatures = set_join.signatures

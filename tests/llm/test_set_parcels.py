@@ -5,21 +5,35 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 
-from claimyard.llm.set_join import SIGNATURE
+import numpy as np
+
+from claimyard.llm.set_join import SIGNATURE, _postings
 from claimyard.llm.set_parcels import SLOTS, parcels, unpacked
+from claimyard.llm.support.hashing import spark_hashes
 
 _FREQUENT = -7
 
 
+def test_tasks_and_spark_agree_on_the_hash_of_a_token(spark):
+    prefix = np.random.default_rng(1).integers(2**32, size=1000, dtype=np.uint32)
+    sets = [(1, 1, 5000, prefix.tobytes(), bytes(8))]
+    postings = _postings(spark.createDataFrame(sets, f"doc bigint, line int, {SIGNATURE}"))
+    expected = spark_hashes(prefix).view(np.int32).tolist()
+    assert postings.select("position", "token").collect() == list(enumerate(expected))
+
+
 def test_every_posting_arrives_once_and_only_split_tokens_are_parted(spark):
     generator, sets = random.Random(1), {}
     for number in range(600):
         prefix = [*generator.sample(range(1, 50), generator.randint(0, 5)), _FREQUENT]
         sketch = [generator.getrandbits(64) - 2**63 for _ in range(2 ** (number % 6))]
         sets[(number // 3 - 100) * 2**40, number % 3] = (number + 1, prefix, sketch)
-    rows = [(*place, *signature) for place, signature in sets.items()]
+    rows = [
+        (*place, size, np.int32(prefix).tobytes(), np.int64(sketch).tobytes())
+        for place, (size, prefix, sketch) in sets.items()
+    ]
     table = spark.createDataFrame(rows, f"doc bigint, line int, {SIGNATURE}")
-    split = spark.createDataFrame([(_FREQUENT % SLOTS, 6)], "slot int, shards bigint")
+    split = spark.sql(f"SELECT pmod(hash({_FREQUENT}), {SLOTS}) AS slot, 6L AS shards")
     (packed,) = parcels(table, split).toArrow().sort_by("bucket").combine_chunks().to_batches()
 
     arrived, cells_of = Counter(), defaultdict(Counter)
@@ -28,7 +42,7 @@ def test_every_posting_arrives_once_and_only_split_tokens_are_parted(spark):
         for posting in postings.to_pylist():
             place = posting["doc"], posting["line"]
             size, prefix, sketch = sets[place]
-            assert (posting["size"], posting["sketch"]) == (size, sketch)
+            assert (posting["size"], posting["sketch"]) == (size, np.int64(sketch).tobytes())
             arrived[place, posting["position"]] += 1
             cells_of[prefix[posting["position"]]][bucket, posting["cell"]] += 1
 
