@@ -17,8 +17,10 @@ from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
+from itertools import islice
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +41,7 @@ _TERM = re.compile(r"\w+")
 _SPANS = "array<struct<kind: string, start: int, end: int, replacement: string>>"
 _PHRASING_WORDS, _ADJACENT_WORDS = 5, 3
 _STEM_LETTERS = 3
+_MENTIONS_PER_BATCH = 64
 _COUNTS_PER_FLUSH = 1 << 19
 _TERM_OVERHEAD_BYTES = 200
 
@@ -95,22 +98,21 @@ def _signed_hash(*parts: str) -> int:
 
 def _surroundings(text: str, policy: DisclosurePolicy) -> Iterator[dict[str, object]]:
     """For each entity in a text: the terms near its mentions, and how the first one is worded."""
-    mentions = policy.mentions(text)
-    words = list(_TERM.finditer(text)) if mentions else []
-    terms = [word[0].lower() for word in words]
+    found = {}
+    for mention in policy.mentions(text):
+        found.setdefault((mention.kind, mention.value), []).append(mention)
+    words = np.fromiter(map(re.Match.span, _TERM.finditer(text if found else "")), (np.int32, 2))
 
     def around(mention: Mention, reach: int) -> list[str]:
-        before = bisect_right(words, mention.start, key=re.Match.end)
-        after = bisect_left(words, mention.end, key=re.Match.start)
-        return terms[max(before - reach, 0) : before] + terms[after : after + reach]
-
-    found = {}
-    for mention in mentions:
-        phrasing = _signed_hash(*around(mention, _PHRASING_WORDS))
-        _, near, beside = found.setdefault((mention.kind, mention.value), (phrasing, set(), set()))
-        near.update(around(mention, policy.window_words))
-        beside.update(around(mention, _ADJACENT_WORDS))
-    for entity, (phrasing, near, beside) in found.items():
+        before = bisect_right(words[:, 1], mention.start)
+        after = bisect_left(words[:, 0], mention.end)
+        sides = words[max(before - reach, 0) : before], words[after : after + reach]
+        return [text[start:end].lower() for side in sides for start, end in side.tolist()]
+
+    for entity, mentions in found.items():
+        phrasing = _signed_hash(*around(mentions[0], _PHRASING_WORDS))
+        near = {term for mention in mentions for term in around(mention, policy.window_words)}
+        beside = {term for mention in mentions for term in around(mention, _ADJACENT_WORDS)}
         broader = {term: policy.generalisation(term) for term in near - policy.protected_terms}
         broader_beside = set(map(broader.get, beside))
         cues = [(term, False, general, term in beside) for term, general in broader.items()]
@@ -125,9 +127,10 @@ def _mention_table(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     schema = to_arrow_schema(StructType.fromDDL(columns))
 
     def collect(batches):
-        for chunk in _texts(batches):
-            rows = [row for text in chunk for row in _surroundings(text, policy)]
-            yield pa.RecordBatch.from_pylist(rows, schema)
+        each_text = (text for chunk in _texts(batches) for text in chunk)
+        rows = (row for text in each_text for row in _surroundings(text, policy))
+        while some := list(islice(rows, _MENTIONS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, schema)
 
     return texts.mapInArrow(collect, columns).withColumn("number", F.monotonically_increasing_id())
 
