@@ -17,12 +17,11 @@ from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
-from itertools import islice
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -41,7 +40,7 @@ _TERM = re.compile(r"\w+")
 _SPANS = "array<struct<kind: string, start: int, end: int, replacement: string>>"
 _PHRASING_WORDS, _ADJACENT_WORDS = 5, 3
 _STEM_LETTERS = 3
-_MENTIONS_PER_BATCH = 64
+_DISCLOSURE_DIGITS = 9
 _COUNTS_PER_FLUSH = 1 << 19
 _TERM_OVERHEAD_BYTES = 200
 
@@ -51,8 +50,8 @@ class DisclosurePolicy:
     """What is protected, and how much of it a term may reveal.
 
     Protected are all direct identifiers in the corpus and the ``protected_terms``, which are single
-    lower-case words such as a diagnosis. A term accompanies an entity within ``window_words`` of a
-    mention. To count as evidence, that must happen in ``min_support`` differently worded places,
+    lower-case words such as a diagnosis. A term accompanies an entity anywhere in a document that
+    has it. To count as evidence, that must happen in ``min_support`` differently worded places,
     so copies of one text prove nothing. One place is enough only for what looks like a name: a term
     right beside the mention that never occurs without the entity, and whose own information
     content is ``rare_bits`` or more.
@@ -65,7 +64,6 @@ class DisclosurePolicy:
     threshold: float = 0.95
     min_support: int = 2
     rare_bits: float = 9
-    window_words: int = 100
     protected_terms: frozenset[str] = frozenset()
     taxonomy: Mapping[str, str] = field(default_factory=dict)
 
@@ -96,43 +94,55 @@ def _signed_hash(*parts: str) -> int:
     return xxh3_64_intdigest(" ".join(parts).encode()) - 2**63
 
 
-def _surroundings(text: str, policy: DisclosurePolicy) -> Iterator[dict[str, object]]:
-    """For each entity in a text: the terms near its mentions, and how the first one is worded."""
-    found = {}
-    for mention in policy.mentions(text):
-        found.setdefault((mention.kind, mention.value), []).append(mention)
-    words = np.fromiter(map(re.Match.span, _TERM.finditer(text if found else "")), (np.int32, 2))
-
-    def around(mention: Mention, reach: int) -> list[str]:
-        before = bisect_right(words[:, 1], mention.start)
-        after = bisect_left(words[:, 0], mention.end)
-        sides = words[max(before - reach, 0) : before], words[after : after + reach]
-        return [text[start:end].lower() for side in sides for start, end in side.tolist()]
-
-    for entity, mentions in found.items():
-        phrasing = _signed_hash(*around(mentions[0], _PHRASING_WORDS))
-        near = {term for mention in mentions for term in around(mention, policy.window_words)}
-        beside = {term for mention in mentions for term in around(mention, _ADJACENT_WORDS)}
-        broader = {term: policy.generalisation(term) for term in near - policy.protected_terms}
-        broader_beside = set(map(broader.get, beside))
-        cues = [(term, False, general, term in beside) for term, general in broader.items()]
-        cues += [(term, True, term, term in broader_beside) for term in set(broader.values())]
-        yield {"entity": _signed_hash(*entity), "phrasing": phrasing, "cues": cues}
-
-
-def _mention_table(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """One numbered row per document and entity. Entities are hashes, never in the clear."""
-    cue = "struct<term: string, is_general: boolean, general: string, adjacent: boolean>"
-    columns = f"entity bigint, phrasing bigint, cues array<{cue}>"
+def _contents(text: str, policy: DisclosurePolicy) -> Iterator[tuple]:
+    """If a text has entities: each with the wording of its first mention, then all of its terms.
+
+    A term that occurs only as a piece of one entity's mentions is ``part_of`` that entity.
+    """
+    mentions = policy.mentions(text)
+    if not mentions:
+        return
+    terms = list(_terms(text))
+    starts, ends = np.fromiter(map(re.Match.span, _TERM.finditer(text)), (np.int32, 2)).T
+    phrasings, owners, beside = {}, [None] * len(terms), set()
+    for mention in mentions:
+        entity = _signed_hash(mention.kind, mention.value)
+        first, after = bisect_right(ends, mention.start), bisect_left(starts, mention.end)
+        owners[first:after] = [entity] * (after - first)
+        before = terms[max(first - _PHRASING_WORDS, 0) : first]
+        phrasings.setdefault(entity, _signed_hash(*before, *terms[after : after + _PHRASING_WORDS]))
+        beside.update(before[-_ADJACENT_WORDS:], terms[after : after + _ADJACENT_WORDS])
+    for entity, phrasing in phrasings.items():
+        yield (entity, phrasing), None
+
+    specific, general = {}, {}
+    for term, owner in zip(terms, owners):
+        specific[term] = owner if specific.get(term, owner) == owner else None
+    for term, owner in specific.items():
+        broader = policy.generalisation(term)
+        general[broader] = owner if general.get(broader, owner) == owner else None
+        if term not in policy.protected_terms:
+            yield None, (term, False, broader, owner, term in beside)
+    beside = set(map(policy.generalisation, beside))
+    for term, owner in general.items():
+        yield None, (term, True, term, owner, term in beside)
+
+
+def _mentions_and_cues(texts: DataFrame, policy: DisclosurePolicy) -> list[DataFrame]:
+    """The entities and the terms of each ``doc`` with entities, which are only kept as hashes."""
+    mention = "struct<entity: bigint, phrasing: bigint>"
+    cue = "struct<term: string, is_general: boolean, general: string, part_of: bigint, near: boolean>"
+    columns = f"contents array<struct<mention: {mention}, cue: {cue}>>"
     schema = to_arrow_schema(StructType.fromDDL(columns))
 
     def collect(batches):
-        each_text = (text for chunk in _texts(batches) for text in chunk)
-        rows = (row for text in each_text for row in _surroundings(text, policy))
-        while some := list(islice(rows, _MENTIONS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(some, schema)
+        for chunk in _texts(batches):
+            if found := list(filter(None, (list(_contents(text, policy)) for text in chunk))):
+                yield pa.record_batch({"contents": found}, schema=schema)
 
-    return texts.mapInArrow(collect, columns).withColumn("number", F.monotonically_increasing_id())
+    numbered = texts.mapInArrow(collect, columns).withColumn("doc", F.monotonically_increasing_id())
+    rows = store(numbered.select("doc", F.inline("contents")))
+    return [rows.where(F.isnotnull(name)).select("doc", f"{name}.*") for name in ("mention", "cue")]
 
 
 def _document_frequencies(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
@@ -160,42 +170,50 @@ def _document_frequencies(texts: DataFrame, policy: DisclosurePolicy) -> DataFra
     return partial.groupBy("term", "is_general").agg(F.sum("docs").alias("term_docs"))
 
 
+def _most_term_docs(corpus_size: int, policy: DisclosurePolicy) -> Column:
+    """A term in more documents than this misses the threshold even if it is in all the entity's."""
+    exponent = 1 - policy.threshold + 10**-_DISCLOSURE_DIGITS
+    return F.col("entity_docs") * (corpus_size / F.col("entity_docs")) ** exponent
+
+
 def revealing_terms(
     docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy(), *, text_column: str = "text"
 ) -> DataFrame:
     """Every ``term`` that reveals too much, its highest ``disclosure``, and its ``replacement``.
 
     Terms are runs of letters and digits, in lower case. An entity that is in every document has no
-    information to disclose.
+    information to disclose, and the pieces of its own mentions count only if they also accompany it
+    as words of their own.
     """
     texts, corpus_size = docs.select(utf8(text_column).alias("text")), docs.count()
-    mentions = store(_mention_table(texts, policy))
-    evidence = (F.count("*").alias("docs"), F.count_distinct("phrasing").alias("support"))
+    mentions, cues = _mentions_and_cues(texts, policy)
+    support = F.count_distinct("phrasing").alias("support")
     supported = F.col("support") >= policy.min_support
     entities = store(
         mentions.groupBy("entity")
-        .agg(*evidence)
-        .where(F.col("docs") < corpus_size)
-        .select("entity", F.col("docs").alias("entity_docs"), supported.alias("recurs"))
+        .agg(F.count("*").alias("entity_docs"), support)
+        .where(F.col("entity_docs") < corpus_size)
+        .select("entity", "entity_docs", supported.alias("recurs"))
     )
     sizes = entities.withColumnRenamed("entity_docs", "count")
-    together = store(
-        salted_join(mentions, entities, ["entity"], spread_by=["number"], sizes=sizes)
-        .select("entity", "entity_docs", "recurs", "phrasing", F.inline("cues"))
-        .where("recurs OR adjacent")
-        .groupBy("entity", "entity_docs", "term", "is_general", "general")
-        .agg(*evidence, F.bool_or("adjacent").alias("adjacent"))
-        .where(supported | F.col("adjacent"))
-    )
     frequencies = store(_document_frequencies(texts, policy))
+    together = (
+        salted_join(cues, frequencies, ["term", "is_general"], spread_by=["doc"])
+        .join(salted_join(mentions, entities, ["entity"], spread_by=["doc"], sizes=sizes), "doc")
+        .where("recurs OR near")
+        .where(F.col("term_docs") <= _most_term_docs(corpus_size, policy))
+        .withColumn("apart", F.expr("part_of IS DISTINCT FROM entity"))
+        .groupBy("entity", "entity_docs", "term", "term_docs", "is_general", "general")
+        .agg(F.count("*").alias("docs"), support, *(F.bool_or(c).alias(c) for c in ("apart", "near")))
+    )
 
     prior, posterior = F.col("entity_docs") / corpus_size, F.col("docs") / F.col("term_docs")
     is_rare = F.log2(corpus_size / F.col("term_docs")) >= policy.rare_bits
     revealing = store(
-        salted_join(together, frequencies, ["term", "is_general"], spread_by=["entity"])
-        .where(supported | ((posterior == 1) & is_rare))
+        together.where("apart")
+        .where(supported | ((posterior == 1) & is_rare & F.col("near")))
         .withColumn("disclosure", F.log(posterior / prior) / -F.log(prior))
-        .where(F.round("disclosure", 9) >= policy.threshold)
+        .where(F.round("disclosure", _DISCLOSURE_DIGITS) >= policy.threshold)
     )
     too_narrow = revealing.where("is_general").select("general", F.lit(REMOVED).alias("instead"))
     return (

@@ -98,6 +98,27 @@ def test_protected_terms_count_as_entities_but_copies_are_no_evidence(spark):
     assert rows[2].text == "Write to [EMAIL] about the Quenby harpist."
 
 
+@pytest.mark.parametrize("far_from", [2, 4])
+def test_a_term_counts_at_any_distance_from_a_recurring_entity(spark, far_from):
+    gaps = [f"{_ORDINARY} " * 20 * (number < far_from) for number in range(4)]
+    texts = [f"Zorvex {gap}{'say ' * number}ann@example.org" for number, gap in enumerate(gaps)]
+    found = revealing_terms(numbered(spark, texts + _BACKGROUND)).collect()
+    assert [tuple(row) for row in found] == [("zorvex", "[REMOVED]", pytest.approx(1))]
+
+
+def test_a_name_within_the_address_does_not_count_against_that_name(spark):
+    texts = ["Zorvex is away: zorvex@example.org", "Write to zorvex@example.org"]
+    found = revealing_terms(numbered(spark, texts + _BACKGROUND)).collect()
+    assert [tuple(row) for row in found] == [("zorvex", "[REMOVED]", pytest.approx(1))]
+
+
+def test_a_term_right_at_the_threshold_is_not_pruned(spark):
+    texts = ["Zorvex is ann@example.org", "Zorvex, say ann@example.org", *["Zorvex"] * 12]
+    docs = numbered(spark, texts + _BACKGROUND[:84])
+    found = revealing_terms(docs, DisclosurePolicy(0.5)).collect()
+    assert [tuple(row) for row in found] == [("zorvex", "[REMOVED]", pytest.approx(0.5))]
+
+
 def test_one_mention_suffices_for_a_rare_term_right_beside_it(spark):
     text = "Write to Quenby: ann@example.org about the boat in our harbour, Zorvex"
     row = sanitise(numbered(spark, [text, *_BACKGROUND]), DisclosurePolicy(rare_bits=6)).first()
