@@ -38,7 +38,7 @@ REMOVED = "[REMOVED]"
 
 _TERM = re.compile(r"\w+")
 _SPANS = "array<struct<kind: string, start: int, end: int, replacement: string>>"
-_PHRASING_WORDS, _ADJACENT_WORDS = 5, 3
+_PHRASING_WORDS = 5
 _STEM_LETTERS = 3
 _DISCLOSURE_DIGITS = 9
 _COUNTS_PER_FLUSH = 1 << 19
@@ -53,8 +53,8 @@ class DisclosurePolicy:
     lower-case words such as a diagnosis. A term accompanies an entity anywhere in a document that
     has it. To count as evidence, that must happen in ``min_support`` differently worded places,
     so copies of one text prove nothing. One place is enough only for what looks like a name: a term
-    right beside the mention that never occurs without the entity, and whose own information
-    content is ``rare_bits`` or more.
+    that never occurs without the entity, and whose own information content is ``rare_bits`` or
+    more. Distance plays no part, so every word that is unique to such a document is taken for one.
 
     A term whose disclosure reaches ``threshold`` is replaced by its generalisation, or removed if
     that reaches the threshold too. The generalisation comes from ``taxonomy``; by default it is the
@@ -104,14 +104,13 @@ def _contents(text: str, policy: DisclosurePolicy) -> Iterator[tuple]:
         return
     terms = list(_terms(text))
     starts, ends = np.fromiter(map(re.Match.span, _TERM.finditer(text)), (np.int32, 2)).T
-    phrasings, owners, beside = {}, [None] * len(terms), set()
+    phrasings, owners = {}, [None] * len(terms)
     for mention in mentions:
         entity = _signed_hash(mention.kind, mention.value)
         first, after = bisect_right(ends, mention.start), bisect_left(starts, mention.end)
         owners[first:after] = [entity] * (after - first)
         before = terms[max(first - _PHRASING_WORDS, 0) : first]
         phrasings.setdefault(entity, _signed_hash(*before, *terms[after : after + _PHRASING_WORDS]))
-        beside.update(before[-_ADJACENT_WORDS:], terms[after : after + _ADJACENT_WORDS])
     for entity, phrasing in phrasings.items():
         yield (entity, phrasing), None
 
@@ -122,16 +121,15 @@ def _contents(text: str, policy: DisclosurePolicy) -> Iterator[tuple]:
         broader = policy.generalisation(term)
         general[broader] = owner if general.get(broader, owner) == owner else None
         if term not in policy.protected_terms:
-            yield None, (term, False, broader, owner, term in beside)
-    beside = set(map(policy.generalisation, beside))
+            yield None, (term, False, broader, owner)
     for term, owner in general.items():
-        yield None, (term, True, term, owner, term in beside)
+        yield None, (term, True, term, owner)
 
 
 def _mentions_and_cues(texts: DataFrame, policy: DisclosurePolicy) -> list[DataFrame]:
     """The entities and the terms of each ``doc`` with entities, which are only kept as hashes."""
     mention = "struct<entity: bigint, phrasing: bigint>"
-    cue = "struct<term: string, is_general: boolean, general: string, part_of: bigint, near: boolean>"
+    cue = "struct<term: string, is_general: boolean, general: string, part_of: bigint>"
     columns = f"contents array<struct<mention: {mention}, cue: {cue}>>"
     schema = to_arrow_schema(StructType.fromDDL(columns))
 
@@ -170,6 +168,25 @@ def _document_frequencies(texts: DataFrame, policy: DisclosurePolicy) -> DataFra
     return partial.groupBy("term", "is_general").agg(F.sum("docs").alias("term_docs"))
 
 
+def _entities(mentions: DataFrame, corpus_size: int, policy: DisclosurePolicy) -> DataFrame:
+    """Each ``entity`` with its ``entity_docs``, and whether it ``recurs`` in enough wordings.
+
+    Those that do not, and have the same documents, are revealed by the same terms. One stands for
+    ``several`` of them, so that a long list of addresses is not paired with each of its words.
+    """
+    each = mentions.groupBy("entity").agg(
+        F.count("*").alias("entity_docs"),
+        (F.count_distinct("phrasing") >= policy.min_support).alias("recurs"),
+        F.bit_xor(F.xxhash64("doc")).alias("doc_set"),
+    )
+    return (
+        each.where(F.col("entity_docs") < corpus_size)
+        .groupBy("entity_docs", "recurs", F.expr("if(recurs, entity, doc_set) AS alike"))
+        .agg(F.min("entity").alias("entity"), (F.count("*") > 1).alias("several"))
+        .drop("alike")
+    )
+
+
 def _most_term_docs(corpus_size: int, policy: DisclosurePolicy) -> Column:
     """A term in more documents than this misses the threshold even if it is in all the entity's."""
     exponent = 1 - policy.threshold + 10**-_DISCLOSURE_DIGITS
@@ -187,31 +204,28 @@ def revealing_terms(
     """
     texts, corpus_size = docs.select(utf8(text_column).alias("text")), docs.count()
     mentions, cues = _mentions_and_cues(texts, policy)
-    support = F.count_distinct("phrasing").alias("support")
-    supported = F.col("support") >= policy.min_support
-    entities = store(
-        mentions.groupBy("entity")
-        .agg(F.count("*").alias("entity_docs"), support)
-        .where(F.col("entity_docs") < corpus_size)
-        .select("entity", "entity_docs", supported.alias("recurs"))
-    )
+    entities = store(_entities(mentions, corpus_size, policy))
     sizes = entities.withColumnRenamed("entity_docs", "count")
     frequencies = store(_document_frequencies(texts, policy))
+    is_rare = F.log2(corpus_size / F.col("term_docs")) >= policy.rare_bits
+    may_be_name = is_rare & (F.col("term_docs") <= F.col("entity_docs"))
     together = (
         salted_join(cues, frequencies, ["term", "is_general"], spread_by=["doc"])
         .join(salted_join(mentions, entities, ["entity"], spread_by=["doc"], sizes=sizes), "doc")
-        .where("recurs OR near")
         .where(F.col("term_docs") <= _most_term_docs(corpus_size, policy))
-        .withColumn("apart", F.expr("part_of IS DISTINCT FROM entity"))
+        .where(F.col("recurs") | may_be_name)
         .groupBy("entity", "entity_docs", "term", "term_docs", "is_general", "general")
-        .agg(F.count("*").alias("docs"), support, *(F.bool_or(c).alias(c) for c in ("apart", "near")))
+        .agg(
+            F.count("*").alias("docs"),
+            F.count_distinct("phrasing").alias("support"),
+            F.expr("bool_or(several OR part_of IS DISTINCT FROM entity) AS apart"),
+        )
     )
 
     prior, posterior = F.col("entity_docs") / corpus_size, F.col("docs") / F.col("term_docs")
-    is_rare = F.log2(corpus_size / F.col("term_docs")) >= policy.rare_bits
     revealing = store(
         together.where("apart")
-        .where(supported | ((posterior == 1) & is_rare & F.col("near")))
+        .where((F.col("support") >= policy.min_support) | ((posterior == 1) & is_rare))
         .withColumn("disclosure", F.log(posterior / prior) / -F.log(prior))
         .where(F.round("disclosure", _DISCLOSURE_DIGITS) >= policy.threshold)
     )

@@ -119,10 +119,22 @@ def test_a_term_right_at_the_threshold_is_not_pruned(spark):
     assert [tuple(row) for row in found] == [("zorvex", "[REMOVED]", pytest.approx(0.5))]
 
 
-def test_one_mention_suffices_for_a_rare_term_right_beside_it(spark):
+def test_one_mention_suffices_for_a_rare_term_at_any_distance(spark):
     text = "Write to Quenby: ann@example.org about the boat in our harbour, Zorvex"
     row = sanitise(numbered(spark, [text, *_BACKGROUND]), DisclosurePolicy(rare_bits=6)).first()
-    assert row.text == "Write to [REMOVED]: [EMAIL] about the boat in our harbour, Zorvex"
+    assert row.text == "Write to [REMOVED]: [EMAIL] about the boat in our harbour, [REMOVED]"
+
+
+@pytest.mark.parametrize("copies", [1, 2])
+def test_rare_names_are_masked_unless_they_also_occur_without_the_entity(spark, copies):
+    listing = "Zorvex Quenby is away in Orley, write to ann@example.org, bob@example.org"
+    texts = [listing] * copies + ["Glurp is away, write to cy@example.org", "Orley"]
+    docs = numbered(spark, texts + [_ORDINARY] * 1024)
+    assert [row.text for row in sanitise(docs).orderBy("doc_id").take(len(texts))] == [
+        *["[REMOVED] [REMOVED] is away in Orley, write to [EMAIL], [EMAIL]"] * copies,
+        "[REMOVED] is away, write to [EMAIL]",
+        "Orley",
+    ]
 
 
 def test_odd_rows_and_overlapping_identifiers(spark):
