@@ -141,7 +141,7 @@ FALLBACK_RULES = (
     LicenceRule("All-Rights-Reserved", PROPRIETARY, "NoCopying"),
 )
 
-# A sentence without any of these word stems is not about licensing, and is passed over. A stem
+# A sentence with one of these word stems is about licensing, even if it is not a known one. A stem
 # that is also common elsewhere comes with a pattern for its legal use.
 LEGAL_STEMS = {
     **dict.fromkeys(["licen", "copyright", "©", "permission", "redistribut", "warrant"]),
@@ -152,5 +152,17 @@ LEGAL_STEMS = {
     "copied": r"be\W+copied",
     "advertising": r"advertising\W+materials",
     "commons": r"creative\W+commons",
+    "gpl": r"\b[al]?gpl",
+    "fdl": r"\bg?fdl",
+    "mpl": r"\bmpl(?:\b|v?\d)",
+    "epl": r"\bepl(?:\b|v?\d)",
+    "cc": r"\bcc(?:\W+by|0)",
     "under": r"under\W+(?:the\W+)?(?:apache|bsd|cc0?|gnu|isc|mit|[al]?gpl|g?fdl|[em]pl)(?:\b|v\d)",
 }
+
+# Each pattern of SENTENCES needs one of these words, or a legal stem that comes without a pattern.
+# Sentences that have neither can therefore be passed over without losing a match.
+SENTENCE_WORDS = tuple(
+    """released distributed published available provided covered modify offered subject governed
+    advertising endorse domain liable reproduced copied reserved""".split()
+)

@@ -19,6 +19,7 @@ from claimyard.llm.licence_rules import (
     FALLBACK_RULES,
     LEGAL_STEMS,
     RULES,
+    SENTENCE_WORDS,
     SENTENCES,
     UNKNOWN,
     LicenceRule,
@@ -48,8 +49,8 @@ _NORMALISATION = (
 )
 
 
-def _is_legal(text: str, stems: Mapping[str, str | None]) -> str:
-    """SQL: whether ``text`` has a legal stem. Substring searches spare most texts any pattern."""
+def _has_stem(text: str, stems: Mapping[str, str | None]) -> str:
+    """SQL: whether ``text`` has one of ``stems``. Substring searches spare most any pattern."""
     tests = (
         f"contains(t, {literal(stem)})" + (f" AND t RLIKE {literal(use)}" if use else "")
         for stem, use in stems.items()
@@ -57,13 +58,18 @@ def _is_legal(text: str, stems: Mapping[str, str | None]) -> str:
     return f"exists(array(lower({text})), t -> {' OR '.join(tests)})"
 
 
-def _sentence_ids(text: str, sentences: Sequence[Sentence], stems: Mapping[str, str | None]) -> str:
-    """SQL for the identifiers of the legal sentences of ``text``, in order."""
-    split = f"split(if({_is_legal(text, stems)}, {text}, ''), {literal(_SENTENCE_END)})"
-    candidates = f"filter({split}, s -> {_is_legal('s', stems)})"
-    normalised = f"transform({candidates}, s -> trim({rewritten('lower(s)', *_NORMALISATION)}))"
+def _sentence_ids(
+    text: str, sentences: Sequence[Sentence], stems: Mapping[str, str | None], words: Sequence[str]
+) -> str:
+    """SQL for the identifiers of the known and the other legal sentences of ``text``, in order."""
+    admitted = {**stems, **dict.fromkeys(words)}
+    split = f"split(if({_has_stem(text, admitted)}, {text}, ''), {literal(_SENTENCE_END)})"
+    candidates = f"filter({split}, s -> {_has_stem('s', admitted)})"
+    normalised = f"trim({rewritten('lower(written)', *_NORMALISATION)})"
     tests = {name: f"s RLIKE {literal(pattern)}" for name, pattern in sentences}
-    return f"transform({normalised}, s -> {first_label(tests, UNRECOGNISED)})"
+    label = first_label(tests | {UNRECOGNISED: _has_stem("written", stems)})
+    identifier = f"transform(array({normalised}), s -> {label})[0]"
+    return f"array_compact(transform({candidates}, written -> {identifier}))"
 
 
 def _matched(rules: Sequence[LicenceRule]) -> str:
@@ -100,6 +106,7 @@ def scan_licences(
     rules: Sequence[LicenceRule] = RULES,
     fallback_rules: Sequence[LicenceRule] = FALLBACK_RULES,
     legal_stems: Mapping[str, str | None] = LEGAL_STEMS,
+    sentence_words: Sequence[str] = SENTENCE_WORDS,
 ) -> DataFrame:
     """Add the ``sentence_ids`` of each whole text, its ``licences`` and their ``category``.
 
@@ -107,8 +114,11 @@ def scan_licences(
     theirs. It is ``unknown`` if there are legal sentences but no rule matches, and ``none`` if
     there are none, as in a null or empty text. Each row is judged alone, so ids play no part and
     repeated rows come out alike.
+
+    Only sentences with one of the ``legal_stems`` or ``sentence_words`` are looked at, so between
+    them these must cover all ``sentences``. The empty word admits every sentence.
     """
-    identifiers = _sentence_ids(f"`{text_column}`", sentences, legal_stems)
+    identifiers = _sentence_ids(f"`{text_column}`", sentences, legal_stems, sentence_words)
     identified = with_fields(docs, F.expr(f"named_struct('sentence_ids', {identifiers})"))
     found = f"""if(size(sentence_ids) = 0, array(),
         coalesce(nullif({_matched(rules)}, array()), {_matched(fallback_rules)}))"""

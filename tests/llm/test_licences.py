@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from claimyard.llm import queries
-from claimyard.llm.licences import scan_licences
+from claimyard.llm.licences import UNRECOGNISED, scan_licences
 from tests.compare import plan_of
 from tests.llm.corpora import ODD_TEXTS, assert_clashes_survive, documents, prose, with_clashes
 
@@ -45,6 +45,12 @@ _CASES = {
     " ".join(_MIT.split()): "MIT permissive",
     _GPL: "GPL-2.0-or-later copyleft",
     f"{_MIT} {prose(1, 30_000)}. Parts are licensed under GPLv3.": "MIT GPL-3.0 copyleft",
+    "Distributed under the terms of the GNU GPL v2.": "GPL-2.0 copyleft",
+    "This file is covered by the GPLv3.": "GPL-3.0 copyleft",
+    "This code is subject to the MPL 2.0.": "MPL-2.0 copyleft",
+    "Text is available under the terms of CC BY-NC 4.0.": "CC-BY-NC-4.0 restricted",
+    "Ask Orley about the LGPL.": "unknown",
+    "A simple reply was published by MIT Press.": "none",
     "This is not licensed under the MIT License.": "unknown",
     "She lost her driving licence at MIT.": "unknown",
     "Das ist mit der Apache nicht zu machen, sagt der Pilot am Morgen.": "none",
@@ -61,6 +67,30 @@ def test_sentence_sequences_decide_the_licence(spark):
     assert_clashes_survive(rows)
 
 
+def test_the_prefilter_changes_no_result(spark):
+    verbs = "Licensed Released Distributed Published Available Provided Covered Offered".split()
+    grants = [f"{verb} {link}" for verb in verbs for link in ("by", "under the terms of the")]
+    grants += ["Modify it under a", "Subject to the", "Governed by an", "License:"]
+    names = """GPLv3, AGPL, LGPL 2.1+, GFDL, CC BY-SA, CC Attribution, CC0, Apache 2, MPLv2, EPL1.0,
+    Mozilla Public 2.0, Eclipse Public 2.0, BSD, new BSD, 2-clause BSD, MIT, ISC""".split(",")
+    known = [f"{grant} {name.strip()}." for grant in grants for name in names]
+    known += [
+        "It may not be used to endorse or promote products.",
+        "All advertising materials mentioning features say so.",
+        "This work is in the public domain.",
+        "It is provided as is.",
+        "In no event shall Orley be liable.",
+        "It may not be copied.",
+        "No part of it may be reproduced.",
+        "All rights reserved.",
+    ]
+    known += [text.replace(" ", "_") for text in known]
+    docs = documents(spark, enumerate([*known, *_CASES]))
+    unfiltered = scan_licences(docs, sentence_words=[""]).collect()
+    assert all(row.sentence_ids not in ([], [UNRECOGNISED]) for row in unfiltered[: len(known)])
+    assert scan_licences(docs).collect() == unfiltered
+
+
 def test_the_report_finds_every_licence_line_with_built_in_expressions(
     spark, corpus_dir, corpus_texts
 ):
