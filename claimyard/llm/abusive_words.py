@@ -6,16 +6,24 @@ whatever languages the corpus has, and can still be read and edited like any oth
 
 from __future__ import annotations
 
+from typing import NamedTuple
 from zlib import crc32
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimyard.llm.quality import bare_word
+from claimyard.llm.quality import STEM_MARK, bare_word, list_entries
 from claimyard.llm.support.batches import annotate
 from claimyard.llm.support.storage import store_and_measure
 
 
+class WordLists(NamedTuple):
+    """The words and stems that mark toxic examples, and those of them that no clean one has."""
+
+    abusive_words: frozenset[str] = frozenset()
+    flagrant_words: frozenset[str] = frozenset()
+
+
 def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
     """The ``text`` of up to ``per_class`` ``toxic`` ids and as many clean ones, chosen by hash."""
     verdicts = (
@@ -42,7 +50,7 @@ def _uses(text: bytes, toxic: bool) -> list[tuple[str, int | None]]:
     return [(word.decode(errors="replace"), wording(at)) for word, at in place_of.items() if word]
 
 
-def learn_abusive_words(
+def learn_word_lists(
     docs: DataFrame,
     labels: DataFrame,
     *,
@@ -50,39 +58,63 @@ def learn_abusive_words(
     max_words: int = 2000,
     min_wordings: int = 3,
     min_ratio: float = 15,
-) -> frozenset[str]:
+) -> WordLists:
     """The words that mark the ``docs`` (doc_id, text) which ``labels`` (doc_id, toxic) call toxic.
 
     The list is fitted on the documents of at most ``examples_per_class`` toxic and as many clean
     ids. A word joins it if its share of the toxic examples is ``min_ratio`` times its share of the
     clean ones. Toxic uses count once per wording, and ``min_wordings`` are needed, so that copies
     of one text put none of its harmless words on the list. The ``max_words`` with the most wordings
-    are returned.
+    are returned, whole words before stems.
+
+    A stem pools the uses of all its forms, each of which may be too rare to tell. It must pass the
+    same ratio, with forms from ``min_wordings`` different toxic texts.
 
     Rows without an id or a label are no examples, and an id with conflicting labels is toxic. Null
-    and empty texts have no words. Without examples of both classes the list is empty.
+    and empty texts have no words. Without examples of both classes the lists are empty.
     """
     sizes = F.expr("struct(count_if(toxic), count_if(NOT toxic))")
     examples, (toxic, clean) = store_and_measure(_examples(docs, labels, examples_per_class), sizes)
     if not toxic or not clean:
-        return frozenset()
+        return WordLists()
 
     def split(texts: list[bytes], verdicts: list[bool]):
         return zip(map(_uses, texts, verdicts))
 
+    def generalise(words: list[bytes]):
+        return zip(map(list_entries, words))
+
     columns = "uses array<struct<word: string, wording: bigint>>"
-    telling = (
+    words = (
         annotate(examples, split, columns, "text", "toxic")
-        .select(F.inline("uses"))
+        .select(F.expr("if(toxic, xxhash64(text), NULL) AS source"), F.inline("uses"))
         .groupBy("word")
         .agg(
             F.count_distinct("wording").alias("wordings"),
-            F.count_if(F.isnull("wording")).alias("clean_docs"),
+            F.count_if(F.isnull("wording")).alias("clean_uses"),
+            F.min("source").alias("source"),
         )
-        .where(F.col("wordings") >= min_wordings)
+    )
+    is_stem = F.col("entry").endswith(STEM_MARK)
+    telling = (
+        annotate(words, generalise, "entries array<string>", "word")
+        .withColumn("entry", F.explode("entries"))
+        .groupBy("entry")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("wordings", "clean_uses")),
+            F.count_distinct("source").alias("sources"),
+        )
+        .where(F.when(is_stem, F.col("sources")).otherwise(F.col("wordings")) >= min_wordings)
         # The added use keeps a word that the clean examples merely missed from looking certain.
-        .where(F.col("wordings") / toxic >= min_ratio * (F.col("clean_docs") + 1) / clean)
-        .orderBy(F.desc("wordings"), "word")
+        .where(F.col("wordings") / toxic >= min_ratio * (F.col("clean_uses") + 1) / clean)
+        .orderBy(is_stem, F.desc("wordings"), "entry")
         .limit(max_words)
+        .collect()
     )
-    return frozenset(row.word for row in telling.collect())
+    flagrant = frozenset(row.entry for row in telling if not row.clean_uses)
+    return WordLists(frozenset(row.entry for row in telling), flagrant)
+
+
+def learn_abusive_words(docs: DataFrame, labels: DataFrame, **options) -> frozenset[str]:
+    """Only the ``abusive_words`` of :func:`learn_word_lists`, whose ``options`` it takes."""
+    return learn_word_lists(docs, labels, **options).abusive_words

@@ -32,7 +32,10 @@ ABUSIVE_WORDS = frozenset(
     """asshole bastard bitch clown cretin disgusting dumb dumbass fuck fucking idiot idiots imbecile
     jerk loser losers moron morons pathetic scum scumbag shit stupid trash worthless""".split()
 )
+# A list entry that ends in this mark is a stem, and stands for itself with any short ending.
+STEM_MARK = "*"
 
+_LEAST_STEM_LETTERS, _MOST_ENDING_LETTERS = 4, 4
 _AS_WRITTEN = bytes.maketrans(WHITE_SPACE, b" " * len(WHITE_SPACE))
 _PUNCTUATION = f"{punctuation} ".encode()
 _NOT_LETTERS = bytes(code for code in range(128) if chr(code) not in ascii_letters)
@@ -55,6 +58,7 @@ class Measurements(NamedTuple):
     n_upper_words: int
     n_stop_words: int | None  # null if the language is one that has no list
     n_abusive_words: int
+    n_flagrant_words: int  # abusive words of which no harmless use is known
 
 
 @dataclass(frozen=True)
@@ -84,7 +88,11 @@ RULES = (
     Rule(8, "teasers", "100 * n_ellipsis_lines > 30 * n_worded_lines"),
     Rule(9, "placeholder", "n_placeholders > 0"),
     Rule(10, "shouting", "100 * n_upper_words > 50 * n_words"),
-    Rule(11, "abusive", "n_abusive_words >= 2 AND 100 * n_abusive_words >= n_words"),
+    Rule(
+        11,
+        "abusive",
+        "(n_abusive_words >= 2 AND 100 * n_abusive_words >= n_words) OR n_flagrant_words >= 3",
+    ),
     Rule(12, "book_length", "n_words > 100000"),
 )
 
@@ -132,6 +140,24 @@ def bare_word(word: bytes) -> bytes:
     return word.strip(_PUNCTUATION).lower()
 
 
+def list_entries(bare: bytes) -> list[str]:
+    """The entries by which a word list can name a bare word: the word itself, and its stems."""
+    word = bare.decode(errors="replace")
+    shortest = max(_LEAST_STEM_LETTERS, len(word) - _MOST_ENDING_LETTERS)
+    return [word, *(word[:end] + STEM_MARK for end in range(shortest, len(word) + 1))]
+
+
+def _are_listed(bare: list[bytes], entries: frozenset[str]) -> list[bool]:
+    """Whether ``entries`` name each bare word. Only those that begin like a stem are cut up."""
+    whole = frozenset(map(str.encode, entries))
+    heads = {entry[:_LEAST_STEM_LETTERS] for entry in whole if entry.endswith(STEM_MARK.encode())}
+    return [
+        word in whole
+        or (word[:_LEAST_STEM_LETTERS] in heads and not entries.isdisjoint(list_entries(word)))
+        for word in bare
+    ]
+
+
 def _in_repeated_trigram(words: Words, ids: np.ndarray) -> np.ndarray:
     """Whether each word lies in a three-word window that its text has twice or more.
 
@@ -169,12 +195,12 @@ def _measure_layout(text: bytes) -> dict[str, int]:
     }
 
 
-def _measure_words(texts: list[bytes], listed: dict[str, frozenset[bytes]]) -> list[dict[str, int]]:
+def _measure_words(texts: list[bytes], listed: dict[str, frozenset[str]]) -> list[dict[str, int]]:
     """The word counts of each text. A word is classified once, however often it occurs."""
     words = Words(texts, _AS_WRITTEN)
     ids, vocabulary = words.encode()
     bare = list(map(bare_word, vocabulary))
-    kinds = {name: list(map(members.__contains__, bare)) for name, members in listed.items()}
+    kinds = {name: _are_listed(bare, entries) for name, entries in listed.items()}
     kinds["n_letterless_words"] = [not word.strip(_NOT_LETTERS) for word in vocabulary]
     kinds["n_upper_words"] = list(map(bytes.isupper, vocabulary))
     flags = {name: np.array(kind, bool)[ids] for name, kind in kinds.items()}
@@ -202,15 +228,21 @@ def with_ledger(
     text_column: str = "text",
     language_column: str | None = None,
     abusive_words: frozenset[str] = ABUSIVE_WORDS,
+    flagrant_words: frozenset[str] = frozenset(),
 ) -> DataFrame:
     """Add the :class:`Measurements` of each whole text and the ``failed_rules`` bits.
 
     Each row is judged alone, so ids play no part and repeated rows come out alike. A null or empty
     text measures zero throughout and is too short. Stop words are not counted where
     ``language_column`` names a language without a list; a null language gets all the lists.
+
+    ``abusive_words`` fail a text by their share of it, ``flagrant_words`` whatever its length.
     """
-    lists = {"n_stop_words": STOP_WORDS, "n_abusive_words": abusive_words}
-    listed = {name: frozenset(map(str.encode, words)) for name, words in lists.items()}
+    listed = {
+        "n_stop_words": frozenset(STOP_WORDS),
+        "n_abusive_words": frozenset(abusive_words),
+        "n_flagrant_words": frozenset(flagrant_words),
+    }
 
     def measure(texts: list[bytes], languages: list[str | None]):
         for text, language, counts in zip(texts, languages, _measure_words(texts, listed)):
@@ -250,11 +282,13 @@ def filter_documents(
     text_column: str = "text",
     language_column: str | None = None,
     abusive_words: frozenset[str] = ABUSIVE_WORDS,
+    flagrant_words: frozenset[str] = frozenset(),
 ) -> DataFrame:
     """The rows that ``policy`` keeps, unchanged. Nothing is shuffled."""
     language = F.col(language_column) if language_column else F.lit(None)
     packed = docs.select(F.struct("*"), text_column, language).toDF("row", "text", "lang")
-    ledger = with_ledger(packed, policy.rules, language_column="lang", abusive_words=abusive_words)
+    lists = {"abusive_words": abusive_words, "flagrant_words": flagrant_words}
+    ledger = with_ledger(packed, policy.rules, language_column="lang", **lists)
     return ledger.where(policy.keeps()).select("row.*")
 
 

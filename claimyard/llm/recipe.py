@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimyard.llm.abusive_words import learn_abusive_words
+from claimyard.llm.abusive_words import WordLists, learn_word_lists
 from claimyard.llm.mixing import Tempered, key_word_topic, word_count
 from claimyard.llm.quality import ABUSIVE_WORDS
 from claimyard.sources.files import Folder
@@ -37,11 +37,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def quality_options(spark: SparkSession, folder: str) -> dict[str, object]:
     """How the quality rules measure this corpus. Its ``labels``, if any, add abusive words."""
-    words = ABUSIVE_WORDS
+    learnt = WordLists()
     if Folder(spark, folder).has("labels.parquet"):
         docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
-        words |= learn_abusive_words(docs, labels)
-    return {"language_column": "lang", "abusive_words": words}
+        learnt = learn_word_lists(docs, labels)
+    return {
+        "language_column": "lang",
+        "abusive_words": ABUSIVE_WORDS | learnt.abusive_words,
+        "flagrant_words": learnt.flagrant_words,
+    }
 
 
 def with_mix_features(docs: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from claimyard.llm import quality
-from claimyard.llm.abusive_words import learn_abusive_words
-from claimyard.llm.recipe import read_table
+from claimyard.llm.abusive_words import learn_abusive_words, learn_word_lists
+from claimyard.llm.recipe import quality_options, read_table
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
 
 _CLEAN = [(number, prose(number, 30)) for number in range(100)]
@@ -35,6 +35,38 @@ def test_copies_of_one_toxic_text_prove_nothing(spark):
     assert learn_abusive_words(docs, _labels(spark, copies, _CLEAN)) == set()
 
 
+def test_rare_forms_of_a_stem_give_away_unseen_ones(spark):
+    toxic = [(100 + n, f"a{n} snörk{end} b{n}") for n, end in enumerate(["el", "ish", "ung"])]
+    words = learn_abusive_words(documents(spark, _CLEAN + toxic), _labels(spark, toxic, _CLEAN))
+    texts = [f"{prose(1)} Snörky snörkers!", f"{prose(1)} snörkatorium snörkography"]
+    kept = quality.filter_documents(documents(spark, enumerate(texts)), abusive_words=words)
+    assert [row.doc_id for row in kept.collect()] == [1]
+
+
+def test_the_forms_in_copies_of_one_text_make_no_stem(spark):
+    copies = [(100 + n, f"a{n} so walks walked walking so") for n in range(5)]
+    docs = documents(spark, _CLEAN + copies)
+    assert learn_abusive_words(docs, _labels(spark, copies, _CLEAN)) == set()
+
+
+def test_three_words_that_no_clean_example_has_fail_a_text_of_any_length(spark):
+    clean = [*_CLEAN, (200, "a harmless glurp")]
+    lists = learn_word_lists(documents(spark, clean + _TOXIC), _labels(spark, _TOXIC, clean))
+    texts = [prose(1, 2000) + insults for insults in (" snörk" * 3, " snörk" * 2, " glurp" * 3)]
+    kept = quality.filter_documents(documents(spark, enumerate(texts)), **lists._asdict())
+    assert [row.doc_id for row in kept.collect()] == [1, 2]
+
+
+def test_few_labels_suffice_for_most_toxic_documents(spark, corpus_dir):
+    docs, labels = (read_table(spark, corpus_dir, name) for name in ("documents", "labels"))
+    ledger = quality.with_ledger(docs.join(labels, "doc_id"), **quality_options(spark, corpus_dir))
+    judged = quality.apply_policy(ledger.where(quality.WELL_FORMED.keeps()))
+    rejected = judged.selectExpr("toxic", "int(NOT kept) AS lost").groupBy("toxic").avg("lost")
+    shares = dict(rejected.collect())
+    assert shares[1] >= 0.9
+    assert shares[0] <= 0.002
+
+
 @pytest.mark.parametrize(("toxic", "clean"), [([], []), (_TOXIC, []), ([], _CLEAN)])
 def test_both_classes_are_needed(spark, toxic, clean):
     docs = documents(spark, _CLEAN + _TOXIC)
