@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -12,11 +13,12 @@ from pyspark.sql import functions as F
 from claimyard.concurrency import together
 from claimyard.functions.identifiers import is_npi_shaped, legacy_category
 from claimyard.functions.measures import summed
-from claimyard.functions.sql import named
+from claimyard.functions.sql import named, over
 from claimyard.operators import calendar
 from claimyard.operators.lookup import Lookup
 from claimyard.operators.roles import BILLING, ID_COLUMNS, MEASURES, ROLES, condense, role_column
-from claimyard.sources.tables import HCPCS_MONTHLY, PROVIDER_MONTHLY
+from claimyard.sources.scratch import shared_shuffle
+from claimyard.sources.tables import HCPCS_MONTHLY, PROVIDER_MONTHLY, Table
 
 # What the fact copies from each dimension: its own name for the value, and the dimension's.
 PROVIDER_ATTRIBUTES = {
@@ -79,7 +81,8 @@ def _lookup(dimension: DataFrame, key: str, attributes: Mapping[str, str]) -> Lo
 
 def _summarize(claims: DataFrame, keys: Collection[str], attributes: Collection[str]) -> DataFrame:
     """Condense by ``keys``, carrying along those dependent ``attributes`` that are present."""
-    return condense(claims, *keys, *(name for name in attributes if name in claims.columns))
+    carried = {name: f"max({name})" for name in attributes if name in claims.columns}
+    return condense(claims, *keys, **carried)
 
 
 def provider_monthly(claims: DataFrame) -> DataFrame:
@@ -99,6 +102,37 @@ def hcpcs_monthly(claims: DataFrame) -> DataFrame:
 MONTHLY_SUMMARIES = {PROVIDER_MONTHLY: provider_monthly, HCPCS_MONTHLY: hcpcs_monthly}
 
 
+@contextmanager
+def monthly_sums(fact: DataFrame, wanted: Collection[Table]) -> Iterator[dict[Table, DataFrame]]:
+    """The rows of the ``wanted`` monthly tables, clustered by month and biller, for one block.
+
+    The sums are nearly as many as the claims. They are therefore taken within ranges of their keys,
+    so that one shuffle serves both tables and their layout. A code's texts, which are most of a
+    row, are taken off for that shuffle and put back afterwards, unless they differ between months.
+    """
+    if not wanted:
+        yield {}
+        return
+    texts = _sole_wordings(fact)
+    if texts.fits:
+        blanked = {name: F.expr(f"if(_sole, NULL, {name})") for name in CODE_ATTRIBUTES}
+        fact = texts.attach(fact, "hcpcs_code", _sole="true").withColumns(blanked)
+    ranged = fact.select(*HCPCS_MONTHLY.columns).repartitionByRange(*_PAIR_MONTH)
+    with shared_shuffle(ranged) as rows:
+        sums = {table: MONTHLY_SUMMARIES[table](rows) for table in wanted}
+        if texts.fits and HCPCS_MONTHLY in sums:
+            restore = Renewal(rows, texts, {"hcpcs_code": {name: name for name in CODE_ATTRIBUTES}})
+            sums[HCPCS_MONTHLY] = restore(sums[HCPCS_MONTHLY])
+        yield sums
+
+
+def _sole_wordings(fact: DataFrame) -> Lookup:
+    """The texts of those codes that have the same ones in all months of the fact."""
+    wordings = fact.select("hcpcs_code", *CODE_ATTRIBUTES).distinct()
+    counted = wordings.selectExpr("*", f"count(*) {over(['hcpcs_code'])} AS _wordings")
+    return Lookup(counted.where("_wordings = 1").drop("_wordings"), "hcpcs_code")
+
+
 def pair_activity(claims: DataFrame) -> DataFrame:
     """What the percentile and integrity tables need, per month, provider pair and category.
 

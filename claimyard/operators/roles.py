@@ -28,12 +28,14 @@ def by_role(claims: DataFrame, *columns: str) -> DataFrame:
     return stacked.where("npi IS NOT NULL")
 
 
-def condense(claims: DataFrame, *keys: str) -> DataFrame:
+def condense(claims: DataFrame, *keys: str, **figures: str) -> DataFrame:
     """Sum the measures per ``keys`` under their own names, so the result is again claims.
 
     Condensing before a join or before stacking the roles leaves a busy provider few rows.
+    ``figures`` are further aggregates to take.
     """
-    return claims.groupBy(*keys).agg(*named(**{name: summed(name) for name in MEASURES}))
+    sums = {name: summed(name) for name in MEASURES}
+    return claims.groupBy(*keys).agg(*named(**figures, **sums))
 
 
 def condense_payments(claims: DataFrame, *keys: str) -> DataFrame:

@@ -39,8 +39,8 @@ def of_months(rows: DataFrame, months: Collection[str]) -> DataFrame:
 def _write_monthly_sums(
     warehouse: Warehouse, draft: Draft, fact: DataFrame, months: Collection[str]
 ) -> None:
-    sums = steps.monthly_patches(warehouse, fact)
-    for_each(warehouse.spark, partial(draft.write, partitions=months), sums)
+    with steps.monthly_patches(warehouse, fact) as sums:
+        for_each(warehouse.spark, partial(draft.write, partitions=months, clustered=True), sums)
 
 
 class MonthChange:

@@ -55,8 +55,8 @@ def repair_incident(
             return draft.write(table, sums, _partitions_of_year(warehouse, table, year))
 
         repaired = for_each(spark, purge, caps)
-        patches = steps.monthly_patches(warehouse, repaired[tables.SPENDING_FACT])
-        repaired |= for_each(spark, sum_again, patches)
+        with steps.monthly_patches(warehouse, repaired[tables.SPENDING_FACT]) as patches:
+            repaired |= for_each(spark, sum_again, patches)
 
         checks = {table.name: (rows, caps.get(table, fact_cap)) for table, rows in repaired.items()}
         remaining = steps.report_figures("repair", incident.remaining_outliers(checks, year))

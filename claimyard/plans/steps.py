@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Mapping
+from contextlib import AbstractContextManager
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from claimyard.operators import (
     quarantine,
     resubmissions,
 )
-from claimyard.operators.fact import MONTHLY_SUMMARIES, Enricher
+from claimyard.operators.fact import MONTHLY_SUMMARIES, Enricher, monthly_sums
 from claimyard.operators.staging import STRICT, rejected_claims, stage_claims, type_claims
 from claimyard.plans.lineage import LINES, Load, quarantine_loads
 from claimyard.sources import tables
@@ -203,16 +205,16 @@ def store_latest_versions(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
 def store_monthly_tables(warehouse: Warehouse, fact: DataFrame, only_kept: bool = True) -> None:
     """Replace the monthly tables that the warehouse keeps, or both in any case."""
     wanted = [table for table in MONTHLY_SUMMARIES if warehouse.keeps(table) or not only_kept]
-    sums = {table: MONTHLY_SUMMARIES[table](fact) for table in wanted}
-    for_each(warehouse.spark, warehouse.replace, sums)
+    with monthly_sums(fact, wanted) as sums:
+        for_each(warehouse.spark, partial(warehouse.replace, clustered=True), sums)
 
 
-def monthly_patches(warehouse: Warehouse, claims: DataFrame) -> dict[Table, DataFrame]:
-    """The sums of some months' ``claims`` for each monthly table that the warehouse keeps."""
+def monthly_patches(warehouse: Warehouse, fact: DataFrame) -> AbstractContextManager:
+    """:func:`monthly_sums` of some months of the ``fact``, for each monthly table that is kept."""
     kept = [table for table in MONTHLY_SUMMARIES if warehouse.keeps(table)]
     for table in kept:
         warehouse.require(table)
-    return {table: MONTHLY_SUMMARIES[table](claims) for table in kept}
+    return monthly_sums(fact, kept)
 
 
 def store_percentiles(warehouse: Warehouse, claims: DataFrame, dimension: DataFrame) -> DataFrame:

@@ -53,6 +53,11 @@ def build_session(
     return SparkSession.builder.appName("claimyard").config(map=config).getOrCreate()
 
 
+def parquet_codec(spark: SparkSession) -> str:
+    """How to compress written tables: with Zstandard, unless the session names a codec."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Override a tuning setting for a block. Of overlapping blocks, the last one restores it."""

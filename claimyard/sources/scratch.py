@@ -5,11 +5,15 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from claimyard.functions.sql import named
+from claimyard.session import parquet_codec, setting
 
 _SETTING = "spark.checkpoint.dir"
 _SETUP = threading.Lock()
@@ -45,7 +49,7 @@ def pin_as_table(rows: DataFrame) -> DataFrame:
     a few passes the number has millions of digits, and planning alone takes minutes.
     """
     path = scratch_folder(rows.sparkSession, "pass")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=parquet_codec(rows.sparkSession))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -53,3 +57,20 @@ def pin_and_measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict
     """:func:`pin` the rows, and evaluate SQL aggregates over them in the same pass."""
     observation = Observation()
     return pin(rows.observe(observation, *named(**aggregates))), observation.get
+
+
+@contextmanager
+def shared_shuffle(rows: DataFrame) -> Iterator[DataFrame]:
+    """Shuffled ``rows`` that all actions of a block can read without shuffling them again.
+
+    Nothing more is written: what finds no room in memory is read from the shuffle's own files.
+    """
+    may_merge_partitions = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    with setting(rows.sparkSession, may_merge_partitions, "true"):
+        rows.persist(StorageLevel.MEMORY_ONLY)
+    try:
+        # Later plans know how the rows are partitioned only once they have been computed.
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()

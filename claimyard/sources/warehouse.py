@@ -19,11 +19,11 @@ from dataclasses import asdict
 from datetime import datetime, timezone
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from claimyard.concurrency import together
-from claimyard.session import setting
+from claimyard.session import parquet_codec, setting
 from claimyard.sources.files import Folder, OwnFolder
 from claimyard.sources.tables import ALL_TABLES, Table
 
@@ -167,7 +167,7 @@ class Warehouse:
         """
         self._outdate_dependants(table)
         columns = [name for name in table.columns if name != table.partition]
-        rows.selectExpr(*columns).write.parquet(self._partition_path(table, value), "overwrite")
+        _writer(rows.selectExpr(*columns)).parquet(self._partition_path(table, value), "overwrite")
         self._mark_complete(table)
         return self.read_partition(table, value)
 
@@ -242,7 +242,7 @@ class Warehouse:
             keys = [key for key in (table.partition, table.order) if key]
             rows = (rows if clustered else cluster(table, rows)).sortWithinPartitions(*keys)
         self._outdate_dependants(table)
-        writer = rows.write.option(_OVERWRITE_MODE, mode).option(_MARK_COMPLETE, False)
+        writer = _writer(rows).option(_OVERWRITE_MODE, mode).option(_MARK_COMPLETE, False)
         writer.parquet(table.path(self.root), "overwrite", partitionBy=table.partition)
 
     def _mark_complete(self, table: Table) -> None:
@@ -277,6 +277,10 @@ class Draft:
         return self.tables.put_partition(table, value, rows)
 
 
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.option("compression", parquet_codec(rows.sparkSession))
+
+
 def cluster(table: Table, rows: DataFrame) -> DataFrame:
     """Shuffle rows so that those that belong in one file of ``table`` meet in one task.
 

@@ -5,15 +5,17 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimyard.operators.lookup import BROADCAST_LIMIT_SETTING
+from claimyard.plans import refresh
 from claimyard.plans.layers import Layers
 from claimyard.queries.catalog import QUERIES
 from claimyard.queries.definitions import definition
 from claimyard.queries.spending import LARGE_STATES_SELECTION
 from claimyard.sources import tables
 from tests.builders import claim, provider, write_sources
-from tests.compare import assert_matches_sql, plan_of
+from tests.compare import assert_matches_sql, plan_of, rows_of
 
 _LARGEST_COMPILED_METHOD = 8000
 
@@ -113,3 +115,24 @@ def test_a_registry_too_large_to_broadcast_costs_few_scans_and_shuffles_no_code_
     assert len(re.findall(r"ReadSchema: .*claim_from_month", plans)) == scans
     assert not re.search(r"\) Exchange\nInput (?=.*total_paid).*description", plans)
     assert_matches_sql(result, definition(name), folder)
+
+
+@pytest.fixture
+def sources(tmp_path) -> str:
+    claims = [claim(month=month) for month in ("2018-03", "2018-03", "2019-03", "03-2019")]
+    return write_sources(tmp_path / "sources", [*claims, claim(code="T1019"), claim(code=None)])
+
+
+def test_monthly_tables_share_one_shuffle_and_keep_the_texts_of_each_month(
+    spark, sources, warehouse, executed_plans
+):
+    text = "if(hcpcs_code = 'J1100', string(year(claim_month)), 'Care')"
+    fact = Layers(spark, sources).fact.withColumn("hcpcs_description", F.expr(text))
+    warehouse.replace(tables.SPENDING_FACT, fact)
+    executed_plans.clear()
+    refresh.refresh_monthly_tables(spark, warehouse.root)
+
+    shuffles = re.findall(r"(\w+)partitioning\(claim_month", "\n".join(executed_plans))
+    assert set(shuffles) == {"range"}
+    sums = warehouse.read(tables.HCPCS_MONTHLY).select("hcpcs_description", "total_paid")
+    assert rows_of(sums) == [("2018", 200), ("2019", 100), ("Care", 100)]

@@ -103,3 +103,16 @@ def test_the_named_folder_is_used_and_a_local_session_needs_none(master, setting
     )
     session = SimpleNamespace(sparkContext=context, conf=settings)
     assert scratch_folder(session, "test").startswith(expected)
+
+
+def test_tables_are_compressed_with_zstandard_unless_the_session_names_a_codec(
+    configure, warehouse, rows
+):
+    def codecs() -> set[str]:
+        warehouse.replace(_PARTS, rows)
+        files = Path(_PARTS.path(warehouse.root)).glob("*/*.parquet")
+        return {pq.read_metadata(file).row_group(0).column(0).compression for file in files}
+
+    assert codecs() == {"ZSTD"}
+    configure("spark.sql.parquet.compression.codec", "snappy")
+    assert codecs() == {"SNAPPY"}
