@@ -34,6 +34,9 @@ _NOTES, _OUTDATED_BY = "_notes.json", "_outdated_by_"
 _DRAFTS, _OWN_TABLES = "_drafts", "_tables"
 _CHANGES, _APPROVED, _PUBLISHED = "_changes.json", "_APPROVED", "_PUBLISHED"
 
+# Rows take many times their stored size in a sort. A table up to this size fits one task even so.
+_SMALL_TABLE_BYTES = 16 * 1024 * 1024
+
 
 def new_run_id() -> str:
     """A unique name for a run that sorts by its start time."""
@@ -130,9 +133,13 @@ class Warehouse:
     def file_by_file(self, table: Table) -> AbstractContextManager:
         """Within this block, rows copied from ``table`` without a shuffle keep its layout.
 
-        Spark packs small files into tasks in no order, which would merge distant key ranges.
+        Spark packs small files into tasks in no order, which would merge distant key ranges. And
+        it goes by their compressed size, so a task would get more than it can sort in memory.
         """
-        if not table.order or self._folder.fullest(f"{table.file_name}/*=*", "*.parquet") <= 2:
+        if not table.order:
+            return nullcontext()
+        is_small = self._folder.size(table.file_name) <= _SMALL_TABLE_BYTES
+        if is_small and self._folder.fullest(f"{table.file_name}/*=*", "*.parquet") <= 2:
             return nullcontext()
         task_bytes = self.spark.conf.get("spark.sql.files.maxPartitionBytes")
         return setting(self.spark, "spark.sql.files.openCostInBytes", task_bytes)

@@ -116,3 +116,11 @@ def test_tables_are_compressed_with_zstandard_unless_the_session_names_a_codec(
     assert codecs() == {"ZSTD"}
     configure("spark.sql.parquet.compression.codec", "snappy")
     assert codecs() == {"SNAPPY"}
+
+
+def test_a_large_table_is_copied_one_file_to_a_task(spark, configure, warehouse):
+    configure("spark.sql.files.minPartitionNum", 1)
+    large = spark.range(2_400_000).selectExpr("string(id % 6) AS part", "xxhash64(id) AS key")
+    warehouse.replace(_PARTS, large.repartition(6, "part"), clustered=True)
+    with warehouse.file_by_file(_PARTS):
+        assert warehouse.read(_PARTS).rdd.getNumPartitions() == 6
