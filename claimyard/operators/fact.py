@@ -134,14 +134,19 @@ def _sole_wordings(fact: DataFrame) -> Lookup:
 
 
 def pair_activity(claims: DataFrame) -> DataFrame:
-    """What the percentile and integrity tables need, per month, provider pair and category.
+    """What the percentile and legacy tables need, for each side of the provider pairs.
 
-    The measures are those of the payments, without reversals. ``claim_rows`` counts all rows, and
-    ``claim_volume`` those that state their claim lines.
+    A row has the identifier of one role, and null for the other. The measures are those of the
+    payments, without reversals, and ``claim_volume`` counts the rows that state their claim lines.
+    Only legacy identifiers are split by category, so there is about one row per provider and role.
     """
+    billing, servicing = ID_COLUMNS
     payments = {name: summed(name, where="total_paid > 0") for name in MEASURES}
-    figures = named(**payments, claim_rows="count(*)", claim_volume="count(total_claim_lines)")
-    return claims.groupBy(*_PAIR_MONTH).agg(*figures)
+    figures = named(**payments, claim_volume="count(total_claim_lines)")
+    category = named(service_category=f"if(NOT {is_npi_shaped(servicing)}, service_category, NULL)")
+    billed = claims.groupBy(billing).agg(*figures)
+    serviced = claims.groupBy(servicing, *category).agg(*figures)
+    return billed.unionByName(serviced, allowMissingColumns=True)
 
 
 def star_view(fact: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from claimyard.plans import steps
 from claimyard.plans.layers import Layers, fact_rows
 from claimyard.plans.lineage import Load
 from claimyard.sources import tables
-from claimyard.sources.scratch import pin, pin_as_table
+from claimyard.sources.scratch import pin
 from claimyard.sources.tables import Table
 from claimyard.sources.warehouse import Warehouse
 
@@ -138,12 +138,15 @@ def _store_typed(warehouse: Warehouse, raw: DataFrame) -> list[DataFrame]:
 
 
 def _store_analytics(warehouse: Warehouse, claims: DataFrame, providers: DataFrame) -> None:
-    """Read the claims once, and derive every table from that summary."""
-    activity = pin_as_table(pair_activity(claims))
+    """Sum the claims per provider, and count them per month, each from the few columns needed.
+
+    One summary for both purposes would have nearly a row per claim to shuffle and to write.
+    """
+    activity = pair_activity(claims)
 
     def store_integrity() -> None:
-        checked = integrity.RegistryCheck(providers)(activity)
-        monthly = pin(integrity.monthly_counts(checked, weight="claim_rows"))
+        checked = integrity.RegistryCheck(providers)(claims)
+        monthly = pin(integrity.monthly_counts(checked))
         warehouse.replace(tables.INVALID_NPI_TREND, integrity.daily_trend(monthly))
         warehouse.replace(tables.INVALID_NPI_ANOMALIES, integrity.count_anomalies(monthly))
 

@@ -136,3 +136,9 @@ def test_monthly_tables_share_one_shuffle_and_keep_the_texts_of_each_month(
     assert set(shuffles) == {"range"}
     sums = warehouse.read(tables.HCPCS_MONTHLY).select("hcpcs_description", "total_paid")
     assert rows_of(sums) == [("2018", 200), ("2019", 100), ("Care", 100)]
+
+
+def test_analytics_shuffle_no_row_per_month_and_provider(spark, sources, executed_plans):
+    refresh.refresh_analytics(spark, sources)
+    per_month_and_provider = r"\) Exchange\nInput (?=.*claim_month).*provider_npi"
+    assert not re.search(per_month_and_provider, "\n".join(executed_plans))
