@@ -36,6 +36,8 @@ _CHANGES, _APPROVED, _PUBLISHED = "_changes.json", "_APPROVED", "_PUBLISHED"
 
 # Rows take many times their stored size in a sort. A table up to this size fits one task even so.
 _SMALL_TABLE_BYTES = 16 * 1024 * 1024
+# A task that rewrites a file of a sorted table sorts all of its rows.
+_ROWS_PER_FILE = 500_000
 
 
 def new_run_id() -> str:
@@ -250,6 +252,9 @@ class Warehouse:
             rows = (rows if clustered else cluster(table, rows)).sortWithinPartitions(*keys)
         self._outdate_dependants(table)
         writer = _writer(rows).option(_OVERWRITE_MODE, mode).option(_MARK_COMPLETE, False)
+        if table.order:
+            most = self.spark.conf.get("spark.sql.files.maxRecordsPerFile", str(_ROWS_PER_FILE))
+            writer = writer.option("maxRecordsPerFile", most)
         writer.parquet(table.path(self.root), "overwrite", partitionBy=table.partition)
 
     def _mark_complete(self, table: Table) -> None:

@@ -124,3 +124,12 @@ def test_a_large_table_is_copied_one_file_to_a_task(spark, configure, warehouse)
     warehouse.replace(_PARTS, large.repartition(6, "part"), clustered=True)
     with warehouse.file_by_file(_PARTS):
         assert warehouse.read(_PARTS).rdd.getNumPartitions() == 6
+
+
+def test_a_revision_sorts_a_bounded_number_of_rows_per_file(spark, warehouse):
+    large = spark.range(0, 600_000, numPartitions=1).selectExpr("'a' AS part", "id AS key")
+    with warehouse.revision() as draft:
+        draft.write(_PARTS, large, clustered=True)
+        files = Path(_PARTS.path(draft.tables.root)).glob("*/*.parquet")
+        assert sorted(pq.read_metadata(file).num_rows for file in files) == [100_000, 500_000]
+    assert warehouse.read(_PARTS).count() == 600_000
