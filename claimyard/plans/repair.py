@@ -52,7 +52,8 @@ def repair_incident(
                 return draft.write(table, incident.purge(rows, year, cap), affected, clustered=True)
 
         def sum_again(table: Table, sums: DataFrame) -> DataFrame:
-            return draft.write(table, sums, _partitions_of_year(warehouse, table, year))
+            months = _partitions_of_year(warehouse, table, year)
+            return draft.write(table, sums, months, clustered=True)
 
         repaired = for_each(spark, purge, caps)
         with steps.monthly_patches(warehouse, repaired[tables.SPENDING_FACT]) as patches:

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimyard.concurrency import together
 from claimyard.operators import incident, peers, providers
 from claimyard.operators.codes import with_service_category
-from claimyard.operators.fact import MONTHLY_SUMMARIES, Enricher
+from claimyard.operators.fact import Enricher
 from claimyard.plans import refresh, registry, repair, steps
 from claimyard.plans.layers import Layers
 from claimyard.plans.lineage import FactRule, Load
@@ -56,12 +54,12 @@ def incident_repair(spark: SparkSession, data_dir: str, output_dir: str | None =
         lambda: warehouse.replace(tables.CLAIMS_TYPED, data.typed),
         lambda: Enricher(data.providers, data.codes),
     )
-    claims, store = with_service_category(typed), partial(steps.store_enriched, warehouse)
-    together(
-        spark,
-        partial(store, tables.SPENDING_FACT, claims, enricher, clustered=True),
-        *(partial(store, t, sums(claims), enricher) for t, sums in MONTHLY_SUMMARIES.items()),
-    )
+    claims = with_service_category(typed)
+    with warehouse.file_by_file(tables.CLAIMS_TYPED):
+        fact = steps.store_enriched(
+            warehouse, tables.SPENDING_FACT, claims, enricher, clustered=True
+        )
+    steps.store_monthly_tables(warehouse, fact, only_kept=False)
     before = pin(_footprint(warehouse, **_REPAIRED))
     repair.repair_incident(spark, warehouse.root)
     return incident.compare_footprints(before, _footprint(warehouse, **_REPAIRED))

@@ -142,3 +142,9 @@ def test_analytics_shuffle_no_row_per_month_and_provider(spark, sources, execute
     refresh.refresh_analytics(spark, sources)
     per_month_and_provider = r"\) Exchange\nInput (?=.*claim_month).*provider_npi"
     assert not re.search(per_month_and_provider, "\n".join(executed_plans))
+
+
+def test_a_repair_shuffles_its_monthly_sums_only_into_their_layout(spark, sources, executed_plans):
+    result = QUERIES["incident_repair"](spark, sources)
+    assert not re.search(r"hashpartitioning\(claim_month#\d+, billing", "\n".join(executed_plans))
+    assert_matches_sql(result, definition("incident_repair"), sources)
