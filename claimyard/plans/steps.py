@@ -28,7 +28,7 @@ from claimyard.plans.lineage import LINES, Load, quarantine_loads
 from claimyard.sources import tables
 from claimyard.sources.scratch import pin_as_table
 from claimyard.sources.tables import Table
-from claimyard.sources.warehouse import Warehouse, cluster, new_run_id
+from claimyard.sources.warehouse import Warehouse, cluster, new_run_id, presort
 
 log = logging.getLogger("claimyard")
 
@@ -158,8 +158,8 @@ def enriched_for(
 ) -> DataFrame:
     """``claims`` enriched and clustered for ``table``, with as little shuffling as possible.
 
-    Dimensions that can be broadcast are attached after the shuffle, so that their texts never
-    travel with the rows. If all can, claims that are ``clustered`` already are not moved at all.
+    Dimensions that can be broadcast are attached after the shuffle and the sort, so that their
+    texts pass through neither. If all can, claims that are ``clustered`` already are not moved.
     """
     if not enricher.providers.fits and not clustered:
         # Trimming the dimension, sampling for the layout and the join all read the claims.
@@ -168,7 +168,7 @@ def enriched_for(
     for dimension, links in joins:
         if not dimension.fits:
             claims, clustered = dimension.attach_each(claims, links), False
-    claims = claims if clustered else cluster(table, claims)
+    claims = presort(table, claims if clustered else cluster(table, claims))
     for dimension, links in joins:
         if dimension.fits:
             claims = dimension.attach_each(claims, links)

@@ -248,8 +248,7 @@ class Warehouse:
     def _overwrite(self, table: Table, rows: DataFrame, clustered: bool, mode: str) -> None:
         rows = rows.selectExpr(*table.columns)
         if table.order:
-            keys = [key for key in (table.partition, table.order) if key]
-            rows = (rows if clustered else cluster(table, rows)).sortWithinPartitions(*keys)
+            rows = _in_file_order(table, rows if clustered else cluster(table, rows))
         self._outdate_dependants(table)
         writer = _writer(rows).option(_OVERWRITE_MODE, mode).option(_MARK_COMPLETE, False)
         if table.order:
@@ -304,3 +303,16 @@ def cluster(table: Table, rows: DataFrame) -> DataFrame:
         return rows.repartitionByRange(table.order)
     tie_breaker = F.expr(f"hash({', '.join(rows.columns)}, spark_partition_id())")
     return rows.repartitionByRange(table.partition, table.order, tie_breaker)
+
+
+def presort(table: Table, rows: DataFrame) -> DataFrame:
+    """Sort clustered rows for ``table`` before broadcast joins widen them.
+
+    Such joins keep the order, so the write need not sort again. Spark would discard a sort that
+    lies directly beneath a join, but not one whose rows are observed.
+    """
+    return _in_file_order(table, rows).observe(f"sorted_{uuid.uuid4().hex}", F.expr("count(*)"))
+
+
+def _in_file_order(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.sortWithinPartitions(*(key for key in (table.partition, table.order) if key))

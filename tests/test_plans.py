@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from claimyard.queries.catalog import QUERIES
 from claimyard.queries.definitions import definition
 from claimyard.queries.spending import LARGE_STATES_SELECTION
 from claimyard.sources import tables
-from tests.builders import claim, provider, write_sources
+from tests.builders import arrow_table, claim, provider, review, write_sources
 from tests.compare import assert_matches_sql, plan_of, rows_of
 
 _LARGEST_COMPILED_METHOD = 8000
@@ -148,3 +149,18 @@ def test_a_repair_shuffles_its_monthly_sums_only_into_their_layout(spark, source
     result = QUERIES["incident_repair"](spark, sources)
     assert not re.search(r"hashpartitioning\(claim_month#\d+, billing", "\n".join(executed_plans))
     assert_matches_sql(result, definition("incident_repair"), sources)
+
+
+def _assert_texts_are_attached_after_the_sort(plans: list[str], builds: int) -> None:
+    enriching = [plan for plan in plans if "Join" in plan and "billing_provider_name" in plan]
+    sorted_columns = re.findall(r"\) Sort\nInput (.*total_paid.*)", "\n".join(enriching))
+    assert len(enriching) == builds <= len(sorted_columns)
+    assert not [columns for columns in sorted_columns if "description" in columns]
+
+
+def test_rebuilt_months_are_sorted_without_their_texts(spark, sources, executed_plans):
+    reviews = [review(1, "claim_from_month", "03-2019", "Correctable", "2019-03")]
+    table = tables.QUARANTINE_REVIEWS
+    pq.write_table(arrow_table(table, reviews), table.path(sources))
+    QUERIES["fact_rebuild_after_reprocess"](spark, sources)
+    _assert_texts_are_attached_after_the_sort(executed_plans, builds=2)
