@@ -164,3 +164,8 @@ def test_rebuilt_months_are_sorted_without_their_texts(spark, sources, executed_
     pq.write_table(arrow_table(table, reviews), table.path(sources))
     QUERIES["fact_rebuild_after_reprocess"](spark, sources)
     _assert_texts_are_attached_after_the_sort(executed_plans, builds=2)
+
+
+def test_a_full_refresh_sorts_the_fact_without_its_texts(spark, sources, executed_plans):
+    QUERIES["warehouse_full_refresh"](spark, sources)
+    _assert_texts_are_attached_after_the_sort(executed_plans, builds=1)
