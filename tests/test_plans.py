@@ -169,3 +169,10 @@ def test_rebuilt_months_are_sorted_without_their_texts(spark, sources, executed_
 def test_a_full_refresh_sorts_the_fact_without_its_texts(spark, sources, executed_plans):
     QUERIES["warehouse_full_refresh"](spark, sources)
     _assert_texts_are_attached_after_the_sort(executed_plans, builds=1)
+
+
+def test_reloaded_months_are_sorted_without_their_texts(spark, sources, executed_plans):
+    table = tables.CLAIMS_RESTATED
+    pq.write_table(arrow_table(table, [claim(paid=1), claim(paid=2)]), table.path(sources))
+    QUERIES["claims_period_reload"](spark, sources)
+    _assert_texts_are_attached_after_the_sort(executed_plans, builds=2)
