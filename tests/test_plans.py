@@ -176,3 +176,16 @@ def test_reloaded_months_are_sorted_without_their_texts(spark, sources, executed
     pq.write_table(arrow_table(table, [claim(paid=1), claim(paid=2)]), table.path(sources))
     QUERIES["claims_period_reload"](spark, sources)
     _assert_texts_are_attached_after_the_sort(executed_plans, builds=2)
+
+
+@pytest.mark.parametrize("limit", [10_000, 10**9])
+def test_the_fact_is_sorted_without_its_texts_whatever_the_size_of_the_registry(
+    spark, configure, tmp_path, executed_plans, limit
+):
+    configure(BROADCAST_LIMIT_SETTING, limit)
+    claims = [claim(str(n * 7 % 500), str(n % 500)) for n in range(1000)]
+    folder = write_sources(tmp_path, claims, [provider(str(n)) for n in range(500)])
+    (file,) = QUERIES["spending_fact"](spark, folder).inputFiles()
+    _assert_texts_are_attached_after_the_sort(executed_plans, builds=1)
+    billers = pq.read_table(file)["billing_provider_npi"].to_pylist()
+    assert billers == [f"{n // 2:010d}" for n in range(1000)]
