@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimyard.functions.sql import named
+from claimyard.operators.shards import SHARD, Shards
 from claimyard.sources.scratch import pin_and_measure
 
 BROADCAST_LIMIT_SETTING = "spark.claimyard.broadcastLimitBytes"
@@ -72,6 +73,23 @@ class Lookup:
                 rows = _salted_join(rows, side, on, table._hot_keys)
         return rows
 
+    def attach_within(
+        self, shards: Shards, rows: DataFrame, links: Mapping[str, Mapping[str, str]]
+    ) -> DataFrame:
+        """:meth:`attach_each` for ``rows`` that ``shards`` gathered, without moving them again.
+
+        Each shard is sent the entries that it uses, once, and hashes them. Its rows keep their
+        order, and a frequent key costs one entry per shard however many rows it has.
+        """
+        key = f"explode(array({', '.join(links)})) AS {self.key}"
+        used = shards.candidates().selectExpr(SHARD, key).distinct()
+        entries = shards.gather(used.join(self.rows.hint("merge"), self.key))
+        for on, columns in links.items():
+            side = entries.select(*named(_home=SHARD, _key=self.key, **columns))
+            matches = F.expr(f"{SHARD} = _home AND {on} = _key")
+            rows = rows.join(side.hint("shuffle_hash"), matches, "left").drop("_home", "_key")
+        return rows
+
 
 def _row_bytes(table: DataFrame) -> str:
     """A generous size of one row, of texts, fixed-width values and lists of those, when hashed."""

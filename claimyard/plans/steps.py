@@ -23,12 +23,13 @@ from claimyard.operators import (
     resubmissions,
 )
 from claimyard.operators.fact import MONTHLY_SUMMARIES, Enricher, monthly_sums
+from claimyard.operators.shards import SHARD, Shards
 from claimyard.operators.staging import STRICT, rejected_claims, stage_claims, type_claims
 from claimyard.plans.lineage import LINES, Load, quarantine_loads
 from claimyard.sources import tables
 from claimyard.sources.scratch import pin_as_table
 from claimyard.sources.tables import Table
-from claimyard.sources.warehouse import Warehouse, cluster, new_run_id, presort
+from claimyard.sources.warehouse import Warehouse, cluster, new_run_id, presort, sorting_tasks
 
 log = logging.getLogger("claimyard")
 
@@ -158,21 +159,38 @@ def enriched_for(
 ) -> DataFrame:
     """``claims`` enriched and clustered for ``table``, with as little shuffling as possible.
 
-    Dimensions that can be broadcast are attached after the shuffle and the sort, so that their
-    texts pass through neither. If all can, claims that are ``clustered`` already are not moved.
+    Dimensions of any size are attached after the claims' only shuffle and sort, so that no claim
+    carries their texts through either. If all can be broadcast, claims that are ``clustered``
+    already are not moved.
     """
     if not enricher.providers.fits and not clustered:
         # Trimming the dimension, sampling for the layout and the join all read the claims.
         claims = pin_as_table(claims)
     joins = enricher.joins(claims)
-    for dimension, links in joins:
-        if not dimension.fits:
-            claims, clustered = dimension.attach_each(claims, links), False
-    claims = presort(table, claims if clustered else cluster(table, claims))
+    shards = None if all(dimension.fits for dimension, _ in joins) else _by_year_and_biller(claims)
+    if shards:
+        claims = shards.rows()
+    elif not clustered:
+        claims = cluster(table, claims)
+    claims = presort(table, claims)
     for dimension, links in joins:
         if dimension.fits:
             claims = dimension.attach_each(claims, links)
-    return claims
+        else:
+            claims = dimension.attach_within(shards, claims, links)
+    return claims.drop(SHARD)
+
+
+def _by_year_and_biller(claims: DataFrame) -> Shards:
+    """Shards that each give the months of a year one file, for one range of billers.
+
+    A biller's providers recur from month to month, so a shard needs far fewer of them than it has
+    claims. More months to a shard would need fewer still, but make its files small.
+    """
+    parts = "year(claim_month), nvl(billing_provider_npi, ''), claim_month, servicing_provider_npi"
+    size = claims.count()
+    tasks = sorting_tasks(claims.sparkSession, size)
+    return Shards(claims, f"concat_ws(' ', {parts})", size, tasks)
 
 
 def store_enriched(

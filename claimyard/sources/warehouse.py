@@ -12,6 +12,7 @@ that mark when they are replaced, so no stop can leave an old table looking curr
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from collections.abc import Collection, Iterable, Iterator
 from contextlib import AbstractContextManager, contextmanager, nullcontext
@@ -27,6 +28,9 @@ from claimyard.session import parquet_codec, setting
 from claimyard.sources.files import Folder, OwnFolder
 from claimyard.sources.tables import ALL_TABLES, Table
 
+ROWS_PER_TASK_SETTING = "spark.claimyard.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 1_500_000
+
 _OVERWRITE_MODE = "partitionOverwriteMode"
 _MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _COMPLETE = "_SUCCESS"
@@ -38,6 +42,8 @@ _CHANGES, _APPROVED, _PUBLISHED = "_changes.json", "_APPROVED", "_PUBLISHED"
 _SMALL_TABLE_BYTES = 16 * 1024 * 1024
 # A task that rewrites a file of a sorted table sorts all of its rows.
 _ROWS_PER_FILE = 500_000
+# Fewer rows than these are not worth a task, and files, of their own.
+_FEWEST_ROWS_PER_TASK = 25_000
 
 
 def new_run_id() -> str:
@@ -292,6 +298,16 @@ def _writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.option("compression", parquet_codec(rows.sparkSession))
 
 
+def _rows_per_task(spark: SparkSession) -> int:
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+
+
+def sorting_tasks(spark: SparkSession, size: int) -> int:
+    """Enough tasks for ``size`` rows that each sorts its share in memory, and no core idles."""
+    busy = min(spark.sparkContext.defaultParallelism, size // _FEWEST_ROWS_PER_TASK)
+    return max(math.ceil(size / _rows_per_task(spark)), busy, 1)
+
+
 def cluster(table: Table, rows: DataFrame) -> DataFrame:
     """Shuffle rows so that those that belong in one file of ``table`` meet in one task.
 
@@ -306,7 +322,7 @@ def cluster(table: Table, rows: DataFrame) -> DataFrame:
 
 
 def presort(table: Table, rows: DataFrame) -> DataFrame:
-    """Sort clustered rows for ``table`` before broadcast joins widen them.
+    """Sort clustered rows for ``table`` before hash joins widen them.
 
     Such joins keep the order, so the write need not sort again. Spark would discard a sort that
     lies directly beneath a join, but not one whose rows are observed.

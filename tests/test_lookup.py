@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimyard.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
+from claimyard.operators.shards import SHARD, Shards
 from tests.compare import assert_same, plan_of
 
 _ROWS = 24_000
@@ -49,3 +50,14 @@ def test_identical_rows_of_a_hot_key_are_spread_over_tasks(configure, rows, tabl
 def test_long_values_count_towards_the_size(spark, configure):
     configure(BROADCAST_LIMIT_SETTING, 100_000)
     assert not Lookup(spark.range(2).selectExpr("id", "repeat('x', 60000) AS text"), "id").fits
+
+
+@pytest.mark.parametrize("count", [1, 2, 13])
+def test_a_join_within_shards_is_a_plain_left_join_in_even_tasks(rows, table, count):
+    shards = Shards(rows, "nvl(ref, '')", _ROWS, count)
+    joined = Lookup(table, "key").attach_within(shards, shards.rows(), {"ref": {"found": "value"}})
+
+    plain = rows.join(table, F.expr("ref = key"), "left").selectExpr("ref", "value AS found")
+    assert_same(joined.drop(SHARD), plain)
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("found")).collect()
+    assert max(row[1] for row in per_task) < 2 * _ROWS / count

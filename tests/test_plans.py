@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,6 +16,7 @@ from claimyard.queries.catalog import QUERIES
 from claimyard.queries.definitions import definition
 from claimyard.queries.spending import LARGE_STATES_SELECTION
 from claimyard.sources import tables
+from claimyard.sources.warehouse import ROWS_PER_TASK_SETTING
 from tests.builders import arrow_table, claim, provider, review, write_sources
 from tests.compare import assert_matches_sql, plan_of, rows_of
 
@@ -189,3 +191,30 @@ def test_the_fact_is_sorted_without_its_texts_whatever_the_size_of_the_registry(
     _assert_texts_are_attached_after_the_sort(executed_plans, builds=1)
     billers = pq.read_table(file)["billing_provider_npi"].to_pylist()
     assert billers == [f"{n // 2:010d}" for n in range(1000)]
+
+
+def _billers_per_file(folder: str) -> list[list[str]]:
+    files = Path(tables.SPENDING_FACT.path(folder)).glob("*/*.parquet")
+    return sorted(pq.read_table(file)["billing_provider_npi"].to_pylist() for file in files)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_full_refresh_moves_no_claim_with_the_names_from_a_large_registry(
+    spark, configure, tmp_path, warehouse, executed_plans
+):
+    configure(ROWS_PER_TASK_SETTING, 200)
+    claims = [
+        claim(str(n % 600 if n % 3 else 7), str(n * 7 % 600) if n % 11 else None)
+        for n in range(2000)
+    ]
+    folder = write_sources(tmp_path / "sources", claims, [provider(str(n)) for n in range(500)])
+    refresh.refresh_warehouse(spark, folder, warehouse.root)
+
+    (plan,) = [p for p in executed_plans if "Join" in p and "billing_provider_name" in p]
+    moved = re.findall(r"\) (Exchange|Sort)\nInput (.*total_paid.*)", plan)
+    assert [step for step, _ in moved] == ["Exchange", "Sort"]
+    assert not [columns for _, columns in moved if re.search("name|description", columns)]
+    files = _billers_per_file(warehouse.root)
+    billers = [biller for file in files for biller in file]
+    assert len(files) > 1 and billers == sorted(billers)
+    assert_matches_sql(warehouse.read(tables.SPENDING_FACT), definition("spending_fact"), folder)
