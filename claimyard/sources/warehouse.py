@@ -308,17 +308,24 @@ def sorting_tasks(spark: SparkSession, size: int) -> int:
     return max(math.ceil(size / _rows_per_task(spark)), busy, 1)
 
 
-def cluster(table: Table, rows: DataFrame) -> DataFrame:
+def cluster(table: Table, rows: DataFrame, size: int | None = None) -> DataFrame:
     """Shuffle rows so that those that belong in one file of ``table`` meet in one task.
 
     The files of a partition then cover consecutive ranges of the sort key, so a reader of one key
     skips nearly all of them. Equal keys are parted by a hash that a repeated task computes alike:
     a month or provider with a third of the rows neither stalls the write nor makes a huge file.
+
+    A partitioned table gets more tasks as it grows, whatever the session's shuffle partitions. Its
+    rows are counted for that; where that is dear, give their number or a bound on it as ``size``.
     """
     if not table.partition:
         return rows.repartitionByRange(table.order)
     tie_breaker = F.expr(f"hash({', '.join(rows.columns)}, spark_partition_id())")
-    return rows.repartitionByRange(table.partition, table.order, tie_breaker)
+    keys, spark = (table.partition, table.order, tie_breaker), rows.sparkSession
+    size = rows.count() if size is None else size
+    if size <= _rows_per_task(spark):
+        return rows.repartitionByRange(*keys)
+    return rows.repartitionByRange(sorting_tasks(spark, size), *keys)
 
 
 def presort(table: Table, rows: DataFrame) -> DataFrame:

@@ -218,3 +218,21 @@ def test_a_full_refresh_moves_no_claim_with_the_names_from_a_large_registry(
     billers = [biller for file in files for biller in file]
     assert len(files) > 1 and billers == sorted(billers)
     assert_matches_sql(warehouse.read(tables.SPENDING_FACT), definition("spending_fact"), folder)
+
+
+def _assert_sorted_in_shares(folder: str, rows: int, per_task: int) -> None:
+    files = _billers_per_file(folder)
+    billers = [biller for file in files for biller in file]
+    assert len(billers) == rows and billers == sorted(billers)
+    assert max(map(len, files)) < 1.5 * per_task
+
+
+def test_a_reloaded_month_is_sorted_in_bounded_shares(spark, configure, tmp_path, warehouse):
+    configure("spark.sql.shuffle.partitions", 2)
+    configure(ROWS_PER_TASK_SETTING, 200)
+    folder, table = write_sources(tmp_path / "sources", [claim()]), tables.CLAIMS_RESTATED
+    restated = [claim(str(n % 500 if n % 3 else 7), paid=n) for n in range(2000)]
+    pq.write_table(arrow_table(table, restated), table.path(folder))
+    result = QUERIES["claims_period_reload"](spark, folder, warehouse.root)
+    _assert_sorted_in_shares(warehouse.root, rows=2000, per_task=200)
+    assert_matches_sql(result, definition("claims_period_reload"), folder)
