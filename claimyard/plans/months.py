@@ -22,7 +22,7 @@ from claimyard.sources.tables import (
     SPENDING_FACT,
     Table,
 )
-from claimyard.sources.warehouse import Draft, Warehouse
+from claimyard.sources.warehouse import Draft, Warehouse, cluster
 
 
 def rows_per_month(claims: DataFrame) -> dict[str, int]:
@@ -94,10 +94,12 @@ def renew_fact(warehouse: Warehouse, draft: Draft, renewal: Renewal) -> list[str
     """Write those months of the fact and its sums in which ``renewal`` changes a row."""
     if months := sorted(rows_per_month(renewal.stale_rows())):
         affected = of_months(renewal.fact, months)
+        renewed, size = renewal(affected), affected.count()
+        if not renewal.in_place:
+            renewed = cluster(SPENDING_FACT, renewed, size)
         with warehouse.file_by_file(SPENDING_FACT):
-            fresh = draft.write(SPENDING_FACT, renewal(affected), months, renewal.in_place)
-        counts = together(warehouse.spark, fresh.count, affected.count)
-        steps.require_equal("rows of the refreshed months", *counts)
+            fresh = draft.write(SPENDING_FACT, renewed, months, clustered=True)
+        steps.require_equal("rows of the refreshed months", fresh.count(), size)
         _write_monthly_sums(warehouse, draft, fresh, months)
     steps.log.info("refreshed months of the fact: %s", months)
     return months

@@ -155,13 +155,17 @@ def store_calendar(warehouse: Warehouse) -> DataFrame:
 
 
 def enriched_for(
-    table: Table, claims: DataFrame, enricher: Enricher, clustered: bool = False
+    table: Table,
+    claims: DataFrame,
+    enricher: Enricher,
+    clustered: bool = False,
+    size: int | None = None,
 ) -> DataFrame:
     """``claims`` enriched and clustered for ``table``, with as little shuffling as possible.
 
     Dimensions of any size are attached after the claims' only shuffle and sort, so that no claim
     carries their texts through either. If all can be broadcast, claims that are ``clustered``
-    already are not moved.
+    already are not moved. ``size`` is as for :func:`cluster`.
     """
     if not enricher.providers.fits and not clustered:
         # Trimming the dimension, sampling for the layout and the join all read the claims.
@@ -171,7 +175,7 @@ def enriched_for(
     if shards:
         claims = shards.rows()
     elif not clustered:
-        claims = cluster(table, claims)
+        claims = cluster(table, claims, size)
     claims = presort(table, claims)
     for dimension, links in joins:
         if dimension.fits:
@@ -199,10 +203,11 @@ def store_enriched(
     claims: DataFrame,
     enricher: Enricher,
     clustered: bool = False,
+    size: int | None = None,
     **notes,
 ) -> DataFrame:
     """Replace the fact or a monthly table with enriched ``claims``."""
-    rows = enriched_for(table, claims, enricher, clustered)
+    rows = enriched_for(table, claims, enricher, clustered, size)
     return warehouse.replace(table, rows, clustered=True, **notes)
 
 
@@ -210,11 +215,12 @@ def store_latest_versions(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Store each purged claim's latest delivery, and the superseded rows; return the first."""
     deliveries = incident.purge(type_claims(raw, keep=["source_file_name", "received_at"]))
     latest, superseded = resubmissions.split_versions(deliveries)
-    kept, set_aside, delivered = together(
+    delivered = deliveries.count()
+    latest = cluster(tables.CLAIMS_LATEST, latest, delivered)
+    kept, set_aside = together(
         warehouse.spark,
-        lambda: warehouse.replace(tables.CLAIMS_LATEST, latest),
+        lambda: warehouse.replace(tables.CLAIMS_LATEST, latest, clustered=True),
         lambda: warehouse.replace(tables.CLAIMS_SUPERSEDED, superseded).count(),
-        deliveries.count,
     )
     require_equal("kept and superseded rows", kept.count() + set_aside, delivered)
     return kept

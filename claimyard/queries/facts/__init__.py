@@ -38,9 +38,9 @@ def provider_monthly(
     """
     data = Layers(spark, data_dir)
     enricher = Enricher(data.providers, attributes=["state"])
-    sums = fact.provider_monthly(data.claims)
+    sums, most = fact.provider_monthly(data.claims), data.claims.count()
     warehouse = new_warehouse(spark, data_dir, output_dir)
-    return steps.store_enriched(warehouse, tables.PROVIDER_MONTHLY, sums, enricher)
+    return steps.store_enriched(warehouse, tables.PROVIDER_MONTHLY, sums, enricher, size=most)
 
 
 def hcpcs_monthly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -50,9 +50,9 @@ def hcpcs_monthly(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     data = Layers(spark, data_dir)
     enricher = Enricher(data.providers, data.codes, attributes=["state"])
-    sums = fact.hcpcs_monthly(data.claims)
+    sums, most = fact.hcpcs_monthly(data.claims), data.claims.count()
     warehouse = new_warehouse(spark, data_dir, output_dir)
-    return steps.store_enriched(warehouse, tables.HCPCS_MONTHLY, sums, enricher)
+    return steps.store_enriched(warehouse, tables.HCPCS_MONTHLY, sums, enricher, size=most)
 
 
 def star_view(spark: SparkSession, data_dir: str) -> DataFrame:

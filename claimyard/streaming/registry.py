@@ -12,7 +12,7 @@ from claimyard.functions.sql import named
 from claimyard.operators import providers
 from claimyard.sources import tables
 from claimyard.sources.scratch import pin_as_table
-from claimyard.sources.warehouse import Warehouse
+from claimyard.sources.warehouse import Warehouse, cluster
 from claimyard.streaming.arrivals import Arrivals, stamped
 
 # Part of the stored layout: changing it needs a new table.
@@ -31,7 +31,8 @@ def _upsert(warehouse: Warehouse, versions: DataFrame, batch_id: int) -> None:
     bucket = f"pmod(hash(npi), {BUCKETS}) AS npi_bucket"
     increment = pin_as_table(versions.selectExpr("*", "1L AS versions_seen", bucket))
     if not warehouse.has(table):
-        warehouse.replace(table, stamped(_latest_with_counts(increment), batch_id))
+        rows = stamped(_latest_with_counts(increment), batch_id)
+        warehouse.replace(table, cluster(table, rows, increment.count()), clustered=True)
         return
     buckets = [number for (number,) in increment.select("npi_bucket").distinct().collect()]
     stored = warehouse.read(table).where(F.col("npi_bucket").isin(buckets))
@@ -40,8 +41,9 @@ def _upsert(warehouse: Warehouse, versions: DataFrame, batch_id: int) -> None:
         rivals = providers.same_npi(stored, arrived, "left_semi").select(*increment.columns)
         merged = stamped(_latest_with_counts(rivals.unionByName(increment)), batch_id)
         untouched = providers.same_npi(stored, arrived, "left_anti")
+        rows = cluster(table, untouched.unionByName(merged), stored.count() + increment.count())
         with warehouse.revision() as draft:
-            draft.write(table, untouched.unionByName(merged), map(str, buckets))
+            draft.write(table, rows, map(str, buckets), clustered=True)
 
 
 def track_providers(spark: SparkSession, arrivals: Arrivals, warehouse_dir: str) -> StreamingQuery:

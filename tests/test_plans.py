@@ -236,3 +236,17 @@ def test_a_reloaded_month_is_sorted_in_bounded_shares(spark, configure, tmp_path
     result = QUERIES["claims_period_reload"](spark, folder, warehouse.root)
     _assert_sorted_in_shares(warehouse.root, rows=2000, per_task=200)
     assert_matches_sql(result, definition("claims_period_reload"), folder)
+
+
+@pytest.mark.parametrize("limit", [10_000, 10**9])
+def test_the_fact_is_sorted_in_bounded_shares_whatever_the_size_of_the_registry(
+    spark, configure, tmp_path, warehouse, limit
+):
+    configure("spark.sql.shuffle.partitions", 2)
+    configure(ROWS_PER_TASK_SETTING, 200)
+    configure(BROADCAST_LIMIT_SETTING, limit)
+    claims = [claim(str(n % 500 if n % 3 else 7), str(n * 7 % 500), paid=n) for n in range(2000)]
+    folder = write_sources(tmp_path / "sources", claims, [provider(str(n)) for n in range(500)])
+    fact = QUERIES["spending_fact"](spark, folder, warehouse.root)
+    _assert_sorted_in_shares(warehouse.root, rows=2000, per_task=200)
+    assert_matches_sql(fact, definition("spending_fact"), folder)
